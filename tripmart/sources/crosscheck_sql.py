@@ -25,7 +25,7 @@ def unless_null_mark(text: str) -> str:
 
 def after_round_trip(table: str) -> str:
     """A source table as it comes back from CSV."""
-    values = {TEXT: unless_null_mark, NUMBER: "nullif({}, 'NaN'::DOUBLE)".format}
+    values = {TEXT: unless_null_mark, NUMBER: "CASE WHEN NOT isnan({0}) THEN {0} END".format}
     columns = ", ".join(
         f"{values.get(column.dataType, str)(column.name)} AS {column.name}"
         for column in SOURCE_SCHEMAS[table]

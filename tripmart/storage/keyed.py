@@ -47,7 +47,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the only rows of their keys, all at once."""
         layers = len(self.stored.version().parts)
-        self.stored.append(rows.withColumn(LAYER, F.lit(layers)), **note)
+        self.stored.append(rows.withColumn(LAYER, F.lit(layers)), key=self.key, **note)
         if layers + 1 >= self.max_layers:
             self.replace(self.read(), **note)
 
@@ -61,9 +61,15 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole table, in a single layer."""
-        self.stored.replace(rows.withColumn(LAYER, F.lit(0)), **note)
+        self.stored.replace(rows.withColumn(LAYER, F.lit(0)), key=self.key, **note)
 
     def _restricted(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
         if among is None:
             return rows
         return rows.join(among.select(*self.key).distinct(), self.key, "left_semi")
+
+
+def current_rows(table: StoredTable) -> DataFrame:
+    """The rows of any stored table; those of a keyed table without the superseded ones."""
+    key = table.version().note.get("key")
+    return KeyedTable(table, key).read() if key else table.read()

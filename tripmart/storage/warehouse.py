@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.storage.files import SharedPath
+from tripmart.storage.keyed import current_rows
 from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.tables import StoredTable
 
@@ -70,13 +71,13 @@ class Warehouse:
         return StoredTable(self.root / "audit" / name)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All staging tables, models, snapshots and audit records by name, for SQL queries."""
+        """All stored tables but the quarantines, by name, for SQL queries."""
         found = {
             name: StoredTable(self.root / area / name)
-            for area in ("staging", "models", "snapshots", "audit")
+            for area in ("staging", "models", "snapshots", "live", "audit")
             for name in (self.root / area).names()
         }
-        return {name: table.read() for name, table in found.items() if table.exists()}
+        return {name: current_rows(table) for name, table in found.items() if table.exists()}
 
     def mark(self, stage: str, run_date: date) -> dict[str, Any] | None:
         """What a stage reported when it finished for a run date; None if it is still to do."""

@@ -6,13 +6,11 @@ The feed repeats changes and delivers them out of order. Each job first drops re
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmart.functions.dates import hour_start, time_literal
+from tripmart.functions.dates import hour_start
 from tripmart.functions.measures import sums, total
 from tripmart.operators.changes import deciding_changes, is_delete
 from tripmart.sources.schemas import FLIGHT_KEY
@@ -92,13 +90,12 @@ def booking_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
     more rows to sort than there are half hours.
     """
     table = _session_table(warehouse)
-    minute = F.timestamp_diff("MINUTE", time_literal(datetime.min), "changed_at")
+    slot = F.struct(hour_start("changed_at"), F.floor(F.minute("changed_at") / SESSION_GAP_MINUTES))
     named = changes.where(F.col("customer_id").isNotNull())
     activity = named.select("change_id", "change_kind", "changed_at", "customer_id")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        slot = F.floor(minute / SESSION_GAP_MINUTES).alias("slot")
-        slots = batch.groupBy("customer_id", slot).agg(
+        slots = batch.groupBy("customer_id", slot.alias("slot")).agg(
             F.min("changed_at").alias("session_start"),
             F.max("changed_at").alias("session_end"),
             F.count("*").alias("changes"),
