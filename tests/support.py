@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -12,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +41,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """Run ``check`` on the parameters of every selected test that uses the requesting fixture.
+
+    A query on small tables spends most of its time being planned, on one core, so running the
+    cases side by side makes the tests several times faster. The outcomes are keyed by test id.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of an input table; the columns that a row leaves out are null."""
     rows = list(rows)
