@@ -115,7 +115,10 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_folding(spark, warehouse)
 
 def test_parameters_are_values_and_tables_stay_private(spark):
     notes = frame(spark, "note string", [("a",), ("x' OR '1'='1",)])
-    query = "WITH found AS (FROM notes WHERE note = :note) SELECT note, '{}' AS braces FROM found;"
+    query = """
+        WITH found AS (SELECT * FROM notes WHERE note = :note)
+        SELECT note, '{}' AS braces FROM found;
+    """
     found = run_query(spark, query, {"note": "x' OR '1'='1"}, {"notes": notes})
     assert fetch_dicts(found) == [{"note": "x' OR '1'='1", "braces": "{}"}]
     assert not spark.catalog.tableExists("notes")

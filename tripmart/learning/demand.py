@@ -12,7 +12,7 @@ from tripmart.analytics.fares import PRODUCT, with_plain_class
 from tripmart.analytics.routes import with_cities
 from tripmart.analytics.volumes import YEAR_OF_WEEKS, daily_volumes
 from tripmart.functions.dates import date_literal
-from tripmart.functions.measures import or_zero, sums
+from tripmart.functions.measures import or_zero, sums, total
 from tripmart.learning.features import calendar_features, clamped, feature_vector
 from tripmart.operators.frames import union_all
 from tripmart.operators.joins import lookup
@@ -31,7 +31,7 @@ MIN_WEEKS_SOLD = 8
 MAX_PRICE_STEP = 0.15
 # At an elasticity of -1 the usual price is the best one: without evidence, change nothing.
 NEUTRAL_ELASTICITY = -1.0
-# The price variation (a sum of squared log deviations) at which own evidence counts half.
+# The price variation (a sum of squared log deviations) at which a class's evidence counts half.
 PRIOR_VARIATION = 2.0
 # A week further than this from the product's usual log price is taken for a typing error.
 MAX_LOG_DEVIATION = 1.0
@@ -150,7 +150,8 @@ def _demand_curves(weekly: DataFrame, in_last_year: Column) -> DataFrame:
     """Each product's usual price, weekly seats and ``elasticity``.
 
     The whole market's movement is taken out first: in high season both prices and seats rise,
-    which says nothing about what a price does. A product's slope is pulled towards its class's.
+    which says nothing about what a price does. A product's own slope is then pulled towards its
+    class's, the more so the less the class's products really differ (empirical Bayes).
     """
     x, y = F.col("x") - F.col("market_x"), F.col("y") - F.col("market_y")
     products = materialize(
@@ -158,23 +159,36 @@ def _demand_curves(weekly: DataFrame, in_last_year: Column) -> DataFrame:
         .agg(
             F.count("*").alias("weeks_sold"),
             (F.sum(F.when(in_last_year, F.col("seats"))) * 7 / YEAR_OF_WEEKS).alias("weekly_seats"),
-            F.regr_sxx(y, x).alias("variation"),
-            F.regr_sxy(y, x).alias("covariation"),
+            F.regr_sxx(y, x).alias("sxx"),
+            F.regr_sxy(y, x).alias("sxy"),
+            F.regr_syy(y, x).alias("syy"),
         )
         .where((F.col("weeks_sold") >= MIN_WEEKS_SOLD) & F.col("weekly_seats").isNotNull())
     )
+    noise, spread, class_slope = F.col("noise"), F.col("spread"), F.col("class_slope")
+    slope = F.try_divide(spread * F.col("sxy") + noise * class_slope, spread * F.col("sxx") + noise)
+    with_class = lookup(products, _class_priors(products), "travel_class")
+    return with_class.withColumn("elasticity", F.least(F.coalesce(slope, class_slope), F.lit(0.0)))
 
-    def slope(prior: Column) -> Column:
-        evidence = F.col("covariation") + PRIOR_VARIATION * prior
-        return F.least(evidence / (F.col("variation") + PRIOR_VARIATION), F.lit(0.0))
 
-    classes = (
-        products.groupBy("travel_class")
-        .agg(*sums("variation", "covariation"))
-        .select("travel_class", slope(F.lit(NEUTRAL_ELASTICITY)).alias("class_elasticity"))
+def _class_priors(products: DataFrame) -> DataFrame:
+    """Per class, the common slope and two variances.
+
+    ``noise`` is that of weekly demand around each product's own line. ``spread`` is that of the
+    products' true slopes: what their own lines explain beyond the common one and beyond chance
+    (the moment estimate of DerSimonian and Laird, 1986).
+    """
+    sxx, sxy = F.sum("sxx"), F.sum("sxy")
+    explained = total(F.try_divide(F.col("sxy") ** 2, "sxx"))
+    noise = F.greatest(F.sum("syy") - explained, F.lit(0.0)) / F.sum(F.col("weeks_sold") - 2)
+    excess = explained - F.try_divide(sxy**2, sxx) - (F.count("*") - 1) * noise
+    evidence = sxx - F.try_divide(F.sum(F.col("sxx") ** 2), sxx) + PRIOR_VARIATION
+    class_slope = (sxy + PRIOR_VARIATION * NEUTRAL_ELASTICITY) / (sxx + PRIOR_VARIATION)
+    return products.groupBy("travel_class").agg(
+        class_slope.alias("class_slope"),
+        noise.alias("noise"),
+        F.greatest(excess / evidence, F.lit(0.0)).alias("spread"),
     )
-    with_class = lookup(products, classes, "travel_class")
-    return with_class.withColumn("elasticity", slope(F.col("class_elasticity")))
 
 
 def _seasons(market: DataFrame, in_last_year: Column) -> DataFrame:

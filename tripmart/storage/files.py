@@ -25,13 +25,14 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted entries of this folder, without hidden ones; none if it is missing."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        visible = (name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in visible if name.startswith(prefix))
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
