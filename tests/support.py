@@ -126,5 +126,5 @@ def _same_value(actual: Any, expected: Any) -> bool:
 def _sort_key(row: tuple) -> list[tuple]:
     """Doubles come last, so that rounding error can't change the order of rows with keys."""
     exact = [(value is None, 0 if isinstance(value, float | None) else value) for value in row]
-    doubles = [(1, 0) if math.isnan(value) else (0, value) for value in row if isinstance(value, float)]
-    return exact + doubles
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact + [(1, 0) if math.isnan(value) else (0, value) for value in doubles]

@@ -50,7 +50,8 @@ def test_quantiles_are_real_prices_within_half_a_percent_of_their_rank(spark, fo
 
 def test_frequent_flyers_are_all_found_and_counted_closely(spark, folder):
     counts = """
-        SELECT airline_id, customer_id, count(*), sum(count(*)) OVER (PARTITION BY airline_id)::BIGINT
+        SELECT airline_id, customer_id, count(*),
+               sum(count(*)) OVER (PARTITION BY airline_id)::BIGINT
         FROM flight_bookings WHERE airline_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2
     """
     exact = {row[:2]: row[2:] for row in tuples(run_sql(counts, folder))}

@@ -35,7 +35,8 @@ def test_durations_are_read_in_two_forms(spark):
 
 
 def test_folding_strips_only_spaces_and_lowers_all_scripts(spark):
-    assert_maps(spark, folded("text"), {"  First ": "first", "\tЖУК": "\tжук", "ÉI": "éi", None: None})
+    cases = {"  First ": "first", "\tЖУК": "\tжук", "ÉI": "éi", None: None}
+    assert_maps(spark, folded("text"), cases)
 
 
 def test_surrogate_keys_tell_null_from_empty_text(spark):
@@ -55,7 +56,8 @@ def test_means_round_exact_halves_away_from_zero(spark):
 def test_an_hour_that_the_session_zone_skips_is_still_an_hour(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         moments = [(datetime(2025, 3, 9, 2, 59, 59),)]
-        assert evaluate(spark, "at timestamp_ntz", moments, hour_start("at")) == [datetime(2025, 3, 9, 2)]
+        hours = evaluate(spark, "at timestamp_ntz", moments, hour_start("at"))
+    assert hours == [datetime(2025, 3, 9, 2)]
 
 
 def test_the_wall_clock_is_jakarta_time():

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import run_sql, sample_folder, table, tuples
-from tripmart.functions.crosscheck_sql import BOOKINGS, UNIQUE_BOOKINGS, UNIQUE_FLIGHTS, UNIQUE_STAYS
+from tripmart.functions.crosscheck_sql import (
+    BOOKINGS,
+    UNIQUE_BOOKINGS,
+    UNIQUE_FLIGHTS,
+    UNIQUE_STAYS,
+)
 from tripmart.learning import queries
 from tripmart.learning.customers import predict_returns, segment_customers
 from tripmart.learning.demand import forecast_volumes, recommend_fares
@@ -111,7 +116,8 @@ def test_suggested_hotels_hit_more_often_than_the_most_popular(spark, folder, is
     assert not (rows.groupby("customer_id").score.diff() > 0).any()
     if is_realistic:
         popular = earlier.groupby("hotel_id").customer_id.nunique().nlargest(5).index
-        plain_hits = later[later.hotel_id.isin(popular) & later.customer_id.isin(earlier.customer_id)]
+        returning = later[later.customer_id.isin(earlier.customer_id)]
+        plain_hits = returning[returning.hotel_id.isin(popular)]
         hits = later.merge(rows, on=["customer_id", "hotel_id"])
         assert hits.customer_id.nunique() > plain_hits.customer_id.nunique()
 
@@ -155,10 +161,14 @@ def test_fare_advice_recovers_known_elasticities_despite_the_season(spark):
         assert (row.recommended_price < row.reference_price) == is_elastic
 
 
+def both_kinds(tables):
+    return tables["flight_bookings"], tables["hotel_bookings"]
+
+
 PREDICTIONS = {
     "fares": lambda t: predict_fares(t["flight_bookings"], t["airports"], CUTOFF).drop("price"),
-    "volumes": lambda t: forecast_volumes(t["flight_bookings"], t["hotel_bookings"], CUTOFF).drop("actual"),
-    "returns": lambda t: predict_returns(t["customers"], t["flight_bookings"], t["hotel_bookings"], CUTOFF).drop("returned"),
+    "volumes": lambda t: forecast_volumes(*both_kinds(t), CUTOFF).drop("actual"),
+    "returns": lambda t: predict_returns(t["customers"], *both_kinds(t), CUTOFF).drop("returned"),
     "hotels": lambda t: recommend_hotels(t["hotel_bookings"], CUTOFF),
 }
 
@@ -179,12 +189,8 @@ def test_a_single_earlier_booking_is_enough_for_every_model(spark):
     seat = {"customer_id": 1, "flight_number": "AB1", "seat_number": "1A", "price": 100}
     days = ["2023-06-30", "2024-07-01"]
     stay = {"trip_id": 1, "customer_id": 1, "hotel_id": 0, "check_in_date": "2024-06-30"}
-    rows = {
-        "flight_bookings": [{**seat, "trip_id": n, "departure_date": d} for n, d in enumerate(days)],
-        "hotel_bookings": [stay],
-        "airports": [],
-        "customers": [],
-    }
+    flights = [{**seat, "trip_id": n, "departure_date": day} for n, day in enumerate(days)]
+    rows = {"flight_bookings": flights, "hotel_bookings": [stay], "airports": [], "customers": []}
     tables = {name: table(spark, name, own) for name, own in rows.items()}
     found = {name: [row[-1] for row in tuples(run(tables))] for name, run in PREDICTIONS.items()}
     assert found["fares"] == [pytest.approx(100)]

@@ -52,11 +52,12 @@ def test_appending_the_same_inserts_again_doubles_nothing(spark, warehouse):
 def test_restating_drops_emptied_days_keeps_others_and_can_be_repeated(spark, warehouse):
     moved, kept = seat(1, departure_date="2025-01-01"), seat(2, 50, departure_date="2025-01-02")
     flights = table(spark, "flight_bookings", [moved, moved, kept])
-    feed = [change(1, "update", 9, seat(1, 70, departure_date="2025-01-03"))]
+    update = change(1, "update", 9, seat(1, 70, departure_date="2025-01-03"))
+    feed = table(spark, "flight_changes", [update])
     stored = warehouse.live("figures")
     stored.replace(daily_flight_figures(flights, RUN_DATE))
     for _ in range(2):
-        report = restate_daily_figures(stored, flights, table(spark, "flight_changes", feed), RUN_DATE)
+        report = restate_daily_figures(stored, flights, feed, RUN_DATE)
         assert tuples(report) == [(date(2025, 1, 1), 2, 0, 100, 0), (date(2025, 1, 3), 0, 1, 0, 70)]
         assert tuples(stored.read()) == [(date(2025, 1, 2), 1, 50, 1), (date(2025, 1, 3), 1, 70, 1)]
 

@@ -55,8 +55,8 @@ def random_edges(seed, nodes, count):
 
 def test_airport_rank_is_the_fixed_point(spark, folder):
     nodes = [node for (node,) in tuples(run_sql("SELECT airport_id FROM airports", folder))]
-    edges = run_sql(f"SELECT airport_src, airport_dst, count(*) {KNOWN_ROUTES} GROUP BY ALL", folder)
-    expected = solved_page_rank(nodes, tuples(edges))
+    seats = f"SELECT airport_src, airport_dst, count(*) {KNOWN_ROUTES} GROUP BY ALL"
+    expected = solved_page_rank(nodes, tuples(run_sql(seats, folder)))
     assert dict(tuples(queries.airport_rank(spark, folder))) == pytest.approx(expected, abs=1e-9)
 
 
@@ -93,7 +93,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     rising, shuffled = range(300), random.Random(3).sample(range(1000, 1300), 300)
     star = range(2000, 2300)
     edges = [*pairwise(rising), *pairwise(shuffled), *[(star[-1], n) for n in star], (5000, 5000)]
+    components = connected_components(frame(spark, "src long, dst long", edges))
     members = {}
-    for node, component in connected_components(frame(spark, "src long, dst long", edges)).collect():
+    for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(rising), sorted(shuffled), list(star)]

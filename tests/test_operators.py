@@ -32,8 +32,9 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, without_broadcas
 
 def test_a_version_holds_from_its_start_up_to_its_end(spark):
     versions = [(1, 10, 20, "old"), (1, 20, None, "new")]
+    moments = [(1, 9), (1, 10), (1, 19), (1, 20), (1, None), (None, 20)]
     found = lookup_as_of(
-        frame(spark, "id long, at long", [(1, 9), (1, 10), (1, 19), (1, 20), (1, None), (None, 20)]),
+        frame(spark, "id long, at long", moments),
         frame(spark, "id long, valid_from long, valid_to long, name string", versions),
         "id",
         "at",
@@ -42,7 +43,7 @@ def test_a_version_holds_from_its_start_up_to_its_end(spark):
 
 
 def test_the_inner_join_behaves_as_a_pandas_merge(spark):
-    left = frame(spark, "price long, key string", [(1, "a"), (2, "a"), (3, None), (4, ""), (5, "b")])
+    left = frame(spark, "price long, key string", enumerate(["a", "a", None, "", "b"], start=1))
     right = frame(spark, "key string, price long, n long", [("a", 6, 1), ("a", 7, 1), (None, 8, 1)])
     merged = pd.merge(left.toPandas(), right.toPandas(), on="key")
     joined = inner_join(left, right, "key")
@@ -89,6 +90,8 @@ def test_cooccurrences_equal_counted_pairs(spark, tile_items):
     draw = random.Random(3)
     items = [*range(-5, 25), 2**62]
     baskets = [items, [], *[draw.sample(items, draw.randint(1, 5)) for _ in range(200)]]
-    pairs = Counter(p for basket in baskets for p in combinations_with_replacement(sorted(basket), 2))
+    pairs = Counter(
+        pair for basket in baskets for pair in combinations_with_replacement(sorted(basket), 2)
+    )
     found = cooccurrences(frame(spark, "items array<long>", zip(baskets)), "items", tile_items)
     assert tuples(found) == sorted((*pair, count) for pair, count in pairs.items())

@@ -2,23 +2,31 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tests.support import sample_folder
+from tests.support import sample_folder, session_settings, tuples
 from tripmart.analytics import fares
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
+from tripmart.functions.keys import surrogate_key
+from tripmart.operators.frames import union_all
+from tripmart.operators.joins import fits_broadcast
 from tripmart.plans import facts, reports
 from tripmart.plans.bookings import with_dates
 from tripmart.plans.dimensions import build_calendar
 from tripmart.plans.star_schema import build_dimensions, rebuild_models
 from tripmart.quality.checks import run_tests
+from tripmart.quality.loading import type_drift
 from tripmart.quality.model_tests import MODEL_TESTS
-from tripmart.sources.csv_records import data_records
+from tripmart.sources.csv_records import count_records, data_records
 from tripmart.sources.parquet import read_source, read_table
 
 BUILT_AT = build_time(DEFAULT_RUN_DATE)
 
+# The JVM only interprets methods with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def source(spark):
@@ -48,6 +56,19 @@ def test_large_dimensions_are_never_broadcast(source, plan_of, without_broadcast
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+def test_a_large_dimension_with_few_unknown_ids_leaves_the_fact_unshuffled(spark, source, plan_of):
+    flights, dimensions = source["flight_bookings"], build_dimensions(source, BUILT_AT)
+    expected = tuples(facts.flight_fact(flights, dimensions))
+
+    others = spark.range(10**12, 10**12 + 2_000_000).toDF("nk_customer_id")
+    others = others.withColumn("sk_customer_id", surrogate_key("nk_customer_id"))
+    dimensions["dim_customers"] = union_all([dimensions["dim_customers"], others])
+    assert not fits_broadcast(dimensions["dim_customers"].select("nk_customer_id"))
+    fact = facts.flight_fact(flights, dimensions)
+    assert steps(plan_of(fact), "Exchange") == 0
+    assert tuples(fact) == expected
+
+
 def test_the_daily_fact_reads_three_columns_of_each_table_and_joins_nothing(source, plan_of):
     flights = with_dates(source["flight_bookings"], "departure_date")
     stays = with_dates(source["hotel_bookings"], "check_in_date")
@@ -77,6 +98,20 @@ def test_landed_records_are_split_once_and_without_python(spark, plan_of):
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [partial(data_records, table="flight_bookings"), count_records])
+def test_the_code_that_parses_records_is_short_enough_to_be_compiled(spark, capsys, job):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(read_table(spark, sample_folder("sf0.001"), "raw_records")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("job", [count_records, type_drift])
+def test_all_kinds_of_landed_files_share_one_scan(spark, plan_of, job):
+    records = read_table(spark, sample_folder("sf0.001"), "raw_records")
+    assert steps(plan_of(job(records)), "Scan parquet") == 1
+
+
 def test_all_data_tests_share_one_scan_of_each_model(source, warehouse, plan_of):
     plan = plan_of(run_tests(rebuild_models(warehouse, source, DEFAULT_RUN_DATE), MODEL_TESTS))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (9, 3)

@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 
 from tests.support import frame, table, tuples
+from tripmart.analytics.volumes import volume_anomalies
 from tripmart.clock import build_time
+from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT
 from tripmart.plans.star_schema import build_dimensions
 from tripmart.quality.checks import DataTest, run_tests
 from tripmart.quality.gate import publish_valid_stays
+from tripmart.quality.histories import check_history
 from tripmart.quality.model_tests import MODEL_TESTS, check_fact_dates
 from tripmart.quality.source_keys import check_primary_key
 
@@ -22,9 +25,10 @@ def test_forty_five_different_tests_are_declared():
 
 
 def test_each_kind_of_test_counts_its_own_failures(spark):
+    children = [(1, ""), (3, None), (3, "NA"), (None, "a")]
     models = {
         "parent": frame(spark, "id int", zip([1, 1, 1, 2, None, None])),
-        "child": frame(spark, "ref long, note string", [(1, ""), (3, None), (3, "NA"), (None, "a")]),
+        "child": frame(spark, "ref long, note string", children),
         "nothing": frame(spark, "id long", []),
     }
     failures = {
@@ -40,7 +44,9 @@ def test_each_kind_of_test_counts_its_own_failures(spark):
     ]
 
 
-@pytest.mark.parametrize("test, parent", [("sorted", None), ("foreign_key", None), ("unique", ("a", "b"))])
+@pytest.mark.parametrize(
+    "test, parent", [("sorted", None), ("foreign_key", None), ("unique", ("a", "b"))]
+)
 def test_a_badly_declared_test_is_refused(test, parent):
     with pytest.raises(ValueError):
         DataTest("model", "column", test, parent)
@@ -48,12 +54,14 @@ def test_a_badly_declared_test_is_refused(test, parent):
 
 def test_a_key_with_a_null_is_not_also_a_repeat(spark):
     keys = [(1, "a"), (1, "a"), (1, "a"), (1, "A"), (1, ""), (1, None), (1, None), (None, "a")]
-    found = check_primary_key("seats", frame(spark, "trip long, seat string", keys), ["trip", "seat"])
+    seats = frame(spark, "trip long, seat string", keys)
+    found = check_primary_key("seats", seats, ["trip", "seat"])
     assert tuples(found) == [("seats", 8, 3, 1, 3, False)]
 
 
 def test_fact_date_checks_count_the_bookings_behind_failures(spark):
-    days = [(None, 5, 0), (None, 0, 7), (RUN_DATE, 1, 2), (RUN_DATE, 3, 4), (date(2025, 1, 1), 9, 9)]
+    undated = [(None, 5, 0), (None, 0, 7)]
+    days = [*undated, (RUN_DATE, 1, 2), (RUN_DATE, 3, 4), (date(2025, 1, 1), 9, 9)]
     columns = "fact_date date, total_flight_bookings long, total_hotel_bookings long"
     found = check_fact_dates(frame(spark, columns, days))
     assert tuples(found) == [("not_null", 2, 5, 7), ("unique", 1, 4, 6)]
@@ -62,7 +70,10 @@ def test_fact_date_checks_count_the_bookings_behind_failures(spark):
 def test_quarantined_stays_are_kept_as_they_came(spark, warehouse):
     good = {"trip_id": 1, "hotel_id": 0, "check_in_date": "2025-01-11"}
     bad = {"trip_id": 2, "customer_id": 9, "check_out_date": "2023-02-29", "price": 50}
-    source = {"hotel": table(spark, "hotel", [{"hotel_id": 0}]), "customers": table(spark, "customers", [])}
+    source = {
+        "hotel": table(spark, "hotel", [{"hotel_id": 0}]),
+        "customers": table(spark, "customers", []),
+    }
     dimensions = build_dimensions(source, build_time(RUN_DATE))
     stays = table(spark, "hotel_bookings", [good, good, bad])
     publish_valid_stays(warehouse, stays, dimensions, RUN_DATE)
@@ -73,3 +84,40 @@ def test_quarantined_stays_are_kept_as_they_came(spark, warehouse):
     assert tuples(warehouse.quarantine("fact_hotel_bookings").read()) == [
         (2, 9, None, None, "2023-02-29", 50, None, 1, "customer_id,check_out_date")
     ]
+
+
+def test_a_broken_history_fails_each_of_its_tests(spark):
+    # Each row is a customer, a country, and the days on which the version starts and ends.
+    versions = [
+        *[(1, "sound", 1, 2), (1, None, 2, None)],
+        (2, "closed for good", 1, 2),
+        *[(3, "open twice", 1, None), (3, "again", 2, None)],
+        *[(4, "same after a gap", 1, 2), (4, "same after a gap", 3, None)],
+        *[(5, "empty", 1, 1), (5, "later", 2, None)],
+    ]
+    stored = frame(spark, "id long, country string, start int, end int", versions).selectExpr(
+        "IF(id = 2, NULL, md5(string(id))) AS sk_customer_id",
+        "id AS nk_customer_id",
+        "country AS customer_country",
+        "make_timestamp_ntz(2025, 1, start, 5, 0, 0) AS dbt_valid_from",
+        "make_timestamp_ntz(2025, 1, end, 5, 0, 0) AS dbt_valid_to",
+    )
+    assert tuples(check_history(CUSTOMER_SNAPSHOT, stored).select("rule", "failures")) == [
+        ("differs_from_previous", 1),
+        ("ends_after_its_start", 1),
+        ("ends_where_next_starts", 3),
+        ("key_follows_from_id", 1),
+        ("latest_is_open", 1),
+    ]
+
+
+def test_a_lost_and_a_doubled_day_stand_out_from_the_weekly_pattern(spark):
+    days = spark.range(140).selectExpr("id", f"date_sub(DATE '{RUN_DATE}', int(id)) AS day")
+    usual = "IF(weekday(day) = 6, 300, 100) + id % 5"
+    seats = f"({usual}) * CASE id WHEN 3 THEN 0 WHEN 20 THEN 2 ELSE 1 END"
+    flights = days.selectExpr(
+        "string(day) AS departure_date", f"explode(array_repeat(100L, int({seats}))) AS price"
+    )
+    found = volume_anomalies(flights, table(spark, "hotel_bookings", []), RUN_DATE)
+    settled = found.where("date_id >= DATE '2024-11-01'").select("date_id", "direction")
+    assert tuples(settled) == [(date(2024, 12, 22), "spike"), (date(2025, 1, 8), "drop")]

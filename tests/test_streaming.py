@@ -12,23 +12,31 @@ from tripmart.clock import DEFAULT_RUN_DATE, build_time
 from tripmart.plans.star_schema import build_dimensions
 from tripmart.sources.parquet import read_source, read_table
 from tripmart.storage.tables import StoredTable
-from tripmart.streaming import bookings, changes, crosscheck_sql, history
+from tripmart.streaming import bookings, changes, history
+from tripmart.streaming.crosscheck_sql import (
+    STREAM_BOOKING_SESSIONS_SQL,
+    STREAM_DAILY_BOOKINGS_SQL,
+    STREAM_HOTEL_SNAPSHOT_SQL,
+    STREAM_HOURLY_CHANGES_SQL,
+    STREAM_TRIP_PACKAGES_SQL,
+)
 from tripmart.streaming.plumbing import read_inbox
 
 NOON = datetime(2025, 1, 12, 12)
 BOOKING_TABLES = ["flight_bookings", "hotel_bookings"]
+FEED = ["flight_changes"]
 
 # Each live table with its job, the job's inputs and what the table must hold in the end.
 JOBS = {
     "daily_bookings": (
         partial(bookings.daily_bookings, run_date=DEFAULT_RUN_DATE),
         BOOKING_TABLES,
-        crosscheck_sql.STREAM_DAILY_BOOKINGS_SQL,
+        STREAM_DAILY_BOOKINGS_SQL,
     ),
-    "trip_packages": (bookings.trip_packages, BOOKING_TABLES, crosscheck_sql.STREAM_TRIP_PACKAGES_SQL),
-    "hourly_changes": (changes.hourly_changes, ["flight_changes"], crosscheck_sql.STREAM_HOURLY_CHANGES_SQL),
-    "booking_sessions": (changes.booking_sessions, ["flight_changes"], crosscheck_sql.STREAM_BOOKING_SESSIONS_SQL),
-    "hotel_history": (history.hotel_history, ["hotel_extracts"], crosscheck_sql.STREAM_HOTEL_SNAPSHOT_SQL),
+    "trip_packages": (bookings.trip_packages, BOOKING_TABLES, STREAM_TRIP_PACKAGES_SQL),
+    "hourly_changes": (changes.hourly_changes, FEED, STREAM_HOURLY_CHANGES_SQL),
+    "booking_sessions": (changes.booking_sessions, FEED, STREAM_BOOKING_SESSIONS_SQL),
+    "hotel_history": (history.hotel_history, ["hotel_extracts"], STREAM_HOTEL_SNAPSHOT_SQL),
 }
 
 
@@ -97,7 +105,8 @@ def test_an_older_change_does_not_revive_a_deleted_booking(warehouse):
         deliver(warehouse, "flight_changes", batch)
         catch_up(warehouse, changes.booking_states, "flight_changes")
     states = changes.read_booking_states(warehouse)
-    assert tuples(states.select("last_change_id", "price", "deleted", "changes")) == [(1, 5, True, 2)]
+    outcome = states.select("last_change_id", "price", "deleted", "changes")
+    assert tuples(outcome) == [(1, 5, True, 2)]
 
 
 def test_late_changes_go_to_the_side_output_once(warehouse):

@@ -5,13 +5,16 @@ from __future__ import annotations
 from tripmart.functions.crosscheck_sql import (
     BOOKINGS,
     CUSTOMER_VERSIONS,
+    DECIDING_CHANGES,
     FLIGHTS,
     HOTEL_VERSIONS,
     IN_CALENDAR,
     UNIQUE_BOOKINGS,
     UNIQUE_FLIGHTS,
     UNIQUE_STAYS,
+    day,
     folded,
+    minutes,
     month,
     rounded_mean,
     total,
@@ -36,6 +39,20 @@ WINDOW week AS (PARTITION BY kind ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING),
        four_weeks AS (PARTITION BY kind ORDER BY day RANGE INTERVAL 27 DAYS PRECEDING)
 """
 
+DAILY_VOLUME_ANOMALIES_SQL = f"""
+SELECT *, CASE WHEN bookings > usual_bookings THEN 'spike' ELSE 'drop' END AS direction
+FROM (
+    SELECT kind, date_id, bookings, median(bookings) OVER earlier_weeks AS usual_bookings
+    FROM ({DAILY_VOLUME_TREND_SQL})
+    WINDOW earlier_weeks AS (
+        PARTITION BY kind, dayname(date_id) ORDER BY date_id
+        RANGE BETWEEN INTERVAL 56 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
+    )
+)
+WHERE usual_bookings > 0
+  AND abs(bookings - usual_bookings) > greatest(usual_bookings / 4, 4 * sqrt(usual_bookings))
+"""
+
 CALENDAR_ROLLUP_SQL = f"""
 SELECT kind,
        CASE grouping(year, quarter, month)
@@ -108,7 +125,9 @@ WITH grouped AS (
     SELECT *, (airport_src, airport_dst, {folded("travel_class")}) AS product
     FROM {UNIQUE_FLIGHTS} WHERE {_HAS_ROUTE} AND price IS NOT NULL
 ),
-centred AS (SELECT *, median(price::DOUBLE) OVER (PARTITION BY product) AS median_price FROM grouped)
+centred AS (
+    SELECT *, median(price::DOUBLE) OVER (PARTITION BY product) AS median_price FROM grouped
+)
 SELECT trip_id, flight_number, seat_number, price, median_price,
        median(abs(price - median_price)) OVER (PARTITION BY product) AS median_deviation
 FROM centred
@@ -130,7 +149,7 @@ GROUP BY airport_src, airport_dst HAVING weeks >= 8
 
 TOP_ROUTES_BY_MONTH_SQL = f"""
 SELECT month,
-       (row_number() OVER (PARTITION BY month ORDER BY bookings DESC, airport_src, airport_dst))::INT
+       row_number() OVER (PARTITION BY month ORDER BY bookings DESC, airport_src, airport_dst)::INT
            AS route_rank,
        airport_src, airport_dst, src.city AS src_city, dst.city AS dst_city, bookings, revenue,
        bookings / sum(bookings) OVER (PARTITION BY month) AS month_share
@@ -177,10 +196,7 @@ WHERE airport_id IS NOT NULL AND date_id {IN_CALENDAR}
 
 AIRCRAFT_UTILISATION_SQL = f"""
 WITH timed AS (
-    SELECT *, regexp_extract_all(flight_duration, '[0-9]{{1,4}}')::INT[] AS numbers,
-           CASE WHEN flight_duration SIMILAR TO '[0-9]{{1,4}}h [0-9]{{1,4}}m'
-                    THEN numbers[1] * 60 + numbers[2]
-                WHEN flight_duration SIMILAR TO '[0-9]{{1,4}} min' THEN numbers[1] END AS minutes
+    SELECT *, {minutes("flight_duration")} AS minutes
     FROM {UNIQUE_FLIGHTS} WHERE departure_date IS NOT NULL
 ),
 departures AS (
@@ -201,7 +217,8 @@ WITH visits AS (
 )
 SELECT a.airport_dst AS airport_a, b.airport_dst AS airport_b, count(*) AS shared_customers,
        a.visitors AS customers_a, b.visitors AS customers_b,
-       count(*) * (SELECT count(DISTINCT customer_id) FROM visits) / (a.visitors * b.visitors) AS lift
+       count(*) * (SELECT count(DISTINCT customer_id) FROM visits) / (a.visitors * b.visitors)
+           AS lift
 FROM visits a JOIN visits b ON a.customer_id = b.customer_id AND a.airport_dst < b.airport_dst
 GROUP BY airport_a, airport_b, customers_a, customers_b HAVING shared_customers >= 2
 """
@@ -341,11 +358,52 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+HOTEL_ATTACH_RATES_SQL = f"""
+SELECT month, is_premium, count(*) AS trips, count(s.trip_id) AS trips_with_stay,
+       trips_with_stay / trips AS attach_rate, {total("price")} AS stay_revenue
+FROM (
+    SELECT trip_id, {month("min(departure_date)")} AS month,
+           count(*) FILTER (
+               {folded("travel_class")} IN ('premium economy', 'business', 'first')
+           ) > 0 AS is_premium
+    FROM {FLIGHTS} WHERE departure_date {IN_CALENDAR} GROUP BY trip_id
+) t
+LEFT JOIN {UNIQUE_STAYS} s ON t.trip_id = s.trip_id
+GROUP BY month, is_premium
+"""
+
+AIRLINE_CANCELLATION_RATES_SQL = f"""
+SELECT f.airline_id, count(*) AS bookings,
+       count(*) FILTER (change_kind <> 'delete') AS amended,
+       count(*) FILTER (change_kind = 'delete') AS cancelled,
+       cancelled / bookings AS cancellation_rate,
+       {total("f.price", "change_kind = 'delete'")} AS cancelled_revenue,
+       {total("c.price - f.price", "change_kind <> 'delete'")} AS repriced_revenue
+FROM {UNIQUE_FLIGHTS} f LEFT JOIN {DECIDING_CHANGES} c USING (trip_id, flight_number, seat_number)
+GROUP BY f.airline_id
+"""
+
+BOOKING_LEAD_TIMES_SQL = f"""
+WITH inserts AS (
+    SELECT {folded("travel_class")} AS travel_class, price,
+           {day("departure_date")} - changed_at::DATE AS days_ahead
+    FROM (SELECT DISTINCT * FROM flight_changes WHERE change_kind = 'insert')
+)
+SELECT *, bookings / sum(bookings) OVER (PARTITION BY travel_class) AS class_share
+FROM (
+    SELECT travel_class,
+           list_max([n FOR n IN [0, 3, 7, 14, 30, 60, 90] IF n <= days_ahead]) AS min_days_ahead,
+           count(*) AS bookings, avg(price) AS avg_price
+    FROM inserts WHERE days_ahead IS NOT NULL GROUP BY 1, 2
+)
+"""
+
 FLIGHT_SALES_BY_COUNTRY_AS_OF_SQL = f"""
 SELECT {month("departure_date")} AS month, customer_country,
        count(*) AS bookings, {total("price")} AS revenue
 FROM {FLIGHTS} f
-ASOF LEFT JOIN customer_extracts e ON f.customer_id = e.customer_id AND departure_date >= extract_date
+ASOF LEFT JOIN customer_extracts e
+  ON f.customer_id = e.customer_id AND departure_date >= extract_date
 WHERE departure_date IS NOT NULL GROUP BY 1, 2
 """
 

@@ -104,7 +104,8 @@ def rfm_scores(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFram
         )
     )
     measures = {"recency_days": "recency_score", "trips": "frequency_score", "spend": "spend_score"}
-    values = histogram(measured.unpivot([], list(measures), "measure", "value"), ["measure"], "value")
+    figures = measured.unpivot([], list(measures), "measure", "value")
+    values = histogram(figures, ["measure"], "value")
     worse = "IF(measure = 'recency_days', above, below)"
     score = F.expr(f"CAST(1 + {SCORE_LEVELS} * {worse} DIV group_weight AS INT)").alias("score")
     scores = materialize(with_ranks(values, ["measure"], "value").select("measure", "value", score))

@@ -33,7 +33,7 @@ def nightly_occupancy(stays: DataFrame, run_date: date) -> DataFrame:
             F.count("*").alias("rooms"),
             (F.sum(F.greatest("price", F.lit(0))) / F.max("nights")).alias("revenue"),
         )
-        .select("*", F.explode(F.when(first_night <= last_night, night_numbers)).alias("night_number"))
+        .withColumn("night_number", F.explode(F.when(first_night <= last_night, night_numbers)))
         .groupBy("hotel_id", F.date_from_unix_date("night_number").alias("night"))
         .agg(
             F.sum("rooms").alias("rooms"),

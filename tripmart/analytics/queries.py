@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import (
+    changes,
     customers,
     estimates,
     fares,
@@ -30,6 +31,14 @@ def daily_volume_trend(
     return volumes.volume_trend(flights, stays, run_date)
 
 
+def daily_volume_anomalies(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The days with far more or fewer bookings than is usual for their weekday."""
+    flights, stays = read_tables(spark, folder, "flight_bookings", "hotel_bookings")
+    return volumes.volume_anomalies(flights, stays, run_date)
+
+
 def calendar_rollup(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -180,6 +189,25 @@ def stay_arrival_flights(spark: SparkSession, folder: str) -> DataFrame:
     return trips.arrival_flights(stays, flights, hotel, airports)
 
 
+def hotel_attach_rates(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The monthly share of flown trips for which a hotel was sold too."""
+    flights, stays = read_tables(spark, folder, "flight_bookings", "hotel_bookings")
+    return trips.hotel_attach_rates(flights, stays, run_date)
+
+
+def airline_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's bookings amended and cancelled since the extract, and the revenue at stake."""
+    flights, feed = read_tables(spark, folder, "flight_bookings", "flight_changes")
+    return changes.cancellation_rates(flights, feed)
+
+
+def booking_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How far ahead of departure each class is booked, and what it costs then."""
+    return changes.lead_times(read_table(spark, folder, "flight_changes"))
+
+
 def flight_sales_by_country_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly flight sales by the country that each customer had at departure."""
     flights, extracts = read_tables(spark, folder, "flight_bookings", "customer_extracts")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,15 @@ from tripmart.functions.measures import or_zero, total
 from tripmart.functions.text import folded
 from tripmart.operators.frames import union_all
 from tripmart.operators.joins import lookup
-from tripmart.plans.bookings import dated, filled, unique_flights, unique_stays, with_dates
+from tripmart.plans.bookings import (
+    dated,
+    filled,
+    on_calendar,
+    unique_flights,
+    unique_stays,
+    with_dates,
+)
+from tripmart.sources.schemas import TRAVEL_CLASSES
 from tripmart.storage.scratch import materialize
 
 # The columns that make a leg, in the order in which a trip's legs are sorted.
@@ -61,44 +71,67 @@ def arrival_flights(
     """For each stay, the flight that brought its customer to the city, up to two days before.
 
     A flight of the stay's own trip wins; then the latest, then the least trip and flight number.
-    Flights are first reduced to the best of each day, so a stay meets at most six candidates even
-    if an agency sends thousands of people to the same city.
+    Other trips' flights are first reduced to the best of each day, so a stay meets at most three
+    of them even if an agency sends thousands of people to the same city.
     """
     city = folded("city").alias("city")
-    booked = with_dates(unique_stays(stays, "customer_id", "hotel_id", "check_in_date"), "check_in_date")
-    located = materialize(
-        lookup(booked, hotels.select("hotel_id", city), "hotel_id", keys_from=stays).drop("hotel_id")
-    )
-    days_before = F.sequence(F.lit(0), F.lit(MAX_DAYS_BEFORE_CHECK_IN))
-    wanted = (
-        filled(located, "customer_id", "city", "check_in_date")
-        .withColumn("days_before", F.explode(days_before))
-        .withColumn("departure_date", F.date_sub("check_in_date", "days_before"))
-    )
+    typed = with_dates(stays, "check_in_date")
+    booked = unique_stays(typed, "customer_id", "hotel_id", "check_in_date")
+    located = lookup(booked, hotels.select("hotel_id", city), "hotel_id", keys_from=stays)
+    located = materialize(located.drop("hotel_id"))
+    guests = filled(located, "customer_id", "city", "check_in_date")
 
-    arrival = ["customer_id", "city", "departure_date"]
     cities = filled(airports, "city").select(F.col("airport_id").alias("airport_dst"), city)
-    by_trip = materialize(
-        lookup(dated(filled(flights, "customer_id"), "departure_date"), cities, "airport_dst", "inner")
-        .groupBy(*arrival, "trip_id")
-        .agg(F.min("flight_number").alias("flight_number"))
+    flown = dated(filled(flights, "customer_id"), "departure_date")
+    flight = F.struct(F.col("trip_id").alias("flight_trip_id"), "flight_number").alias("flight")
+    visit = ["customer_id", "city"]
+    arrivals = lookup(flown, cities, "airport_dst", "inner").select(
+        *visit, "departure_date", "trip_id", flight
     )
-    flight = F.struct(F.col("trip_id").alias("flight_trip_id"), "flight_number")
-    own_trip = by_trip.select(*arrival, "trip_id", flight.alias("flight"))
-    any_trip = by_trip.groupBy(*arrival).agg(F.min(flight).alias("flight"))
+
+    days_before = F.datediff("check_in_date", "departure_date")
+    is_in_time = days_before.between(0, MAX_DAYS_BEFORE_CHECK_IN)
+    own_trip = lookup(arrivals, guests, [*visit, "trip_id"], "inner", is_in_time)
+
+    days = [F.date_sub("check_in_date", back) for back in range(MAX_DAYS_BEFORE_CHECK_IN + 1)]
+    wanted = guests.withColumn("departure_date", F.explode(F.array(*days)))
+    best_of_day = arrivals.groupBy(*visit, "departure_date").agg(F.min("flight").alias("flight"))
+    any_trip = lookup(wanted, best_of_day, [*visit, "departure_date"], "inner")
 
     def ranked(candidates: DataFrame, preference: int) -> DataFrame:
-        choice = F.struct(F.lit(preference).alias("preference"), "days_before", "flight")
-        return candidates.select("trip_id", choice.alias("choice"))
-
-    choices = [
-        ranked(wanted.join(own_trip, [*arrival, "trip_id"]), 1),
-        ranked(lookup(wanted, any_trip, arrival, "inner"), 2),
-        located.select("trip_id"),
-    ]
+        order = [F.lit(preference).alias("preference"), days_before.alias("days_before"), "flight"]
+        return candidates.select("trip_id", F.struct(*order).alias("choice"))
+
     return (
-        union_all(choices)
+        union_all([ranked(own_trip, 1), ranked(any_trip, 2), located.select("trip_id")])
         .groupBy("trip_id")
         .agg(F.min("choice").alias("choice"))
         .select("trip_id", "choice.flight.*", "choice.days_before")
     )
+
+
+def hotel_attach_rates(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFrame:
+    """The share of flown trips that also have a stay, by the month of their first departure.
+
+    Trips with any seat above economy are counted apart, as ``is_premium``.
+    """
+    is_premium = F.coalesce(folded("travel_class").isin(*TRAVEL_CLASSES[1:]), F.lit(False))
+    trips = (
+        on_calendar(flights, "departure_date", run_date)
+        .groupBy("trip_id")
+        .agg(
+            F.trunc(F.min("departure_date"), "month").alias("month"),
+            F.bool_or(is_premium).alias("is_premium"),
+        )
+    )
+    booked = stays.select("trip_id", "price").dropDuplicates(["trip_id"])
+    return (
+        trips.join(booked.withColumn("has_stay", F.lit(True)), "trip_id", "left")
+        .groupBy("month", "is_premium")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count("has_stay").alias("trips_with_stay"),
+            (F.count("has_stay") / F.count("*")).alias("attach_rate"),
+            total("price").alias("stay_revenue"),
+        )
+    )

@@ -19,6 +19,11 @@ from tripmart.plans.dimensions import days_between
 # 52 weeks, so that a day is compared with the same weekday.
 YEAR_OF_WEEKS = 364
 
+USUAL_WEEKS = 8
+ANOMALY_SHARE = 0.25
+# In standard deviations of a Poisson count.
+ANOMALY_DEVIATIONS = 4
+
 CALENDAR_LEVELS = {
     "month": ["kind", "year", "quarter", "month"],
     "quarter": ["kind", "year", "quarter"],
@@ -62,6 +67,26 @@ def volume_trend(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFr
     )
 
 
+def volume_anomalies(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFrame:
+    """The days whose volume is far from the median of the same weekday in the weeks before.
+
+    A lost or doubled delivery shows here even if every row passes its tests. A day must be off both
+    by a share of the usual volume and by more than chance explains in small counts.
+    """
+    same_weekday = Window.partitionBy("kind", F.weekday("date_id")).orderBy("date_id")
+    usual = F.percentile("bookings", 0.5).over(same_weekday.rowsBetween(-USUAL_WEEKS, -1))
+    excess = F.col("bookings") - F.col("usual_bookings")
+    tolerance = F.greatest(
+        ANOMALY_SHARE * F.col("usual_bookings"), ANOMALY_DEVIATIONS * F.sqrt("usual_bookings")
+    )
+    return (
+        daily_volumes(flights, stays, CALENDAR_START, run_date)
+        .select("kind", "date_id", "bookings", usual.alias("usual_bookings"))
+        .where((F.col("usual_bookings") > 0) & (F.abs(excess) > tolerance))
+        .withColumn("direction", F.when(excess > 0, "spike").otherwise("drop"))
+    )
+
+
 def calendar_rollup(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFrame:
     """Bookings, distinct customers and average price by month, quarter, year and overall."""
     bookings = on_calendar(all_bookings(flights, stays), "day", run_date).withColumns(

@@ -27,6 +27,17 @@ def folded(text: str) -> str:
     return f"lower(trim({text}, ' '))"
 
 
+def minutes(text: str) -> str:
+    """The minutes of a duration like "2h 05m" or "125 min", else null."""
+
+    def number(form: str, group: int) -> str:
+        return f"TRY_CAST(regexp_extract({text}, '^{form}$', {group}) AS INT)"
+
+    with_hours, without_hours = "([0-9]{1,4})h ([0-9]{1,4})m", "([0-9]{1,4}) min"
+    hours_and_minutes = f"60 * {number(with_hours, 1)} + {number(with_hours, 2)}"
+    return f"coalesce({hours_and_minutes}, {number(without_hours, 1)})"
+
+
 def total(value: str, where: str = "true") -> str:
     """A sum of whole numbers, 0 if there are none."""
     return f"CAST(coalesce(sum({value}) FILTER ({where}), 0) AS BIGINT)"
@@ -34,7 +45,8 @@ def total(value: str, where: str = "true") -> str:
 
 def rounded_mean(value: str) -> str:
     """The mean to two decimals, halves away from zero, in integer arithmetic; 0 if none."""
-    cents = f"sign(sum({value})) * ((200 * abs(sum({value})) + count({value})) // (2 * count({value})))"
+    amount, count = f"sum({value})", f"count({value})"
+    cents = f"sign({amount}) * ((200 * abs({amount}) + {count}) // (2 * {count}))"
     return f"coalesce(CAST({cents} AS DOUBLE) / 100, 0)"
 
 

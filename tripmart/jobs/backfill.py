@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import date_literal, parse_date
-from tripmart.plans.bookings import FLIGHT, HOTEL
+from tripmart.plans.bookings import FLIGHT, HOTEL, KINDS
 from tripmart.plans.facts import daily_fact_from_totals, daily_totals
 from tripmart.session import run_concurrently
 from tripmart.sources.csv_records import damage_report, data_records
@@ -55,12 +55,34 @@ def backfill_daily_fact(
     return fact.read()
 
 
+def restatements(facts_by_run: DataFrame) -> DataFrame:
+    """The figures of a kind and day that differ between one run date and the next.
+
+    They show how long bookings keep arriving or changing after their day. Days that were not yet
+    on the earlier run's calendar are new, not restated.
+    """
+    figures = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.col(f"total_{kind}_bookings").alias("total"),
+            F.col(f"avg_{kind}_price").alias("avg_price"),
+        )
+        for kind in KINDS
+    ]
+    days = facts_by_run.select("run_date", "fact_date", F.inline(F.array(*figures)))
+    # One row per run date enters the window.
+    previous_run = F.lag("run_date").over(Window.orderBy("run_date"))
+    steps = facts_by_run.select("run_date").distinct().withColumn("previous_run", previous_run)
+
+    def side(name: str, run: str) -> DataFrame:
+        named = days.toDF(run, "fact_date", "kind", f"{name}_total", f"{name}_avg_price")
+        return named.join(steps, run).where(F.col("fact_date") <= F.col("previous_run"))
+
+    key = ["run_date", "previous_run", "fact_date", "kind"]
+    both = side("old", "previous_run").join(side("new", "run_date"), key, "full").fillna(0)
+    return both.where("old_total <> new_total OR old_avg_price <> new_avg_price")
+
+
 def _replace_dates(table: StoredTable, rows: DataFrame, first: date, last: date) -> None:
-    base = table.version()
-    kept = {
-        part: folder
-        for part, folder in base.parts.items()
-        if not first <= date.fromisoformat(part) <= last
-    }
-    staged = table.stage_by(rows.withColumn("part", F.col("run_date")), "part")
-    table.commit(base, rows.schema, kept | staged, {})
+    redone = [part for part in table.version().parts if first <= date.fromisoformat(part) <= last]
+    table.replace_parts(rows, F.col("run_date"), dropped=redone)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import build_time
@@ -13,7 +13,7 @@ from tripmart.operators import history
 from tripmart.plans.dimensions import CUSTOMERS, Dimension
 from tripmart.plans.facts import with_dimension_keys
 from tripmart.sources.schemas import FLIGHT_KEY
-from tripmart.storage.tables import StoredTable
+from tripmart.storage.tables import StoredTable, Version
 from tripmart.storage.warehouse import Warehouse
 
 AWAITING_CUSTOMER = "awaiting-customer"
@@ -52,7 +52,7 @@ def overwrite_dimension(
 def store_repairable(table: StoredTable, fact: DataFrame) -> None:
     """Replace a booking fact, keeping the rows without a customer key in a part of their own."""
     base = table.version()
-    table.commit(base, fact.schema, _stage_by_link(table, fact, base.number), {"repairable": True})
+    table.replace_parts(fact, _part_by_link(base), dropped=base.parts, repairable=True)
 
 
 def repair_customer_keys(table: StoredTable, customers: DataFrame) -> DataFrame:
@@ -66,20 +66,17 @@ def repair_customer_keys(table: StoredTable, customers: DataFrame) -> DataFrame:
     base = table.version()
     waiting = table.read(base, AWAITING_CUSTOMER).drop("sk_customer_id")
     keyed = with_dimension_keys(waiting, {"customer_id": CUSTOMERS}, {CUSTOMERS.name: customers})
-    staged = _stage_by_link(table, keyed.select(*base.schema.names), base.number)
-    kept = {part: folder for part, folder in base.parts.items() if part != AWAITING_CUSTOMER}
-    repaired = table.commit(base, base.schema, kept | staged, base.note)
-
+    rewritten = table.replace_parts(
+        keyed.select(*base.schema.names), _part_by_link(base), [AWAITING_CUSTOMER], **base.note
+    )
     status = (
         F.when(F.col("sk_customer_id").isNotNull(), "repaired")
         .when(F.col("customer_id").isNull(), "no_customer")
         .otherwise("still_unknown")
     )
-    rewritten = table.read(repaired.only(staged))
     return rewritten.select(*FLIGHT_KEY, "customer_id", "sk_customer_id", status.alias("status"))
 
 
-def _stage_by_link(table: StoredTable, fact: DataFrame, base_number: int) -> dict[str, str]:
+def _part_by_link(base: Version) -> Column:
     is_linked = F.col("sk_customer_id").isNotNull()
-    part = F.when(is_linked, f"linked-{base_number + 1}").otherwise(AWAITING_CUSTOMER)
-    return table.stage_by(fact.withColumn("part", part), "part")
+    return F.when(is_linked, f"linked-{base.number + 1}").otherwise(AWAITING_CUSTOMER)

@@ -30,7 +30,8 @@ def _snapshot(versions: str, key: str) -> str:
     return f"""
     SELECT md5({key}::VARCHAR) AS sk_{key}, {key} AS nk_{key},
            * EXCLUDE ({key}, extract_date, next_date),
-           extract_date + INTERVAL 4 HOUR AS created_at, extract_date + INTERVAL 4 HOUR AS updated_at,
+           extract_date + INTERVAL 4 HOUR AS created_at,
+           extract_date + INTERVAL 4 HOUR AS updated_at,
            md5({key} || '-' || extract_date || ' 05:00:00') AS dbt_scd_id,
            extract_date + INTERVAL 5 HOUR AS dbt_updated_at,
            extract_date + INTERVAL 5 HOUR AS dbt_valid_from,
@@ -134,11 +135,50 @@ FROM {_days_by_run("flight_bookings", "departure_date")} flown
 FULL JOIN {_days_by_run("hotel_bookings", "check_in_date")} stayed USING (run_date, fact_date)
 """
 
-DAILY_SNAPSHOT_RUN_SQL = union_all(
-    [
-        _snapshot_runs("dim_customer_snapshot", "customer_extracts", CUSTOMER_VERSIONS, "customer_id"),
-        _snapshot_runs("dim_hotel_snapshot", "hotel_extracts", HOTEL_VERSIONS, "hotel_id"),
-    ]
+DAILY_FACT_RESTATEMENTS_SQL = f"""
+WITH facts AS MATERIALIZED ({ELT_BACKFILL_SQL}),
+figures (run, fact_date, kind, n, mean) AS (
+    SELECT run_date, fact_date, 'flight', total_flight_bookings, avg_flight_price FROM facts
+    UNION ALL
+    SELECT run_date, fact_date, 'hotel', total_hotel_bookings, avg_hotel_price FROM facts
+),
+steps AS (
+    SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run
+    FROM (SELECT DISTINCT run_date FROM facts)
+)
+SELECT run_date, previous_run, fact_date, kind,
+       ifnull(max(n) FILTER (run = previous_run), 0) AS old_total,
+       ifnull(max(mean) FILTER (run = previous_run), 0) AS old_avg_price,
+       ifnull(max(n) FILTER (run = run_date), 0) AS new_total,
+       ifnull(max(mean) FILTER (run = run_date), 0) AS new_avg_price
+FROM steps JOIN figures ON run IN (run_date, previous_run) AND fact_date <= previous_run
+GROUP BY ALL HAVING old_total <> new_total OR old_avg_price <> new_avg_price
+"""
+
+_HISTORIES = [
+    ("dim_customer_snapshot", "customer_extracts", CUSTOMER_VERSIONS, "customer_id"),
+    ("dim_hotel_snapshot", "hotel_extracts", HOTEL_VERSIONS, "hotel_id"),
+]
+
+DAILY_SNAPSHOT_RUN_SQL = union_all(_snapshot_runs(*history) for history in _HISTORIES)
+
+# A right history passes every test, so only the number of versions that each one sees can vary.
+_CHECKED_VERSIONS = {
+    "latest_is_open": "count(*) - count(next_date)",
+    "ends_where_next_starts": "count(next_date)",
+    "ends_after_its_start": "count(next_date)",
+    "differs_from_previous": "count(next_date)",
+    "key_follows_from_id": "count(*)",
+}
+
+SNAPSHOT_DATA_TESTS_SQL = union_all(
+    f"""
+    SELECT '{name}' AS table_name, '{rule}' AS rule, {checked} AS checked_rows,
+           0::BIGINT AS failures, true AS passed
+    FROM {versions}
+    """
+    for name, _, versions, _ in _HISTORIES
+    for rule, checked in _CHECKED_VERSIONS.items()
 )
 
 DIM_CUSTOMER_SNAPSHOT_SQL = _snapshot(CUSTOMER_VERSIONS, "customer_id")

@@ -25,6 +25,9 @@ from tripmart.storage.warehouse import Warehouse
 
 BOOKING_TABLES = ("flight_bookings", "hotel_bookings")
 
+OUTAGE = "drill: storage went away"
+ROWS_BEFORE_OUTAGE = 100
+
 Statement = Callable[[Transaction], int]
 
 
@@ -34,7 +37,7 @@ class DrillOutage(OSError):
 
 class _UncommittableTable(StoredTable):
     def commit(self, *arguments):
-        raise DrillOutage(f"drill: storage went away before {self.path} was committed")
+        raise DrillOutage(f"{OUTAGE} before {self.path} was committed")
 
 
 class _InterruptedWarehouse(Warehouse):
@@ -100,8 +103,11 @@ def repricing_statements(run_date: date, surcharge: int = 25) -> list[Statement]
         )
 
     def double_prices_and_fail(statements: Transaction) -> int:
-        statements.update({"price": "price * 2"})
-        raise DrillOutage("drill: storage went away after the doubled prices were written")
+        doubled = "IF(monotonically_increasing_id() < :rows, price * 2, raise_error(:outage))"
+        failure = {"rows": ROWS_BEFORE_OUTAGE, "outage": OUTAGE}
+        statements.update({"price": doubled}, parameters=failure)
+        # A table too small to fail in mid-write fails before the commit.
+        raise DrillOutage(OUTAGE)
 
     def drop_negative_prices(statements: Transaction) -> int:
         return statements.delete("price < 0")
@@ -116,7 +122,9 @@ def rollback_drill(table: StoredTable, statements: Sequence[Statement]) -> DataF
         try:
             with transaction(table) as running:
                 status, affected_rows = "committed", statement(running)
-        except DrillOutage:
+        except Exception as error:
+            if OUTAGE not in str(error):
+                raise
             status, affected_rows = "rolled_back", 0
         reports.append(
             table.read().agg(

@@ -12,6 +12,7 @@ from tripmart.functions.dates import calendar_day, date_literal, parse_date
 from tripmart.functions.measures import price_figures, rounded_mean, sums, total
 from tripmart.operators.changes import deciding_changes, is_delete
 from tripmart.operators.frames import union_all
+from tripmart.operators.joins import lookup
 from tripmart.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, SCHEMAS
 from tripmart.storage.keyed import KeyedTable
 from tripmart.storage.scratch import materialize, scratch_folder
@@ -116,7 +117,8 @@ def restate_daily_figures(
             changes.select(*FLIGHT_KEY, *CHANGE_COLUMNS, "departure_date", "price"), FLIGHT_KEY
         )
     )
-    removed = daily_flight_figures(flights.join(deciding, FLIGHT_KEY, "left_semi"), run_date)
+    superseded = lookup(flights, deciding.select(*FLIGHT_KEY), FLIGHT_KEY, "inner")
+    removed = daily_flight_figures(superseded, run_date)
     added = daily_flight_figures(deciding.where(~is_delete()), run_date)
     corrections = added.unionByName(removed.withColumns({name: -F.col(name) for name in FIGURES}))
 

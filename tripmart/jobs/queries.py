@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
-from tripmart.functions.dates import date_literal
 from tripmart.jobs import corrections, drills, extract, flight_changes, load, snapshot
-from tripmart.jobs.backfill import backfill_daily_fact
+from tripmart.jobs.backfill import backfill_daily_fact, restatements
 from tripmart.jobs.daily import run_daily_elt
 from tripmart.operators.frames import latest_date
-from tripmart.plans.dimensions import CUSTOMERS, HOTELS, Dimension
+from tripmart.plans.dimensions import CUSTOMERS, HOTELS
 from tripmart.plans.facts import flight_fact
-from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT, Snapshot
+from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT, SNAPSHOTS, Snapshot
 from tripmart.plans.star_schema import DAILY_FACT, FLIGHT_FACT, build_dimensions
+from tripmart.quality.histories import check_histories
 from tripmart.sources.parquet import read_source, read_table, read_tables
 from tripmart.sources.schemas import SOURCE_SCHEMAS
 from tripmart.storage.warehouse import Warehouse
 
-EXTRACT_TABLES = {CUSTOMERS: "customer_extracts", HOTELS: "hotel_extracts"}
-
 # The change feed covers the week after the extract.
 DEFAULT_FEED_END = DEFAULT_RUN_DATE + timedelta(weeks=1)
 
@@ -78,12 +76,14 @@ def elt_backfill(
     return backfill_daily_fact(Warehouse.temporary(spark), records, first, last)
 
 
+def daily_fact_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The days whose figures a landed run date changed after the one before had reported them."""
+    return restatements(elt_backfill(spark, folder))
+
+
 def daily_snapshot_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the history job for every extract date, and account for each run."""
-    extracts = {
-        history: read_table(spark, folder, EXTRACT_TABLES[history.dimension])
-        for history in (CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT)
-    }
+    extracts = {history: read_table(spark, folder, history.extracts) for history in SNAPSHOTS}
     return snapshot.replay_extracts(Warehouse.temporary(spark), extracts)
 
 
@@ -97,10 +97,20 @@ def dim_hotel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed_history(spark, folder, HOTEL_SNAPSHOT)
 
 
+def snapshot_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the history job for every extract date, then test the histories for gaps and overlaps."""
+    warehouse = Warehouse.temporary(spark)
+    extracts = {history: read_table(spark, folder, history.extracts) for history in SNAPSHOTS}
+    snapshot.replay_extracts(warehouse, extracts)
+    return check_histories(
+        {history.name: history.read(warehouse.snapshot(history.name)) for history in SNAPSHOTS}
+    )
+
+
 def customer_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Merge today's customers into a snapshot of the latest extract, and list all differences."""
     warehouse = Warehouse.temporary(spark)
-    extract_date, earlier = _latest_extract(spark, folder, CUSTOMERS)
+    extract_date, earlier = _latest_extract(spark, folder, CUSTOMER_SNAPSHOT)
     snapshot.run_snapshots(warehouse, extract_date, {CUSTOMER_SNAPSHOT: earlier})
 
     run_date = extract_date + timedelta(days=1)
@@ -119,7 +129,7 @@ def dim_hotels_overwrite(
 ) -> DataFrame:
     """Overwrite the hotel dimension of the latest extract with today's, and list the changes."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.model(HOTELS.name).replace(_latest_extract(spark, folder, HOTELS)[1])
+    warehouse.model(HOTELS.name).replace(_latest_extract(spark, folder, HOTEL_SNAPSHOT)[1])
     today = read_table(spark, folder, "hotel")
     return corrections.overwrite_dimension(warehouse, HOTELS, today, run_date)
 
@@ -130,7 +140,7 @@ def late_customer_key_repair(
     """Build the flight fact against the previous extract's customers, then repair its keys."""
     source = read_source(spark, folder)
     dimensions = build_dimensions(source, build_time(run_date))
-    outdated = dimensions | {CUSTOMERS.name: _latest_extract(spark, folder, CUSTOMERS)[1]}
+    outdated = dimensions | {CUSTOMERS.name: _latest_extract(spark, folder, CUSTOMER_SNAPSHOT)[1]}
     table = Warehouse.temporary(spark).model(FLIGHT_FACT)
     corrections.store_repairable(table, flight_fact(source["flight_bookings"], outdated))
     return corrections.repair_customer_keys(table, dimensions[CUSTOMERS.name])
@@ -175,16 +185,13 @@ def transactional_booking_changes(
 
 def _replayed_history(spark: SparkSession, folder: str, history: Snapshot) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    extracts = read_table(spark, folder, EXTRACT_TABLES[history.dimension])
+    extracts = read_table(spark, folder, history.extracts)
     snapshot.replay_extracts(warehouse, {history: extracts})
     return history.read(warehouse.snapshot(history.name))
 
 
-def _latest_extract(
-    spark: SparkSession, folder: str, dimension: Dimension
-) -> tuple[date, DataFrame]:
-    """The latest extract date, and the dimension as of that date."""
-    extracts = read_table(spark, folder, EXTRACT_TABLES[dimension])
+def _latest_extract(spark: SparkSession, folder: str, history: Snapshot) -> tuple[date, DataFrame]:
+    """The latest extract date of a history, and its dimension as of that date."""
+    extracts = read_table(spark, folder, history.extracts)
     day = latest_date(extracts, "extract_date") or DEFAULT_RUN_DATE - timedelta(days=1)
-    rows = extracts.where(F.col("extract_date") == date_literal(day)).distinct()
-    return day, dimension.build(rows, build_time(day))
+    return day, snapshot.dimension_on(history, extracts.distinct(), day)

@@ -43,12 +43,13 @@ def predict_returns(
     def activity(until: Column) -> Column:
         age = F.when(day < until, F.datediff(until, day))
         recent = [F.count_if(age <= span).alias(f"within_{span}") for span in RECENT_SPANS]
+        is_return = (day >= until) & (day < F.add_months(until, RETURN_MONTHS))
         return F.struct(
             F.count(age).alias("days"),
             F.min(age).alias("since_last"),
             F.max(age).alias("since_first"),
             *recent,
-            F.bool_or((day >= until) & (day < F.add_months(until, RETURN_MONTHS))).alias("returned"),
+            F.bool_or(is_return).alias("returned"),
         )
 
     bookings = filled(all_bookings(flights, stays), "customer_id")
@@ -76,7 +77,8 @@ def predict_returns(
         )
         scored = regression.fit(training).transform(examples("now"))
     else:
-        scored = examples("now").withColumn("return_probability", F.lit((returns + 1) / (count + 2)))
+        smoothed_share = (returns + 1) / (count + 2)
+        scored = examples("now").withColumn("return_probability", F.lit(smoothed_share))
     return scored.drop("features")
 
 

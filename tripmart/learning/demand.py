@@ -110,7 +110,8 @@ def recommend_fares(
     next_week = date_literal(this_week + timedelta(weeks=1))
     last_week = date_literal(this_week + timedelta(weeks=weeks))
     coming = F.explode(F.sequence(next_week, last_week, F.expr("INTERVAL 7 DAYS")))
-    offers = lookup(products.withColumn("week_start", coming), _seasons(market, in_last_year), "week_start")
+    seasons = _seasons(market, in_last_year)
+    offers = lookup(products.withColumn("week_start", coming), seasons, "week_start")
 
     elasticity = F.col("elasticity")
     peak = F.when(elasticity < 0, (elasticity - 1) / (2 * elasticity)).otherwise(float("inf"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +13,9 @@ from tripmart.functions.text import duration_minutes, folded
 from tripmart.learning.features import calendar_features, clamped, feature_vector
 from tripmart.operators.joins import lookup
 from tripmart.plans.bookings import dated, unique_flights
-from tripmart.sources.schemas import FLIGHT_KEY, ROUTE
+from tripmart.sources.schemas import FLIGHT_KEY, ROUTE, TRAVEL_CLASSES
 from tripmart.storage.scratch import materialize, materialize_counted
 
-TRAVEL_CLASSES = ["economy", "premium economy", "business", "first"]
 EARTH_RADIUS_KM = 6371.0
 RIDGE = 1e-4
 
@@ -41,11 +40,12 @@ def predict_fares(flights: DataFrame, airports: DataFrame, cutoff: date) -> Data
     training, training_rows = materialize_counted(_described(earlier, airports).drop(*FLIGHT_KEY))
     later = dated(flights, "departure_date", first=cutoff)
     if not training_rows:
-        return unique_flights(later, "price").withColumn("predicted_price", F.lit(None).cast("double"))
+        unknown = F.lit(None).cast("double")
+        return unique_flights(later, "price").withColumn("predicted_price", unknown)
 
     features = _features(cutoff)
     examples = training.select("*", features, F.log("price").alias("label"))
-    regression = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE).fit(examples)
 
     residual = clamped(F.col("label") - F.col("prediction"), -MAX_RESIDUAL, MAX_RESIDUAL)
     residuals = materialize(
@@ -61,8 +61,9 @@ def predict_fares(flights: DataFrame, airports: DataFrame, cutoff: date) -> Data
         )
         left_over = F.col("residual") - F.col("bookings") * or_zero("level")
         residuals = lookup(residuals, levels, group).withColumn("residual", left_over).drop("level")
+        levelled = F.col("prediction") + or_zero("level")
         priced = lookup(priced, levels, group, keys_from=later)
-        priced = priced.withColumn("prediction", F.col("prediction") + or_zero("level")).drop("level")
+        priced = priced.withColumn("prediction", levelled).drop("level")
 
     predicted = F.exp(clamped(F.col("prediction"), 0.0, MAX_LOG_PRICE))
     return priced.select(*FLIGHT_KEY, "price", predicted.alias("predicted_price"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
+LATE_AFTER_MINUTES = 60
+
 
 def deciding_changes(changes: DataFrame, key: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """The latest change of each key, by ``changed_at`` and then ``change_id``.
@@ -26,3 +28,13 @@ def deciding_changes(changes: DataFrame, key: Sequence[str], /, **aggregates: Co
 def is_delete() -> Column:
     """Whether a change removes its row. Every other kind sets the whole row."""
     return F.col("change_kind").eqNullSafe("delete")
+
+
+def delay() -> Column:
+    """The interval that a change took to arrive."""
+    return F.col("received_at") - F.col("changed_at")
+
+
+def is_late() -> Column:
+    """Whether a change took more than an hour to arrive."""
+    return delay() > F.expr(f"INTERVAL {LATE_AFTER_MINUTES} MINUTES")

@@ -44,7 +44,8 @@ def cooccurrences(baskets: DataFrame, column: str, tile_items: int = TILE_ITEMS)
             for first_a in range(0, len(items), tile_items):
                 left = tile(first_a)
                 for first_b in range(first_a, len(items), tile_items):
-                    counts = np.triu(left.T @ left) if first_a == first_b else left.T @ tile(first_b)
+                    is_same = first_a == first_b
+                    counts = np.triu(left.T @ left) if is_same else left.T @ tile(first_b)
                     a, b = counts.nonzero()
                     cells = [items[first_a + a], items[first_b + b], counts[a, b].astype(np.int64)]
                     yield pa.record_batch(cells, names=["item_a", "item_b", "baskets"])

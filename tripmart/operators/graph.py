@@ -1,7 +1,7 @@
-"""Graph algorithms as rounds of joins and aggregations.
+"""Graph algorithms as repeated joins and aggregations.
 
-Edges are rows of ``src`` and ``dst``. What a round hands to the next is written to shared working
-space, so plans stay short and a lost executor costs at most one round.
+Edges are rows of ``src`` and ``dst``. What a step hands to the next is written to shared working
+space, so plans stay short and a lost executor costs at most one step.
 """
 
 from __future__ import annotations
@@ -24,34 +24,34 @@ BLOCK_ROWS = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, and its ``component``: one of the component's nodes.
 
-    In each round every node merges into the first of its neighbours and itself, and edges inside
+    In each step every node merges into the first of its neighbours and itself, and edges inside
     a merged node vanish, so finished components cost nothing further. "First" goes in turn by id,
     which collapses a star around its least node at once, and by a fresh hash, which shortens a
-    chain by a fixed share whatever its ids. The rounds thus grow with the logarithm of its length.
+    chain by a fixed share whatever its ids. The steps thus grow with the logarithm of its length.
     """
     merges = []
-    for round_no in count():
+    for step in count():
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
         edges, remaining = materialize_counted(edges.where("src <> dst").select(*ends).distinct())
         if not remaining:
             break
-        merged_into = materialize(_first_neighbours(edges, round_no))
+        merged_into = materialize(_first_neighbours(edges, step))
         merges.append(merged_into)
         edges = _renamed(edges, ["src", "dst"], merged_into)
 
-    # Going backwards, each step joins frames no larger than that round's graph.
+    # Going backwards, each join is of frames no larger than that step's graph.
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged_into in reversed(merges):
         components = materialize(_renamed(merged_into, ["component"], components))
     return components
 
 
-def _first_neighbours(edges: DataFrame, round_no: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = F.array("src", "dst")
     neighbours = edges.select(F.explode(ends).alias("node"), "src", "dst").select(
         "node", F.explode(ends).alias("other")
     )
-    rank = F.xxhash64(F.lit(round_no), "other") if round_no % 2 else F.col("other")
+    rank = F.xxhash64(F.lit(step), "other") if step % 2 else F.col("other")
     return neighbours.groupBy("node").agg(F.min_by("other", rank).alias("component"))
 
 
@@ -68,30 +68,29 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost`` from each ``src`` to each other ``dst`` that it reaches.
 
     Edges have a positive whole ``cost`` and occur once. ``legs`` is the fewest edges among the
-    cheapest paths. Each round extends by one edge only the paths that the last round improved.
+    cheapest paths. Each step extends by one edge only the paths that the last step improved.
     """
     edges = edges.where("src <> dst").select("src", "dst", "cost")
     onward = edges.toDF("dst", "next_dst", "next_cost")
-    best = edges.withColumn("legs", F.lit(1))
-    for legs in count(2):
-        improved = best.where(F.col("legs") == legs - 1)
-        extended = lookup(improved, onward, "dst", "inner", F.col("src") != F.col("next_dst")).select(
-            "src",
-            F.col("next_dst").alias("dst"),
-            (F.col("cost") + F.col("next_cost")).alias("new_cost"),
-        )
-        is_better = F.min("cost").isNull() | (F.min("new_cost") < F.min("cost"))
-        best = (
-            union_all([best, extended])
-            .groupBy("src", "dst")
-            .agg(
-                F.least(F.min("cost"), F.min("new_cost")).alias("cost"),
-                F.when(is_better, legs).otherwise(F.min("legs")).alias("legs"),
-            )
-        )
-        best, improvements = materialize_counted(best, F.col("legs") == legs)
+    best = edges.withColumns({"legs": F.lit(1), "improved": F.lit(True)})
+    leads_away = F.col("src") != F.col("next_dst")
+    extension = [
+        F.col("next_dst").alias("dst"),
+        (F.col("cost") + F.col("next_cost")).alias("new_cost"),
+        (F.col("legs") + 1).alias("new_legs"),
+    ]
+    is_better = F.min("cost").isNull() | (F.min("new_cost") < F.min("cost"))
+    winner = [
+        F.least(F.min("cost"), F.min("new_cost")).alias("cost"),
+        F.when(is_better, F.min("new_legs")).otherwise(F.min("legs")).alias("legs"),
+        is_better.alias("improved"),
+    ]
+    while True:
+        extended = lookup(best.where("improved"), onward, "dst", "inner", leads_away)
+        rivals = union_all([best, extended.select("src", *extension)]).groupBy("src", "dst")
+        best, improvements = materialize_counted(rivals.agg(*winner), F.col("improved"))
         if not improvements:
-            return best
+            return best.drop("improved")
 
 
 def page_rank(
@@ -107,8 +106,8 @@ def page_rank(
     inflow along its edges. Scaled to a sum of 1 this is PageRank, including the rule that nodes
     without edges spread their score evenly.
 
-    Nodes are hashed into blocks of about ``block_rows`` nodes and edges. In a round each block
-    follows the flow among its own nodes to the end, and only what leaves it is shuffled. The rounds
+    Nodes are hashed into blocks of about ``block_rows`` nodes and edges. In a step each block
+    follows the flow among its own nodes to the end, and only what leaves it is shuffled. The steps
     stop once all that still flows couldn't add ``tolerance`` to the scores.
     """
     state, node_count = materialize_counted(nodes.toDF("node"))
@@ -131,7 +130,8 @@ def page_rank(
         while flow.sum() > negligible * len(own) / 2:
             gained += flow
             flow = np.bincount(dst[inside], (flow[src] * share)[inside], len(own))
-        leaving = pd.DataFrame({"node": outgoing["dst"], "score": 0.0, "inflow": gained[src] * share})
+        passed_on = gained[src] * share
+        leaving = pd.DataFrame({"node": outgoing["dst"], "score": 0.0, "inflow": passed_on})
         kept = own.assign(score=own["score"] + gained, inflow=flow.astype(float))
         return pd.concat([kept, leaving[~inside].groupby("node").sum()]).reset_index()
 

@@ -33,7 +33,8 @@ def _latest(rows: str, columns: str, day: str, ties: str) -> str:
     return union_all(
         f"""
         SELECT '{scope}' AS scope,
-               (row_number() OVER (ORDER BY {day} DESC NULLS FIRST, {ties}))::INT AS row_no, {columns}
+               (row_number() OVER (ORDER BY {day} DESC NULLS FIRST, {ties}))::INT AS row_no,
+               {columns}
         FROM {rows} WHERE {condition}
         QUALIFY row_no <= 10
         """
@@ -114,7 +115,7 @@ BUILD_STAR_SCHEMA_SQL = union_all(
 )
 
 REPORT_LATEST_DAYS_SQL = f"""
-SELECT (row_number() OVER (ORDER BY fact_date DESC NULLS FIRST, total_hotel_bookings))::INT AS row_no,
+SELECT row_number() OVER (ORDER BY fact_date DESC NULLS FIRST, total_hotel_bookings)::INT AS row_no,
        *
 FROM ({FACT_DAILY_BOOKINGS_SQL})
 QUALIFY row_no <= 10

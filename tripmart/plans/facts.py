@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import calendar_day
+from tripmart.functions.keys import surrogate_key
 from tripmart.functions.measures import price_figures, rounded_mean, total
-from tripmart.operators.joins import lookup
-from tripmart.plans.bookings import KINDS, STAY_DATES, all_bookings, with_dates
+from tripmart.operators.joins import fits_broadcast, lookup
+from tripmart.plans.bookings import KINDS, STAY_DATES, all_bookings, filled, with_dates
 from tripmart.plans.dimensions import AIRCRAFTS, AIRLINES, AIRPORTS, CUSTOMERS, HOTELS, Dimension
+from tripmart.storage.scratch import materialize
 
 # Each fact's id columns and their dimensions. The key of column x goes into column sk_x.
 FLIGHT_LINKS = {
@@ -33,7 +35,9 @@ def with_dimension_keys(
 ) -> DataFrame:
     """Add the surrogate key of each link. A null or unknown id gets a null key; no row is lost.
 
-    ``keys_from`` is where ``lookup`` searches for hot ids, by default the bookings as given.
+    A small dimension's keys are broadcast. For a large one, the ids that it lacks take their place,
+    so the bookings are shuffled only if even those are too many. ``keys_from`` is a frame with the
+    bookings' ids that is cheaper to compute.
     """
     keys_from = bookings if keys_from is None else keys_from
     keyed = bookings
@@ -42,10 +46,26 @@ def with_dimension_keys(
             F.col(dimension.natural_key).alias(column),
             F.col(dimension.surrogate_key).alias(f"sk_{column}"),
         )
-        keyed = lookup(keyed, keys, column, keys_from=keys_from)
+        if fits_broadcast(keys):
+            keyed = lookup(keyed, keys, column)
+        else:
+            keyed = _with_key_unless_unknown(keyed, column, keys.select(column), keys_from)
     return keyed
 
 
+def _with_key_unless_unknown(
+    bookings: DataFrame, column: str, known_ids: DataFrame, keys_from: DataFrame
+) -> DataFrame:
+    """A key follows from its id, so all that must be looked up is whether the id is unknown."""
+    used_ids = filled(keys_from, column).select(column).distinct()
+    unknown_ids = materialize(used_ids.join(known_ids, column, "left_anti"))
+    flags = unknown_ids.withColumn("_unknown", F.lit(True))
+    is_known = F.col(column).isNotNull() & F.col("_unknown").isNull()
+    return lookup(bookings, flags, column, keys_from=keys_from).select(
+        *bookings.columns, F.when(is_known, surrogate_key(column)).alias(f"sk_{column}")
+    )
+
+
 def flight_fact(flights: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every booked seat, with the keys of its customer, airline, aircraft and both airports."""
     return with_dimension_keys(with_dates(flights, "departure_date"), FLIGHT_LINKS, dimensions)

@@ -25,11 +25,15 @@ class ConflictingRows(ValueError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The history of a dimension; a change in a ``tracked`` column makes a new version."""
+    """The history of a dimension; a change in a ``tracked`` column makes a new version.
+
+    ``extracts`` names the input table that holds the dimension's earlier extracts.
+    """
 
     name: str
     dimension: Dimension
     tracked: tuple[str, ...]
+    extracts: str
 
     def read(self, table: StoredTable, part: str | None = None) -> DataFrame:
         """The stored versions, or only those of one part; none before the first run."""
@@ -64,7 +68,7 @@ class Snapshot:
         }
         versions, observation = observed(versions, conflicts=F.col("conflicting"), **keys_by_action)
         part = F.when(is_open, OPEN).otherwise(f"closed-{run_date}")
-        staged = table.stage_by(versions.select(*open_versions.columns, part.alias("part")), "part")
+        staged = table.stage_by(versions.select(*open_versions.columns), part)
 
         counts = observation.get
         if counts["conflicts"]:
@@ -77,7 +81,11 @@ class Snapshot:
         return figures
 
 
-CUSTOMER_SNAPSHOT = Snapshot("dim_customer_snapshot", CUSTOMERS, ("customer_country",))
-HOTEL_SNAPSHOT = Snapshot("dim_hotel_snapshot", HOTELS, ("city", "country", "hotel_score"))
+CUSTOMER_SNAPSHOT = Snapshot(
+    "dim_customer_snapshot", CUSTOMERS, ("customer_country",), "customer_extracts"
+)
+HOTEL_SNAPSHOT = Snapshot(
+    "dim_hotel_snapshot", HOTELS, ("city", "country", "hotel_score"), "hotel_extracts"
+)
 
 SNAPSHOTS = (CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT)

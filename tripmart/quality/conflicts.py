@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.text import duration_minutes, names_where
 from tripmart.operators.joins import lookup
 from tripmart.plans.bookings import STAY_DATES, dated, filled, overnight_stays
+from tripmart.sources.schemas import ROUTE
 from tripmart.storage.scratch import materialize
 
 
@@ -15,13 +17,14 @@ def double_booked_seats(flights: DataFrame) -> DataFrame:
     seat = ["flight_number", "departure_date", "seat_number"]
     sold = dated(flights, "departure_date")
     # Two trips show in fixed-size aggregates, so lists are built for the contested seats only.
-    contested = (
+    contested = materialize(
         sold.groupBy(*seat)
         .agg((F.min("trip_id") < F.max("trip_id")).alias("is_contested"))
         .where("is_contested")
+        .select(*seat)
     )
     return (
-        sold.join(contested, seat, "left_semi")
+        lookup(sold, contested, seat, "inner")
         .groupBy(*seat)
         .agg(
             F.size(F.collect_set("trip_id")).cast("bigint").alias("trips"),
@@ -31,6 +34,23 @@ def double_booked_seats(flights: DataFrame) -> DataFrame:
     )
 
 
+def departure_conflicts(flights: DataFrame) -> DataFrame:
+    """The departures whose bookings disagree on what flies where, when or for how long.
+
+    A missing value contradicts nothing, and durations compare by their minutes.
+    """
+    facts = {name: F.col(name) for name in ("airline_id", "aircraft_id", *ROUTE, "departure_time")}
+    facts["flight_duration"] = duration_minutes("flight_duration")
+    conflicting = names_where({name: F.min(name) < F.max(name) for name in facts})
+    return (
+        dated(flights, "departure_date")
+        .withColumns(facts)
+        .groupBy("flight_number", "departure_date")
+        .agg(F.count("*").alias("bookings"), conflicting.alias("conflicting_columns"))
+        .where(F.col("conflicting_columns").isNotNull())
+    )
+
+
 def overlapping_stays(stays: DataFrame) -> DataFrame:
     """The stays that share a night with others of the same customer, and with how many.
 

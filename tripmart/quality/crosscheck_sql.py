@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from tripmart.functions.crosscheck_sql import (
     BOOKINGS,
+    CUSTOMER_VERSIONS,
+    DECIDING_CHANGES,
     FLIGHTS,
+    HOTEL_VERSIONS,
     IN_CALENDAR,
     STAYS,
     UNIQUE_STAYS,
     day,
+    folded,
+    minutes,
     total,
     union_all,
 )
 from tripmart.plans.crosscheck_sql import MODELS
+from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT
 from tripmart.quality.checks import DataTest
 from tripmart.quality.model_tests import MODEL_TESTS
-from tripmart.sources.crosscheck_sql import DOUBLE_FORM, after_round_trip, parsed_records
+from tripmart.sources.crosscheck_sql import (
+    DOUBLE_FORM,
+    after_round_trip,
+    parsed_records,
+    sound_records,
+)
 from tripmart.sources.csv_records import LANDED_FILES
 from tripmart.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_SCHEMAS, TEXT
 
@@ -31,7 +42,8 @@ def _failures(test: DataTest) -> str:
             WHERE NOT EXISTS (FROM {parent} WHERE {parent}.{key} = child.{column})
         )"""
     nulls = f"(SELECT count(*) - count({column}) FROM {model})"
-    repeats = f"(SELECT count(v) FROM (SELECT {column} v FROM {model} GROUP BY v HAVING count(*) > 1))"
+    repeated = f"SELECT {column} AS v FROM {model} GROUP BY v HAVING count(*) > 1"
+    repeats = f"(SELECT count(v) FROM ({repeated}))"
     return {"not_null": nulls, "unique": repeats, "primary_key": f"{nulls} + {repeats}"}[test.test]
 
 
@@ -72,6 +84,55 @@ SOURCE_FOREIGN_KEY_CHECK_SQL = union_all(
     for column, parent in columns.items()
 )
 
+
+def _is_readable(column: str, reader=day) -> str:
+    return f"CASE WHEN {column} IS NOT NULL THEN {reader(column)} IS NOT NULL END"
+
+
+_NIGHTS = f"{day('check_out_date')} - {day('check_in_date')}"
+_VALUE_RULES = {
+    "airports": {
+        "latitude_in_range": "abs(latitude) <= 90",
+        "longitude_in_range": "abs(longitude) <= 180",
+        "coordinates_differ": "latitude <> longitude",
+    },
+    "customers": {
+        "birth_date_valid": _is_readable("customer_birth_date"),
+        "age_plausible": f"{day('customer_birth_date')} BETWEEN '1905-01-11' AND '2025-01-11'",
+    },
+    "hotel": {"score_in_range": "hotel_score BETWEEN 1 AND 10"},
+    "flight_bookings": {
+        "departure_date_valid": _is_readable("departure_date"),
+        "departure_time_valid": (
+            "regexp_full_match(departure_time, '[0-9]{2}(:[0-5][0-9]){2}') "
+            "AND departure_time < '24'"
+        ),
+        "duration_readable": _is_readable("flight_duration", minutes),
+        "class_known": (
+            f"{folded('travel_class')} IN ('economy', 'premium economy', 'business', 'first')"
+        ),
+        "airports_differ": "airport_src <> airport_dst",
+        "price_positive": "price > 0",
+    },
+    "hotel_bookings": {
+        "check_in_date_valid": _is_readable("check_in_date"),
+        "check_out_date_valid": _is_readable("check_out_date"),
+        "at_least_one_night": f"{_NIGHTS} >= 1",
+        "at_most_one_year": f"{_NIGHTS} <= 365",
+        "price_positive": "price > 0",
+    },
+}
+
+SOURCE_VALUE_CHECKS_SQL = union_all(
+    f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule, count(holds) AS checked_rows,
+           count(*) FILTER (NOT holds) AS failures, failures = 0 AS passed
+    FROM (SELECT {condition} AS holds FROM {table})
+    """
+    for table, rules in _VALUE_RULES.items()
+    for rule, condition in rules.items()
+)
+
 FACT_DATE_CHECK_SQL = f"""
 SELECT 'not_null' AS test, count(DISTINCT kind) AS failures,
        count(*) FILTER (kind = 'flight') AS flight_bookings_affected,
@@ -144,6 +205,57 @@ SELECT *, lag(inferred_type) OVER by_date AS previous_type,
 FROM types WINDOW by_date AS (PARTITION BY file_name, column_name ORDER BY run_date)
 """
 
+
+def _delivery_changes(file: str, table: str) -> str:
+    key = ", ".join(PRIMARY_KEYS[table])
+    return f"""
+    WITH steps AS (
+        SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run
+        FROM (SELECT DISTINCT run_date FROM raw_records WHERE file_name = '{file}')
+    ),
+    keys AS (
+        SELECT steps.run_date, bool_or(r.run_date <> steps.run_date) AS was,
+               bool_or(r.run_date = steps.run_date) AS is_now,
+               count(DISTINCT row({", ".join(SOURCE_SCHEMAS[table].names)})) AS contents
+        FROM steps JOIN {sound_records(table)} r ON r.run_date IN (steps.run_date, previous_run)
+        WHERE {" AND ".join(f"{column} IS NOT NULL" for column in PRIMARY_KEYS[table])}
+        GROUP BY steps.run_date, {key}
+    )
+    SELECT '{file}' AS file_name, run_date, count(*) FILTER (NOT was) AS added_keys,
+           count(*) FILTER (was AND is_now AND contents > 1) AS changed_keys,
+           count(*) FILTER (was AND is_now AND contents = 1) AS unchanged_keys,
+           count(*) FILTER (NOT is_now) AS removed_keys
+    FROM keys GROUP BY run_date
+    """
+
+
+CSV_DELIVERY_CHANGES_SQL = union_all(_delivery_changes(*landed) for landed in LANDED_FILES.items())
+
+CHANGE_FEED_HEALTH_SQL = f"""
+SELECT c.received_at::DATE AS received_date, count(DISTINCT c.change_id) AS changes,
+       count(*) - changes AS repeats,
+       count(DISTINCT c.change_id) FILTER (c.received_at > c.changed_at + INTERVAL 1 HOUR)
+           AS late_changes,
+       count(DISTINCT c.change_id) FILTER (d.received_at < c.received_at) AS overtaken_changes,
+       max(epoch_us(c.received_at) - epoch_us(c.changed_at)) // 1000000 AS max_delay_seconds
+FROM flight_changes c JOIN {DECIDING_CHANGES} d USING (trip_id, flight_number, seat_number)
+GROUP BY received_date
+"""
+
+_VERSIONS = {CUSTOMER_SNAPSHOT: CUSTOMER_VERSIONS, HOTEL_SNAPSHOT: HOTEL_VERSIONS}
+
+STALE_SNAPSHOT_ATTRIBUTES_SQL = union_all(
+    f"""
+    SELECT '{snapshot.name}' AS snapshot_name, '{name}' AS column_name,
+           {name in snapshot.tracked} AS tracked, count(*) AS compared_keys,
+           count(*) FILTER (v.{name} IS DISTINCT FROM today.{name}) AS stale_keys
+    FROM {versions} v JOIN {snapshot.dimension.source} today USING ({snapshot.dimension.id_column})
+    WHERE next_date IS NULL
+    """
+    for snapshot, versions in _VERSIONS.items()
+    for name in snapshot.dimension.attributes
+)
+
 SOURCE_STAGING_RECONCILIATION_SQL = union_all(
     f"""
     WITH source AS (SELECT {column.name} AS v FROM {table}),
@@ -177,6 +289,19 @@ FROM {FLIGHTS} WHERE departure_date IS NOT NULL
 GROUP BY ALL HAVING trips > 1
 """
 
+DEPARTURE_CONFLICTS_SQL = f"""
+SELECT flight_number, departure_date, count(*) AS bookings, concat_ws(',',
+           CASE WHEN count(DISTINCT airline_id) > 1 THEN 'airline_id' END,
+           CASE WHEN count(DISTINCT aircraft_id) > 1 THEN 'aircraft_id' END,
+           CASE WHEN count(DISTINCT airport_src) > 1 THEN 'airport_src' END,
+           CASE WHEN count(DISTINCT airport_dst) > 1 THEN 'airport_dst' END,
+           CASE WHEN count(DISTINCT departure_time) > 1 THEN 'departure_time' END,
+           CASE WHEN count(DISTINCT {minutes("flight_duration")}) > 1 THEN 'flight_duration' END
+       ) AS conflicting_columns
+FROM {FLIGHTS} WHERE departure_date IS NOT NULL
+GROUP BY flight_number, departure_date HAVING conflicting_columns <> ''
+"""
+
 OVERLAPPING_STAYS_SQL = f"""
 WITH stays AS (FROM {UNIQUE_STAYS} WHERE check_out_date > check_in_date)
 SELECT a.trip_id, a.customer_id, a.check_in_date, a.check_out_date, count(*) AS overlap_count

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.measures import sums, total
 from tripmart.operators.cells import VALUE, ColumnList
 from tripmart.operators.frames import union_all
-from tripmart.sources.csv_records import LANDED_FILES, split_records
-from tripmart.sources.csv_values import infer_types, unless_null_mark
+from tripmart.sources.csv_records import LANDED_FILES, by_file, shape_status, split_records
+from tripmart.sources.csv_values import infer_types
 from tripmart.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -49,21 +49,18 @@ def type_drift(records: DataFrame) -> DataFrame:
     Staging has fixed types, but a drift warns of trouble upstream and would break any consumer
     that infers types from the same files.
     """
-
-    def fields(table: str) -> DataFrame:
-        well_shaped = split_records(records, table).where(F.col("status").isNull())
-        return well_shaped.select("run_date", "file_name", F.posexplode("fields")).select(
-            "run_date",
-            "file_name",
-            F.get(F.lit(SOURCE_SCHEMAS[table].names), "pos").alias("column_name"),
-            unless_null_mark("col").alias("text"),
-        )
-
-    all_fields = union_all(fields(table) for table in LANDED_FILES.values())
+    column_names = by_file(lambda table: F.lit(SOURCE_SCHEMAS[table].names))
+    all_fields = (
+        split_records(records.where(F.col("file_name").isin(*LANDED_FILES)))
+        .where(by_file(shape_status).isNull())
+        .select("run_date", "file_name", F.posexplode("fields").alias("position", "text"))
+    )
     by_date = Window.partitionBy("file_name", "column_name").orderBy("run_date")
     drifted = F.coalesce(F.col("previous_type") != F.col("inferred_type"), F.lit(False))
     return (
-        infer_types(all_fields, ["run_date", "file_name", "column_name"])
+        infer_types(all_fields, ["run_date", "file_name", "position"])
+        .withColumn("column_name", F.get(column_names, "position"))
+        .select("run_date", "file_name", "column_name", "inferred_type")
         .withColumn("previous_type", F.lag("inferred_type").over(by_date))
         .withColumn("drifted", drifted)
     )

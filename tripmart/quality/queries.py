@@ -8,10 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
 from tripmart.operators.cells import profile_columns
+from tripmart.operators.frames import union_all
+from tripmart.operators.history import versions_from_extracts
 from tripmart.plans.bookings import STAY_DATES, with_dates
 from tripmart.plans.facts import daily_fact
+from tripmart.plans.snapshots import SNAPSHOTS, Snapshot
 from tripmart.plans.star_schema import build_dimensions, rebuild_models
-from tripmart.quality import conflicts, gate, loading, model_tests, source_keys
+from tripmart.quality import (
+    conflicts,
+    feeds,
+    gate,
+    histories,
+    loading,
+    model_tests,
+    source_keys,
+    values,
+)
 from tripmart.quality.checks import run_tests
 from tripmart.session import run_concurrently
 from tripmart.sources.csv_files import round_trip
@@ -37,6 +49,13 @@ def source_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return source_keys.check_foreign_keys(read_source(spark, folder))
 
 
+def source_value_checks(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Impossible dates, prices, durations, scores and coordinates in the source tables."""
+    return values.check_source_values(read_source(spark, folder), run_date)
+
+
 def fact_date_check(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -66,6 +85,32 @@ def csv_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     return loading.type_drift(read_table(spark, folder, "raw_records"))
 
 
+def csv_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that each landed file adds, changes and removes against the delivery before it."""
+    return feeds.delivery_changes(read_table(spark, folder, "raw_records"))
+
+
+def change_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's repeated, late and overtaken changes in the feed."""
+    return feeds.change_feed_health(read_table(spark, folder, "flight_changes"))
+
+
+def stale_snapshot_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many open versions of each history differ from today's source, attribute by attribute."""
+
+    def compare(snapshot: Snapshot) -> DataFrame:
+        dimension, tracked = snapshot.dimension, snapshot.tracked
+        extracts, today = (
+            rows.withColumnRenamed(dimension.id_column, dimension.natural_key)
+            for rows in read_tables(spark, folder, snapshot.extracts, dimension.source)
+        )
+        untracked = [name for name in dimension.attributes if name not in tracked]
+        versions = versions_from_extracts(extracts, dimension.natural_key, tracked, untracked)
+        return histories.stale_attributes(snapshot, versions.where("valid_to IS NULL"), today)
+
+    return union_all(map(compare, SNAPSHOTS))
+
+
 def source_staging_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Send the source tables through CSV, and show which values came back as nulls."""
     source = read_source(spark, folder)
@@ -83,6 +128,11 @@ def double_booked_seats(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.double_booked_seats(read_table(spark, folder, "flight_bookings"))
 
 
+def departure_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures whose bookings disagree on airline, aircraft, route, time or duration."""
+    return conflicts.departure_conflicts(read_table(spark, folder, "flight_bookings"))
+
+
 def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Stays that share a night with other stays of the same customer."""
     return conflicts.overlapping_stays(read_table(spark, folder, "hotel_bookings"))

@@ -22,6 +22,15 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Bookings compress to about 15 bytes a row, so a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A write that splits rows into a few parts needn't sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams remember every change id, which would outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -13,7 +13,7 @@ DOUBLE_FORM = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 CONVERSIONS = {
     TEXT: "?text",
     INTEGER: r"TRY_CAST(regexp_extract(?text, '^(-?[0-9]+)(\.0)?$', 1) AS BIGINT)",
-    NUMBER: f"CASE WHEN regexp_full_match(?text, '{DOUBLE_FORM}') THEN TRY_CAST(?text AS DOUBLE) END",
+    NUMBER: f"TRY_CAST(regexp_extract(?text, '^{DOUBLE_FORM}$') AS DOUBLE)",
     FLAG: "CASE ?text WHEN 'True' THEN true WHEN 'False' THEN false END",
 }
 
@@ -45,6 +45,7 @@ def parsed_records(table: str) -> str:
         f"({text} IS NOT NULL AND {column.name} IS NULL)" for column, text in texts.items()
     )
     unquoted = """(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+    written_fields = f"regexp_extract_all(record_text || ',', '({FIELD}),', 1)"
     return f"""(
         SELECT *,
                CASE WHEN record_text = '{",".join(schema.names)}' THEN 'header'
@@ -55,8 +56,7 @@ def parsed_records(table: str) -> str:
         FROM (
             SELECT *, {values}
             FROM (
-                SELECT *, [{unless_null_mark(unquoted)}
-                           FOR f IN regexp_extract_all(record_text || ',', '({FIELD}),', 1)] AS fields
+                SELECT *, [{unless_null_mark(unquoted)} FOR f IN {written_fields}] AS fields
                 FROM raw_records WHERE file_name = '{table}.csv'
             )
         )
@@ -66,7 +66,9 @@ def parsed_records(table: str) -> str:
 def sound_records(table: str) -> str:
     """A table's sound records as typed rows, after their ``record_id`` and ``run_date``."""
     columns = ", ".join(SOURCE_SCHEMAS[table].names)
-    return f"(SELECT record_id, run_date, {columns} FROM {parsed_records(table)} WHERE status = 'sound')"
+    return f"""(
+        SELECT record_id, run_date, {columns} FROM {parsed_records(table)} WHERE status = 'sound'
+    )"""
 
 
 CSV_READ_HOTELS_SQL = f"SELECT * FROM {sound_records('hotel')}"

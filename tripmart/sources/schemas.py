@@ -105,6 +105,9 @@ FLIGHT_COLUMNS = SOURCE_SCHEMAS["flight_bookings"].names
 FLIGHT_KEY = ["trip_id", "flight_number", "seat_number"]
 ROUTE = ["airport_src", "airport_dst"]
 
+# The travel classes that are sold, in lower case.
+TRAVEL_CLASSES = ("economy", "premium economy", "business", "first")
+
 PRIMARY_KEYS = {
     "aircrafts": ["aircraft_id"],
     "airlines": ["airline_id"],

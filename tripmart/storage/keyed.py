@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import or_zero
+from tripmart.storage.scratch import cached
 from tripmart.storage.tables import StoredTable
 
 LAYER = "_layer"
@@ -35,7 +36,8 @@ class KeyedTable:
         stored = self.stored.read(version)
         rows = self._restricted(stored, among)
         if len(version.parts) > 1:
-            upper_layers = stored.where(F.col(LAYER) > 0)
+            # The upper layers are read on their own, so that Spark sees how small they are.
+            upper_layers = self.stored.read(version.only(list(version.parts)[1:]))
             top = upper_layers.groupBy(*self.key).agg(F.max(LAYER).alias("_top"))
             rows = rows.join(top, self.key, "left").where(F.col(LAYER) == or_zero("_top"))
         return rows.select(*stored.drop(LAYER).columns)
@@ -55,9 +57,11 @@ class KeyedTable:
         self, rows: DataFrame, reducer: Callable[[DataFrame], DataFrame], **note: Any
     ) -> None:
         """Upsert what ``reducer`` makes of new rows together with the stored rows of their keys."""
-        if self.stored.exists():
-            rows = self.read(among=rows).unionByName(rows)
-        self.upsert(reducer(rows), **note)
+        if not self.stored.exists():
+            self.upsert(reducer(rows), **note)
+            return
+        with cached(rows):
+            self.upsert(reducer(self.read(among=rows).unionByName(rows)), **note)
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole table, in a single layer."""

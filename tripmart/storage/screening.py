@@ -8,9 +8,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.storage.tables import StoredTable, Version, conform
 
+_REJECTED = "rejected"
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -24,25 +27,34 @@ class Screened:
     columns: Sequence[str]
     rejection: Column
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the accepted rows."""
+        return StructType([self.rows.schema[name] for name in self.columns])
+
     def replace(self, table: StoredTable, quarantine: StoredTable, part: str, **note: Any) -> None:
-        """Make the accepted rows the whole table. The quarantine keeps its earlier parts."""
+        """Make the accepted rows the whole table. The quarantine keeps its other parts."""
         base = table.version()
-        schema = self.rows.select(*self.columns).schema
-        table.commit(base, schema, self._stage(table, quarantine, part), note)
+        table.commit(base, self.schema, self.stage(table, quarantine, F.lit(part), [part]), note)
 
     def append(self, table: StoredTable, quarantine: StoredTable, part: str, **note: Any) -> None:
         """Add the accepted rows to the table, in place of any earlier part of that name."""
         base = table.version()
-        accepted = self.rows.select(*self.columns)
-        schema = conform(accepted, base.schema or accepted.schema).schema
+        schema = conform(self.rows.select(*self.columns), base.schema or self.schema).schema
         kept = {name: folder for name, folder in base.parts.items() if name != part}
-        table.commit(base, schema, kept | self._stage(table, quarantine, part), note)
-
-    def _stage(self, table: StoredTable, quarantine: StoredTable, part: str) -> dict[str, str]:
-        """Write both kinds of rows side by side, and copy the few rejected ones to quarantine."""
-        rows = self.rows.select(*self.columns, self.rejection.alias("_rejection"))
-        verdict = F.when(F.col("_rejection").isNull(), "accepted").otherwise("rejected")
-        folders = table.stage_by(rows.withColumn("verdict", verdict), "verdict")
-        rejected = table.read(Version(schema=rows.schema, parts=folders), "rejected")
-        quarantine.append(rejected.select("_rejection.*"), part)
-        return {part: folders["accepted"]} if "accepted" in folders else {}
+        table.commit(base, schema, kept | self.stage(table, quarantine, F.lit(part), [part]), note)
+
+    def stage(
+        self, table: StoredTable, quarantine: StoredTable, part: Column, parts: Sequence[str]
+    ) -> dict[str, str]:
+        """Stage the accepted rows for the table, and make the others the quarantine's ``parts``.
+
+        ``part`` names one of those for each row, going by columns that the quarantine keeps too.
+        Both kinds of rows are written side by side, and only the few rejected ones are copied on.
+        """
+        rows = self.rows.select(*self.columns, self.rejection.alias("_why"), part.alias("_part"))
+        destination = F.when(F.col("_why").isNull(), F.col("_part")).otherwise(_REJECTED)
+        folders = table.stage_by(rows, destination)
+        rejected = table.read(Version(schema=rows.schema, parts=folders), _REJECTED)
+        quarantine.replace_parts(rejected.select("_why.*"), part, dropped=parts)
+        return {name: folder for name, folder in folders.items() if name != _REJECTED}

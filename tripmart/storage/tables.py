@@ -27,6 +27,8 @@ from tripmart.functions.text import quoted
 from tripmart.operators.frames import empty_frame
 from tripmart.storage.files import SharedPath
 
+_PART = "table_part"
+
 
 class ColumnMismatch(ValueError):
     """Rows don't have the names and types of the table's columns."""
@@ -102,17 +104,29 @@ class StoredTable:
         parts = {**base.parts, part: self.stage(rows)}
         return self.read(self.commit(base, rows.schema, parts, note), part)
 
+    def replace_parts(
+        self, rows: DataFrame, part: Column, dropped: Container[str] = (), **note: Any
+    ) -> DataFrame:
+        """Store each row in the part that an expression names, and return the rows as stored.
+
+        Those parts are replaced and the ``dropped`` ones go; all others stay untouched.
+        """
+        base = self.version()
+        kept = {name: folder for name, folder in base.parts.items() if name not in dropped}
+        staged = self.stage_by(rows, part)
+        return self.read(self.commit(base, rows.schema, kept | staged, note).only(staged))
+
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder that readers don't see until a commit names it."""
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(str(self.path / folder), partitionBy=partition_by)
         return folder
 
-    def stage_by(self, rows: DataFrame, column: str) -> dict[str, str]:
-        """Stage one folder for each value of a column, in a single pass over the rows."""
-        folder = self.stage(rows, partition_by=column)
+    def stage_by(self, rows: DataFrame, part: Column) -> dict[str, str]:
+        """Stage one folder for each part that an expression names, in one pass over the rows."""
+        folder = self.stage(rows.withColumn(_PART, part), partition_by=_PART)
         names = (self.path / folder).names()
-        return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
     def commit(
         self, base: Version, schema: StructType, parts: Mapping[str, str], note: Mapping[str, Any]
@@ -122,9 +136,13 @@ class StoredTable:
         self._manifest(base.number + 1).create_text(json.dumps(manifest))
         return Version(base.number + 1, schema, parts, note)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the newest version doesn't need, for a retention policy to expire."""
-        in_use = {folder.split("/")[1] for folder in self.version().parts.values()}
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """Data folders that the newest versions don't need, for a retention policy to expire."""
+        if kept_versions < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self.version().number
+        kept = map(self.version, range(max(newest - kept_versions + 1, 1), newest + 1))
+        in_use = {folder.split("/")[1] for version in kept for folder in version.parts.values()}
         data = self.path / "data"
         return [str(data / name) for name in data.names() if name not in in_use]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.dates import calendar_day
+from tripmart.operators.joins import lookup
 from tripmart.plans.bookings import FLIGHT, HOTEL, all_bookings, dated, with_dates
 from tripmart.plans.facts import (
     FLIGHT_LINKS,
@@ -20,6 +21,7 @@ from tripmart.plans.facts import (
 from tripmart.sources.csv_records import damage_report, data_records
 from tripmart.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from tripmart.storage.screening import Screened
+from tripmart.storage.tables import StoredTable
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.plumbing import batch_part, maintain
 
@@ -32,6 +34,20 @@ PACKAGE_CANDIDATES = "trip_package_candidates"
 BRANCH_LINKS = {column: link for column, link in FLIGHT_LINKS.items() if column != "customer_id"}
 
 MAX_DAYS_TO_CHECK_IN = 2
+PACKAGE_COLUMNS = [
+    *FLIGHT_KEY,
+    "hotel_id",
+    "departure_date",
+    "check_in_date",
+    "flight_price",
+    "hotel_price",
+]
+
+# The columns that the daily fact and the trip packages read. Arriving files need no others.
+USED_COLUMNS = {
+    "flight_bookings": [*FLIGHT_KEY, "departure_date", "price"],
+    "hotel_bookings": ["trip_id", "hotel_id", "check_in_date", "price"],
+}
 
 
 def daily_bookings(
@@ -45,8 +61,9 @@ def daily_bookings(
     totals = daily_totals(with_dates(all_bookings(flights, stays), "day"), date.max)
 
     def publish(all_totals: DataFrame, batch_id: int) -> None:
-        dated_totals = all_totals.withColumn("fact_date", calendar_day(F.col("fact_date"), run_date))
-        warehouse.live(DAILY_BOOKINGS).replace(daily_fact_from_totals(dated_totals), batch=batch_id)
+        fact_date = calendar_day(F.col("fact_date"), run_date)
+        fact = daily_fact_from_totals(all_totals.withColumn("fact_date", fact_date))
+        warehouse.live(DAILY_BOOKINGS).replace(fact, batch=batch_id)
 
     return maintain(warehouse, DAILY_BOOKINGS, totals, publish).outputMode("complete")
 
@@ -71,40 +88,45 @@ def trip_packages(warehouse: Warehouse, flights: DataFrame, stays: DataFrame) ->
     """Append each pair of a seat and the same trip's stay that begins within two days of it.
 
     Either booking may come any time later, so all must be remembered. That is far too much for a
-    state store; they are kept as a Parquet table, from which each batch fetches its own trips.
+    state store; they are kept as a Parquet table, which each batch scans for its own trips.
     """
     columns = ["kind", *FLIGHT_KEY, "hotel_id", "day", "price"]
     bookings = dated(all_bookings(flights, stays), "day").select(*columns)
-    candidates = warehouse.live(PACKAGE_CANDIDATES)
+    candidates, packages = warehouse.live(PACKAGE_CANDIDATES), warehouse.live(TRIP_PACKAGES)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         part = batch_part(batch_id)
-        arrived = candidates.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), part)
-        known = (
-            candidates.read()
-            .join(arrived.select("trip_id").distinct(), "trip_id", "left_semi")
-            .groupBy(*columns)
-            .agg((F.min("batch_id") == batch_id).alias("is_new"))
-        )
-        warehouse.live(TRIP_PACKAGES).append(_new_pairs(known), part, batch=batch_id)
+        arrived = candidates.append(batch, part)
+        known = candidates.version()
+        pairs = _pairs(arrived, candidates.read(known))
+        if packages.exists():
+            earlier = candidates.read(known.only(known.parts.keys() - {part}))
+            pairs = pairs.unionByName(_pairs(earlier, arrived))
+        packages.append(_not_yet_stored(pairs, packages), part, batch=batch_id)
 
     return maintain(warehouse, TRIP_PACKAGES, bookings, pair)
 
 
-def _new_pairs(bookings: DataFrame) -> DataFrame:
-    flight, stay = (bookings.where(F.col("kind") == kind).alias(kind) for kind in (FLIGHT, HOTEL))
-    return (
-        flight.join(stay, "trip_id")
-        .where(F.datediff("hotel.day", "flight.day").between(0, MAX_DAYS_TO_CHECK_IN))
-        .where("flight.is_new OR hotel.is_new")
-        .select(
-            "trip_id",
-            "flight.flight_number",
-            "flight.seat_number",
-            "hotel.hotel_id",
-            F.col("flight.day").alias("departure_date"),
-            F.col("hotel.day").alias("check_in_date"),
-            F.col("flight.price").alias("flight_price"),
-            F.col("hotel.price").alias("hotel_price"),
-        )
+def _pairs(with_flights: DataFrame, with_stays: DataFrame) -> DataFrame:
+    """The flights among some bookings, each beside its trip's stay among others."""
+    flights = with_flights.where(F.col("kind") == FLIGHT).select(*FLIGHT_KEY, "day", "price")
+    stays = with_stays.where(F.col("kind") == HOTEL).select("trip_id", "hotel_id", "day", "price")
+    is_soon_after = F.datediff("check_in_date", "departure_date").between(0, MAX_DAYS_TO_CHECK_IN)
+    pairs = lookup(
+        flights.toDF(*FLIGHT_KEY, "departure_date", "flight_price"),
+        stays.toDF("trip_id", "hotel_id", "check_in_date", "hotel_price").distinct(),
+        "trip_id",
+        "inner",
+        is_soon_after,
     )
+    return pairs.select(*PACKAGE_COLUMNS)
+
+
+def _not_yet_stored(pairs: DataFrame, packages: StoredTable) -> DataFrame:
+    """Each pair once, unless earlier copies of its bookings have made it already."""
+    once = pairs.dropDuplicates(FLIGHT_KEY)
+    if not packages.exists():
+        return once
+    # The optimizer may move an anti join ahead of the step that drops copies, but not a left join.
+    stored = packages.read().select(*FLIGHT_KEY, F.lit(True).alias("is_stored"))
+    return once.join(stored, FLIGHT_KEY, "left").where("is_stored IS NULL").drop("is_stored")

@@ -2,19 +2,22 @@
 
 The feed repeats changes and delivers them out of order. Each job first drops repeats by
 ``change_id``, however far apart they come; what it then stores doesn't depend on order or batching.
+The state is thus one id for each change ever seen, which the library's session keeps on disk, in
+RocksDB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.dates import hour_start
 from tripmart.functions.measures import sums, total
-from tripmart.operators.changes import deciding_changes, is_delete
+from tripmart.operators.changes import deciding_changes, is_delete, is_late
 from tripmart.sources.schemas import FLIGHT_KEY
 from tripmart.storage.keyed import KeyedTable
+from tripmart.storage.scratch import cached
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.plumbing import batch_part, maintain
 
@@ -23,7 +26,6 @@ HOURLY_CHANGES = "hourly_changes"
 LATE_CHANGES = "late_changes"
 BOOKING_SESSIONS = "booking_sessions"
 
-LATE_AFTER_MINUTES = 60
 SESSION_GAP_MINUTES = 30
 
 
@@ -61,23 +63,23 @@ def read_booking_states(warehouse: Warehouse) -> DataFrame:
 def hourly_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
     """Count inserts, updates and deletes per hour. Late changes are counted and stored apart."""
     table = warehouse.live(HOURLY_CHANGES)
-    is_late = F.col("received_at") > F.col("changed_at") + _minutes(LATE_AFTER_MINUTES)
-    on_time_kind = F.when(~is_late, F.col("change_kind"))
+    on_time_kind = F.when(~is_late(), F.col("change_kind"))
     figures = {
         "inserts": F.count_if(on_time_kind == "insert"),
         "updates": F.count_if(on_time_kind == "update"),
         "deletes": F.count_if(on_time_kind == "delete"),
         "inserted_value": total(F.when(on_time_kind == "insert", F.col("price"))),
-        "late_changes": F.count_if(is_late),
+        "late_changes": F.count_if(is_late()),
     }
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        warehouse.live(LATE_CHANGES).append(batch.where(is_late), batch_part(batch_id))
         by_hour = batch.groupBy(hour_start("changed_at").alias("hour_start"))
         hours = by_hour.agg(*[figure.alias(name) for name, figure in figures.items()])
         if table.exists():
             hours = table.read().unionByName(hours).groupBy("hour_start").agg(*sums(*figures))
-        table.replace(hours, batch=batch_id)
+        with cached(batch):
+            warehouse.live(LATE_CHANGES).append(batch.where(is_late()), batch_part(batch_id))
+            table.replace(hours, batch=batch_id)
 
     return maintain(warehouse, HOURLY_CHANGES, _without_repeats(changes), add)
 
@@ -110,7 +112,7 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Join a customer's sessions that overlap or lie within the gap of each other."""
     by_start = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("session_start") > ended + _minutes(SESSION_GAP_MINUTES)
+    after_pause = F.col("session_start") > ended + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
     return (
         sessions.withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(by_start))
@@ -135,7 +137,3 @@ def _session_table(warehouse: Warehouse) -> KeyedTable:
 
 def _without_repeats(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
-
-
-def _minutes(count: int) -> Column:
-    return F.expr(f"INTERVAL {count} MINUTES")

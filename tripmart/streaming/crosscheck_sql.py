@@ -30,7 +30,8 @@ FROM {sound_records("flight_bookings")}
 
 STREAM_FLIGHT_UPSERTS_SQL = f"""
 SELECT trip_id, flight_number, seat_number, change_id AS last_change_id,
-       changed_at AS last_changed_at, departure_date, price, change_kind = 'delete' AS deleted, changes
+       changed_at AS last_changed_at, departure_date, price,
+       change_kind = 'delete' AS deleted, changes
 FROM {DECIDING_CHANGES}
 JOIN (
     SELECT trip_id, flight_number, seat_number, count(DISTINCT change_id) AS changes

@@ -27,8 +27,8 @@ def hotel_history(warehouse: Warehouse, extracts: DataFrame) -> DataStreamWriter
     tracked = HOTEL_SNAPSHOT.tracked
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        hotels = sightings.append(batch, batch_part(batch_id)).select("hotel_id").distinct()
-        seen = sightings.read().join(hotels, "hotel_id", "left_semi")
+        arrived = sightings.append(batch.distinct(), batch_part(batch_id))
+        seen = sightings.read().join(arrived.select("hotel_id"), "hotel_id", "left_semi")
         versions = versions_from_extracts(seen, "hotel_id", tracked, CARRIED)
         _history_table(warehouse).upsert(versions, batch=batch_id)
 

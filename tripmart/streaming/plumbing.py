@@ -38,12 +38,8 @@ def maintain(
         if batch_id == applied:
             # Stateful steps only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
+        else:
             apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", str(warehouse.progress(name)))
     return writer.foreachBatch(apply_once)

@@ -83,8 +83,10 @@ def stream_hotel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _booking_feeds(spark: SparkSession, folder: str) -> list[Feed]:
-    names = ("flight_bookings", "hotel_bookings")
-    return [Feed.scattered(name, read_table(spark, folder, name)) for name in names]
+    return [
+        Feed.scattered(name, read_table(spark, folder, name).select(*columns))
+        for name, columns in bookings.USED_COLUMNS.items()
+    ]
 
 
 def _change_feed(spark: SparkSession, folder: str) -> Feed:

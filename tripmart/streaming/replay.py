@@ -51,7 +51,8 @@ def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
     def prepare(feed: Feed) -> list[str]:
         (inbox / feed.table).make_folder()
         path = waiting / feed.table
-        feed.rows.withColumn("delivery", feed.delivery).write.parquet(str(path), partitionBy="delivery")
+        numbered = feed.rows.withColumn("delivery", feed.delivery)
+        numbered.write.parquet(str(path), partitionBy="delivery")
         if not path.names():
             # A file without rows still makes a batch, in which the job creates its tables.
             feed.rows.write.parquet(str(path / "delivery=0"))
