@@ -2,13 +2,18 @@
 
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import assert_matches_sql, sample_folder, tuples
 from tripmart.cli import main
-from tripmart.jobs.crosscheck_sql import ELT_BACKFILL_SQL, FLIGHT_CHANGES_MERGE_SQL
-from tripmart.plans.crosscheck_sql import REPORT_LATEST_DAYS_SQL
+from tripmart.jobs.crosscheck_sql import (
+    ELT_BACKFILL_SQL,
+    FLIGHT_CHANGES_MERGE_SQL,
+    LOAD_STAGING_TABLES_SQL,
+)
+from tripmart.plans.crosscheck_sql import FACT_DAILY_BOOKINGS_SQL, REPORT_LATEST_DAYS_SQL
 from tripmart.streaming.crosscheck_sql import STREAM_HOTEL_SNAPSHOT_SQL
 
 
@@ -32,7 +37,7 @@ def result_of(spark, run, tmp_path_factory):
     return written
 
 
-def test_build_then_report_query_and_test(run, result_of, tables, capsys):
+def test_build_then_report_query_and_test(spark, run, result_of, tables, capsys):
     assert run("daily", "--tables", tables, "--run-date", "2025-01-11") == 0
     assert run("snapshot", "--run-date", "2025-01-11") == 0
     assert_matches_sql(result_of("report", "days"), REPORT_LATEST_DAYS_SQL, tables)
@@ -42,11 +47,41 @@ def test_build_then_report_query_and_test(run, result_of, tables, capsys):
 
     assert run("test") == 1
     assert "departure_date" in capsys.readouterr().out
+    assert run("test", "histories") == 0
+    for suite in ("source-keys", "source-references", "source-values"):
+        assert run("test", suite) == 1
+        assert "flight_bookings" in capsys.readouterr().out
+
+    assert run("publish") == 0
+    assert "snapshots.dim_hotel_snapshot" in capsys.readouterr().out
+    assert_matches_sql(spark.table("final.fact_daily_bookings"), FACT_DAILY_BOOKINGS_SQL, tables)
+
+
+def test_unused_folders_are_listed_and_left_in_place(spark, warehouse, run, capsys):
+    folders = []
+    for size in (1, 2, 3):
+        (file, *_) = warehouse.model("numbers").replace(spark.range(size)).inputFiles()
+        folders.append(Path(urlparse(file).path).parent)
+    run("unused", "--keep", "2")
+    assert capsys.readouterr().out.split() == [str(folders[0])]
+    assert all(folder.exists() for folder in folders)
+
+
+def test_loading_landed_records_and_appending_a_file(warehouse, run, result_of, tables, tmp_path):
+    loaded = result_of("load-landed", "--tables", tables)
+    assert_matches_sql(loaded, LOAD_STAGING_TABLES_SQL, tables)
+
+    file = tmp_path / "more.csv"
+    file.write_text("hotel_id,hotel_name,hotel_address,city,country,hotel_score\n-1,Inn,,,NA,7\n")
+    run("append-csv", "hotel", str(file))
+    added = warehouse.staging("hotel").read().where("hotel_id = -1")
+    assert tuples(added) == [(-1, "Inn", None, None, None, 7.0)]
 
 
 def test_backfill(run, result_of, tables):
     run("backfill", "--tables", tables, "--first", "2025-01-09", "--last", "2025-01-11")
-    assert_matches_sql(result_of("sql", "FROM fact_daily_bookings_by_run"), ELT_BACKFILL_SQL, tables)
+    stored = result_of("sql", "FROM fact_daily_bookings_by_run")
+    assert_matches_sql(stored, ELT_BACKFILL_SQL, tables)
 
 
 def test_merging_changes(spark, warehouse, run, result_of, tables):

@@ -12,6 +12,7 @@ from tripmart.storage.scratch import materialize
 from tripmart.storage.screening import Screened
 from tripmart.storage.tables import ColumnMismatch
 from tripmart.storage.transactions import transaction
+from tripmart.storage.views import publish_views
 
 COLUMNS = "id long, price long"
 ROWS = [(1, 10), (2, None), (3, -5)]
@@ -113,7 +114,21 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_folding(spark, warehouse)
         assert table.stored.version().note["batch"] == number
 
 
+def test_a_view_shows_the_version_that_was_last_published(spark, warehouse, stored):
+    stored.append(frame(spark, COLUMNS, [(4, 40)]))
+    warehouse.staging("nothing").replace_parts(frame(spark, COLUMNS, []), F.col("id"))
+    assert publish_views(warehouse, {"staging": "shop"}) == ["shop.nothing", "shop.prices"]
+    assert spark.table("shop.nothing").dtypes == stored.read().dtypes
+    assert tuples(spark.table("shop.nothing")) == []
+
+    stored.replace_parts(frame(spark, COLUMNS, [(5, 50), (6, 60)]), F.col("id"), dropped=["all"])
+    assert tuples(spark.table("shop.prices")) == [*ROWS, (4, 40)]
+    publish_views(warehouse, {"staging": "shop"})
+    assert tuples(spark.table("shop.prices")) == [(4, 40), (5, 50), (6, 60)]
+
+
 def test_parameters_are_values_and_tables_stay_private(spark):
+    # The attempt at SQL injection is made up for the test.
     notes = frame(spark, "note string", [("a",), ("x' OR '1'='1",)])
     query = """
         WITH found AS (SELECT * FROM notes WHERE note = :note)

@@ -22,17 +22,22 @@ from tripmart.jobs.snapshot import run_snapshots
 from tripmart.plans import reports
 from tripmart.plans.star_schema import DAILY_FACT, FLIGHT_FACT, HOTEL_FACT
 from tripmart.quality.checks import run_tests
+from tripmart.quality.histories import check_histories
 from tripmart.quality.model_tests import MODEL_TESTS
+from tripmart.quality.source_keys import check_foreign_keys, check_primary_keys
+from tripmart.quality.values import check_source_values
 from tripmart.session import build_session
 from tripmart.sources.jdbc import DatabaseSchema
 from tripmart.sources.parquet import read_source, read_table
 from tripmart.sources.sql import run_query
 from tripmart.storage.scratch import materialize_counted
+from tripmart.storage.views import publish_views
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import bookings, changes, history
 from tripmart.streaming.plumbing import read_inbox
 
 SHOWN_ROWS = 50
+KEPT_VERSIONS = 7
 
 # The environment variables that hold the source database's credentials.
 CREDENTIALS = {"user": "TRIPMART_JDBC_USER", "password": "TRIPMART_JDBC_PASSWORD"}
@@ -43,6 +48,14 @@ REPORTS = {
     "stays": (reports.latest_stays, HOTEL_FACT),
 }
 
+TEST_SUITES = {
+    "models": lambda tables, _: run_tests(tables, MODEL_TESTS),
+    "histories": lambda tables, _: check_histories(tables),
+    "source-keys": lambda tables, _: check_primary_keys(tables),
+    "source-references": lambda tables, _: check_foreign_keys(tables),
+    "source-values": lambda tables, options: check_source_values(tables, options.run_date),
+}
+
 # Each live table with its job and the input tables that the job takes as streams.
 STREAMS = {
     bookings.DAILY_BOOKINGS: (bookings.daily_bookings, ["flight_bookings", "hotel_bookings"]),
@@ -112,13 +125,25 @@ def _merge_changes(spark: SparkSession, options: Namespace) -> None:
 
 
 def _test(spark: SparkSession, options: Namespace) -> int:
-    """Run the data tests on the stored models; the status is 1 if any fails."""
-    results = run_tests(Warehouse(spark, options.warehouse).tables(), MODEL_TESTS)
+    """Run a suite of data tests on the stored tables; the status is 1 if any test fails."""
+    results = TEST_SUITES[options.suite](Warehouse(spark, options.warehouse).tables(), options)
     results, failed = materialize_counted(results, ~results["passed"])
-    _emit(results.orderBy("passed", "model", "column_name", "test"), options)
+    _emit(results.orderBy("passed", *results.columns), options)
     return 1 if failed else 0
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Point the catalog's staging, final and snapshots views at the newest tables."""
+    for view in publish_views(Warehouse(spark, options.warehouse)):
+        print(view)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the data folders that only older versions need. Nothing is deleted."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
+        print(folder)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show the latest days, flights or stays of the stored facts."""
     report, fact = REPORTS[options.name]
@@ -191,9 +216,15 @@ def _parser() -> ArgumentParser:
     command("snapshot", _snapshot, "--warehouse", "--run-date")
     command("load-landed", _load_landed, "--warehouse", "--tables", "--output")
     command("merge-changes", _merge_changes, "--warehouse", "--tables")
-    command("test", _test, "--warehouse", "--output")
+    command("publish", _publish, "--warehouse")
     command("report", _report, "--warehouse", "--output").add_argument("name", choices=REPORTS)
 
+    test = command("test", _test, "--warehouse", "--run-date", "--output")
+    test.add_argument("suite", choices=TEST_SUITES, nargs="?", default="models")
+
+    unused = command("unused", _unused, "--warehouse")
+    unused.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="versions of each table")
+
     backfill = command("backfill", _backfill, "--warehouse", "--tables")
     backfill.add_argument("--first", type=day, default=date.min, help="first run date")
     backfill.add_argument("--last", type=day, default=date.max, help="last run date")

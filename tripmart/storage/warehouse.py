@@ -14,6 +14,8 @@ from tripmart.storage.keyed import current_rows
 from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.tables import StoredTable
 
+AREAS = ("staging", "models", "snapshots", "live", "quarantine", "audit")
+
 
 class Warehouse:
     """Names the places where the jobs put their output::
@@ -70,14 +72,20 @@ class Warehouse:
         """A record of what the runs found."""
         return StoredTable(self.root / "audit" / name)
 
+    def stored(self, area: str) -> dict[str, StoredTable]:
+        """The tables in one of the ``AREAS``, by name."""
+        found = {name: StoredTable(self.root / area / name) for name in (self.root / area).names()}
+        return {name: table for name, table in found.items() if table.exists()}
+
     def tables(self) -> dict[str, DataFrame]:
         """All stored tables but the quarantines, by name, for SQL queries."""
-        found = {
-            name: StoredTable(self.root / area / name)
-            for area in ("staging", "models", "snapshots", "live", "audit")
-            for name in (self.root / area).names()
-        }
-        return {name: current_rows(table) for name, table in found.items() if table.exists()}
+        areas = [self.stored(area) for area in AREAS if area != "quarantine"]
+        return {name: current_rows(table) for area in areas for name, table in area.items()}
+
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that none of each table's newest versions needs."""
+        tables = [table for area in AREAS for table in self.stored(area).values()]
+        return [folder for table in tables for folder in table.unused_folders(kept_versions)]
 
     def mark(self, stage: str, run_date: date) -> dict[str, Any] | None:
         """What a stage reported when it finished for a run date; None if it is still to do."""
