@@ -51,6 +51,20 @@ def test_the_inner_join_behaves_as_a_pandas_merge(spark):
     assert tuples(joined) == sorted(merged.itertuples(index=False, name=None))
 
 
+def test_the_inner_join_lets_spark_split_a_hot_key(spark, without_broadcasts, capsys):
+    left = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, NULL) AS key", "id")
+    right = frame(spark, "key long, id long", [(None, 1), (3, 2)])
+    small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_scale):
+        joined = inner_join(left, right, "key")
+        assert len(joined.collect()) == 40_001
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("group", [["owner"], []])
 @pytest.mark.parametrize("slices", [None, "day DIV 4"])
 def test_running_totals_across_slices_equal_one_window(spark, group, slices):

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +33,6 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     return materialize(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep rows on the executors while a block uses them several times."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

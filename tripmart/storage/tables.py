@@ -113,6 +113,8 @@ class StoredTable:
         """
         base = self.version()
         kept = {name: folder for name, folder in base.parts.items() if name not in dropped}
+        if kept:
+            rows = conform(rows, base.schema)
         staged = self.stage_by(rows, part)
         return self.read(self.commit(base, rows.schema, kept | staged, note).only(staged))
 

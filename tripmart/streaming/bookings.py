@@ -21,9 +21,8 @@ from tripmart.plans.facts import (
 from tripmart.sources.csv_records import damage_report, data_records
 from tripmart.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from tripmart.storage.screening import Screened
-from tripmart.storage.tables import StoredTable
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.plumbing import batch_part, maintain
+from tripmart.streaming.plumbing import batch_part, before_batch, maintain
 
 DAILY_BOOKINGS = "daily_bookings"
 BRANCH_FLIGHTS = "branch_flights"
@@ -97,12 +96,14 @@ def trip_packages(warehouse: Warehouse, flights: DataFrame, stays: DataFrame) ->
     def pair(batch: DataFrame, batch_id: int) -> None:
         part = batch_part(batch_id)
         arrived = candidates.append(batch, part)
-        known = candidates.version()
-        pairs = _pairs(arrived, candidates.read(known))
-        if packages.exists():
-            earlier = candidates.read(known.only(known.parts.keys() - {part}))
-            pairs = pairs.unionByName(_pairs(earlier, arrived))
-        packages.append(_not_yet_stored(pairs, packages), part, batch=batch_id)
+        pairs = _pairs(arrived, candidates.read())
+        if batch_id == 0:
+            new_pairs = pairs.distinct()
+        else:
+            pairs = pairs.unionByName(_pairs(before_batch(candidates, batch_id), arrived))
+            # Earlier copies of the same bookings may have made a pair already.
+            new_pairs = pairs.distinct().join(packages.read(), FLIGHT_KEY, "left_anti")
+        packages.append(new_pairs, part, batch=batch_id)
 
     return maintain(warehouse, TRIP_PACKAGES, bookings, pair)
 
@@ -120,13 +121,3 @@ def _pairs(with_flights: DataFrame, with_stays: DataFrame) -> DataFrame:
         is_soon_after,
     )
     return pairs.select(*PACKAGE_COLUMNS)
-
-
-def _not_yet_stored(pairs: DataFrame, packages: StoredTable) -> DataFrame:
-    """Each pair once, unless earlier copies of its bookings have made it already."""
-    once = pairs.dropDuplicates(FLIGHT_KEY)
-    if not packages.exists():
-        return once
-    # The optimizer may move an anti join ahead of the step that drops copies, but not a left join.
-    stored = packages.read().select(*FLIGHT_KEY, F.lit(True).alias("is_stored"))
-    return once.join(stored, FLIGHT_KEY, "left").where("is_stored IS NULL").drop("is_stored")

@@ -1,9 +1,8 @@
 """Tables that follow the feed of flight booking changes.
 
-The feed repeats changes and delivers them out of order. Each job first drops repeats by
-``change_id``, however far apart they come; what it then stores doesn't depend on order or batching.
-The state is thus one id for each change ever seen, which the library's session keeps on disk, in
-RocksDB.
+The feed repeats changes and delivers them out of order. Each job keeps a log of the changes that it
+has seen and applies only new ones, however far apart repeats come. What it stores doesn't depend on
+order or batching.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from tripmart.functions.measures import sums, total
 from tripmart.operators.changes import deciding_changes, is_delete, is_late
 from tripmart.sources.schemas import FLIGHT_KEY
 from tripmart.storage.keyed import KeyedTable
-from tripmart.storage.scratch import cached
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.plumbing import batch_part, maintain
+from tripmart.streaming.plumbing import ApplyBatch, batch_part, before_batch, maintain
 
 BOOKING_STATES = "booking_states"
 HOURLY_CHANGES = "hourly_changes"
@@ -32,15 +30,14 @@ SESSION_GAP_MINUTES = 30
 def booking_states(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
     """Keep the deciding change of every changed booking, and how many ``changes`` it has had."""
     table = KeyedTable(warehouse.live(BOOKING_STATES), FLIGHT_KEY)
-    counted = _without_repeats(changes).withColumn("changes", F.lit(1).cast("bigint"))
 
     def latest(rows: DataFrame) -> DataFrame:
         return deciding_changes(rows, FLIGHT_KEY, changes=F.sum("changes"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.combine(batch, latest, batch=batch_id)
+        table.combine(batch.withColumn("changes", F.lit(1).cast("bigint")), latest, batch=batch_id)
 
-    return maintain(warehouse, BOOKING_STATES, counted, upsert)
+    return _maintain_from_feed(warehouse, BOOKING_STATES, changes, upsert)
 
 
 def read_booking_states(warehouse: Warehouse) -> DataFrame:
@@ -77,11 +74,10 @@ def hourly_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter
         hours = by_hour.agg(*[figure.alias(name) for name, figure in figures.items()])
         if table.exists():
             hours = table.read().unionByName(hours).groupBy("hour_start").agg(*sums(*figures))
-        with cached(batch):
-            warehouse.live(LATE_CHANGES).append(batch.where(is_late()), batch_part(batch_id))
-            table.replace(hours, batch=batch_id)
+        warehouse.live(LATE_CHANGES).append(batch.where(is_late()), batch_part(batch_id))
+        table.replace(hours, batch=batch_id)
 
-    return maintain(warehouse, HOURLY_CHANGES, _without_repeats(changes), add)
+    return _maintain_from_feed(warehouse, HOURLY_CHANGES, changes, add)
 
 
 def booking_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
@@ -105,7 +101,7 @@ def booking_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
         )
         table.combine(slots.drop("slot"), merge_sessions, batch=batch_id)
 
-    return maintain(warehouse, BOOKING_SESSIONS, _without_repeats(activity), extend)
+    return _maintain_from_feed(warehouse, BOOKING_SESSIONS, activity, extend)
 
 
 def merge_sessions(sessions: DataFrame) -> DataFrame:
@@ -135,5 +131,22 @@ def _session_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.live(BOOKING_SESSIONS), ["customer_id"])
 
 
-def _without_repeats(changes: DataFrame) -> DataFrame:
-    return changes.dropDuplicates(["change_id"])
+def _maintain_from_feed(
+    warehouse: Warehouse, name: str, changes: DataFrame, apply: ApplyBatch
+) -> DataStreamWriter:
+    """As ``maintain``, but each change is applied only when it first arrives.
+
+    Unlike a streaming ``dropDuplicates``, the log needs no state on the executors that grows for
+    ever, and copies are combined before the shuffle. Its files with only older ids are skipped.
+    """
+    log = warehouse.live(f"{name}_log")
+
+    def apply_new(batch: DataFrame, batch_id: int) -> None:
+        unseen = batch.distinct()
+        if batch_id > 0:
+            least_id = batch.agg(F.min("change_id")).first()[0]
+            seen = before_batch(log, batch_id).where(F.col("change_id") >= F.lit(least_id))
+            unseen = unseen.join(seen, "change_id", "left_anti")
+        apply(log.append(unseen, batch_part(batch_id)), batch_id)
+
+    return maintain(warehouse, name, changes, apply_new)

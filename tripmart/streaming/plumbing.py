@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.sources.schemas import SCHEMAS
+from tripmart.storage.tables import StoredTable
 from tripmart.storage.warehouse import Warehouse
 
-# A backlog is worked off in batches of at most this size, which also bounds what any one task of
-# a stateful step can be sent.
-MAX_BATCH_BYTES = 16 * 2**30
+# A backlog is worked off in batches of at most this size, so that a restart repeats little.
+MAX_BATCH_BYTES = 256 * 2**30
+
+ApplyBatch = Callable[[DataFrame, int], None]
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -22,7 +24,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def maintain(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: ApplyBatch
 ) -> DataStreamWriter:
     """Keep a live table current by applying each micro-batch to it exactly once.
 
@@ -48,3 +50,9 @@ def maintain(
 def batch_part(batch_id: int) -> str:
     """The part under which a batch's rows are appended, so that a second try replaces them."""
     return f"batch-{batch_id}"
+
+
+def before_batch(table: StoredTable, batch_id: int) -> DataFrame:
+    """What earlier batches appended to a table, without what a first try of this one left."""
+    version = table.version()
+    return table.read(version.only(version.parts.keys() - {batch_part(batch_id)}))
