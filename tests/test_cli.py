@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import assert_matches_sql, sample_folder, tuples
+from tripmart.catalog import named_queries
 from tripmart.cli import main
 from tripmart.jobs.crosscheck_sql import (
     ELT_BACKFILL_SQL,
@@ -108,3 +109,10 @@ def test_a_named_query_takes_only_its_own_dates(spark, tables, capsys):
     assert "2023-05-" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes no cutoff"):
         main(["query", "report_latest_days", "--tables", tables, "--cutoff", "2023-05-31"], spark)
+
+
+def test_every_query_says_what_it_returns(spark, capsys):
+    main(["queries"], spark)
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == named_queries().keys()
+    assert all(purpose.endswith(".") for purpose in described.values())

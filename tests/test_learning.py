@@ -125,7 +125,7 @@ def test_suggested_hotels_hit_more_often_than_the_most_popular(spark, folder, is
 def test_recommended_fares_stay_near_the_usual_price_and_lose_nothing(spark, folder, is_realistic):
     rows = queries.fare_recommendations(spark, folder).toArrow().to_pandas()
     assert not rows.duplicated(["airport_src", "airport_dst", "travel_class", "week_start"]).any()
-    assert (rows.recommended_price / rows.reference_price).between(0.849, 1.151).all()
+    assert (rows.recommended_price / rows.usual_price).between(0.849, 1.151).all()
     assert (rows.expected_seats > 0).all() and (rows.expected_gain > -1e-9).all()
     if is_realistic:
         assert (rows.week_start.min(), rows.week_start.nunique()) == (date(2025, 1, 13), 4)

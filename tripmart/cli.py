@@ -179,6 +179,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _emit(query(spark, options.tables, **dates), options)
 
 
+def _queries(spark: SparkSession, options: Namespace) -> None:
+    """List the named queries and what each returns."""
+    for name, query in sorted(named_queries().items()):
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
 def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -242,8 +248,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help='such as "1 minute"; by default, stop once caught up')
 
+    command("queries", _queries)
     query = command("query", _query, "--tables", "--output")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("--run-date", type=day, help="the end of the calendar")
     query.add_argument("--cutoff", type=day, help="the first day that a model doesn't learn from")
     return parser

@@ -26,6 +26,7 @@ FORECAST_DAYS = 28
 VOLUME_RIDGE = 0.01
 
 PRICED_WEEKS = 4
+# A product sold in fewer weeks takes the elasticity of its class.
 MIN_WEEKS_SOLD = 8
 # Demand has only been seen near the usual price, so advice stays within this share of it.
 MAX_PRICE_STEP = 0.15
@@ -81,10 +82,10 @@ def recommend_fares(
 ) -> DataFrame:
     """The price that should earn most for each route, class and week after the run date.
 
-    The two years of whole weeks before the run date give, for each product sold in at least eight
-    of them, its usual price, its weekly seats and the elasticity of its demand. The same week a
-    year earlier gives the season. Around that ``reference_price`` demand is taken to be a straight
-    line, on which revenue peaks at (e - 1) / 2e times the price for an elasticity e.
+    The two years of whole weeks before the run date give, for each product sold in the second of
+    them, its price, its weekly seats and the elasticity of its demand. The same week a year earlier
+    gives the season. Around that ``usual_price`` demand is taken to be a straight line, on which
+    revenue peaks at (e - 1) / 2e times the price for an elasticity e.
     """
     this_week = run_date - timedelta(days=run_date.weekday())
     priced = with_plain_class(filled(flights, *PRODUCT).where("price > 0"))
@@ -126,7 +127,7 @@ def recommend_fares(
         "dst_city",
         "leading_airline",
         "elasticity",
-        price.alias("reference_price"),
+        price.alias("usual_price"),
         (price * step).alias("recommended_price"),
         (seats * response).alias("expected_seats"),
         (price * seats * step * response).alias("expected_revenue"),
@@ -164,12 +165,14 @@ def _demand_curves(weekly: DataFrame, in_last_year: Column) -> DataFrame:
             F.regr_sxy(y, x).alias("sxy"),
             F.regr_syy(y, x).alias("syy"),
         )
-        .where((F.col("weeks_sold") >= MIN_WEEKS_SOLD) & F.col("weekly_seats").isNotNull())
+        .where(F.col("weekly_seats").isNotNull())
     )
     noise, spread, class_slope = F.col("noise"), F.col("spread"), F.col("class_slope")
     slope = F.try_divide(spread * F.col("sxy") + noise * class_slope, spread * F.col("sxx") + noise)
-    with_class = lookup(products, _class_priors(products), "travel_class")
-    return with_class.withColumn("elasticity", F.least(F.coalesce(slope, class_slope), F.lit(0.0)))
+    has_evidence = F.col("weeks_sold") >= MIN_WEEKS_SOLD
+    elasticity = F.coalesce(F.when(has_evidence, slope), class_slope, F.lit(NEUTRAL_ELASTICITY))
+    with_class = lookup(products, _class_priors(products.where(has_evidence)), "travel_class")
+    return with_class.withColumn("elasticity", F.least(elasticity, F.lit(0.0)))
 
 
 def _class_priors(products: DataFrame) -> DataFrame:

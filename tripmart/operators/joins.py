@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.text import quoted
+
 # Bounds on the share of rows from which a key counts as hot. The lower one also bounds the
 # list of hot keys, at 2,000 hashes.
 MIN_HOT_SHARE = 0.0005
@@ -96,5 +98,5 @@ def inner_join(
     right_keys = {key: f"_right_{key}" for key in keys}
     left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashing})
     right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashing} | right_keys)
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items()]
+    matches = [F.equal_null(quoted(key), quoted(other)) for key, other in right_keys.items()]
     return left.join(right, matches).drop(*right_keys.values())
