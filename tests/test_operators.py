@@ -15,6 +15,7 @@ from tripmart.operators.cooccurrence import cooccurrences
 from tripmart.operators.distributions import exact_percentiles, histogram
 from tripmart.operators.joins import inner_join, lookup, lookup_as_of
 from tripmart.operators.running import running_totals
+from tripmart.operators.subtotals import subtotals
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -109,3 +110,16 @@ def test_cooccurrences_equal_counted_pairs(spark, tile_items):
     )
     found = cooccurrences(frame(spark, "items array<long>", zip(baskets)), "items", tile_items)
     assert tuples(found) == sorted((*pair, count) for pair, count in pairs.items())
+
+
+def test_subtotals_equal_a_cube_of_four_columns(spark):
+    draw, columns = random.Random(4), "abcd"
+    values = [[draw.choice([None, *range(n)]) for n in (2, 2, 2, 2, 40)] for _ in range(300)]
+    rows = frame(spark, "a long, b long, c long, d long, trip long", values)
+    levels = {
+        mask: [name for bit, name in zip((8, 4, 2, 1), columns) if not mask & bit]
+        for mask in range(16)
+    }
+    cube = rows.cube(*columns).agg(F.grouping_id(), F.count("*"), F.count_distinct("trip"))
+    found = subtotals(rows, levels, "trip", [F.count("*").alias("seats")])
+    assert tuples(found.select(*columns, "level", "seats", "distinct_count")) == tuples(cube)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import date_literal
-from tripmart.functions.measures import total
+from tripmart.functions.measures import sums, total
 from tripmart.functions.text import folded
 from tripmart.operators.distributions import histogram, with_ranks
 from tripmart.operators.frames import union_all
@@ -44,17 +44,14 @@ def lifetime_value(customers: DataFrame, flights: DataFrame, stays: DataFrame) -
     figures = {
         "flight_count": F.count_if(F.col("kind") == FLIGHT),
         "stay_count": F.count_if(F.col("kind") == HOTEL),
-        "trips": F.lit(1),
         "flight_spend": F.sum(of_kind(FLIGHT, F.col("price"))),
         "hotel_spend": F.sum(of_kind(HOTEL, F.col("price"))),
     }
-    # One pass gives a row for each of a customer's trips and one for each of their airlines.
-    by_trip, by_airline = ["customer_id", "trip_id"], ["customer_id", "airline_id"]
-    is_trip, is_airline = F.col("trip_id").isNotNull(), F.col("airline_id").isNotNull()
-    most_flown = F.when(is_airline, F.struct(-F.col("flight_count"), "airline_id"))
+    most_flown = F.when(F.isnotnull("airline_id"), F.struct(-F.col("flight_count"), "airline_id"))
+    typed = with_dates(flights, "departure_date"), with_dates(stays, "check_in_date")
     profiles = (
-        with_dates(customer_bookings(flights, stays, "airline_id"), "day")
-        .groupingSets([by_trip, by_airline], "customer_id", "trip_id", "airline_id")
+        customer_bookings(*typed, "airline_id")
+        .groupBy("customer_id", "airline_id")
         .agg(
             *[figure.alias(name) for name, figure in figures.items()],
             F.min("day").alias("first_date"),
@@ -62,14 +59,24 @@ def lifetime_value(customers: DataFrame, flights: DataFrame, stays: DataFrame) -
         )
         .groupBy("customer_id")
         .agg(
-            *[F.sum(F.when(is_trip, F.col(name))).alias(name) for name in figures],
+            *sums(*figures),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
             F.min(most_flown)["airline_id"].alias("favourite_airline_id"),
         )
     )
-    everyone = customers.select("customer_id").join(profiles, "customer_id", "left")
-    return everyone.fillna(0, list(figures))
+    trips = (
+        filled(all_bookings(flights, stays), "customer_id")
+        .groupBy("customer_id")
+        .agg(F.count_distinct("trip_id").alias("trips"))
+    )
+    totals = ["flight_count", "stay_count", "trips", "flight_spend", "hotel_spend"]
+    return (
+        customers.join(profiles, "customer_id", "left")
+        .join(trips, "customer_id", "left")
+        .select("customer_id", *totals, "first_date", "last_date", "favourite_airline_id")
+        .fillna(0, totals)
+    )
 
 
 def cohort_retention(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,11 +20,14 @@ from tripmart.storage.scratch import materialize, materialize_counted
 EARTH_RADIUS_KM = 6371.0
 RIDGE = 1e-4
 
+# Bookings that agree in these columns get the same price.
+OFFER = ["airline_id", *ROUTE, "departure_date", "travel_class", "minutes"]
+
 # Groups that get a price level of their own on top of the regression, in this order.
 EFFECT_GROUPS = (["airline_id"], ROUTE)
 # A group's level is pulled towards zero as if it had this many more average bookings.
 PRIOR_BOOKINGS = 5
-# No booking moves a level by more than this in log price, so typing errors do little harm.
+# No offer moves a level by more than this in log price, so typing errors do little harm.
 MAX_RESIDUAL = 0.5
 # Beyond this a log price wouldn't fit the price column.
 MAX_LOG_PRICE = 43.0
@@ -32,59 +36,69 @@ MAX_LOG_PRICE = 43.0
 def predict_fares(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFrame:
     """Learn prices from the bookings departing before the cut-off, and price all later ones.
 
-    A one-pass ridge regression explains the log price by distance, flying time, class and date,
-    which also serves routes never seen. What it leaves over is then averaged by airline and by
-    route. Without any booking to learn from, predictions are null.
+    Bookings are summed into weighted offers, whose number follows the timetable rather than the
+    sales. A one-pass ridge regression explains their log price by distance, flying time, class and
+    date, which also serves routes never seen. What it leaves over is then averaged by airline and
+    by route. Without any booking to learn from, predictions are null.
     """
     earlier = dated(flights.where("price > 0"), "departure_date", last=cutoff - timedelta(days=1))
-    training, training_rows = materialize_counted(_described(earlier, airports).drop(*FLIGHT_KEY))
+    offers, offer_count = materialize_counted(
+        _cleaned(earlier)
+        .groupBy(*OFFER)
+        .agg(F.count("*").alias("bookings"), F.avg(F.log("price")).alias("label"))
+    )
     later = dated(flights, "departure_date", first=cutoff)
-    if not training_rows:
+    if not offer_count:
         unknown = F.lit(None).cast("double")
         return unique_flights(later, "price").withColumn("predicted_price", unknown)
 
     features = _features(cutoff)
-    examples = training.select("*", features, F.log("price").alias("label"))
-    regression = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE).fit(examples)
+    examples = _with_distance(offers, airports, keys_from=offers).select("*", features)
+    ridge = GeneralizedLinearRegression(family="gaussian", weightCol="bookings", regParam=RIDGE)
+    regression = ridge.fit(examples)
 
     residual = clamped(F.col("label") - F.col("prediction"), -MAX_RESIDUAL, MAX_RESIDUAL)
     residuals = materialize(
         regression.transform(examples)
         .groupBy("airline_id", *ROUTE)
-        .agg(F.count("*").alias("bookings"), F.sum(residual).alias("residual"))
+        .agg(F.sum(F.col("bookings") * residual).alias("residual"), *sums("bookings"))
     )
-    priced = regression.transform(_described(later, airports).select("*", features))
-    for group in EFFECT_GROUPS:
-        level = (F.col("residual") / (F.col("bookings") + PRIOR_BOOKINGS)).alias("level")
-        levels = materialize(
-            residuals.groupBy(*group).agg(*sums("residual", "bookings")).select(*group, level)
-        )
-        left_over = F.col("residual") - F.col("bookings") * or_zero("level")
-        residuals = lookup(residuals, levels, group).withColumn("residual", left_over).drop("level")
-        levelled = F.col("prediction") + or_zero("level")
+    unpriced = _with_distance(_cleaned(later), airports, keys_from=later)
+    priced = regression.transform(unpriced.select("*", features))
+    for group, levels in _group_levels(residuals):
         priced = lookup(priced, levels, group, keys_from=later)
-        priced = priced.withColumn("prediction", levelled).drop("level")
+        priced = priced.withColumn("prediction", F.col("prediction") + or_zero("level"))
+        priced = priced.drop("level")
 
     predicted = F.exp(clamped(F.col("prediction"), 0.0, MAX_LOG_PRICE))
     return priced.select(*FLIGHT_KEY, "price", predicted.alias("predicted_price"))
 
 
-def _described(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each booking once, with its plain class, its ``minutes`` and its ``distance``."""
-    cleaned = flights.withColumns(
-        {"travel_class": folded("travel_class"), "minutes": duration_minutes("flight_duration")}
-    )
-    bookings = unique_flights(
-        cleaned, "airline_id", *ROUTE, "departure_date", "travel_class", "minutes", "price"
-    )
+def _group_levels(residuals: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
+    """Each kind of group with the ``level`` of its members, from what the kinds before it left."""
+    level = (F.sum("residual") / (F.sum("bookings") + PRIOR_BOOKINGS)).alias("level")
+    left_over = F.col("residual") - F.col("bookings") * or_zero("level")
+    for group in EFFECT_GROUPS:
+        levels = materialize(residuals.groupBy(*group).agg(level))
+        yield group, levels
+        residuals = lookup(residuals, levels, group).withColumn("residual", left_over).drop("level")
+
+
+def _cleaned(flights: DataFrame) -> DataFrame:
+    """Each booking once, with its plain class and its flying time in ``minutes``."""
+    plain = {"travel_class": folded("travel_class"), "minutes": duration_minutes("flight_duration")}
+    return unique_flights(flights.withColumns(plain), *OFFER, "price")
+
+
+def _with_distance(rows: DataFrame, airports: DataFrame, keys_from: DataFrame) -> DataFrame:
     places = airports.where("abs(latitude) <= 90 AND abs(longitude) <= 360").select(
         "airport_id", F.radians("latitude"), F.radians("longitude")
     )
-    located = bookings
+    located = rows
     for end in ("src", "dst"):
         place = places.toDF(f"airport_{end}", f"{end}_latitude", f"{end}_longitude")
-        located = lookup(located, place, f"airport_{end}", keys_from=flights)
-    return located.select(*bookings.columns, _great_circle_km().alias("distance"))
+        located = lookup(located, place, f"airport_{end}", keys_from=keys_from)
+    return located.select(*rows.columns, _great_circle_km().alias("distance"))
 
 
 def _great_circle_km() -> Column:

@@ -26,9 +26,10 @@ def side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     ``old`` has each key once. Copies in ``new`` count once; ``conflicting`` tells whether it
     holds different rows for the key.
     """
-    new_row = F.struct(*new.columns)
-    incoming = new.groupBy(key).agg(
-        F.min(new_row).alias("new"), (F.min(new_row) != F.max(new_row)).alias("conflicting")
+    incoming = (
+        new.select(key, F.struct(*new.columns).alias("row"))
+        .groupBy(key)
+        .agg(F.min("row").alias("new"), (F.min("row") != F.max("row")).alias("conflicting"))
     )
     return old.select(key, F.struct(*old.columns).alias("old")).join(incoming, key, "full")
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import sums
@@ -21,23 +21,46 @@ def subtotals(
     ``measures`` are named aggregates that can be added up. ``distinct_count`` counts the non-null
     values of column ``distinct``. Columns that a level sums over are null.
 
-    A distinct count in ``cube`` or ``rollup`` shuffles every value once for each level. Here each
-    value's finest groups are first brought to one task, so the copies for the levels are made and
-    counted locally. A hot value brings no more rows than there are finest groups.
+    A distinct count in ``cube`` or ``rollup`` shuffles every value once for each level. Here a
+    value's finest groups are sorted instead, and the first within each coarser group is flagged.
+    Flags can be added up like any measure. A hot value has no more rows than there are groups.
     """
     columns = list(dict.fromkeys(name for level in levels.values() for name in level))
+    orders = _shared_orders(levels.values())
+
+    def is_first(grouping: Sequence[str]) -> Column:
+        order = next(order for order in orders if set(order[: len(grouping)]) == set(grouping))
+        in_order = Window.partitionBy(distinct).orderBy(*order, distinct)
+        as_before = F.lag(distinct).over(in_order).isNotNull()
+        for name in grouping:
+            as_before &= F.lag(name).over(in_order).eqNullSafe(F.col(name))
+        return F.col(distinct).isNotNull() & ~as_before
 
     def cell(level: str | int) -> Column:
         values = [F.when(F.lit(name in levels[level]), F.col(name)).alias(name) for name in columns]
-        return F.struct(F.lit(level).alias("level"), *values)
+        count = F.col(f"first_in_{level}").alias("distinct_count")
+        return F.struct(F.lit(level).alias("level"), *values, count)
 
-    finest = rows.groupBy(distinct, *columns).agg(*measures)
-    figures = finest.drop(distinct, *columns).columns
+    by_value = rows.groupBy(distinct, *columns).agg(*measures)
+    figures = by_value.drop(distinct, *columns).columns
+    flags = {f"first_in_{level}": is_first(grouping) for level, grouping in levels.items()}
     return (
-        finest.repartition(distinct)
-        .select(distinct, *figures, F.inline(F.array(*map(cell, levels))))
-        .groupBy(distinct, "level", *columns)
-        .agg(*sums(*figures))
+        by_value.withColumns(flags)
+        .groupBy(*columns)
+        .agg(*sums(*figures), *[F.count_if(flag).alias(flag) for flag in flags])
+        .select(*figures, F.inline(F.array(*map(cell, levels))))
         .groupBy("level", *columns)
-        .agg(*sums(*figures), F.count(distinct).alias("distinct_count"))
+        .agg(*sums(*figures, "distinct_count"))
     )
+
+
+def _shared_orders(groupings: Iterable[Sequence[str]]) -> list[list[str]]:
+    """Few sort orders, such that each grouping's columns come first in one of them."""
+    orders: list[list[str]] = []
+    for grouping in sorted(groupings, key=len):
+        order = next((order for order in orders if set(order) <= set(grouping)), None)
+        if order is None:
+            orders.append(list(grouping))
+        else:
+            order.extend([name for name in grouping if name not in order])
+    return orders

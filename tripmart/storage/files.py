@@ -66,16 +66,10 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
-
-    def move_to(self, target: SharedPath) -> None:
-        """Give this file or folder a name that isn't taken yet."""
-        file_system, path = self._resolve()
-        target_path = target._resolve()[1]
-        if file_system.exists(target_path):
-            raise FileExistsError(str(target))
-        if not file_system.rename(path, target_path):
-            raise OSError(f"could not move {self} to {target}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        if not file_system.rename(path, self._resolve()[1]):
+            raise OSError(f"could not create {self}")
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)

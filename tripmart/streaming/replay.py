@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripmart.functions.measures import or_zero
 from tripmart.session import run_concurrently
+from tripmart.storage.files import SharedPath
 from tripmart.storage.scratch import scratch_folder
 from tripmart.streaming.plumbing import read_inbox
 
@@ -31,13 +34,17 @@ class Feed:
         cuts = rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0]
         order_type = rows.select(order).schema[0].dataType
         passed = [(order > F.lit(cut).cast(order_type)).cast("int") for cut in cuts or []]
-        return cls(table, rows, sum(passed, F.lit(0)))
+        return cls(table, rows, or_zero(sum(passed, F.lit(0))))
 
     @classmethod
     def scattered(cls, table: str, rows: DataFrame) -> Feed:
         """Deliveries of about equal size, in no order."""
         return cls(table, rows, F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES)))
 
+    def deliver(self, inbox: SharedPath, number: int) -> None:
+        """Write one delivery. Even without rows it makes a file, and so a batch."""
+        self.rows.where(self.delivery == number).write.parquet(str(inbox / self.table / number))
+
 
 def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
     """Run a job, given one stream for each feed, until all deliveries are in.
@@ -45,23 +52,10 @@ def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
     spark = feeds[0].rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, inbox = folder / "waiting", folder / "inbox"
-
-    def prepare(feed: Feed) -> list[str]:
+    inbox = scratch_folder(spark, "inbox")
+    for feed in feeds:
         (inbox / feed.table).make_folder()
-        path = waiting / feed.table
-        numbered = feed.rows.withColumn("delivery", feed.delivery)
-        numbered.write.parquet(str(path), partitionBy="delivery")
-        if not path.names():
-            # A file without rows still makes a batch, in which the job creates its tables.
-            feed.rows.write.parquet(str(path / "delivery=0"))
-        return path.names()
-
-    deliveries = run_concurrently(spark, prepare, feeds)
     writer = job(*[read_inbox(spark, str(inbox), feed.table) for feed in feeds])
-    for name in sorted({name for names in deliveries.values() for name in names}):
-        for feed in feeds:
-            if name in deliveries[feed]:
-                (waiting / feed.table / name).move_to(inbox / feed.table / name)
+    for number in range(DELIVERIES):
+        run_concurrently(spark, methodcaller("deliver", inbox, number), feeds)
         writer.trigger(availableNow=True).start().awaitTermination()
