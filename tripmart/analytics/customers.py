@@ -65,20 +65,21 @@ def lifetime_value(customers: DataFrame, flights: DataFrame, stays: DataFrame) -
             F.min(most_flown)["airline_id"].alias("favourite_airline_id"),
         )
     )
-    trips = (
-        filled(all_bookings(flights, stays), "customer_id")
-        .groupBy("customer_id")
-        .agg(F.count_distinct("trip_id").alias("trips"))
-    )
     totals = ["flight_count", "stay_count", "trips", "flight_spend", "hotel_spend"]
     return (
         customers.join(profiles, "customer_id", "left")
-        .join(trips, "customer_id", "left")
+        .join(_trip_counts(all_bookings(flights, stays)), "customer_id", "left")
         .select("customer_id", *totals, "first_date", "last_date", "favourite_airline_id")
         .fillna(0, totals)
     )
 
 
+def _trip_counts(bookings: DataFrame) -> DataFrame:
+    """Copies don't change this count, so it can start where a trip's rows still lie together."""
+    by_customer = filled(bookings, "customer_id").groupBy("customer_id")
+    return by_customer.agg(F.count_distinct("trip_id").alias("trips"))
+
+
 def cohort_retention(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFrame:
     """The share of each monthly cohort of first-time travellers that is active in later months."""
     bookings = on_calendar(filled(all_bookings(flights, stays), "customer_id"), "day", run_date)
@@ -101,14 +102,15 @@ def rfm_scores(flights: DataFrame, stays: DataFrame, run_date: date) -> DataFram
 
     A score goes by the share of customers who are strictly worse, so equals score alike.
     """
+    flown = on_calendar(flights, "departure_date", run_date)
+    stayed = on_calendar(stays, "check_in_date", run_date)
+    recency = F.datediff(date_literal(run_date), F.max("day"))
     measured = materialize(
-        on_calendar(customer_bookings(flights, stays), "day", run_date)
+        customer_bookings(flown, stayed)
         .groupBy("customer_id")
-        .agg(
-            F.datediff(date_literal(run_date), F.max("day")).alias("recency_days"),
-            F.count_distinct("trip_id").alias("trips"),
-            total("price").alias("spend"),
-        )
+        .agg(recency.alias("recency_days"), total("price").alias("spend"))
+        .join(_trip_counts(all_bookings(flown, stayed)), "customer_id")
+        .select("customer_id", "recency_days", "trips", "spend")
     )
     measures = {"recency_days": "recency_score", "trips": "frequency_score", "spend": "spend_score"}
     figures = measured.unpivot([], list(measures), "measure", "value")

@@ -11,7 +11,7 @@ from tripmart.functions.text import folded
 from tripmart.operators.distributions import exact_percentiles, histogram
 from tripmart.operators.joins import lookup
 from tripmart.plans.bookings import filled, on_calendar, unique_flights
-from tripmart.sources.schemas import FLIGHT_KEY, ROUTE
+from tripmart.sources.schemas import ROUTE
 from tripmart.storage.scratch import materialize
 
 PRODUCT = [*ROUTE, "travel_class"]
@@ -111,28 +111,28 @@ def fare_outliers(flights: DataFrame) -> DataFrame:
     price histogram. Groups too small or too uniform to have a norm flag nothing.
     """
     priced = with_plain_class(filled(flights, *ROUTE, "price"))
-    bookings = unique_flights(priced, *PRODUCT, "price")
-    # As a struct, the product also matches where its class is null.
-    product = F.struct(*PRODUCT).alias("product")
-    prices = materialize(histogram(bookings, PRODUCT, "price").select(product, "price", "weight"))
-    medians = exact_percentiles(prices, ["product"], "price", {"median_price": 0.5})
-    medians = medians.where(F.col("weight") >= OUTLIER_MIN_BOOKINGS)
+    prices = materialize(histogram(unique_flights(priced, *PRODUCT, "price"), PRODUCT, "price"))
+    medians = materialize(
+        exact_percentiles(prices, PRODUCT, "price", {"median_price": 0.5})
+        .where(F.col("weight") >= OUTLIER_MIN_BOOKINGS)
+        .select(*PRODUCT, "median_price")
+    )
 
     # A median may end in a half, so deviations are ranked doubled, as whole numbers.
     deviation = F.abs(F.col("price") - F.col("median_price"))
     deviations = (
-        lookup(prices, medians.select("product", "median_price"), "product", "inner")
-        .groupBy("product", "median_price", (2 * deviation).cast("bigint").alias("doubled"))
+        lookup(prices, medians, PRODUCT, "inner", nulls_match=True)
+        .groupBy(*medians.columns, (2 * deviation).cast("bigint").alias("doubled"))
         .agg(F.sum("weight").alias("weight"))
     )
     norms = materialize(
-        exact_percentiles(deviations, ["product", "median_price"], "doubled", {"median": 0.5})
+        exact_percentiles(deviations, medians.columns, "doubled", {"median": 0.5})
         .where(F.col("median") > 0)
-        .select("product", "median_price", (F.col("median") / 2).alias("median_deviation"))
+        .select(*medians.columns, (F.col("median") / 2).alias("median_deviation"))
     )
     is_outlier = deviation > OUTLIER_DEVIATIONS * F.col("median_deviation")
-    candidates = priced.select(*FLIGHT_KEY, "price", product)
-    return lookup(candidates, norms, "product", "inner", is_outlier).drop("product").distinct()
+    outliers = lookup(priced, norms, PRODUCT, "inner", is_outlier, nulls_match=True)
+    return unique_flights(outliers, "price", "median_price", "median_deviation")
 
 
 def price_elasticity(flights: DataFrame, run_date: date) -> DataFrame:

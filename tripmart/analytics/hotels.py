@@ -57,12 +57,11 @@ def city_ranking(stays: DataFrame, hotels: DataFrame) -> DataFrame:
     described = hotels.select("hotel_id", "country", "city", "hotel_score")
     totals = materialize(described.join(earned, "hotel_id", "left").fillna(0, figures))
 
-    # As a struct, the place also matches where country or city is null.
-    placed = totals.withColumn("place", F.struct("country", "city"))
+    place = ["country", "city"]
     city_rate = F.try_divide(F.sum("revenue"), F.sum("nights")).alias("city_rate")
-    ranks = with_ranks(histogram(placed, ["place"], "revenue"), ["place"], "revenue").select(
-        "place", "revenue", (F.col("above") + 1).alias("city_rank")
+    ranks = with_ranks(histogram(totals, place, "revenue"), place, "revenue").select(
+        *place, "revenue", (F.col("above") + 1).alias("city_rank")
     )
-    rated = placed.withColumn("nightly_rate", F.try_divide("revenue", "nights"))
-    rated = lookup(rated, placed.groupBy("place").agg(city_rate), "place")
-    return lookup(rated, ranks, ["place", "revenue"], keys_from=placed).drop("place")
+    rated = totals.withColumn("nightly_rate", F.try_divide("revenue", "nights"))
+    rated = lookup(rated, totals.groupBy(*place).agg(city_rate), place, nulls_match=True)
+    return lookup(rated, ranks, [*place, "revenue"], keys_from=totals, nulls_match=True)

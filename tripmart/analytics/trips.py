@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import or_zero, total
@@ -38,29 +38,23 @@ def itineraries(flights: DataFrame, stays: DataFrame) -> DataFrame:
         .groupBy("trip_id", *LEG)
         .agg(F.count("*").alias("seats"), F.sum("price").alias("price"))
     )
-    # A flag before each value sorts its nulls last.
-    fields = [field for name in LEG for field in (F.isnull(name).alias(f"no_{name}"), name)]
     is_leg = F.col("seats").isNotNull()
-    origin = F.get("legs", 0)["airport_src"]
-    final_airport = F.try_element_at("legs", F.lit(-1))["airport_dst"]
+    # A stay has no leg columns, so it sorts after all legs.
+    in_order = Window.partitionBy("trip_id").orderBy(*map(F.asc_nulls_last, LEG))
+    numbered_flight = F.when(is_leg, F.struct("leg_no", "flight_number"))
+    origin, final_airport = F.min_by("airport_src", "leg_no"), F.max_by("airport_dst", "leg_no")
     return (
         union_all([legs, unique_stays(stays, "price")])
+        .withColumn("leg_no", F.when(is_leg, F.row_number().over(in_order)))
         .groupBy("trip_id")
         .agg(
-            F.sort_array(F.collect_list(F.when(is_leg, F.struct(*fields)))).alias("legs"),
+            F.sort_array(F.collect_list(numbered_flight))["flight_number"].alias("flight_numbers"),
             or_zero(F.max("seats")).alias("party_size"),
-            F.bool_or(~is_leg).alias("has_stay"),
-            total("price").alias("total_price"),
-        )
-        .select(
-            "trip_id",
-            F.col("legs.flight_number").alias("flight_numbers"),
-            "party_size",
             origin.alias("origin"),
             final_airport.alias("final_airport"),
             (origin == final_airport).alias("round_trip"),
-            "has_stay",
-            "total_price",
+            F.bool_or(~is_leg).alias("has_stay"),
+            total("price").alias("total_price"),
         )
     )
 

@@ -100,11 +100,13 @@ def versions_from_extracts(
     leaves a key at most one row for each extract date.
     """
     by_date = Window.partitionBy(key).orderBy("valid_from")
-    values = F.struct(*tracked)
+    starts = F.lag("valid_from").over(by_date).isNull()
+    for name in tracked:
+        starts |= ~F.lag(name).over(by_date).eqNullSafe(F.col(name))
     return (
         extracts.select(key, F.col("extract_date").alias("valid_from"), *carried, *tracked)
         .distinct()
-        .withColumn("starts", ~values.eqNullSafe(F.lag(values).over(by_date)))
+        .withColumn("starts", starts)
         .where("starts")
         .withColumn("valid_to", F.lead("valid_from").over(by_date))
         .select(key, "valid_from", "valid_to", *carried, *tracked)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,12 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     keys_from: DataFrame | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Add a table's other columns to rows whose keys may be very unevenly spread.
 
     ``table`` holds one or a few rows for each key; ``where`` narrows the match further, and
-    ``how`` is ``left`` or ``inner``. Null keys match nothing.
+    ``how`` is ``left`` or ``inner``. Null keys match nothing, unless ``nulls_match``.
 
     A table within the broadcast limit is broadcast, and the rows stay where they are. A larger
     one is joined by shuffle, after one pass over the key columns has found the hot keys (null
@@ -47,7 +49,8 @@ def lookup(
         rows, table = _salted(rows, table, keys, rows if keys_from is None else keys_from)
         keys = [*keys, "_salt"]
     table = table.withColumnsRenamed({key: f"_table_{key}" for key in keys})
-    conditions = [F.col(key) == F.col(f"_table_{key}") for key in keys]
+    equal = F.equal_null if nulls_match else eq
+    conditions = [equal(F.col(key), F.col(f"_table_{key}")) for key in keys]
     if where is not None:
         conditions.append(where)
     return rows.join(table, conditions, how).select(*columns)
