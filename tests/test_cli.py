@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, sample_folder, tuples
 from tripmart.catalog import named_queries
 from tripmart.cli import main
 from tripmart.jobs.crosscheck_sql import (
+    DAILY_SNAPSHOT_RUN_SQL,
     ELT_BACKFILL_SQL,
     FLIGHT_CHANGES_MERGE_SQL,
     LOAD_STAGING_TABLES_SQL,
@@ -79,6 +80,12 @@ def test_loading_landed_records_and_appending_a_file(warehouse, run, result_of,
     assert tuples(added) == [(-1, "Inn", None, None, None, 7.0)]
 
 
+def test_replaying_the_history_twice_gives_the_same_account(result_of, awkward_folder):
+    for _ in range(2):
+        runs = result_of("replay-history", "--tables", awkward_folder)
+        assert_matches_sql(runs, DAILY_SNAPSHOT_RUN_SQL, awkward_folder)
+
+
 def test_backfill(run, result_of, tables):
     run("backfill", "--tables", tables, "--first", "2025-01-09", "--last", "2025-01-11")
     stored = result_of("sql", "FROM fact_daily_bookings_by_run")

@@ -14,6 +14,7 @@ from tripmart.jobs.load import append_csv, append_delivery, load_deliveries, loa
 from tripmart.jobs.snapshot import run_snapshots
 from tripmart.sources.csv_files import count_csv_rows
 from tripmart.sources.schemas import SOURCE_SCHEMAS
+from tripmart.storage.tables import ColumnMismatch
 
 FRIDAY, SATURDAY = date(2025, 1, 10), date(2025, 1, 11)
 
@@ -114,6 +115,19 @@ def test_single_csv_files_load_and_a_bad_one_leaves_staging_alone(warehouse, cap
     assert tuples(warehouse.staging("airports").read()) == [(1, "Main", None, 1.5, None)]
 
 
+def test_the_load_survives_moved_and_added_columns_but_not_missing_ones(spark, warehouse, caplog):
+    airports = table(spark, "airports", [{"airport_id": 1, "city": "Aville", "latitude": 1.5}])
+    rearranged = airports.select(F.lit("new").alias("terminal"), *reversed(airports.columns))
+    extract_tables(warehouse, {"airports": rearranged}, FRIDAY)
+    load_extract(warehouse, FRIDAY, "first")
+    assert tuples(warehouse.staging("airports").read()) == tuples(airports)
+    assert "terminal" in caplog.text
+
+    extract_tables(warehouse, {"airports": airports.drop("city")}, SATURDAY)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        load_extract(warehouse, SATURDAY, "second")
+
+
 def test_a_csv_file_is_appended_with_the_table_s_types(spark, warehouse, tmp_path):
     stored, path = warehouse.staging("codes"), tmp_path / "more.csv"
     stored.replace(frame(spark, "id long, code string", [(1, "A")]))
@@ -121,6 +135,11 @@ def test_a_csv_file_is_appended_with_the_table_s_types(spark, warehouse, tmp_pat
     append_csv(stored, str(path))
     assert tuples(stored.read()) == [(1, "A"), (2, "007")]
 
+    path.write_text("code,id,extra\nB,3,x\n")
+    with pytest.raises(ColumnMismatch):
+        append_csv(stored, str(path))
+    assert tuples(append_csv(warehouse.staging("new_codes"), str(path))) == [("B", 3, "x")]
+
 
 def test_the_latest_delivery_stays_and_damaged_records_are_kept(spark, warehouse, caplog):
     # The damaged records are made up for the test.

@@ -158,7 +158,7 @@ def test_fare_advice_recovers_known_elasticities_despite_the_season(spark):
     for row in advice:
         is_elastic = row.airport_src % 2 == 0
         assert row.elasticity == pytest.approx(-2 if is_elastic else -0.5, abs=0.3)
-        assert (row.recommended_price < row.reference_price) == is_elastic
+        assert (row.recommended_price < row.usual_price) == is_elastic
 
 
 def both_kinds(tables):

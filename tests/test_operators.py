@@ -31,6 +31,16 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, without_broadcas
         assert tuples(found) == tuples(rows.join(names, "key", "left"))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_null_keys_match_only_on_request(spark, broadcast_limit, nulls_match):
+    rows = frame(spark, "key string", zip(["a", None, None]))
+    names = frame(spark, "key string, name string", [("a", "first"), (None, "none")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = tuples(lookup(rows, names, "key", nulls_match=nulls_match))
+    assert found == [("a", "first"), *[(None, "none" if nulls_match else None)] * 2]
+
+
 def test_a_version_holds_from_its_start_up_to_its_end(spark):
     versions = [(1, 10, 20, "old"), (1, 20, None, "new")]
     moments = [(1, 9), (1, 10), (1, 19), (1, 20), (1, None), (None, 20)]

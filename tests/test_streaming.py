@@ -12,7 +12,7 @@ from tripmart.clock import DEFAULT_RUN_DATE, build_time
 from tripmart.plans.star_schema import build_dimensions
 from tripmart.sources.parquet import read_source, read_table
 from tripmart.storage.tables import StoredTable
-from tripmart.streaming import bookings, changes, history
+from tripmart.streaming import bookings, changes, history, plumbing
 from tripmart.streaming.crosscheck_sql import (
     STREAM_BOOKING_SESSIONS_SQL,
     STREAM_DAILY_BOOKINGS_SQL,
@@ -117,6 +117,16 @@ def test_late_changes_go_to_the_side_output_once(warehouse):
     assert tuples(warehouse.live(changes.LATE_CHANGES).read().select("change_id")) == [(2,)]
 
 
+def test_gathered_batches_still_keep_repeats_out(warehouse, monkeypatch):
+    monkeypatch.setattr(plumbing, "GATHERED_BATCHES", 2)
+    for batch in ([change(1, 0)], [change(2, 1)], [change(3, 2)], [change(1, 0), change(3, 2)]):
+        deliver(warehouse, "flight_changes", batch)
+        catch_up(warehouse, changes.hourly_changes, "flight_changes")
+    assert tuples(warehouse.live(changes.HOURLY_CHANGES).read()) == [(NOON, 0, 3, 0, 0, 0)]
+    log = warehouse.live("hourly_changes_log")
+    assert list(log.version().parts) == ["before-2", "batch-2", "batch-3"]
+
+
 def test_a_late_extract_splits_a_stored_version(warehouse):
     def history_after(*sightings):
         rows = [{"hotel_id": 0, "extract_date": date(2025, 1, d), "city": c} for d, c in sightings]

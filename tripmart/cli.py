@@ -18,8 +18,9 @@ from tripmart.jobs.backfill import backfill_daily_fact
 from tripmart.jobs.daily import run_daily_elt
 from tripmart.jobs.flight_changes import CurrentFlights, daily_batches
 from tripmart.jobs.load import append_csv, describe_deliveries, load_deliveries
-from tripmart.jobs.snapshot import run_snapshots
+from tripmart.jobs.snapshot import replay_extracts, run_snapshots
 from tripmart.plans import reports
+from tripmart.plans.snapshots import SNAPSHOTS
 from tripmart.plans.star_schema import DAILY_FACT, FLIGHT_FACT, HOTEL_FACT
 from tripmart.quality.checks import run_tests
 from tripmart.quality.histories import check_histories
@@ -96,6 +97,12 @@ def _snapshot(spark: SparkSession, options: Namespace) -> None:
     run_snapshots(Warehouse(spark, options.warehouse), options.run_date)
 
 
+def _replay_history(spark: SparkSession, options: Namespace) -> None:
+    """Start the histories from the earlier extracts of customers and hotels."""
+    extracts = {each: read_table(spark, options.tables, each.extracts) for each in SNAPSHOTS}
+    _emit(replay_extracts(Warehouse(spark, options.warehouse), extracts), options)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the daily fact of earlier run dates from their landed records."""
     records = read_table(spark, options.tables, "raw_records")
@@ -220,6 +227,7 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--strict", action="store_true", help="fail if a data test fails")
 
     command("snapshot", _snapshot, "--warehouse", "--run-date")
+    command("replay-history", _replay_history, "--warehouse", "--tables", "--output")
     command("load-landed", _load_landed, "--warehouse", "--tables", "--output")
     command("merge-changes", _merge_changes, "--warehouse", "--tables")
     command("publish", _publish, "--warehouse")

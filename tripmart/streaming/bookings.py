@@ -22,7 +22,13 @@ from tripmart.sources.csv_records import damage_report, data_records
 from tripmart.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from tripmart.storage.screening import Screened
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.plumbing import batch_part, before_batch, maintain
+from tripmart.streaming.plumbing import (
+    append_batch,
+    batch_part,
+    before_batch,
+    gather_batches,
+    maintain,
+)
 
 DAILY_BOOKINGS = "daily_bookings"
 BRANCH_FLIGHTS = "branch_flights"
@@ -76,6 +82,8 @@ def branch_flight_facts(
     table, quarantine = warehouse.live(BRANCH_FLIGHTS), warehouse.quarantine(BRANCH_FLIGHTS)
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        for output in (table, quarantine):
+            gather_batches(output, batch_id)
         keyed = with_dimension_keys(batch, BRANCH_LINKS, dimensions)
         facts = Screened(keyed, columns, damage_report())
         facts.append(table, quarantine, batch_part(batch_id), batch=batch_id)
@@ -94,8 +102,7 @@ def trip_packages(warehouse: Warehouse, flights: DataFrame, stays: DataFrame) ->
     candidates, packages = warehouse.live(PACKAGE_CANDIDATES), warehouse.live(TRIP_PACKAGES)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        part = batch_part(batch_id)
-        arrived = candidates.append(batch, part)
+        arrived = append_batch(candidates, batch, batch_id)
         pairs = _pairs(arrived, candidates.read())
         if batch_id == 0:
             new_pairs = pairs.distinct()
@@ -103,7 +110,7 @@ def trip_packages(warehouse: Warehouse, flights: DataFrame, stays: DataFrame) ->
             pairs = pairs.unionByName(_pairs(before_batch(candidates, batch_id), arrived))
             # Earlier copies of the same bookings may have made a pair already.
             new_pairs = pairs.distinct().join(packages.read(), FLIGHT_KEY, "left_anti")
-        packages.append(new_pairs, part, batch=batch_id)
+        append_batch(packages, new_pairs, batch_id)
 
     return maintain(warehouse, TRIP_PACKAGES, bookings, pair)
 

@@ -17,7 +17,7 @@ from tripmart.operators.changes import deciding_changes, is_delete, is_late
 from tripmart.sources.schemas import FLIGHT_KEY
 from tripmart.storage.keyed import KeyedTable
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.plumbing import ApplyBatch, batch_part, before_batch, maintain
+from tripmart.streaming.plumbing import ApplyBatch, append_batch, before_batch, maintain
 
 BOOKING_STATES = "booking_states"
 HOURLY_CHANGES = "hourly_changes"
@@ -74,7 +74,7 @@ def hourly_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter
         hours = by_hour.agg(*[figure.alias(name) for name, figure in figures.items()])
         if table.exists():
             hours = table.read().unionByName(hours).groupBy("hour_start").agg(*sums(*figures))
-        warehouse.live(LATE_CHANGES).append(batch.where(is_late()), batch_part(batch_id))
+        append_batch(warehouse.live(LATE_CHANGES), batch.where(is_late()), batch_id)
         table.replace(hours, batch=batch_id)
 
     return _maintain_from_feed(warehouse, HOURLY_CHANGES, changes, add)
@@ -147,6 +147,6 @@ def _maintain_from_feed(
             least_id = batch.agg(F.min("change_id")).first()[0]
             seen = before_batch(log, batch_id).where(F.col("change_id") >= F.lit(least_id))
             unseen = unseen.join(seen, "change_id", "left_anti")
-        apply(log.append(unseen, batch_part(batch_id)), batch_id)
+        apply(append_batch(log, unseen, batch_id), batch_id)
 
     return maintain(warehouse, name, changes, apply_new)

@@ -9,7 +9,7 @@ from tripmart.operators.history import versions_from_extracts
 from tripmart.plans.snapshots import HOTEL_SNAPSHOT
 from tripmart.storage.keyed import KeyedTable
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.plumbing import batch_part, maintain
+from tripmart.streaming.plumbing import append_batch, maintain
 
 HOTEL_HISTORY = "hotel_history"
 HOTEL_SIGHTINGS = "hotel_sightings"
@@ -27,7 +27,7 @@ def hotel_history(warehouse: Warehouse, extracts: DataFrame) -> DataStreamWriter
     tracked = HOTEL_SNAPSHOT.tracked
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        arrived = sightings.append(batch.distinct(), batch_part(batch_id))
+        arrived = append_batch(sightings, batch.distinct(), batch_id)
         seen = sightings.read().join(arrived.select("hotel_id"), "hotel_id", "left_semi")
         versions = versions_from_extracts(seen, "hotel_id", tracked, CARRIED)
         _history_table(warehouse).upsert(versions, batch=batch_id)

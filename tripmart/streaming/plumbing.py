@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.sources.schemas import SCHEMAS
@@ -13,6 +14,9 @@ from tripmart.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of at most this size, so that a restart repeats little.
 MAX_BATCH_BYTES = 256 * 2**30
+GATHERED_BATCHES = 100
+
+_BATCH = "batch-"
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
@@ -49,7 +53,22 @@ def maintain(
 
 def batch_part(batch_id: int) -> str:
     """The part under which a batch's rows are appended, so that a second try replaces them."""
-    return f"batch-{batch_id}"
+    return f"{_BATCH}{batch_id}"
+
+
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch's rows to a table, noting the batch, and return them as stored."""
+    gather_batches(table, batch_id)
+    return table.append(rows, batch_part(batch_id), batch=batch_id)
+
+
+def gather_batches(table: StoredTable, batch_id: int) -> None:
+    """Rewrite the parts of many earlier batches as one, so that small files don't pile up."""
+    version = table.version()
+    earlier = {part for part in version.parts if part.startswith(_BATCH)} - {batch_part(batch_id)}
+    if len(earlier) >= GATHERED_BATCHES:
+        rows = table.read(version.only(earlier))
+        table.replace_parts(rows, F.lit(f"before-{batch_id}"), earlier, **version.note)
 
 
 def before_batch(table: StoredTable, batch_id: int) -> DataFrame:
