@@ -5,7 +5,7 @@ from hashlib import md5
 
 from tests.support import table, tuples
 from tripmart.clock import build_time
-from tripmart.jobs.corrections import repair_customer_keys
+from tripmart.jobs.corrections import infer_members, repair_customer_keys
 from tripmart.jobs.flight_changes import (
     CurrentFlights,
     append_new_bookings,
@@ -13,7 +13,9 @@ from tripmart.jobs.flight_changes import (
     restate_daily_figures,
 )
 from tripmart.plans.dimensions import CUSTOMERS
-from tripmart.plans.facts import with_dimension_keys
+from tripmart.plans.facts import flight_fact, with_dimension_keys
+from tripmart.plans.star_schema import build_dimensions, store_models
+from tripmart.sources.schemas import SOURCE_SCHEMAS
 
 RUN_DATE = date(2025, 1, 18)
 
@@ -81,3 +83,21 @@ def test_repairs_fill_keys_in_and_leave_linked_rows_untouched(spark, warehouse):
     assert tuples(stored.read().select("customer_id", "sk_customer_id")) == [
         (n, md5(str(n).encode()).hexdigest() if n in (1, 2, 3) else None) for n in ids
     ]
+
+
+def test_placeholders_link_every_id_and_are_not_added_twice(spark, warehouse):
+    rows = {
+        "customers": [{"customer_id": 1, "customer_country": "Aland"}],
+        "flight_bookings": [seat(1, customer_id=1), seat(2, customer_id=2), seat(3)],
+        "hotel_bookings": [{"trip_id": 2, "customer_id": 2}],
+    }
+    staging = {name: table(spark, name, rows.get(name, [])) for name in SOURCE_SCHEMAS}
+    store_models(warehouse, build_dimensions(staging, build_time(RUN_DATE)))
+    for _ in range(2):
+        added = infer_members(warehouse, staging, RUN_DATE)
+        assert tuples(added) == [("dim_customers", "2", md5(b"2").hexdigest())]
+
+    customers = warehouse.model(CUSTOMERS.name).read()
+    fact = flight_fact(staging["flight_bookings"], warehouse.tables())
+    linked = fact.join(customers, "sk_customer_id").select("trip_id", "customer_country")
+    assert tuples(linked) == [(1, "Aland"), (2, None)]

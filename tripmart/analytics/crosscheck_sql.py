@@ -113,6 +113,28 @@ SELECT month, count(*) AS products,
 FROM monthly JOIN base USING (airport_src, airport_dst, class) GROUP BY month
 """
 
+FLIGHT_REVENUE_BRIDGE_SQL = f"""
+WITH sales AS (
+    SELECT {month("departure_date")} AS month,
+           row(airport_src, airport_dst, {folded("travel_class")}) AS product,
+           count(*) AS n, sum(price) AS amount
+    FROM {FLIGHTS} WHERE price > 0 AND departure_date BETWEEN '2010-01-01' AND '2024-12-31'
+    GROUP BY ALL
+),
+months AS (
+    SELECT a.month, sum(a.n) AS tickets, sum(a.amount)::BIGINT AS earned,
+           ifnull(sum(a.amount - a.n * (b.amount / b.n)), 0) AS repriced
+    FROM sales a
+    LEFT JOIN sales b
+      ON b.month = a.month - INTERVAL 1 YEAR AND a.product IS NOT DISTINCT FROM b.product
+    GROUP BY a.month
+)
+SELECT a.month, a.earned AS revenue, b.earned AS revenue_year_ago,
+       (a.tickets / b.tickets - 1) * b.earned AS volume_effect, a.repriced AS price_effect,
+       revenue - revenue_year_ago - volume_effect - price_effect AS mix_effect
+FROM months a JOIN months b ON b.month = a.month - INTERVAL 1 YEAR
+"""
+
 ROUTE_FARE_PERCENTILES_SQL = f"""
 SELECT airport_src, airport_dst, {folded("travel_class")} AS travel_class, count(*) AS tickets,
        min(price) AS min_price, quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50,
@@ -249,6 +271,25 @@ FROM (
 WINDOW peers AS (PARTITION BY country, city)
 """
 
+HOTEL_RATES_BY_SCORE_SQL = f"""
+WITH stays AS (
+    SELECT *, check_out_date - check_in_date AS n FROM {UNIQUE_STAYS}
+    WHERE hotel_id IS NOT NULL AND price > 0 AND n > 0
+),
+plain_rates AS (
+    SELECT hotel_id, sum(price) / sum(n) AS plain_rate
+    FROM stays WHERE NOT breakfast_included GROUP BY hotel_id
+)
+SELECT floor(CASE WHEN hotel_score BETWEEN 1 AND 10 THEN hotel_score END)::INT AS score_band,
+       count(DISTINCT hotel_id) AS hotels, {total("n")} AS nights,
+       sum(price) / nights AS nightly_rate,
+       {total("n", "breakfast_included")} / nights AS breakfast_share,
+       sum(price - n * plain_rate) FILTER (breakfast_included)
+           / sum(n) FILTER (breakfast_included AND plain_rate IS NOT NULL) AS breakfast_premium
+FROM stays LEFT JOIN plain_rates USING (hotel_id) LEFT JOIN hotel USING (hotel_id)
+GROUP BY score_band
+"""
+
 CUSTOMER_LIFETIME_VALUE_SQL = f"""
 SELECT customer_id, count(*) FILTER (kind = 'flight') AS flight_count,
        count(*) FILTER (kind = 'hotel') AS stay_count, count(DISTINCT trip_id) AS trips,
@@ -345,6 +386,31 @@ SELECT trip_id, ifnull(numbers, []) AS flight_numbers, ifnull(seats, 0) AS party
 FROM flown FULL JOIN (SELECT DISTINCT * FROM hotel_bookings) stay USING (trip_id)
 """
 
+HUB_LAYOVERS_SQL = f"""
+WITH legs AS (
+    SELECT trip_id, airport_src, airport_dst,
+           date_trunc('minute', departure_date + TRY_CAST(departure_time AS TIME)) AS departs,
+           max({minutes("flight_duration")}) AS minutes
+    FROM {FLIGHTS}
+    WHERE {_HAS_ROUTE} AND departure_date IS NOT NULL AND departure_time < '24'
+      AND regexp_full_match(departure_time, '[0-9]{{2}}(:[0-5][0-9]){{2}}')
+    GROUP BY ALL HAVING minutes IS NOT NULL
+),
+numbered AS (
+    SELECT *, rank() OVER (PARTITION BY trip_id ORDER BY departs, airport_src, airport_dst) AS n
+    FROM legs
+),
+layovers AS (
+    SELECT a.airport_dst AS airport_id, date_diff('minute', a.departs, b.departs) - a.minutes AS gap
+    FROM numbered a JOIN numbered b ON b.trip_id = a.trip_id AND b.n = a.n + 1
+    WHERE b.airport_src = a.airport_dst AND b.airport_dst <> a.airport_src
+)
+SELECT airport_id, count(*) AS connections, count(*) FILTER (gap < 0) AS impossible_connections,
+       count(*) FILTER (gap >= 0 AND gap < 45) AS tight_connections,
+       avg(gap) FILTER (gap >= 0) AS avg_layover_minutes
+FROM layovers WHERE gap <= 1440 GROUP BY airport_id
+"""
+
 STAY_ARRIVAL_FLIGHTS_SQL = f"""
 SELECT s.trip_id, f.trip_id AS flight_trip_id, f.flight_number,
        (s.check_in_date - f.departure_date)::INT AS days_before

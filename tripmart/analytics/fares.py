@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.measures import sums, total
 from tripmart.functions.text import folded
 from tripmart.operators.distributions import exact_percentiles, histogram
 from tripmart.operators.joins import lookup
@@ -91,6 +92,43 @@ def fare_index(flights: DataFrame, run_date: date, base_year: int = BASE_YEAR) -
     )
 
 
+def revenue_bridge(flights: DataFrame, run_date: date) -> DataFrame:
+    """Why each finished month's revenue differs from that of the same month a year before.
+
+    ``volume_effect`` is the change in tickets at the old mean price. ``price_effect`` is what the
+    tickets cost more on routes and classes sold in both months. The rest is the ``mix_effect`` of
+    selling other routes and classes.
+    """
+    last_day = (run_date + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+    sold = on_calendar(flights.where("price > 0"), "departure_date", last_day)
+
+    # Both windows hold at most one row for each month.
+    def year_ago(figure: str, *group: str) -> Column:
+        by_month = Window.partitionBy(*group).orderBy(F.year("month") * 12 + F.month("month"))
+        return F.max(figure).over(by_month.rangeBetween(-12, -12))
+
+    old_price = year_ago("revenue", *PRODUCT) / year_ago("tickets", *PRODUCT)
+    growth = F.col("tickets") / year_ago("tickets") - 1
+    change = F.col("revenue") - F.col("revenue_year_ago")
+    return (
+        with_plain_class(sold)
+        .groupBy(*PRODUCT, F.trunc("departure_date", "month").alias("month"))
+        .agg(*sales_figures())
+        .withColumn("price_effect", F.col("revenue") - F.col("tickets") * old_price)
+        .groupBy("month")
+        .agg(*sums("tickets", "revenue"), total("price_effect").alias("price_effect"))
+        .select(
+            "month",
+            "revenue",
+            year_ago("revenue").alias("revenue_year_ago"),
+            (growth * year_ago("revenue")).alias("volume_effect"),
+            "price_effect",
+        )
+        .where(F.col("revenue_year_ago").isNotNull())
+        .withColumn("mix_effect", change - F.col("volume_effect") - F.col("price_effect"))
+    )
+
+
 def fare_percentiles(flights: DataFrame) -> DataFrame:
     """The exact spread of prices for each route and class."""
     prices = histogram(with_plain_class(filled(flights, *ROUTE, "price")), PRODUCT, "price")

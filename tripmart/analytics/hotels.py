@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import CALENDAR_START
@@ -65,3 +65,45 @@ def city_ranking(stays: DataFrame, hotels: DataFrame) -> DataFrame:
     rated = totals.withColumn("nightly_rate", F.try_divide("revenue", "nights"))
     rated = lookup(rated, totals.groupBy(*place).agg(city_rate), place, nulls_match=True)
     return lookup(rated, ranks, [*place, "revenue"], keys_from=totals, nulls_match=True)
+
+
+def rates_by_score(stays: DataFrame, hotels: DataFrame) -> DataFrame:
+    """What a night costs at each whole point of hotel score, and what breakfast adds to it.
+
+    Dearer hotels may include breakfast more often, so ``breakfast_premium`` compares rates within
+    each hotel that sold nights both ways, weighted by its nights with breakfast. ``score_band`` is
+    null for unknown hotels and for scores outside 1 to 10.
+    """
+    breakfast = F.col("breakfast_included")
+
+    def figure(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)))
+
+    def rate(condition: Column) -> Column:
+        return figure("price", condition) / figure("nights", condition)
+
+    priced = filled(stays, "hotel_id").where("price > 0")
+    by_hotel = (
+        overnight_stays(priced, "hotel_id", "price", "breakfast_included")
+        .groupBy("hotel_id")
+        .agg(
+            *sums("price", "nights"),
+            figure("nights", breakfast).alias("breakfasts"),
+            (rate(breakfast) - rate(~breakfast)).alias("premium"),
+        )
+    )
+    score = F.col("hotel_score")
+    band = F.floor(F.when(score.between(1, 10), score)).cast("int").alias("score_band")
+    compared_nights = figure("breakfasts", F.col("premium").isNotNull())
+    premium = F.sum(F.col("premium") * F.col("breakfasts")) / compared_nights
+    return (
+        by_hotel.join(hotels.select("hotel_id", band), "hotel_id", "left")
+        .groupBy("score_band")
+        .agg(
+            F.count("*").alias("hotels"),
+            *sums("nights"),
+            (F.sum("price") / F.sum("nights")).alias("nightly_rate"),
+            (total("breakfasts") / F.sum("nights")).alias("breakfast_share"),
+            premium.alias("breakfast_premium"),
+        )
+    )

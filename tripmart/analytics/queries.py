@@ -67,6 +67,13 @@ def fare_index(spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DA
     return fares.fare_index(read_table(spark, folder, "flight_bookings"), run_date)
 
 
+def flight_revenue_bridge(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Each month's change in flight revenue on the year, split into volume, price and mix."""
+    return fares.revenue_bridge(read_table(spark, folder, "flight_bookings"), run_date)
+
+
 def route_fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact price percentiles for every route and class."""
     return fares.fare_percentiles(read_table(spark, folder, "flight_bookings"))
@@ -141,6 +148,12 @@ def hotel_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return hotels.city_ranking(stays, hotel)
 
 
+def hotel_rates_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly rates by hotel score, and what including breakfast adds within the same hotel."""
+    stays, hotel = read_tables(spark, folder, "hotel_bookings", "hotel")
+    return hotels.rates_by_score(stays, hotel)
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """One profile per customer of trips, spending, travel span and favourite airline."""
     accounts, flights, stays = read_tables(
@@ -181,6 +194,11 @@ def trip_itineraries(spark: SparkSession, folder: str) -> DataFrame:
     return trips.itineraries(flights, stays)
 
 
+def hub_layovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The connections made at each airport, and how many are tight or can't be made at all."""
+    return trips.hub_layovers(read_table(spark, folder, "flight_bookings"))
+
+
 def stay_arrival_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The flight that brought each stay's customer to the city, even if booked separately."""
     stays, flights, hotel, airports = read_tables(

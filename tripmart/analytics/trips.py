@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import or_zero, total
-from tripmart.functions.text import folded
+from tripmart.functions.text import duration_minutes, folded, minute_of_day
 from tripmart.operators.frames import union_all
 from tripmart.operators.joins import lookup
 from tripmart.plans.bookings import (
@@ -19,13 +19,15 @@ from tripmart.plans.bookings import (
     unique_stays,
     with_dates,
 )
-from tripmart.sources.schemas import TRAVEL_CLASSES
+from tripmart.sources.schemas import ROUTE, TRAVEL_CLASSES
 from tripmart.storage.scratch import materialize
 
 # The columns that make a leg, in the order in which a trip's legs are sorted.
 LEG = ["departure_date", "departure_time", "flight_number", "airport_src", "airport_dst"]
 
 MAX_DAYS_BEFORE_CHECK_IN = 2
+MINUTES_PER_DAY = 24 * 60
+SAFE_LAYOVER_MINUTES = 45
 
 
 def itineraries(flights: DataFrame, stays: DataFrame) -> DataFrame:
@@ -59,6 +61,40 @@ def itineraries(flights: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
+def hub_layovers(flights: DataFrame) -> DataFrame:
+    """For each airport, the trips that change planes there and the time that they have for it.
+
+    A connection is a trip's next leg, if that leaves from where the last one landed, within a day
+    of landing, and not straight back. Times are taken to be on one clock, and legs without a
+    readable date, time or duration are left out. The window holds a trip's legs, not its seats.
+    """
+    departs = F.unix_date("departure_date").cast("bigint") * MINUTES_PER_DAY
+    timed = dated(filled(flights, *ROUTE), "departure_date").select(
+        "trip_id",
+        *ROUTE,
+        (departs + minute_of_day("departure_time")).alias("departs"),
+        duration_minutes("flight_duration").alias("minutes"),
+    )
+    in_order = Window.partitionBy("trip_id").orderBy("departs", *ROUTE)
+    next_src, next_dst, next_departs = (F.lead(name).over(in_order) for name in (*ROUTE, "departs"))
+    flies_on = (next_src == F.col("airport_dst")) & (next_dst != F.col("airport_src"))
+    layover = F.col("layover")
+    return (
+        filled(timed, "departs", "minutes")
+        .groupBy("trip_id", *ROUTE, "departs")
+        .agg((F.col("departs") + F.max("minutes")).alias("lands"))
+        .withColumn("layover", F.when(flies_on, next_departs - F.col("lands")))
+        .where(layover <= MINUTES_PER_DAY)
+        .groupBy(F.col("airport_dst").alias("airport_id"))
+        .agg(
+            F.count("*").alias("connections"),
+            F.count_if(layover < 0).alias("impossible_connections"),
+            F.count_if(layover.between(0, SAFE_LAYOVER_MINUTES - 1)).alias("tight_connections"),
+            F.avg(F.when(layover >= 0, layover)).alias("avg_layover_minutes"),
+        )
+    )
+
+
 def arrival_flights(
     stays: DataFrame, flights: DataFrame, hotels: DataFrame, airports: DataFrame
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 HOURS_AND_MINUTES = r"^[0-9]{1,4}h [0-9]{1,4}m\z"
 MINUTES_ONLY = r"^[0-9]{1,4} min\z"
 
+TIME_FORM = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
 
 def folded(column: str) -> Column:
     """Text in lower case and without outer spaces, so that its spellings compare equal.
@@ -30,6 +32,12 @@ def duration_minutes(column: str) -> Column:
     )
 
 
+def minute_of_day(column: str) -> Column:
+    """The minutes since midnight of a time in HH:mm:ss text, else null."""
+    hours, minutes = (F.substring(column, start, 2).try_cast("int") for start in (1, 4))
+    return F.when(F.col(column).rlike(TIME_FORM), hours * 60 + minutes)
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names of the conditions that hold, joined by commas; null if none does."""
     names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]

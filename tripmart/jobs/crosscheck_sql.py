@@ -14,6 +14,7 @@ from tripmart.functions.crosscheck_sql import (
     union_all,
 )
 from tripmart.plans.crosscheck_sql import FACT_DAILY_BOOKINGS_SQL
+from tripmart.plans.facts import BOOKING_LINKS
 from tripmart.sources.crosscheck_sql import parsed_records, sound_records
 from tripmart.sources.csv_records import LANDED_FILES
 from tripmart.sources.schemas import FLIGHT_COLUMNS, NUMBER, SOURCE_SCHEMAS, TEXT
@@ -219,6 +220,20 @@ ANTI JOIN {_latest_extract("customer_extracts")} earlier ON f.customer_id = earl
 LEFT JOIN customers c ON f.customer_id = c.customer_id
 """
 
+_UNKNOWN_IDS = union_all(
+    f"""
+    SELECT '{dimension.name}' AS dimension, b.{column}::VARCHAR AS natural_key
+    FROM {table} b ANTI JOIN {dimension.source} d ON b.{column} = d.{dimension.id_column}
+    """
+    for table, links in BOOKING_LINKS.items()
+    for column, dimension in links.items()
+)
+
+INFERRED_DIMENSION_MEMBERS_SQL = f"""
+SELECT DISTINCT *, md5(natural_key) AS surrogate_key
+FROM ({_UNKNOWN_IDS}) WHERE natural_key IS NOT NULL
+"""
+
 TABLE_APPEND_FLIGHTS_SQL = f"""
 SELECT batch_date, appended_rows,
        ((SELECT count(*) FROM flight_bookings) + sum(appended_rows) OVER so_far)::BIGINT

@@ -15,7 +15,7 @@ from tripmart.operators.frames import latest_date
 from tripmart.plans.dimensions import CUSTOMERS, HOTELS
 from tripmart.plans.facts import flight_fact
 from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT, SNAPSHOTS, Snapshot
-from tripmart.plans.star_schema import DAILY_FACT, FLIGHT_FACT, build_dimensions
+from tripmart.plans.star_schema import DAILY_FACT, FLIGHT_FACT, build_dimensions, store_models
 from tripmart.quality.histories import check_histories
 from tripmart.sources.parquet import read_source, read_table, read_tables
 from tripmart.sources.schemas import SOURCE_SCHEMAS
@@ -146,6 +146,15 @@ def late_customer_key_repair(
     return corrections.repair_customer_keys(table, dimensions[CUSTOMERS.name])
 
 
+def inferred_dimension_members(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Add a placeholder to the stored dimensions for each unknown id in the bookings."""
+    source, warehouse = read_source(spark, folder), Warehouse.temporary(spark)
+    store_models(warehouse, build_dimensions(source, build_time(run_date)))
+    return corrections.infer_members(warehouse, source, run_date)
+
+
 def table_append_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Append each day's new flight bookings to the stored table, and show how it grows."""
     flights, changes = read_tables(spark, folder, "flight_bookings", "flight_changes")

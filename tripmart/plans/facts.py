@@ -25,6 +25,7 @@ FLIGHT_LINKS = {
     "airport_dst": AIRPORTS,
 }
 HOTEL_LINKS = {"customer_id": CUSTOMERS, "hotel_id": HOTELS}
+BOOKING_LINKS = {"flight_bookings": FLIGHT_LINKS, "hotel_bookings": HOTEL_LINKS}
 
 
 def with_dimension_keys(

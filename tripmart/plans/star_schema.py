@@ -51,22 +51,24 @@ def rebuild_models(
     one before has stored. A model whose build fails stays readable as it was.
     """
     built_at = built_at or build_time(run_date)
-
-    def store(models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return run_concurrently(
-            warehouse.spark, lambda name: warehouse.model(name).replace(models[name]), models
-        )
-
-    calendar = build_calendar(warehouse.spark, run_date, built_at)
-    dimensions = store({**build_dimensions(staging, built_at), CALENDAR: calendar})
-    facts = store(
+    calendar = {CALENDAR: build_calendar(warehouse.spark, run_date, built_at)}
+    dimensions = store_models(warehouse, build_dimensions(staging, built_at) | calendar)
+    facts = store_models(
+        warehouse,
         {
             FLIGHT_FACT: flight_fact(staging["flight_bookings"], dimensions),
             HOTEL_FACT: hotel_fact(staging["hotel_bookings"], dimensions),
-        }
+        },
+    )
+    daily = daily_fact(facts[FLIGHT_FACT], facts[HOTEL_FACT], run_date)
+    return dimensions | facts | store_models(warehouse, {DAILY_FACT: daily})
+
+
+def store_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace models that don't depend on each other, and return them as stored."""
+    return run_concurrently(
+        warehouse.spark, lambda name: warehouse.model(name).replace(models[name]), models
     )
-    daily = store({DAILY_FACT: daily_fact(facts[FLIGHT_FACT], facts[HOTEL_FACT], run_date)})
-    return dimensions | facts | daily
 
 
 def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:

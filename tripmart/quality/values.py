@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import date_literal, parse_date
-from tripmart.functions.text import duration_minutes, folded
+from tripmart.functions.text import duration_minutes, folded, minute_of_day
 from tripmart.operators.frames import union_all
 from tripmart.sources.schemas import TRAVEL_CLASSES
 
-TIME_FORM = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 MAX_AGE_YEARS = 120
 MAX_NIGHTS = 365
 
@@ -43,7 +42,7 @@ def check_rules(table: str, rows: DataFrame, rules: Mapping[str, Column]) -> Dat
 def source_rules(run_date: date) -> dict[str, dict[str, Column]]:
     """What the values of each source table should be like, where they are given at all."""
 
-    def is_readable(column: str, reader=parse_date) -> Column:
+    def is_readable(column: str, reader: Callable[[str], Column] = parse_date) -> Column:
         return F.when(F.col(column).isNotNull(), reader(column).isNotNull())
 
     today = date_literal(run_date)
@@ -62,7 +61,7 @@ def source_rules(run_date: date) -> dict[str, dict[str, Column]]:
         "hotel": {"score_in_range": F.col("hotel_score").between(1, 10)},
         "flight_bookings": {
             "departure_date_valid": is_readable("departure_date"),
-            "departure_time_valid": F.col("departure_time").rlike(TIME_FORM),
+            "departure_time_valid": is_readable("departure_time", minute_of_day),
             "duration_readable": is_readable("flight_duration", duration_minutes),
             "class_known": folded("travel_class").isin(*TRAVEL_CLASSES),
             "airports_differ": F.col("airport_src") != F.col("airport_dst"),

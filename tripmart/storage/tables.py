@@ -48,6 +48,10 @@ class Version:
         parts = {name: folder for name, folder in self.parts.items() if name in names}
         return Version(self.number, self.schema, parts, self.note)
 
+    def without(self, name: str) -> Version:
+        """This state apart from one part."""
+        return self.only(self.parts.keys() - {name})
+
 
 class StoredTable:
     """A table that can be replaced whole, or part by part, without disturbing its readers."""

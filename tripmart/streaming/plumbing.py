@@ -73,5 +73,4 @@ def gather_batches(table: StoredTable, batch_id: int) -> None:
 
 def before_batch(table: StoredTable, batch_id: int) -> DataFrame:
     """What earlier batches appended to a table, without what a first try of this one left."""
-    version = table.version()
-    return table.read(version.only(version.parts.keys() - {batch_part(batch_id)}))
+    return table.read(table.version().without(batch_part(batch_id)))
