@@ -93,6 +93,16 @@ def test_running_totals_across_slices_equal_one_window(spark, group, slices):
         assert tuples(actual) == tuples(expected)
 
 
+def test_one_huge_group_is_cut_into_slices_for_many_tasks(spark):
+    rows = spark.range(1_000_000).selectExpr("1 AS owner", "id", "1L AS one")
+    with session_settings(spark, UNMERGED_TASKS):
+        numbered = running_totals(rows, ["owner"], ["id"], ["one"])
+        is_right = F.expr("running_one = id + 1 AND group_one = 1000000")
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 1_000_000 / 2
+
+
 def test_percentiles_equal_those_of_numpy(spark):
     draw = random.Random(2)
     groups = {

@@ -10,7 +10,7 @@ from tripmart.clock import DEFAULT_RUN_DATE
 from tripmart.learning import customers, demand, fares, hotels
 from tripmart.sources.parquet import read_table, read_tables
 
-# Leaves half a year of later bookings by which to judge the models.
+# Leaves half a year of later bookings on which to measure the models.
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
 

@@ -11,10 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.running import running_totals
-
-# A slice of a histogram spans 2 ** SLICE_BITS whole numbers, and so has at most that many rows.
-SLICE_BITS = 16
+from tripmart.operators.running import SLICE_BITS, running_totals
 
 
 def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -18,6 +18,9 @@ from tripmart.storage.scratch import materialize
 
 BEFORE, WITHIN, AFTER = 0, 1, 2
 
+# A slice has at most 2 ** SLICE_BITS rows.
+SLICE_BITS = 16
+
 
 def running_totals(
     rows: DataFrame,
@@ -33,12 +36,12 @@ def running_totals(
     columns, all rows form one group.
 
     ``slice_by`` is an expression that never falls as the order rises and that leaves slices of
-    bounded size. Without one, range partitioning finds slices of equal size; they are written
-    out, so that they stay the same when tasks are run again.
+    bounded size. Without one, the rows are sorted across all tasks and cut by position; those
+    slices are written out, so that they stay the same when tasks are run again.
     """
     if slice_by is None:
-        in_ranges = rows.repartitionByRange(*group, *order)
-        sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+        by_position = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+        sliced = materialize(rows.orderBy(*group, *order).withColumn("_slice", by_position))
     else:
         sliced = rows.withColumn("_slice", slice_by)
 
@@ -64,10 +67,9 @@ def _summaries(
 ) -> DataFrame:
     """For each slice of a group that has several, one row for either side of it."""
     slices = sliced.groupBy(*group, "_slice").agg(F.max(leading).alias(leading), *sums(*measures))
-    by_slice = Window.partitionBy(*group).orderBy("_slice")
 
-    def summary(place: int, start: int, end: int) -> Column:
-        side = by_slice.rowsBetween(start, end)
+    def summary(place: int, order: Column) -> Column:
+        side = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.struct(
             F.lit(place).alias("_place"),
             F.count("*").over(side).alias("_slices"),
@@ -75,10 +77,8 @@ def _summaries(
             *[F.sum(name).over(side).alias(name) for name in measures],
         )
 
-    sides = F.array(
-        summary(BEFORE, Window.unboundedPreceding, -1),
-        summary(AFTER, 1, Window.unboundedFollowing),
-    )
+    # Spark adds up a frame that runs to the end anew for each row, so that side is taken backwards.
+    sides = F.array(summary(BEFORE, F.asc("_slice")), summary(AFTER, F.desc("_slice")))
     return (
         slices.select(*group, "_slice", sides.alias("_sides"))
         .select(*group, "_slice", F.inline("_sides"))

@@ -21,12 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The jobs build many plans and add no artifacts; these three make each plan cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Bookings compress to about 15 bytes a row, so a few megabytes are worth several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
     # A write that splits rows into a few parts needn't sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
