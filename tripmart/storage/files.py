@@ -57,13 +57,17 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as ``create_bytes`` does."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         parent, name = self._location.rsplit("/", 1)
         draft = SharedPath(self.spark, f"{parent}/.{name}.{uuid.uuid4().hex}")
         file_system, path = draft._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists():

@@ -15,14 +15,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, _checkpoint_root(spark)).make_temporary_folder(f"tripmart-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and continue from a written table.
 
     The table outlives lost executors, ends the lineage, and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = str(scratch_folder(spark, "step") / "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
