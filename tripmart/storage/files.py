@@ -20,6 +20,11 @@ class SharedPath:
     def __truediv__(self, name: object) -> SharedPath:
         return SharedPath(self.spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its scheme, for libraries that don't know Spark's default one."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()
