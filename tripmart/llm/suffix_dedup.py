@@ -255,6 +255,7 @@ def _repeats_in_shard(rows: pa.Table, length: int) -> pa.Table:
 
     ranks, common = _parse_suffixes(texts.data, contexts, length)
     shares_trigger = np.maximum(common[ranks], common[ranks + 1]) >= trigger_shape(length)[1]
+    shares_trigger |= np.bincount(ranks)[ranks] > 1
     starts, runs = corpus_order(texts.data, contexts[shares_trigger], length)
     earliest = np.repeat(np.minimum.reduceat(starts, runs[:-1]), np.diff(runs))
     later = np.sort(starts[starts != earliest])
