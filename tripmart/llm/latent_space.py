@@ -34,6 +34,10 @@ SIGN_BLOCKS = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
 # A query is represented by its rarest terms, up to this share of its squared TF-IDF length.
 QUERY_WEIGHT_SHARE = 0.9
 
+# Terms in fewer than one of this many passages weigh about the same. Otherwise the few words that a
+# widespread rewording has changed would outweigh all those that it has made frequent.
+RARITY = 1000
+
 MATRIX = "offsets binary, columns binary, values binary, n_rows long"
 
 
@@ -126,7 +130,8 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         return counts
 
     counts = summed(texts, count, (1 << TERM_BITS) + 1)
-    return np.log1p((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32)
+    shares = counts[:-1] / (counts[-1] + RARITY)
+    return np.log1p(1 / (shares + 1 / RARITY)).astype(np.float32)
 
 
 def latent_basis(
