@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from itertools import combinations_with_replacement
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 from tests.support import frame, session_settings, tuples
 from tripmart.operators.cooccurrence import cooccurrences
 from tripmart.operators.distributions import exact_percentiles, histogram
-from tripmart.operators.joins import inner_join, lookup, lookup_as_of
+from tripmart.operators.joins import fits_broadcast, inner_join, lookup, lookup_as_of
 from tripmart.operators.running import running_totals
 from tripmart.operators.subtotals import subtotals
+from tripmart.storage.scratch import materialize
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -62,18 +65,32 @@ def test_the_inner_join_behaves_as_a_pandas_merge(spark):
     assert tuples(joined) == sorted(merged.itertuples(index=False, name=None))
 
 
-def test_the_inner_join_lets_spark_split_a_hot_key(spark, without_broadcasts, capsys):
-    left = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, NULL) AS key", "id")
-    right = frame(spark, "key long, id long", [(None, 1), (3, 2)])
-    small_scale = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, small_scale):
-        joined = inner_join(left, right, "key")
-        assert len(joined.collect()) == 40_001
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+@pytest.mark.parametrize(("lefts", "rights"), [(3000, 900), (60_000, 3), (3, 60_000)])
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_the_inner_join_spreads_a_hot_key(spark, without_broadcasts, lefts, rights, hot_key):
+    left, right = (
+        spark.range(size, numPartitions=1).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key", "id")
+        for size in (lefts, rights)
+    )
+    figures = [F.count("*").alias("rows"), F.sum(F.hash("id_x", "id_y")).alias("checksum")]
+    with session_settings(spark, UNMERGED_TASKS):
+        tasks = inner_join(left, right, "key").groupBy(F.spark_partition_id()).agg(*figures).collect()
+    plain = left.toDF("a", "id_x").join(right.toDF("b", "id_y"), F.expr("a <=> b"))
+    rows, checksum = plain.agg(*figures).first()
+    assert (sum(task.rows for task in tasks), sum(task.checksum for task in tasks)) == (rows, checksum)
+    assert max(task.rows for task in tasks) < rows / 3
+
+
+def test_a_hot_key_of_few_bytes_is_not_merged_back_into_one_task(spark, without_broadcasts):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
+    tasks = inner_join(rows, rows, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < sum(size for _, size in tasks) / 3
+
+
+def test_a_table_is_judged_by_its_rows_and_not_by_its_compressed_files(spark):
+    keys = materialize(spark.range(400_000).selectExpr("id", "md5(string(id % 9)) AS key"))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in keys.inputFiles()) < 5 * 2**20
+    assert not fits_broadcast(keys) and fits_broadcast(keys.where("id < 1000"))
 
 
 @pytest.mark.parametrize("group", [["owner"], []])

@@ -2,24 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import isqrt
 from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tripmart.functions.text import quoted
+from tripmart.operators.frames import union_all
 
 # Bounds on the share of rows from which a key counts as hot. The lower one also bounds the
 # list of hot keys, at 2,000 hashes.
 MIN_HOT_SHARE = 0.0005
 MAX_HOT_SHARE = 0.02
 
+# A key that makes fewer joined rows than this isn't worth splitting.
+MIN_SPLIT_ROWS = 1000
+
+FIELD_BYTES = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, going by its files, is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the table's rows, as they lie in memory, are within the session's broadcast limit.
+
+    Compressed files understate that many times over, so a table that looks small is measured.
+    """
+    limit = _broadcast_limit(table)
+    if _estimated_bytes(table) > limit:
+        return False
+    width = " + ".join([str(FIELD_BYTES), *map(_width, table.schema)])
+    [(size,)] = table.coalesce(1).selectExpr(f"coalesce(sum({width}), 0)").collect()
+    return size <= limit
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _width(column: StructField) -> str:
+    value = quoted(column.name)
+    if not isinstance(column.dataType, AtomicType):
+        value = f"CAST({value} AS STRING)"
+    elif not isinstance(column.dataType, StringType | BinaryType):
+        return str(FIELD_BYTES)
+    return f"{FIELD_BYTES} + coalesce(octet_length({value}), 0L)"
+
+
+def _tasks_and_hot_share(rows: DataFrame) -> tuple[int, float]:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks, min(max(1 / tasks, MIN_HOT_SHARE), MAX_HOT_SHARE)
 
 
 def lookup(
@@ -60,8 +97,7 @@ def _salted(
     rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``_salt`` that splits each hot key and is 0 for all others."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = min(max(1 / tasks, MIN_HOT_SHARE), MAX_HOT_SHARE)
+    tasks, hot_share = _tasks_and_hot_share(rows)
     key_hash = F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
     hashes = keys_from.select(key_hash.alias("key_hash"))
     is_hot = key_hash.isin(hashes.stat.freqItems(["key_hash"], hot_share).first()[0])
@@ -93,13 +129,62 @@ def inner_join(
 ) -> DataFrame:
     """Join two tables on shared columns, with null keys matching each other.
 
-    The keys appear once, and other columns of the same name get a suffix for their side. Both
-    sides go straight into the shuffle, which lets adaptive execution split a hot key on either.
+    The keys appear once, and other columns of the same name get a suffix for their side. A key
+    may be hot on both sides, and then makes far more rows than its bytes let adaptive execution
+    see. So each side's rows of a hot key are cut into slices, and every pair of slices meets apart.
     """
     keys = [on] if isinstance(on, str) else list(on)
     clashing = set(left.columns) & set(right.columns) - set(keys)
-    right_keys = {key: f"_right_{key}" for key in keys}
     left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashing})
-    right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashing} | right_keys)
+    right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashing})
+    columns = left.columns + [name for name in right.columns if name not in keys]
+
+    if min(map(_estimated_bytes, (left, right))) > _broadcast_limit(left):
+        shared = left.select(*map(quoted, keys)).union(right.select(*map(quoted, keys))).schema
+        key = F.struct(*[F.col(quoted(each.name)).cast(each.dataType) for each in shared])
+        if grids := _hot_grids(left, right, F.xxhash64(key)):
+            left, right = _in_cells(left, key, grids, side=0), _in_cells(right, key, grids, side=1)
+            return left.join(right, "_cell").select(*map(quoted, columns))
+
+    right_keys = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(quoted(key), quoted(other)) for key, other in right_keys.items()]
-    return left.join(right, matches).drop(*right_keys.values())
+    return left.join(right.withColumnsRenamed(right_keys), matches).select(*map(quoted, columns))
+
+
+def _hot_grids(left: DataFrame, right: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """For the hash of each hot key, into how many slices to cut its left and its right rows."""
+    tasks, hot_share = _tasks_and_hot_share(left)
+    hashes = union_all([left.select(key_hash.alias("left")), right.select(key_hash.alias("right"))])
+    suspects = hashes.stat.freqItems(["left", "right"], hot_share).first()
+    either = F.coalesce("left", "right")
+    suspected = hashes.where(either.isin(list({*suspects[0], *suspects[1]} - {None})))
+    counts = suspected.groupBy(either).agg(F.count("left"), F.count("right"))
+
+    grids, cells = {}, 4 * tasks
+    for hot_hash, lefts, rights in counts.collect():
+        if lefts * rights >= MIN_SPLIT_ROWS:
+            left_slices = max(min(isqrt(cells * lefts // rights), lefts, cells), 1)
+            grids[hot_hash] = [left_slices, min(cells // left_slices, rights)]
+    return grids
+
+
+def _in_cells(rows: DataFrame, key: Column, grids: Mapping[int, list[int]], side: int) -> DataFrame:
+    """Put each row in one slice of its own side, and copy it for every slice of the other.
+
+    ``_cell`` is the key with both slices. The number of tasks is fixed, or adaptive execution would
+    merge the cells again.
+    """
+
+    def slices(of_side: int) -> Column:
+        counts = F.lit([grid[of_side] for grid in grids.values()])
+        by_hash = F.map_from_arrays(F.lit(list(grids)).cast("array<long>"), counts)
+        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(key)), F.lit(1))
+
+    values = [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    own = F.pmod(F.hash(F.spark_partition_id(), *values), slices(side))
+    return (
+        rows.withColumn(f"_slice_{side}", own)
+        .withColumn(f"_slice_{1 - side}", F.explode(F.sequence(F.lit(0), slices(1 - side) - 1)))
+        .withColumn("_cell", F.struct(key, "_slice_0", "_slice_1"))
+        .repartition(_tasks_and_hot_share(rows)[0], "_cell")
+    )

@@ -34,24 +34,27 @@ def with_dimension_keys(
     dimensions: Mapping[str, DataFrame],
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the surrogate key of each link. A null or unknown id gets a null key; no row is lost.
+    """Add the surrogate key of each link. A null or unknown id gets a null key.
 
-    A small dimension's keys are broadcast. For a large one, the ids that it lacks take their place,
-    so the bookings are shuffled only if even those are too many. ``keys_from`` is a frame with the
-    bookings' ids that is cheaper to compute.
+    Each booking gives exactly one row, even if a dimension repeats its id. A small dimension's keys
+    are broadcast. For a large one, the ids that it lacks take their place, so the bookings are
+    shuffled only if even those are too many. ``keys_from`` is a frame with the bookings' ids that
+    is cheaper to compute.
     """
     keys_from = bookings if keys_from is None else keys_from
+    keys = {
+        dimension: dimensions[dimension.name].select(dimension.natural_key, dimension.surrogate_key)
+        for dimension in links.values()
+    }
+    is_small = run_concurrently(bookings.sparkSession, lambda each: fits_broadcast(keys[each]), keys)
     keyed = bookings
     for column, dimension in links.items():
-        keys = dimensions[dimension.name].select(
-            F.col(dimension.natural_key).alias(column),
-            F.col(dimension.surrogate_key).alias(f"sk_{column}"),
-        )
-        if fits_broadcast(keys):
-            keyed = lookup(keyed, keys, column)
+        known = keys[dimension].toDF(column, f"sk_{column}")
+        if is_small[dimension]:
+            keyed = keyed.join(F.broadcast(known.coalesce(1).distinct()), column, "left")
         else:
-            keyed = _with_key_unless_unknown(keyed, column, keys.select(column), keys_from)
-    return keyed
+            keyed = _with_key_unless_unknown(keyed, column, known.select(column), keys_from)
+    return keyed.select(*bookings.columns, *[f"sk_{column}" for column in links])
 
 
 def _with_key_unless_unknown(

@@ -29,7 +29,7 @@ def double_booked_seats(flights: DataFrame) -> DataFrame:
         .agg(
             F.size(F.collect_set("trip_id")).cast("bigint").alias("trips"),
             F.sort_array(F.collect_set("trip_id")).alias("trip_ids"),
-            F.size(F.collect_set("customer_id")).cast("bigint").alias("customer_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
         )
     )
 
