@@ -6,8 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import frame, run_sql, sample_folder, tuples
+from tests.support import frame, run_sql, sample_folder, table, tuples
 from tripmart.analytics import queries
+from tripmart.analytics.trips import hub_layovers
 from tripmart.operators.graph import cheapest_paths, connected_components, page_rank
 
 KNOWN_ROUTES = """
@@ -60,14 +61,13 @@ def test_airport_rank_is_the_fixed_point(spark, folder):
     assert dict(tuples(queries.airport_rank(spark, folder))) == pytest.approx(expected, abs=1e-9)
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_converges_on_a_sparse_graph_with_dead_ends(spark, without_broadcasts):
     nodes = [*range(14), 2**62 + 1]
     edges = random_edges(1, nodes[2:], 20)
     scores = page_rank(
         frame(spark, "id long", zip(nodes)),
         frame(spark, "src long, dst long, weight long", edges),
         tolerance=1e-3,
-        block_rows=15,
     )
     assert dict(tuples(scores)) == pytest.approx(solved_page_rank(nodes, edges), abs=1e-3)
 
@@ -98,3 +98,15 @@ def test_components_follow_long_chains_and_large_stars(spark):
     for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(rising), sorted(shuffled), list(star)]
+
+
+def test_legs_around_an_unreadable_one_are_no_connection(spark):
+    def leg(trip, src, dst, time, duration="60 min"):
+        route = {"trip_id": trip, "airport_src": src, "airport_dst": dst}
+        timing = {"departure_time": time, "flight_duration": duration}
+        return {**route, **timing, "departure_date": "2024-05-01"}
+
+    legs = [leg(trip, 1, 2, "08:00:00") for trip in range(3)]
+    legs += [leg(trip, 2, 3, "15:00:00") for trip in range(3)]
+    legs += [leg(1, None, 4, "11:00:00", "a while"), leg(2, 2, 4, "noon")]
+    assert tuples(hub_layovers(table(spark, "flight_bookings", legs))) == [(2, 1, 0, 0, 360.0)]

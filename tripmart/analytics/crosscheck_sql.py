@@ -389,16 +389,18 @@ FROM flown FULL JOIN (SELECT DISTINCT * FROM hotel_bookings) stay USING (trip_id
 HUB_LAYOVERS_SQL = f"""
 WITH legs AS (
     SELECT trip_id, airport_src, airport_dst,
-           date_trunc('minute', departure_date + TRY_CAST(departure_time AS TIME)) AS departs,
+           CASE WHEN departure_time < '24'
+                     AND regexp_full_match(departure_time, '[0-9]{{2}}(:[0-5][0-9]){{2}}')
+                THEN date_trunc('minute', departure_date + TRY_CAST(departure_time AS TIME))
+           END AS departs,
            max({minutes("flight_duration")}) AS minutes
-    FROM {FLIGHTS}
-    WHERE {_HAS_ROUTE} AND departure_date IS NOT NULL AND departure_time < '24'
-      AND regexp_full_match(departure_time, '[0-9]{{2}}(:[0-5][0-9]){{2}}')
-    GROUP BY ALL HAVING minutes IS NOT NULL
+    FROM {FLIGHTS} GROUP BY ALL
 ),
 numbered AS (
-    SELECT *, rank() OVER (PARTITION BY trip_id ORDER BY departs, airport_src, airport_dst) AS n
-    FROM legs
+    SELECT *, rank() OVER (
+        PARTITION BY trip_id ORDER BY departs, airport_src NULLS FIRST, airport_dst NULLS FIRST
+    ) AS n
+    FROM legs WHERE trip_id NOT IN (SELECT trip_id FROM legs WHERE departs IS NULL)
 ),
 layovers AS (
     SELECT a.airport_dst AS airport_id, date_diff('minute', a.departs, b.departs) - a.minutes AS gap

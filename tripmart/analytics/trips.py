@@ -65,23 +65,24 @@ def hub_layovers(flights: DataFrame) -> DataFrame:
     """For each airport, the trips that change planes there and the time that they have for it.
 
     A connection is a trip's next leg, if that leaves from where the last one landed, within a day
-    of landing, and not straight back. Times are taken to be on one clock, and legs without a
-    readable date, time or duration are left out. The window holds a trip's legs, not its seats.
+    of landing, and not straight back. Times are taken to be on one clock. A trip with a leg whose
+    date or time is unreadable has no known order, and so no connections. The window holds a trip's
+    legs, not its seats.
     """
     departs = F.unix_date("departure_date").cast("bigint") * MINUTES_PER_DAY
-    timed = dated(filled(flights, *ROUTE), "departure_date").select(
+    timed = with_dates(flights, "departure_date").select(
         "trip_id",
         *ROUTE,
         (departs + minute_of_day("departure_time")).alias("departs"),
         duration_minutes("flight_duration").alias("minutes"),
     )
-    in_order = Window.partitionBy("trip_id").orderBy("departs", *ROUTE)
+    in_order = Window.partitionBy("trip_id").orderBy(F.asc_nulls_first("departs"), *ROUTE)
     next_src, next_dst, next_departs = (F.lead(name).over(in_order) for name in (*ROUTE, "departs"))
-    flies_on = (next_src == F.col("airport_dst")) & (next_dst != F.col("airport_src"))
+    is_ordered = F.first("departs").over(in_order).isNotNull()
+    flies_on = is_ordered & (next_src == F.col("airport_dst")) & (next_dst != F.col("airport_src"))
     layover = F.col("layover")
     return (
-        filled(timed, "departs", "minutes")
-        .groupBy("trip_id", *ROUTE, "departs")
+        timed.groupBy("trip_id", *ROUTE, "departs")
         .agg((F.col("departs") + F.max("minutes")).alias("lands"))
         .withColumn("layover", F.when(flies_on, next_departs - F.col("lands")))
         .where(layover <= MINUTES_PER_DAY)

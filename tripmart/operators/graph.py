@@ -8,17 +8,14 @@ from __future__ import annotations
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import total
 from tripmart.operators.frames import union_all
 from tripmart.operators.joins import lookup
 from tripmart.storage.scratch import materialize, materialize_counted
 
-BLOCK_ROWS = 1_000_000
+ROUNDS_PER_STEP = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -94,54 +91,46 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_rows: int = BLOCK_ROWS,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; edges have a positive ``weight``.
 
-    Every node starts with an inflow of 1, keeps what flows in as score, and passes the damped
-    inflow along its edges. Scaled to a sum of 1 this is PageRank, including the rule that nodes
-    without edges spread their score evenly.
-
-    Nodes are hashed into blocks of about ``block_rows`` nodes and edges. In a step each block
-    follows the flow among its own nodes to the end, and only what leaves it is shuffled. The steps
-    stop once all that still flows couldn't add ``tolerance`` to the scores.
+    A round joins the scores to the edges and adds up what reaches each node. All that isn't passed
+    along an edge is spread evenly, and that amount is brought up to date with each written step.
+    The rounds stop once the scores together can't be further than ``tolerance`` from the limit.
     """
-    state, node_count = materialize_counted(nodes.toDF("node"))
-    edges, edge_count = materialize_counted(edges)
-    blocks = (node_count + edge_count) // block_rows + 1
-    negligible = tolerance * (1 - damping)
-
-    def by_block(rows: DataFrame, node: str) -> GroupedData:
-        return rows.withColumn("block", F.pmod(F.xxhash64(node), F.lit(blocks))).groupBy("block")
-
-    # Nested, so that it is sent by value and executors needn't have this package installed.
-    def settle(received: pd.DataFrame, outgoing: pd.DataFrame) -> pd.DataFrame:
-        own = received.groupby("node")[["score", "inflow"]].sum()
-        src, dst = own.index.get_indexer(outgoing["src"]), own.index.get_indexer(outgoing["dst"])
-        weight = outgoing["weight"].to_numpy(float)
-        share = damping * weight / np.bincount(src, weight, len(own))[src]
-        inside = dst >= 0
-
-        gained, flow = np.zeros(len(own)), own["inflow"].to_numpy()
-        while flow.sum() > negligible * len(own) / 2:
-            gained += flow
-            flow = np.bincount(dst[inside], (flow[src] * share)[inside], len(own))
-        passed_on = gained[src] * share
-        leaving = pd.DataFrame({"node": outgoing["dst"], "score": 0.0, "inflow": passed_on})
-        kept = own.assign(score=own["score"] + gained, inflow=flow.astype(float))
-        return pd.concat([kept, leaving[~inside].groupby("node").sum()]).reset_index()
-
-    state = state.withColumns({"score": F.lit(0.0), "inflow": F.lit(1.0)})
+    nodes, node_count = materialize_counted(nodes.toDF("src"))
+    scores = nodes.select("src", F.lit(1 / max(node_count, 1)).alias("score"))
+    if not node_count:
+        return scores.toDF("node", "score")
+
+    edges = materialize(edges)
+    outflows = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outflow")))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    # An edge from each node to itself passes nothing on, but keeps the node and its last score.
+    loops = nodes.join(outflows, "src", "left").selectExpr(
+        "src", "src AS dst", "0D AS share", "outflow IS NOT NULL AS has_edges"
+    )
+    shares = lookup(edges, outflows, "src").select("src", "dst", share)
+    shares = materialize(union_all([shares, loops]))
+
+    even_share = (1 - damping) / node_count
     while True:
-        totals = Observation()
-        settled = by_block(state, "node").cogroup(by_block(edges, "src"))
-        state = settled.applyInPandas(settle, "node long, score double, inflow double")
-        state = materialize(
-            state.observe(totals, total("score").alias("score"), total("inflow").alias("inflow"))
+        for _ in range(ROUNDS_PER_STEP):
+            arriving = shares.join(scores.select("src", "score"), "src").groupBy("dst")
+            scores = arriving.agg(
+                (even_share + F.sum(F.col("share") * F.col("score"))).alias("score"),
+                F.max(F.when(F.col("has_edges").isNotNull(), F.col("score"))).alias("before"),
+                F.bool_or("has_edges").alias("has_edges"),
+            ).withColumnRenamed("dst", "src")
+        sums = Observation()
+        scores = scores.observe(
+            sums,
+            F.sum("score").alias("all"),
+            F.sum(F.col("score") * F.col("has_edges").cast("int")).alias("with_edges"),
+            F.sum(F.abs(F.col("score") - F.col("before"))).alias("change"),
         )
-        if totals.get["inflow"] <= negligible * totals.get["score"]:
-            return state.groupBy("node").agg((F.sum("score") / totals.get["score"]).alias("score"))
+        scores = materialize(scores).select("src", (F.col("score") / sums.get["all"]).alias("score"))
+        if 2 * sums.get["change"] <= tolerance * (1 - damping) * sums.get["all"]:
+            return scores.toDF("node", "score")
+        even_share = (1 - damping * sums.get["with_edges"] / sums.get["all"]) / node_count
