@@ -122,13 +122,61 @@ def test_suggested_hotels_hit_more_often_than_the_most_popular(spark, folder, is
         assert hits.customer_id.nunique() > plain_hits.customer_id.nunique()
 
 
-def test_recommended_fares_stay_near_the_usual_price_and_lose_nothing(spark, folder, is_realistic):
-    rows = queries.fare_recommendations(spark, folder).toArrow().to_pandas()
-    assert not rows.duplicated(["airport_src", "airport_dst", "travel_class", "week_start"]).any()
-    assert (rows.recommended_price / rows.usual_price).between(0.849, 1.151).all()
-    assert (rows.expected_seats > 0).all() and (rows.expected_gain > -1e-9).all()
+def test_every_product_sold_gets_advice_that_loses_nothing(spark, folder, is_realistic):
+    result = queries.fare_recommendations(spark, folder)
+    sold = """
+        SELECT DISTINCT airport_src, airport_dst, lower(trim(travel_class, ' ')), 4
+        FROM flight_bookings WHERE airport_src + airport_dst IS NOT NULL AND travel_class IS NOT NULL
+    """
+    rows = result.toArrow().to_pandas()
+    weeks = rows.groupby(["airport_src", "airport_dst", "travel_class"]).size()
+    assert sorted((*product, n) for product, n in weeks.items()) == tuples(run_sql(sold, folder))
+    assert (rows.expected_seats >= 0).all() and not (rows.expected_gain < -1e-9).any()
+    priced = rows[rows.usual_price.notna()]
+    assert (priced.optimal_price.isna() == (priced.demand == "unresponsive")).all()
+    assert (priced.recommended_price == priced.optimal_price.fillna(priced.usual_price)).all()
     if is_realistic:
         assert (rows.week_start.min(), rows.week_start.nunique()) == (date(2025, 1, 13), 4)
+        assert (rows.recommended_price / rows.usual_price).round(3).nunique() > 3
+
+
+def test_fare_advice_finds_a_known_best_price_unless_the_caller_limits_it(spark):
+    # Seats fall on the line 140 - 0.1 * price, so revenue peaks at 700. Prices lie around 1000.
+    weeks = spark.range(10 * 100).selectExpr(
+        "id AS trip_id", "900 + pmod(hash(id), 200L) AS price", "int(id DIV 10) * 7 AS days_ago"
+    )
+    seats = weeks.selectExpr("*", "explode(sequence(1, int(round(140 - price / 10)))) AS seat")
+    flights = seats.selectExpr(
+        "trip_id",
+        "'AB1' AS flight_number",
+        "string(seat) AS seat_number",
+        "1L AS airline_id",
+        "trip_id % 10 AS airport_src",
+        "99L AS airport_dst",
+        "'Economy' AS travel_class",
+        "string(date_sub(DATE '2025-01-01', days_ago)) AS departure_date",
+        "price",
+    )
+    others = [table(spark, name, []) for name in ("airports", "airlines")]
+    advice = recommend_fares(flights, *others, date(2025, 1, 11), weeks=1, max_step=0.1).collect()
+    assert len(advice) == 10
+    for row in advice:
+        assert row.optimal_price == pytest.approx(700, rel=0.15)
+        assert (row.demand, row.extrapolated) == ("elastic", True)
+        assert row.recommended_price == pytest.approx(0.9 * row.usual_price)
+
+
+def test_bookings_older_than_two_years_count(spark):
+    tables = read_source(spark, sample_folder("sf0.001"))
+    flights, others = tables["flight_bookings"], [tables["airports"], tables["airlines"]]
+
+    def totals(known):
+        forecast = forecast_volumes(known, tables["hotel_bookings"], date(2025, 1, 11))
+        advice = recommend_fares(known, *others, date(2025, 1, 11))
+        return forecast.agg(F.sum("forecast")).first()[0], advice.agg(F.max("weeks_sold")).first()[0]
+
+    whole, recent = totals(flights), totals(flights.where("departure_date >= '2022-12-01'"))
+    assert whole[0] != pytest.approx(recent[0], rel=1e-4) and whole[1] > recent[1]
 
 
 def test_fare_advice_recovers_known_elasticities_despite_the_season(spark):

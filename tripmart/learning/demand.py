@@ -11,48 +11,53 @@ from pyspark.sql import functions as F
 from tripmart.analytics.fares import PRODUCT, with_plain_class
 from tripmart.analytics.routes import with_cities
 from tripmart.analytics.volumes import YEAR_OF_WEEKS, daily_volumes
-from tripmart.functions.dates import date_literal
+from tripmart.clock import CALENDAR_START
+from tripmart.functions.dates import date_literal, dated_between
 from tripmart.functions.measures import or_zero, sums, total
 from tripmart.learning.features import calendar_features, clamped, feature_vector
 from tripmart.operators.frames import union_all
 from tripmart.operators.joins import lookup
-from tripmart.plans.bookings import KINDS, dated, filled, unique_flights
+from tripmart.plans.bookings import KINDS, filled, unique_flights
 from tripmart.session import run_concurrently
 from tripmart.storage.scratch import materialize
 
-# Two years show each season twice, which tells it from the trend.
-HISTORY = timedelta(days=2 * YEAR_OF_WEEKS)
 FORECAST_DAYS = 28
 VOLUME_RIDGE = 0.01
 
+# All history is read. A day counts half as much as one that is this many days more recent.
+VOLUME_HALF_LIFE = YEAR_OF_WEEKS // 2
+FARE_HALF_LIFE = YEAR_OF_WEEKS
+
 PRICED_WEEKS = 4
-# A product sold in fewer weeks takes the elasticity of its class.
-MIN_WEEKS_SOLD = 8
-# Demand has only been seen near the usual price, so advice stays within this share of it.
-MAX_PRICE_STEP = 0.15
 # At an elasticity of -1 the usual price is the best one: without evidence, change nothing.
 NEUTRAL_ELASTICITY = -1.0
 # The price variation (a sum of squared log deviations) at which a class's evidence counts half.
 PRIOR_VARIATION = 2.0
-# A week further than this from the product's usual log price is taken for a typing error.
-MAX_LOG_DEVIATION = 1.0
+# A week this far from the product's usual log price counts a quarter: it may be a typing error.
+ODD_LOG_DEVIATION = 1.0
 
 
 def forecast_volumes(
-    flights: DataFrame, stays: DataFrame, first_day: date, days: int = FORECAST_DAYS
+    flights: DataFrame,
+    stays: DataFrame,
+    first_day: date,
+    days: int = FORECAST_DAYS,
+    half_life: float = VOLUME_HALF_LIFE,
 ) -> DataFrame:
     """Forecast each kind's daily volume from ``first_day`` on, beside what really happened.
 
     One Poisson regression per kind learns trend, season, weekday and the turn of the year from
-    the two years before. A kind without bookings in that time is forecast as 0.
+    every earlier day since its first booking, recent days weighing more. A kind without any earlier
+    booking is forecast as 0.
     """
     last_day = first_day + timedelta(days=days - 1)
     month_and_day = F.date_format("date_id", "MM-dd")
     holidays = (month_and_day >= "12-20") | (month_and_day <= "01-03")
     features = feature_vector([*calendar_features("date_id", first_day), holidays])
+    weight = _recency("date_id", first_day, half_life).alias("weight")
     series = materialize(
-        daily_volumes(flights, stays, first_day - HISTORY, last_day).select(
-            "kind", "date_id", F.col("bookings").alias("actual"), features
+        daily_volumes(flights, stays, CALENDAR_START, last_day).select(
+            "kind", "date_id", F.col("bookings").alias("actual"), features, weight
         )
     )
     is_past = F.col("date_id") < date_literal(first_day)
@@ -65,12 +70,12 @@ def forecast_volumes(
             return own.where(~is_past).withColumn("forecast", F.lit(0.0))
         regression = GeneralizedLinearRegression(
             family="poisson", labelCol="actual", predictionCol="forecast", regParam=VOLUME_RIDGE
-        )
+        ).setWeightCol("weight")
         history = own.where(is_past & (F.col("date_id") >= date_literal(first_booked[kind])))
         return regression.fit(history).transform(own.where(~is_past))
 
     forecasts = run_concurrently(flights.sparkSession, forecast, KINDS)
-    return union_all(forecasts.values()).drop("features")
+    return union_all(forecasts.values()).drop("features", "weight")
 
 
 def recommend_fares(
@@ -79,46 +84,51 @@ def recommend_fares(
     airlines: DataFrame,
     run_date: date,
     weeks: int = PRICED_WEEKS,
+    max_step: float | None = None,
+    half_life: float = FARE_HALF_LIFE,
 ) -> DataFrame:
-    """The price that should earn most for each route, class and week after the run date.
+    """The price that should earn most for every route and class ever booked, in each coming week.
+
+    All whole weeks before the run date, recent ones weighing more, give a product's ``usual_price``,
+    weekly seats and ``elasticity``; what its own bookings don't tell comes from its class. The same
+    week of earlier years gives the season.
 
-    The two years of whole weeks before the run date give, for each product sold in the second of
-    them, its price, its weekly seats and the elasticity of its demand. The same week a year earlier
-    gives the season. Around that ``usual_price`` demand is taken to be a straight line, on which
-    revenue peaks at (e - 1) / 2e times the price for an elasticity e.
+    Around the usual price demand is taken to be a straight line, on which revenue peaks at
+    (e - 1) / 2e times that price for an elasticity e. That is ``optimal_price``, and it is
+    ``extrapolated`` if the product never sold at such a price. ``demand`` is ``elastic`` if the peak
+    lies below the usual price, ``inelastic`` if above, and ``unresponsive`` if seats don't fall with
+    the price at all: then there is no optimum and the usual price is recommended. A ``max_step``
+    such as 0.15 keeps ``recommended_price`` within that share of the usual price.
     """
     this_week = run_date - timedelta(days=run_date.weekday())
-    priced = with_plain_class(filled(flights, *PRODUCT).where("price > 0"))
-    history = dated(priced, "departure_date", this_week - HISTORY, this_week - timedelta(days=1))
-    sales = materialize(
-        unique_flights(history, *PRODUCT, "airline_id", "departure_date", "price")
-        .groupBy(*PRODUCT, "airline_id", F.trunc("departure_date", "week").alias("week"))
-        .agg(F.count("*").alias("seats"), F.sum(F.log("price")).alias("log_prices"))
-    )
-    weekly = materialize(_weekly_deviations(sales))
-    in_last_year = F.col("week") >= date_literal(this_week - timedelta(days=YEAR_OF_WEEKS))
+    sales = materialize(_weekly_sales(flights, this_week))
+    weekly = materialize(_weekly_deviations(sales, _recency("week", this_week, half_life)))
     market = materialize(
-        weekly.groupBy("week").agg(
+        weekly.groupBy("week", "recency").agg(
             F.sum("seats").alias("market_seats"),
-            F.avg("x").alias("market_x"),
-            F.avg("y").alias("market_y"),
+            _weighted_mean("x", "weight").alias("market_x"),
+            _weighted_mean("y", "weight").alias("market_y"),
         )
     )
-    curves = _demand_curves(lookup(weekly, market, "week"), in_last_year)
+    curves = _demand_curves(sales, lookup(weekly, market.drop("recency"), "week"), half_life)
     leaders = _leading_airlines(sales, airlines)
     products = with_cities(curves.join(leaders, PRODUCT, "left"), airports)
 
     next_week = date_literal(this_week + timedelta(weeks=1))
     last_week = date_literal(this_week + timedelta(weeks=weeks))
     coming = F.explode(F.sequence(next_week, last_week, F.expr("INTERVAL 7 DAYS")))
-    seasons = _seasons(market, in_last_year)
-    offers = lookup(products.withColumn("week_start", coming), seasons, "week_start")
+    offers = products.withColumn("week_start", coming).withColumn("season", _season("week_start"))
+    offers = lookup(offers, _seasons(market, this_week), "season")
 
     elasticity = F.col("elasticity")
-    peak = F.when(elasticity < 0, (elasticity - 1) / (2 * elasticity)).otherwise(float("inf"))
-    step = clamped(peak, 1 - MAX_PRICE_STEP, 1 + MAX_PRICE_STEP)
+    peak = F.when(elasticity < 0, (elasticity - 1) / (2 * elasticity))
+    step = F.coalesce(peak, F.lit(1.0))
+    if max_step is not None:
+        step = clamped(step, 1 - max_step, 1 + max_step)
+    demand = F.when(elasticity < -1, "elastic").when(elasticity < 0, "inelastic")
     response = 1 + elasticity * (step - 1)
     price = F.exp(F.col("usual_log_price") + or_zero("price_season"))
+    was_tried = F.log(price * peak).between(F.col("lowest_log_price"), F.col("highest_log_price"))
     seats = F.col("weekly_seats") * F.coalesce("demand_season", F.lit(1.0))
     return offers.select(
         *PRODUCT,
@@ -126,8 +136,12 @@ def recommend_fares(
         "src_city",
         "dst_city",
         "leading_airline",
+        "weeks_sold",
         "elasticity",
+        demand.otherwise("unresponsive").alias("demand"),
         price.alias("usual_price"),
+        (price * peak).alias("optimal_price"),
+        F.when(elasticity < 0, ~was_tried.eqNullSafe(True)).alias("extrapolated"),
         (price * step).alias("recommended_price"),
         (seats * response).alias("expected_seats"),
         (price * seats * step * response).alias("expected_revenue"),
@@ -135,73 +149,120 @@ def recommend_fares(
     )
 
 
-def _weekly_deviations(sales: DataFrame) -> DataFrame:
+def _recency(day: str, today: date, half_life: float) -> Column:
+    return F.pow(0.5, F.datediff(date_literal(today), day) / half_life)
+
+
+def _weighted_mean(value: str, weight: str) -> Column:
+    return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+
+
+def _season(week: str) -> Column:
+    return F.unix_date(week) % YEAR_OF_WEEKS
+
+
+def _weekly_sales(flights: DataFrame, this_week: date) -> DataFrame:
+    """Seats and log prices per product, airline and ``week``.
+
+    The week is null for bookings that show no demand at a price: unpriced, undated or still ahead.
+    """
+    is_past = dated_between("departure_date", CALENDAR_START, this_week - timedelta(days=1))
+    day = F.when(is_past & (F.col("price") > 0), F.col("departure_date").try_cast("date"))
+    booked = with_plain_class(filled(flights, *PRODUCT)).withColumn("week", F.trunc(day, "week"))
+    return (
+        unique_flights(booked, *PRODUCT, "airline_id", "week", "price")
+        .groupBy(*PRODUCT, "airline_id", "week")
+        .agg(F.count("*").alias("seats"), F.sum(F.log("price")).alias("log_prices"))
+    )
+
+
+def _weekly_deviations(sales: DataFrame, recency: Column) -> DataFrame:
     """Per product and week, log price ``x`` and log seats ``y`` relative to the product's norm."""
     product = Window.partitionBy(*PRODUCT)
+    oddness = (1 + (F.col("x") / ODD_LOG_DEVIATION) ** 2) ** 2
     return (
-        sales.groupBy(*PRODUCT, "week")
+        filled(sales, "week")
+        .groupBy(*PRODUCT, "week")
         .agg(*sums("seats"), (F.sum("log_prices") / F.sum("seats")).alias("log_price"))
-        .withColumn("usual_log_price", F.median("log_price").over(product))
-        .withColumn("x", F.col("log_price") - F.col("usual_log_price"))
-        .where(F.abs("x") <= MAX_LOG_DEVIATION)
+        .withColumn("own_log_price", F.median("log_price").over(product))
+        .withColumn("x", F.col("log_price") - F.col("own_log_price"))
         .withColumn("y", F.log("seats") - F.avg(F.log("seats")).over(product))
+        .withColumns({"recency": recency, "weight": recency / oddness})
     )
 
 
-def _demand_curves(weekly: DataFrame, in_last_year: Column) -> DataFrame:
+def _demand_curves(sales: DataFrame, weekly: DataFrame, half_life: float) -> DataFrame:
     """Each product's usual price, weekly seats and ``elasticity``.
 
     The whole market's movement is taken out first: in high season both prices and seats rise,
     which says nothing about what a price does. A product's own slope is then pulled towards its
     class's, the more so the less the class's products really differ (empirical Bayes).
     """
-    x, y = F.col("x") - F.col("market_x"), F.col("y") - F.col("market_y")
+    x, y, weight = F.col("x") - F.col("market_x"), F.col("y") - F.col("market_y"), F.col("weight")
+
+    def covariation(left: Column, right: Column) -> Column:
+        of_means = F.try_divide(F.sum(weight * left) * F.sum(weight * right), F.sum(weight))
+        return F.zeroifnull(F.sum(weight * left * right) - of_means)
+
+    all_recency = 1 / (2 ** (7 / half_life) - 1)
     products = materialize(
-        weekly.groupBy(*PRODUCT, "usual_log_price")
+        union_all([weekly, sales.select(*PRODUCT)])
+        .groupBy(*PRODUCT)
         .agg(
-            F.count("*").alias("weeks_sold"),
-            (F.sum(F.when(in_last_year, F.col("seats"))) * 7 / YEAR_OF_WEEKS).alias("weekly_seats"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.regr_sxy(y, x).alias("sxy"),
-            F.regr_syy(y, x).alias("syy"),
+            F.count("week").alias("weeks_sold"),
+            F.max("own_log_price").alias("own_log_price"),
+            F.min("log_price").alias("lowest_log_price"),
+            F.max("log_price").alias("highest_log_price"),
+            (total(F.col("recency") * F.col("seats")) / all_recency).alias("weekly_seats"),
+            covariation(x, x).alias("sxx"),
+            covariation(x, y).alias("sxy"),
+            covariation(y, y).alias("syy"),
         )
-        .where(F.col("weekly_seats").isNotNull())
     )
     noise, spread, class_slope = F.col("noise"), F.col("spread"), F.col("class_slope")
     slope = F.try_divide(spread * F.col("sxy") + noise * class_slope, spread * F.col("sxx") + noise)
-    has_evidence = F.col("weeks_sold") >= MIN_WEEKS_SOLD
-    elasticity = F.coalesce(F.when(has_evidence, slope), class_slope, F.lit(NEUTRAL_ELASTICITY))
-    with_class = lookup(products, _class_priors(products.where(has_evidence)), "travel_class")
-    return with_class.withColumn("elasticity", F.least(elasticity, F.lit(0.0)))
+    return lookup(products, materialize(_class_priors(products)), "travel_class").withColumns(
+        {
+            "elasticity": F.coalesce(slope, class_slope),
+            "usual_log_price": F.coalesce("own_log_price", "class_log_price"),
+        }
+    )
 
 
 def _class_priors(products: DataFrame) -> DataFrame:
-    """Per class, the common slope and two variances.
+    """Per class, the usual log price, the common slope and two variances.
 
     ``noise`` is that of weekly demand around each product's own line. ``spread`` is that of the
     products' true slopes: what their own lines explain beyond the common one and beyond chance
     (the moment estimate of DerSimonian and Laird, 1986).
     """
-    sxx, sxy = F.sum("sxx"), F.sum("sxy")
-    explained = total(F.try_divide(F.col("sxy") ** 2, "sxx"))
-    noise = F.greatest(F.sum("syy") - explained, F.lit(0.0)) / F.sum(F.col("weeks_sold") - 2)
-    excess = explained - F.try_divide(sxy**2, sxx) - (F.count("*") - 1) * noise
+    sxx, sxy, has_line = F.sum("sxx"), F.sum("sxy"), F.col("sxx") > 1e-12
+    explained = total(F.when(has_line, F.col("sxy") ** 2 / F.col("sxx")))
+    spare_weeks = F.sum(F.greatest(F.col("weeks_sold") - 2, F.lit(0)))
+    noise = F.try_divide(F.greatest(F.sum("syy") - explained, F.lit(0.0)), spare_weeks)
+    excess = explained - F.try_divide(sxy**2, sxx) - (F.count_if(has_line) - 1) * noise
     evidence = sxx - F.try_divide(F.sum(F.col("sxx") ** 2), sxx) + PRIOR_VARIATION
     class_slope = (sxy + PRIOR_VARIATION * NEUTRAL_ELASTICITY) / (sxx + PRIOR_VARIATION)
     return products.groupBy("travel_class").agg(
+        F.avg("own_log_price").alias("class_log_price"),
         class_slope.alias("class_slope"),
         noise.alias("noise"),
         F.greatest(excess / evidence, F.lit(0.0)).alias("spread"),
     )
 
 
-def _seasons(market: DataFrame, in_last_year: Column) -> DataFrame:
-    """For each coming week, how the market stood in the same week a year earlier."""
-    average_seats = F.avg("market_seats").over(Window.partitionBy())
-    return market.where(in_last_year).select(
-        F.date_add("week", YEAR_OF_WEEKS).alias("week_start"),
-        (F.col("market_seats") / average_seats).alias("demand_season"),
-        F.col("market_x").alias("price_season"),
+def _seasons(market: DataFrame, this_week: date) -> DataFrame:
+    """For each week of the year, how the market stood in it against the rest of its year."""
+    years_ago = F.ceil(F.datediff(date_literal(this_week), "week") / YEAR_OF_WEEKS)
+    year_s_seats = F.avg("market_seats").over(Window.partitionBy(years_ago))
+    demand = _weighted_mean("market_seats", "recency") / _weighted_mean("year_s_seats", "recency")
+    return (
+        market.withColumns({"year_s_seats": year_s_seats, "season": _season("week")})
+        .groupBy("season")
+        .agg(
+            demand.alias("demand_season"),
+            _weighted_mean("market_x", "recency").alias("price_season"),
+        )
     )
 
 
