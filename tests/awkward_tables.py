@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from hashlib import md5
 
 from tripmart.sources.schemas import SOURCE_SCHEMAS
 
@@ -66,6 +67,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "hotel_extracts": maker.extracts(maker.hotel, range(3, 33)),
         "flight_changes": maker.with_copies(maker.change(n, flights) for n in range(300)),
         "raw_records": maker.records(),
+        "customer_history": [maker.version(n, maker.customer, "customer_id") for n in range(120)],
+        "hotel_history": [maker.version(n, maker.hotel, "hotel_id") for n in range(120)],
     }
 
 
@@ -157,6 +160,19 @@ class _Maker:
                 rows[-1]["extract_date"] = extract_date
         return self.with_copies(rows)
 
+    def version(self, version_id: int, make, key: str) -> dict:
+        number, moments = self.pick(range(15)), [FEED_START + delay for delay in DELAYS]
+        attributes = dict(make(number + self.pick([0, 1])))
+        own_key = md5(str(number).encode()).hexdigest()
+        del attributes[key]
+        return attributes | {
+            "version_id": version_id,
+            f"sk_{key}": self.mostly(own_key, [None, own_key.upper()]),
+            f"nk_{key}": number,
+            "dbt_valid_from": self.mostly(self.pick(moments), [None]),
+            "dbt_valid_to": self.pick([None, None, *moments]),
+        }
+
     def change(self, change_id: int, flights: dict) -> dict:
         pause = timedelta(minutes=15 * self.pick(range(40)), microseconds=self.mostly(0, [1]))
         key = dict(zip(["trip_id", "flight_number", "seat_number"], self.pick(list(flights)[:60])))

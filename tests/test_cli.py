@@ -59,6 +59,24 @@ def test_build_then_report_query_and_test(spark, run, result_of, tables, capsys)
     assert_matches_sql(spark.table("final.fact_daily_bookings"), FACT_DAILY_BOOKINGS_SQL, tables)
 
 
+def test_updating_and_deleting_report_their_rows(spark, warehouse, run, capsys):
+    warehouse.staging("numbers").replace(spark.range(5))
+    warehouse.staging("chosen").replace(spark.range(2))
+    run("update", "numbers", "--set", "id=id * :by", "--where", "id = 4", "--parameters", '{"by": 2}')
+    run("delete", "numbers", "--where", "true", "--among", "SELECT id FROM chosen")
+    assert capsys.readouterr().out.split() == ["1", "2"]
+    assert tuples(spark.table("staging.numbers")) == [(2,), (3,), (8,)]
+
+
+def test_exporting_to_a_database_and_querying_it(spark, warehouse, run, capsys):
+    database = ["--jdbc-url", "jdbc:derby:memory:exports;create=true", "--schema", "shop"]
+    warehouse.model("numbers").replace(spark.range(100))
+    run("export", "numbers", *database)
+    query = 'SELECT SUM("id") AS total FROM "shop"."numbers" WHERE "id" >= :least'
+    main(["database-sql", query, "--parameters", '{"least": 98}', *database], spark)
+    assert "197" in capsys.readouterr().out
+
+
 def test_unused_folders_are_listed_and_left_in_place(spark, warehouse, run, capsys):
     folders = []
     for size in (1, 2, 3):

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, table, tuples
 from tripmart.jobs.backfill import DAILY_FACT_BY_RUN, backfill_daily_fact
-from tripmart.jobs.daily import DataTestsFailed, StageFailed, run_daily_elt
+from tripmart.jobs.daily import DataTestsFailed, StageFailed, built_model, run_daily_elt
 from tripmart.jobs.extract import extract_path, extract_tables
 from tripmart.jobs.load import append_csv, append_delivery, load_deliveries, load_extract
 from tripmart.jobs.snapshot import run_snapshots
 from tripmart.sources.csv_files import count_csv_rows
 from tripmart.sources.schemas import SOURCE_SCHEMAS
 from tripmart.storage.tables import ColumnMismatch
+from tripmart.storage.views import shown_run_date
 
 FRIDAY, SATURDAY = date(2025, 1, 10), date(2025, 1, 11)
 
@@ -82,6 +83,20 @@ def test_a_failed_stage_is_unmarked_and_stops_the_later_ones(spark, warehouse):
     assert tuples(warehouse.model("fact_daily_bookings").read()) == [(FRIDAY, 1, 0, 100.0, 0.0)]
 
 
+def test_retrying_an_older_date_leaves_the_newer_one_current_and_published(spark, warehouse):
+    extract_tables(warehouse, source(spark)(), FRIDAY)
+    run_daily_elt(warehouse, source(spark, "Bland"), SATURDAY)
+    outcomes = run_daily_elt(warehouse, unreachable_source, FRIDAY)
+    assert list(outcomes.values()) == ["skipped", "done", "done"]
+
+    stored = warehouse.staging("customers").read(), warehouse.model("dim_customers").read()
+    for customers in (*stored, spark.table("staging.customers"), spark.table("final.dim_customers")):
+        assert tuples(customers.select("customer_country")) == [("Bland",)]
+    assert shown_run_date(spark, "final.fact_daily_bookings") == SATURDAY
+    fridays = built_model(warehouse, "dim_customers", FRIDAY)
+    assert tuples(fridays.select("customer_country")) == [("Aland",)]
+
+
 def test_a_source_that_lacks_a_table_is_refused(warehouse):
     with pytest.raises(StageFailed) as failure:
         run_daily_elt(warehouse, dict, FRIDAY)
@@ -130,10 +145,11 @@ def test_the_load_survives_moved_and_added_columns_but_not_missing_ones(spark, w
 
 def test_a_csv_file_is_appended_with_the_table_s_types(spark, warehouse, tmp_path):
     stored, path = warehouse.staging("codes"), tmp_path / "more.csv"
-    stored.replace(frame(spark, "id long, code string", [(1, "A")]))
+    stored.replace(frame(spark, "id long, code string", [(1, "A")]), run_date=str(SATURDAY))
     path.write_text("code,id\n007,2.0\n")
     append_csv(stored, str(path))
     assert tuples(stored.read()) == [(1, "A"), (2, "007")]
+    assert stored.version().note == {"run_date": str(SATURDAY)}
 
     path.write_text("code,id,extra\nB,3,x\n")
     with pytest.raises(ColumnMismatch):

@@ -14,7 +14,9 @@ from tripmart.jobs.flight_changes import (
 )
 from tripmart.plans.dimensions import CUSTOMERS
 from tripmart.plans.facts import flight_fact, with_dimension_keys
-from tripmart.plans.star_schema import build_dimensions, store_models
+from tripmart.plans.star_schema import build_dimensions, rebuild_models, store_models
+from tripmart.quality.checks import run_tests
+from tripmart.quality.model_tests import MODEL_TESTS
 from tripmart.sources.schemas import SOURCE_SCHEMAS
 
 RUN_DATE = date(2025, 1, 18)
@@ -43,6 +45,25 @@ def test_late_and_repeated_batches_never_undo_newer_changes(spark, warehouse):
     assert extract_files < set(bookings.inputFiles())
 
 
+def test_the_current_bookings_follow_a_new_extract(spark, warehouse):
+    current, staging = CurrentFlights(warehouse), warehouse.staging("flight_bookings")
+    feed = table(spark, "flight_changes", [change(1, "update", 9, seat(1, 5))])
+
+    def prices():
+        current.follow(staging)
+        return tuples(current.read().select("trip_id", "price"))
+
+    staging.replace(table(spark, "flight_bookings", [seat(1)]), run_date="2025-01-11")
+    current.follow(staging)
+    current.merge(feed)
+    assert prices() == [(1, 5)]
+
+    staging.replace(table(spark, "flight_bookings", [seat(1, 7), seat(2)]), run_date="2025-01-13")
+    current.follow(staging)
+    current.merge(feed)
+    assert prices() == [(1, 7), (2, 100)]
+
+
 def test_appending_the_same_inserts_again_doubles_nothing(spark, warehouse):
     stored = warehouse.staging("flight_bookings")
     stored.replace(table(spark, "flight_bookings", [seat(1)]))
@@ -92,7 +113,7 @@ def test_placeholders_link_every_id_and_are_not_added_twice(spark, warehouse):
         "hotel_bookings": [{"trip_id": 2, "customer_id": 2}],
     }
     staging = {name: table(spark, name, rows.get(name, [])) for name in SOURCE_SCHEMAS}
-    store_models(warehouse, build_dimensions(staging, build_time(RUN_DATE)))
+    store_models(warehouse, build_dimensions(staging, build_time(RUN_DATE)), RUN_DATE)
     for _ in range(2):
         added = infer_members(warehouse, staging, RUN_DATE)
         assert tuples(added) == [("dim_customers", "2", md5(b"2").hexdigest())]
@@ -101,3 +122,12 @@ def test_placeholders_link_every_id_and_are_not_added_twice(spark, warehouse):
     fact = flight_fact(staging["flight_bookings"], warehouse.tables())
     linked = fact.join(customers, "sk_customer_id").select("trip_id", "customer_country")
     assert tuples(linked) == [(1, "Aland"), (2, None)]
+
+
+def test_a_build_with_placeholders_links_unknown_ids_and_passes_its_tests(spark, warehouse):
+    rows = {"hotel_bookings": [{"trip_id": 2, "hotel_id": 9}]}
+    staging = {name: table(spark, name, rows.get(name, [])) for name in SOURCE_SCHEMAS}
+    models = rebuild_models(warehouse, staging, RUN_DATE, infer_members=True)
+    linked = models["fact_hotel_bookings"].join(models["dim_hotels"], "sk_hotel_id")
+    assert tuples(linked.select("trip_id", "hotel_name")) == [(2, "(not yet known)")]
+    assert run_tests(models, MODEL_TESTS).where("NOT passed").isEmpty()

@@ -11,11 +11,12 @@ from tripmart.analytics import fares
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
 from tripmart.functions.keys import surrogate_key
 from tripmart.operators.frames import union_all
+from tripmart.operators.history import detect_changes
 from tripmart.operators.joins import fits_broadcast
 from tripmart.plans import facts, reports
 from tripmart.plans.bookings import with_dates
 from tripmart.plans.dimensions import build_calendar
-from tripmart.plans.star_schema import build_dimensions, rebuild_models
+from tripmart.plans.star_schema import FLIGHT_FACT, build_dimensions, read_period, rebuild_models
 from tripmart.quality.checks import run_tests
 from tripmart.quality.loading import type_drift
 from tripmart.quality.model_tests import MODEL_TESTS
@@ -69,6 +70,15 @@ def test_a_large_dimension_with_few_unknown_ids_leaves_the_fact_unshuffled(spark
     assert tuples(fact) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_repeated_dimension_id_never_multiplies_bookings(spark, source, broadcast_limit):
+    stays, dimensions = source["hotel_bookings"], build_dimensions(source, BUILT_AT)
+    expected = tuples(facts.hotel_fact(stays, dimensions))
+    doubled = {name: rows.union(rows) for name, rows in dimensions.items()}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert tuples(facts.hotel_fact(stays, doubled)) == expected
+
+
 def test_the_daily_fact_reads_three_columns_of_each_table_and_joins_nothing(source, plan_of):
     flights = with_dates(source["flight_bookings"], "departure_date")
     stays = with_dates(source["hotel_bookings"], "check_in_date")
@@ -92,6 +102,32 @@ def test_filters_on_date_text_reach_the_scan(source, plan_of):
     assert "GreaterThan(price,0)" in pushed
 
 
+def test_a_search_s_period_reaches_the_scan(source, plan_of):
+    period = date(2024, 1, 1), date(2024, 2, 1)
+    plan = plan_of(reports.search_bookings(source["flight_bookings"], "First", *period, 0))
+    (pushed,) = re.findall("PushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(departure_date,2024-01-01)" in pushed
+    assert "LessThanOrEqual(departure_date,2024-02-01)" in pushed
+
+
+def test_a_period_of_a_stored_fact_is_read_from_its_years_alone(source, warehouse):
+    fact = rebuild_models(warehouse, source, DEFAULT_RUN_DATE)[FLIGHT_FACT]
+    for last, parts in [(date(2023, 6, 1), {"2023"}), (date(2025, 6, 1), None)]:
+        period = read_period(warehouse, FLIGHT_FACT, date(2023, 5, 1), last)
+        expected = fact.where(f"departure_date BETWEEN '2023-05-01' AND '{last}'")
+        assert tuples(period) == tuples(expected)
+        read = {re.search("table_part=(.*)/", file)[1] for file in period.inputFiles()}
+        assert read == (parts or {"2023", "2024", "2025", "off-calendar"})
+
+
+def test_the_history_compares_digests_without_sorting_whole_rows(source, warehouse, plan_of):
+    hotels = build_dimensions(source, BUILT_AT)["dim_hotels"].selectExpr("*", "1 AS run_date")
+    plan = plan_of(detect_changes(hotels, hotels, "nk_hotel_id", ["city", "hotel_score"]))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not re.search("city|hotel_name", "".join(shuffled))
+    assert "SortAggregate" not in plan
+
+
 def test_landed_records_are_split_once_and_without_python(spark, plan_of):
     records = read_table(spark, sample_folder("sf0.001"), "raw_records")
     plan = plan_of(data_records(records, "flight_bookings").where("status = 'sound'"))

@@ -1,6 +1,7 @@
 """Data tests on tables that break every rule."""
 
 from collections import Counter
+from dataclasses import astuple
 from datetime import date
 
 import pytest
@@ -19,9 +20,33 @@ from tripmart.quality.source_keys import check_primary_key
 RUN_DATE = date(2025, 1, 11)
 
 
-def test_forty_five_different_tests_are_declared():
-    kinds = Counter(test.test for test in set(MODEL_TESTS))
-    assert kinds == {"not_null": 22, "unique": 6, "primary_key": 6, "foreign_key": 11}
+def test_the_forty_five_tests_are_declared_on_the_right_columns():
+    calendar = ("dim_date", "date_id")
+    expected = [("dim_hotels", "hotel_name", "not_null", None)]
+    for name in ("customer", "airline", "airport", "aircraft", "hotel"):
+        for prefix, test in [("sk", "primary_key"), ("nk", "unique")]:
+            column = f"dim_{name}s", f"{prefix}_{name}_id"
+            expected += [(*column, "not_null", None), (*column, test, None)]
+    filled = "date_id year quarter month day week day_of_week created_at updated_at".split()
+    expected += [("dim_date", column, "not_null", None) for column in filled]
+    expected += [(*calendar, test, None) for test in ("unique", "primary_key")]
+    expected += [(f"fact_{of}_bookings", "trip_id", "not_null", None) for of in ("flight", "hotel")]
+    references = [
+        ("flight", "departure_date", calendar),
+        ("flight", "sk_customer_id", ("dim_customers", "sk_customer_id")),
+        ("flight", "sk_airline_id", ("dim_airlines", "sk_airline_id")),
+        ("flight", "sk_aircraft_id", ("dim_aircrafts", "sk_aircraft_id")),
+        ("flight", "sk_airport_src", ("dim_airports", "sk_airport_id")),
+        ("flight", "sk_airport_dst", ("dim_airports", "sk_airport_id")),
+        ("hotel", "check_in_date", calendar),
+        ("hotel", "check_out_date", calendar),
+        ("hotel", "sk_customer_id", ("dim_customers", "sk_customer_id")),
+        ("hotel", "sk_hotel_id", ("dim_hotels", "sk_hotel_id")),
+        ("daily", "fact_date", calendar),
+    ]
+    expected += [(f"fact_{of}_bookings", name, "foreign_key", to) for of, name, to in references]
+    assert len(set(expected)) == 45
+    assert Counter(map(astuple, MODEL_TESTS)) == Counter(expected)
 
 
 def test_each_kind_of_test_counts_its_own_failures(spark):

@@ -1,15 +1,18 @@
 """Type 2 history, run by run."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import table, tuples
 from tripmart.clock import build_time
+from tripmart.jobs.history_repair import judge_versions, repair_history
 from tripmart.jobs.snapshot import run_snapshots
 from tripmart.plans.dimensions import HOTELS
 from tripmart.plans.snapshots import HOTEL_SNAPSHOT, RUN_FIGURES, ConflictingRows
+from tripmart.quality.histories import check_history
+from tripmart.storage.transactions import Refused, transaction
 
 NAN = float("nan")
 
@@ -77,3 +80,36 @@ def test_conflicting_rows_are_refused_and_a_restart_continues(warehouse):
         run(warehouse, 2, (1, "Inn", "Btown"), (1, None, "Btown"))
     assert versions(warehouse) == [(1, 1, None, "Inn", "Aville")]
     assert run(warehouse, 2, (1, "Inn", "Btown")) == [0, 1, 0, 0, 2]
+
+
+def test_the_job_continues_on_a_history_that_statements_have_changed(warehouse):
+    stored = warehouse.snapshot(HOTEL_SNAPSHOT.name)
+    run(warehouse, 1, (1, "Inn", "Aville"), (2, "Lodge", "Aville"))
+    run(warehouse, 2, (1, "Inn", "Btown"), (2, "Lodge", "Btown"))
+    with transaction(stored) as statements:
+        assert statements.delete("nk_hotel_id = 2") == 2
+        with pytest.raises(Refused):
+            statements.update({"dbt_valid_to": "NULL"})
+        with pytest.raises(Refused):
+            statements.insert(stored.read())
+    assert run(warehouse, 3, (1, "Inn", "Cburg")) == [0, 1, 0, 0, 3]
+    assert [version[:3] for version in versions(warehouse)] == [(1, 1, 2), (1, 2, 3), (1, 3, None)]
+
+
+def test_a_repaired_history_is_sound_and_can_be_continued(spark, warehouse):
+    faulty = [(1, "Aville"), (None, "Lost"), (3, "Typo"), (3, "Btown"), (4, "Btown")]
+    rows = [
+        {"version_id": number, "nk_hotel_id": 1, "hotel_name": "Inn", "city": city}
+        | {"dbt_valid_from": day and datetime(2025, 1, day, 6)}
+        for number, (day, city) in enumerate(faulty)
+    ]
+    repair_history(warehouse, HOTEL_SNAPSHOT, table(spark, "hotel_history", rows))
+    removed = warehouse.quarantine(HOTEL_SNAPSHOT.name).read().select("city", "action")
+    assert tuples(removed) == [("Btown", "merged"), ("Lost", "undated"), ("Typo", "superseded")]
+
+    assert run(warehouse, 4, (1, "Inn", "Cburg")) == [0, 1, 0, 0, 3]
+    assert [version[1:3] for version in versions(warehouse)] == [(1, 3), (3, 4), (4, None)]
+    stored = warehouse.snapshot(HOTEL_SNAPSHOT.name).read()
+    assert check_history(HOTEL_SNAPSHOT, stored).where("NOT passed").isEmpty()
+    again = judge_versions(HOTEL_SNAPSHOT, stored.withColumn("version_id", F.hash("dbt_scd_id")))
+    assert tuples(again.select("action").distinct()) == [("kept",)]

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import frame, tuples
 from tripmart.sources.sql import fetch_dicts, run_query
 from tripmart.storage.keyed import KeyedTable
+from tripmart.storage.ranges import RANGE_BITS
 from tripmart.storage.scratch import materialize
 from tripmart.storage.screening import Screened
 from tripmart.storage.tables import ColumnMismatch
-from tripmart.storage.transactions import transaction
+from tripmart.storage.transactions import Refused, transaction
 from tripmart.storage.views import publish_views
 
 COLUMNS = "id long, price long"
@@ -103,6 +104,37 @@ def test_a_transaction_that_was_overtaken_is_refused(spark, stored):
     assert tuples(stored.read()) == [*ROWS, (4, 40)]
 
 
+def test_a_statement_rewrites_only_parts_with_a_match_and_keeps_the_note(spark, stored):
+    stored.replace_parts(frame(spark, COLUMNS, [(4, 40), (5, 50)]), F.concat(F.lit("a b:"), "id"))
+    stored.append(frame(spark, COLUMNS, [(6, 60)]), run_date="2025-01-11")
+    before = stored.version()
+    with transaction(stored) as statements:
+        assert statements.delete("price = 999") == 0
+        assert statements.update({"price": "0"}, among=frame(spark, "id long", [(5,), (5,)])) == 1
+    after = stored.version()
+    assert list(after.parts) == list(before.parts) and after.note["run_date"] == "2025-01-11"
+    assert len(after.parts.items() - before.parts.items()) == 1
+    assert tuples(stored.read()) == [*ROWS, (4, 40), (5, 0), (6, 60)]
+
+
+def test_tables_that_follow_a_feed_or_a_stream_refuse_statements(spark, warehouse):
+    KeyedTable(warehouse.live("keyed"), ["id"]).upsert(frame(spark, COLUMNS, ROWS))
+    warehouse.live("streamed").append(frame(spark, COLUMNS, ROWS), batch=0)
+    for name in ("keyed", "streamed"):
+        with pytest.raises(Refused), transaction(warehouse.live(name)) as statements:
+            statements.delete("false")
+        assert tuples(warehouse.tables()[name]) == ROWS
+
+
+def test_looking_up_a_few_keys_reads_only_their_range(spark, warehouse):
+    table, far = KeyedTable(warehouse.live("prices"), ["id"]), 5 << RANGE_BITS
+    table.upsert(frame(spark, COLUMNS, [(number << RANGE_BITS, 1) for number in range(8)]))
+    table.upsert(frame(spark, COLUMNS, [(0, 2), (far, 2)]))
+    found = table.read(among=frame(spark, "id long", [(far,)]))
+    assert tuples(found) == [(far, 2)]
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) == 10
+
+
 def test_upserts_replace_all_rows_of_a_key_and_survive_folding(spark, warehouse):
     table, expected = KeyedTable(warehouse.live("prices"), ["id"], max_layers=3), []
     batches = [[(1, 1), (1, 2), (2, 3)], [(1, 4)], [(3, 5), (2, 6), (2, 7)], [], [(2, 8)], [(1, 9)]]
@@ -117,13 +149,14 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_folding(spark, warehouse)
 def test_a_view_shows_the_version_that_was_last_published(spark, warehouse, stored):
     stored.append(frame(spark, COLUMNS, [(4, 40)]))
     warehouse.staging("nothing").replace_parts(frame(spark, COLUMNS, []), F.col("id"))
-    assert publish_views(warehouse, {"staging": "shop"}) == ["shop.nothing", "shop.prices"]
+    warehouse.schemas = {"staging": "shop"}
+    assert publish_views(warehouse) == ["shop.nothing", "shop.prices"]
     assert spark.table("shop.nothing").dtypes == stored.read().dtypes
     assert tuples(spark.table("shop.nothing")) == []
 
     stored.replace_parts(frame(spark, COLUMNS, [(5, 50), (6, 60)]), F.col("id"), dropped=["all"])
     assert tuples(spark.table("shop.prices")) == [*ROWS, (4, 40)]
-    publish_views(warehouse, {"staging": "shop"})
+    publish_views(warehouse)
     assert tuples(spark.table("shop.prices")) == [(4, 40), (5, 50), (6, 60)]
 
 

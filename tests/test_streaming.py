@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, table, tuples
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
 from tripmart.plans.star_schema import build_dimensions
 from tripmart.sources.parquet import read_source, read_table
+from tripmart.storage.ranges import RANGE_BITS
 from tripmart.storage.tables import StoredTable
 from tripmart.streaming import bookings, changes, history, plumbing
 from tripmart.streaming.crosscheck_sql import (
@@ -99,6 +100,53 @@ def test_a_late_change_joins_two_sessions(warehouse):
     assert joined == [(1, NOON, NOON + timedelta(hours=1), 3, 1)]
 
 
+def test_a_batch_writes_only_the_sessions_near_its_time(warehouse):
+    for batch in ([change(hour, 60 * hour) for hour in range(24)], [change(99, 60 * 5 - 10)]):
+        deliver(warehouse, "flight_changes", batch)
+        catch_up(warehouse, changes.booking_sessions, "flight_changes")
+    sessions = tuples(changes.read_booking_sessions(warehouse))
+    assert len(sessions) == 24 and sessions[5][1] == NOON + timedelta(minutes=290)
+    assert warehouse.live(changes.BOOKING_SESSIONS).read().count() == 24 + 2
+
+
+def one_in_each_range(source, ranges):
+    def row(number):
+        day, seat = "2025-01-12", {"flight_number": "AB1", "seat_number": "1A"}
+        return {
+            "flight_bookings": {"trip_id": number, **seat, "departure_date": day},
+            "hotel_bookings": {"trip_id": number, "check_in_date": day},
+            "hotel_extracts": {"hotel_id": number, "extract_date": DEFAULT_RUN_DATE},
+            "flight_changes": change(number + len(ranges), 0, trip_id=number, customer_id=number),
+        }[source]
+
+    return [row(number << RANGE_BITS) for number in ranges]
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        (bookings.trip_packages, BOOKING_TABLES),
+        (changes.booking_states, FEED),
+        (changes.booking_sessions, FEED),
+        (history.hotel_history, ["hotel_extracts"]),
+    ],
+)
+def test_a_small_batch_reads_only_the_ranges_that_it_touches(warehouse, monkeypatch, job, inputs):
+    read, parts_read = StoredTable.read, []
+
+    def recorded(stored, version=None, part=None):
+        parts_read.extend((version or stored.version()).parts)
+        return read(stored, version, part)
+
+    monkeypatch.setattr(StoredTable, "read", recorded)
+    for ranges in (range(6), [3]):
+        parts_read.clear()
+        for source in inputs:
+            deliver(warehouse, source, one_in_each_range(source, ranges))
+        catch_up(warehouse, job, *inputs)
+    assert {part.split("@")[1] for part in parts_read if "@" in part} == {"3"}
+
+
 def test_an_older_change_does_not_revive_a_deleted_booking(warehouse):
     deletion = change(1, 10, change_kind="delete", price=5)
     for batch in ([deletion], [change(2, 0, price=9), deletion]):

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.catalog import named_queries
 from tripmart.clock import wall_clock
 from tripmart.jobs.backfill import backfill_daily_fact
-from tripmart.jobs.daily import run_daily_elt
+from tripmart.jobs.daily import publish, run_daily_elt, run_landed_elt
 from tripmart.jobs.flight_changes import CurrentFlights, daily_batches
-from tripmart.jobs.load import append_csv, describe_deliveries, load_deliveries
+from tripmart.jobs.history_repair import repair_history
+from tripmart.jobs.load import append_csv, describe_deliveries, load_database, load_deliveries
 from tripmart.jobs.snapshot import replay_extracts, run_snapshots
 from tripmart.plans import reports
 from tripmart.plans.snapshots import SNAPSHOTS
@@ -30,9 +31,10 @@ from tripmart.quality.values import check_source_values
 from tripmart.session import build_session
 from tripmart.sources.jdbc import DatabaseSchema
 from tripmart.sources.parquet import read_source, read_table
+from tripmart.sources.schemas import SHARED_TABLES
 from tripmart.sources.sql import run_query
 from tripmart.storage.scratch import materialize_counted
-from tripmart.storage.views import publish_views
+from tripmart.storage.transactions import transaction
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import bookings, changes, history
 from tripmart.streaming.plumbing import read_inbox
@@ -85,16 +87,31 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     def source() -> dict[str, DataFrame]:
         if options.tables:
             return read_source(spark, options.tables)
-        login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        return DatabaseSchema(spark, options.jdbc_url, options.schema, login).read_tables()
+        return _database(spark, options).read_tables()
+
+    switches = options.force, options.strict, options.infer_members
+    run_daily_elt(Warehouse(spark, options.warehouse), source, options.run_date, *switches)
 
-    warehouse = Warehouse(spark, options.warehouse)
-    run_daily_elt(warehouse, source, options.run_date, options.force, options.strict)
+
+def _daily_landed(spark: SparkSession, options: Namespace) -> None:
+    """Load, transform and publish one run date of a branch's landed records."""
+    records = read_table(spark, options.tables, "raw_records")
+    shared = {name: read_table(spark, options.tables, name) for name in SHARED_TABLES}
+    run_landed_elt(Warehouse(spark, options.warehouse), records, shared, options.run_date)
 
 
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
     """Merge a run date's customers and hotels into their histories."""
-    run_snapshots(Warehouse(spark, options.warehouse), options.run_date)
+    warehouse = Warehouse(spark, options.warehouse)
+    run_snapshots(warehouse, options.run_date)
+    publish(warehouse)
+
+
+def _repair_history(spark: SparkSession, options: Namespace) -> None:
+    """Start a history from the faulty versions of another warehouse."""
+    snapshot = next(each for each in SNAPSHOTS if each.name == options.name)
+    versions = read_table(spark, options.tables, snapshot.taken_over)
+    _emit(repair_history(Warehouse(spark, options.warehouse), snapshot, versions), options)
 
 
 def _replay_history(spark: SparkSession, options: Namespace) -> None:
@@ -122,15 +139,45 @@ def _append_csv(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge_changes(spark: SparkSession, options: Namespace) -> None:
-    """Merge the change feed into the current flight bookings, which start from staging."""
+    """Merge the change feed into the current flight bookings, which follow each new extract."""
     warehouse = Warehouse(spark, options.warehouse)
     current = CurrentFlights(warehouse)
-    if not current.table.stored.exists():
-        current.start(warehouse.staging("flight_bookings").read())
+    current.follow(warehouse.staging("flight_bookings"))
     for _, batch in daily_batches(read_table(spark, options.tables, "flight_changes")):
         current.merge(batch)
 
 
+def _change_rows(spark: SparkSession, options: Namespace) -> None:
+    """Change the matching rows of a stored table, all or nothing, and print how many they are."""
+    warehouse = Warehouse(spark, options.warehouse)
+    among = options.among and run_query(spark, options.among, options.parameters, warehouse.tables())
+    matching = options.where, options.parameters, among
+    with transaction(warehouse.find(options.table)) as statements:
+        if options.set is None:
+            affected_rows = statements.delete(*matching)
+        else:
+            values = dict(assignment.split("=", 1) for assignment in options.set)
+            affected_rows = statements.update(values, *matching)
+    publish(warehouse)
+    print(affected_rows)
+
+
+def _load_database(spark: SparkSession, options: Namespace) -> None:
+    """Write landed CSV records to a database, each delivery replacing its table."""
+    load_database(_database(spark, options), read_table(spark, options.tables, "raw_records"))
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Append a stored table to the database table of the same name, or replace that one's rows."""
+    rows = Warehouse(spark, options.warehouse).tables()[options.table]
+    _database(spark, options).write_table(options.table, rows, options.replace)
+
+
+def _database_sql(spark: SparkSession, options: Namespace) -> None:
+    """Have a database answer a query."""
+    _emit(_database(spark, options).query(options.text, options.parameters), options)
+
+
 def _test(spark: SparkSession, options: Namespace) -> int:
     """Run a suite of data tests on the stored tables; the status is 1 if any test fails."""
     results = TEST_SUITES[options.suite](Warehouse(spark, options.warehouse).tables(), options)
@@ -141,7 +188,7 @@ def _test(spark: SparkSession, options: Namespace) -> int:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Point the catalog's staging, final and snapshots views at the newest tables."""
-    for view in publish_views(Warehouse(spark, options.warehouse)):
+    for view in publish(Warehouse(spark, options.warehouse)):
         print(view)
 
 
@@ -192,6 +239,11 @@ def _queries(spark: SparkSession, options: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _database(spark: SparkSession, options: Namespace) -> DatabaseSchema:
+    login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+    return DatabaseSchema(spark, options.jdbc_url, options.schema, login)
+
+
 def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -204,11 +256,17 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True)
     day, today = date.fromisoformat, wall_clock(datetime.now(timezone.utc)).date()
+    login = f"log in with {' and '.join(CREDENTIALS.values())}"
     shared = {
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
         "--tables": {"required": True, "help": "folder of <table>.parquet inputs"},
         "--run-date": {"type": day, "default": today, "help": "yyyy-mm-dd, by default today"},
         "--output": {"help": "new folder for the whole result as Parquet, instead of a preview"},
+        "--parameters": {"type": json.loads, "help": "a JSON object with the value of each :name"},
+        "--jdbc-url": {"required": True, "help": login},
+        "--schema": {"default": "public", "help": "the database schema"},
+        "--where": {"required": True, "help": "a Spark SQL condition; true for all rows"},
+        "--among": {"help": "a query; only rows that equal one of its rows in its columns match"},
     }
 
     def command(name: str, run: Command, *flags: str) -> ArgumentParser:
@@ -218,14 +276,16 @@ def _parser() -> ArgumentParser:
             options.add_argument(flag, **shared[flag])
         return options
 
-    daily = command("daily", _daily, "--warehouse", "--run-date")
+    daily = command("daily", _daily, "--warehouse", "--run-date", "--schema")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help=shared["--tables"]["help"])
-    source.add_argument("--jdbc-url", help=f"log in with {' and '.join(CREDENTIALS.values())}")
-    daily.add_argument("--schema", default="public", help="the database schema to extract")
+    source.add_argument("--jdbc-url", help=login)
     daily.add_argument("--force", action="store_true", help="redo stages that have finished")
     daily.add_argument("--strict", action="store_true", help="fail if a data test fails")
+    daily.add_argument("--infer-members", action="store_true", help="link unknown ids to placeholders")
 
+    command("daily-landed", _daily_landed, "--warehouse", "--tables", "--run-date")
+    command("load-database", _load_database, "--tables", "--jdbc-url", "--schema")
     command("snapshot", _snapshot, "--warehouse", "--run-date")
     command("replay-history", _replay_history, "--warehouse", "--tables", "--output")
     command("load-landed", _load_landed, "--warehouse", "--tables", "--output")
@@ -247,9 +307,27 @@ def _parser() -> ArgumentParser:
     append.add_argument("table")
     append.add_argument("path")
 
-    sql = command("sql", _sql, "--warehouse", "--output")
+    repair = command("repair-history", _repair_history, "--warehouse", "--tables", "--output")
+    repair.add_argument("name", choices=[snapshot.name for snapshot in SNAPSHOTS])
+
+    sql = command("sql", _sql, "--warehouse", "--parameters", "--output")
     sql.add_argument("text", help="Spark SQL in which :name marks a parameter")
-    sql.add_argument("--parameters", type=json.loads, help="a JSON object of values")
+
+    update, delete = (
+        command(name, _change_rows, "--warehouse", "--where", "--among", "--parameters")
+        for name in ("update", "delete")
+    )
+    update.add_argument("table")
+    update.add_argument("--set", action="append", required=True, metavar="COLUMN=EXPRESSION")
+    delete.add_argument("table")
+    delete.set_defaults(set=None)
+
+    export = command("export", _export, "--warehouse", "--jdbc-url", "--schema")
+    export.add_argument("table")
+    export.add_argument("--replace", action="store_true")
+
+    flags = "--jdbc-url", "--schema", "--parameters", "--output"
+    command("database-sql", _database_sql, *flags).add_argument("text", help="the database's SQL")
 
     stream = command("stream", _stream, "--warehouse", "--run-date")
     stream.add_argument("name", choices=STREAMS)

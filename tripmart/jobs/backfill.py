@@ -85,4 +85,4 @@ def restatements(facts_by_run: DataFrame) -> DataFrame:
 
 def _replace_dates(table: StoredTable, rows: DataFrame, first: date, last: date) -> None:
     redone = [part for part in table.version().parts if first <= date.fromisoformat(part) <= last]
-    table.replace_parts(rows, F.col("run_date"), dropped=redone)
+    table.replace_parts(rows, F.col("run_date"), dropped=redone, managed_columns=["run_date"])

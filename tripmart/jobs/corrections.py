@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tripmart.clock import build_time
 from tripmart.functions.text import names_where
 from tripmart.operators import history
-from tripmart.operators.frames import empty_frame, union_all
-from tripmart.plans.bookings import filled
+from tripmart.operators.frames import union_all
 from tripmart.plans.dimensions import CUSTOMERS, DIMENSIONS, Dimension
-from tripmart.plans.facts import BOOKING_LINKS, with_dimension_keys
+from tripmart.plans.facts import with_dimension_keys
+from tripmart.plans.placeholders import placeholders
 from tripmart.session import run_concurrently
-from tripmart.sources.schemas import FLIGHT_KEY, SOURCE_SCHEMAS
+from tripmart.sources.schemas import FLIGHT_KEY
 from tripmart.storage.tables import StoredTable, Version
 from tripmart.storage.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def overwrite_dimension(
     """
     table = warehouse.model(dimension.name)
     before = table.read()
-    after = table.replace(dimension.build(rows, build_time(run_date)))
+    after = table.replace(dimension.build(rows, build_time(run_date)), **table.version().note)
 
     changed = names_where({name: history.differs([name]) for name in dimension.attributes})
     action = (
@@ -57,25 +57,16 @@ def overwrite_dimension(
 def infer_members(
     warehouse: Warehouse, staging: Mapping[str, DataFrame], run_date: date
 ) -> DataFrame:
-    """Give each id that bookings use and its stored dimension lacks a row without attributes.
+    """Add ``placeholders`` to the stored dimensions, and return them with their ``dimension``.
 
-    Facts can then be linked at once, and keep their keys when the real row arrives. The rows form a
-    part of their own, so running again replaces them. Returns them with their ``dimension``.
+    The rows form a part of their own, so running again replaces them.
     """
 
     def infer(dimension: Dimension) -> DataFrame:
-        used_ids = union_all(
-            filled(staging[name], column).select(F.col(column).alias(dimension.id_column))
-            for name, links in BOOKING_LINKS.items()
-            for column, linked in links.items()
-            if linked == dimension
-        )
         table = warehouse.model(dimension.name)
         real = table.read(table.version().without(INFERRED))
-        real_ids = real.select(F.col(dimension.natural_key).alias(dimension.id_column))
-        missing = used_ids.distinct().join(real_ids, dimension.id_column, "left_anti")
-        blank = union_all([empty_frame(table.spark, SOURCE_SCHEMAS[dimension.source]), missing])
-        return table.append(dimension.build(blank, build_time(run_date)), INFERRED).select(
+        inferred = placeholders(dimension, real, staging, build_time(run_date))
+        return table.append(inferred, INFERRED).select(
             F.lit(dimension.name).alias("dimension"),
             F.col(dimension.natural_key).cast("string").alias("natural_key"),
             F.col(dimension.surrogate_key).alias("surrogate_key"),
@@ -87,7 +78,8 @@ def infer_members(
 def store_repairable(table: StoredTable, fact: DataFrame) -> None:
     """Replace a booking fact, keeping the rows without a customer key in a part of their own."""
     base = table.version()
-    table.replace_parts(fact, _part_by_link(base), dropped=base.parts, repairable=True)
+    note = {"repairable": True, "managed_columns": ["sk_customer_id"]}
+    table.replace_parts(fact, _part_by_link(base), dropped=base.parts, **note)
 
 
 def repair_customer_keys(table: StoredTable, customers: DataFrame) -> DataFrame:

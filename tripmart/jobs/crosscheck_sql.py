@@ -288,3 +288,103 @@ SELECT 3, 'committed', count(*) FILTER (new_price < 0), count(*) FILTER (ifnull(
        {total("new_price", "new_price >= 0")}
 FROM surcharged
 """
+
+
+def _repaired(table: str, key: str, tracked: str) -> str:
+    return f"""
+    WITH latest AS (
+        FROM {table} WHERE dbt_valid_from IS NOT NULL
+        QUALIFY version_id = max(version_id) OVER (PARTITION BY nk_{key}, dbt_valid_from)
+    ),
+    changes AS (
+        FROM latest QUALIFY row({tracked}) IS DISTINCT FROM
+            lag(row({tracked})) OVER (PARTITION BY nk_{key} ORDER BY dbt_valid_from)
+    ),
+    remaining AS (
+        SELECT version_id, md5(nk_{key}::VARCHAR) AS surrogate_key, dbt_valid_from AS valid_from,
+               lead(dbt_valid_from) OVER (PARTITION BY nk_{key} ORDER BY dbt_valid_from) AS valid_to
+        FROM changes
+    )
+    SELECT '{table}' AS table_name, version_id, nk_{key} AS natural_id,
+           CASE WHEN dbt_valid_from IS NULL THEN 'undated'
+                WHEN version_id NOT IN (SELECT version_id FROM latest) THEN 'superseded'
+                WHEN valid_from IS NULL THEN 'merged'
+                WHEN sk_{key} = surrogate_key AND dbt_valid_to IS NOT DISTINCT FROM valid_to
+                    THEN 'kept'
+                ELSE 'mended' END AS action,
+           surrogate_key, valid_from, valid_to
+    FROM {table} LEFT JOIN remaining USING (version_id)
+    """
+
+
+SNAPSHOT_HISTORY_REPAIR_SQL = union_all(
+    [
+        _repaired("customer_history", "customer_id", "customer_country"),
+        _repaired("hotel_history", "hotel_id", "city, country, hotel_score"),
+    ]
+)
+
+_IS_CLOSED = """coalesce(
+    customer_id IN (SELECT customer_id FROM customer_extracts ANTI JOIN customers USING (customer_id)),
+    false
+)"""
+
+CLOSED_ACCOUNT_ERASURE_SQL = union_all(
+    [
+        f"""
+        SELECT 'dim_customer_snapshot' AS table_name, count(*) AS rows_before,
+               count(*) FILTER (is_closed) AS affected_rows,
+               count(*) FILTER (NOT is_closed) + (
+                   SELECT count(*) FROM customers c ANTI JOIN {CUSTOMER_VERSIONS} v
+                   ON v.customer_id = c.customer_id AND v.next_date IS NULL
+                      AND v.customer_country IS NOT DISTINCT FROM c.customer_country
+               ) AS rows_after,
+               (SELECT count(*) FROM customers) AS customers_after
+        FROM (SELECT {_IS_CLOSED} AS is_closed FROM {CUSTOMER_VERSIONS})
+        """,
+        *[
+            f"""
+            SELECT '{table}', count(*), count(*) FILTER (is_closed), count(*),
+                   count(DISTINCT customer_id) FILTER (NOT is_closed)
+            FROM (SELECT customer_id, {_IS_CLOSED} AS is_closed FROM {table})
+            """
+            for table in BOOKING_LINKS
+        ],
+    ]
+)
+
+
+def _models_of(run_date: str) -> str:
+    def landed(table: str) -> str:
+        return f"(FROM landed_{table} WHERE run_date = '{run_date}')"
+
+    def days(table: str, column: str) -> str:
+        is_on_calendar = f"{day(column)} BETWEEN DATE '2010-01-01' AND run_date"
+        return f"SELECT IF({is_on_calendar}, {column}, '{table}') FROM {landed(table)}"
+
+    booked = days("flight_bookings", "departure_date"), days("hotel_bookings", "check_in_date")
+    unpriced = {
+        **{f"dim_{table}": table for table in ("aircrafts", "airlines", "airports")},
+        "dim_customers": landed("customers"),
+        "dim_hotels": landed("hotel"),
+        "dim_date": f"range(DATE '{run_date}' - DATE '2009-12-31')",
+        "fact_daily_bookings": f"({' UNION '.join(booked)})",
+    }
+    return union_all(
+        [f"SELECT '{name}', count(*), NULL::BIGINT FROM {rows}" for name, rows in unpriced.items()]
+        + [f"SELECT 'fact_{t}', count(*), {total('price')} FROM {landed(t)}" for t in BOOKING_LINKS]
+    )
+
+
+_LANDED = ", ".join(
+    f"landed_{table} AS MATERIALIZED {sound_records(table)}" for table in LANDED_FILES.values()
+)
+
+WAREHOUSE_PUBLISH_SQL = f"WITH {_LANDED}\n" + union_all(
+    f"""
+    SELECT unnest({attempts}) AS attempt, model, DATE '{run_date}' AS shown_run_date,
+           row_count, price_total
+    FROM ({_models_of(run_date)}) models (model, row_count, price_total)
+    """
+    for attempts, run_date in [([1, 2], "2025-01-09"), ([3, 4], "2025-01-11")]
+)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from typing import Any
 
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.dates import date_literal
 from tripmart.jobs.extract import EXTRACT, extract_tables
-from tripmart.jobs.load import LOAD, load_extract
+from tripmart.jobs.load import LOAD, load_extract, stage_delivery
 from tripmart.plans.star_schema import rebuild_models
 from tripmart.quality.checks import run_tests
 from tripmart.quality.model_tests import MODEL_TESTS
 from tripmart.sources.schemas import SOURCE_SCHEMAS
+from tripmart.storage.dated import read_run, table_for_run
+from tripmart.storage.views import publish_views
 from tripmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,7 +48,12 @@ class DataTestsFailed(RuntimeError):
 
 
 def run_daily_elt(
-    warehouse: Warehouse, source: Source, run_date: date, force: bool = False, strict: bool = False
+    warehouse: Warehouse,
+    source: Source,
+    run_date: date,
+    force: bool = False,
+    strict: bool = False,
+    infer_members: bool = False,
 ) -> dict[str, str]:
     """Run the stages that haven't finished for the date, and return the outcome of each.
 
@@ -55,7 +62,10 @@ def run_daily_elt(
     leaves none, and no later one starts. ``force`` redoes all stages.
 
     Failed data tests are logged and stored, and don't undo the build. With ``strict`` they also
-    fail the transform stage.
+    fail the transform stage. ``infer_members`` adds placeholders for unknown ids to the dimensions.
+
+    A finished run publishes the models of the latest finished date. A date that finishes after a
+    later one is kept for the history job, but displaces nothing.
     """
     if force or warehouse.mark(EXTRACT, run_date) is None:
         for stage in reversed(STAGES):
@@ -65,9 +75,39 @@ def run_daily_elt(
     steps = {
         EXTRACT: lambda: _extract(warehouse, source, run_date),
         LOAD: lambda: _load(warehouse, run_date),
-        TRANSFORM: lambda: _transform(warehouse, run_date, strict),
+        TRANSFORM: lambda: _transform(warehouse, run_date, strict, infer_members),
     }
-    outcomes = dict.fromkeys(STAGES, NOT_STARTED)
+    return _run_stages(warehouse, run_date, steps)
+
+
+def run_landed_elt(
+    warehouse: Warehouse, records: DataFrame, shared: Mapping[str, DataFrame], run_date: date
+) -> dict[str, str]:
+    """The daily job of a branch, whose extract has landed as records: load, build and publish.
+
+    ``shared`` holds the aircraft, airlines and airports, which a branch doesn't deliver.
+    """
+
+    def load() -> None:
+        versions = stage_delivery(warehouse, records, shared, run_date)
+        warehouse.set_mark(LOAD, run_date, {"versions": versions})
+
+    def transform() -> None:
+        models = rebuild_models(warehouse, staged_tables(warehouse, run_date), run_date)
+        _mark_built(warehouse, models, run_date)
+
+    return _run_stages(warehouse, run_date, {LOAD: load, TRANSFORM: transform})
+
+
+def publish(warehouse: Warehouse) -> list[str]:
+    """Point the catalog's views at the tables, with the models of the latest finished run."""
+    return publish_views(warehouse, warehouse.latest_finished(TRANSFORM) or date.min)
+
+
+def _run_stages(
+    warehouse: Warehouse, run_date: date, steps: Mapping[str, Callable[[], None]]
+) -> dict[str, str]:
+    outcomes = dict.fromkeys(steps, NOT_STARTED)
     for stage, step in steps.items():
         if warehouse.mark(stage, run_date) is not None:
             outcomes[stage] = SKIPPED
@@ -79,6 +119,7 @@ def run_daily_elt(
                 raise StageFailed(stage, outcomes | {stage: FAILED}) from error
             outcomes[stage] = DONE
         logger.info("%s for %s: %s", stage, run_date, outcomes[stage])
+    publish(warehouse)
     return outcomes
 
 
@@ -96,19 +137,25 @@ def _load(warehouse: Warehouse, run_date: date) -> None:
     warehouse.set_mark(LOAD, run_date, {"versions": versions})
 
 
-def _transform(warehouse: Warehouse, run_date: date, strict: bool) -> None:
-    models = rebuild_models(warehouse, staged_tables(warehouse, run_date), run_date)
+def _transform(warehouse: Warehouse, run_date: date, strict: bool, infer_members: bool) -> None:
+    staging = staged_tables(warehouse, run_date)
+    models = rebuild_models(warehouse, staging, run_date, infer_members=infer_members)
     failures = audit_models(warehouse, models, run_date)
     if strict and failures:
         raise DataTestsFailed(f"{len(failures)} of {len(MODEL_TESTS)} data tests failed")
-    versions = {name: warehouse.model(name).version().number for name in models}
-    warehouse.set_mark(TRANSFORM, run_date, {"versions": versions, "failed_tests": failures})
+    _mark_built(warehouse, models, run_date, failed_tests=failures)
+
+
+def _mark_built(warehouse: Warehouse, names: Iterable[str], run_date: date, **report: Any) -> None:
+    tables = {name: table_for_run(warehouse.model(name), run_date) for name in names}
+    versions = {name: table.version().number for name, table in tables.items()}
+    warehouse.set_mark(TRANSFORM, run_date, {"versions": versions, **report})
 
 
 def staged_tables(warehouse: Warehouse, run_date: date) -> dict[str, DataFrame]:
     """The staging tables as a run date's load left them, even if another date was loaded since."""
     versions = warehouse.mark(LOAD, run_date)["versions"]
-    return {name: warehouse.staging(name).read_version(number) for name, number in versions.items()}
+    return {name: read_run(warehouse.staging(name), run_date, versions[name]) for name in versions}
 
 
 def built_model(warehouse: Warehouse, name: str, run_date: date) -> DataFrame:
@@ -116,7 +163,7 @@ def built_model(warehouse: Warehouse, name: str, run_date: date) -> DataFrame:
     mark = warehouse.mark(TRANSFORM, run_date)
     if mark is None:
         raise LookupError(f"the daily job hasn't finished for {run_date}")
-    return warehouse.model(name).read_version(mark["versions"][name])
+    return read_run(warehouse.model(name), run_date, mark["versions"][name])
 
 
 def audit_models(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import DATE_FORM
@@ -15,13 +18,15 @@ from tripmart.jobs.extract import EXTRACT, extract_path
 from tripmart.jobs.load import LOAD
 from tripmart.operators.frames import literal_frame, union_all
 from tripmart.plans.bookings import KINDS, all_bookings
-from tripmart.plans.star_schema import FLIGHT_FACT, HOTEL_FACT
+from tripmart.plans.star_schema import FACT_DAYS, FLIGHT_FACT, HOTEL_FACT, MODELS
 from tripmart.session import run_concurrently
 from tripmart.sources.csv_files import read_csv
 from tripmart.sources.schemas import SOURCE_SCHEMAS
+from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.tables import StoredTable
 from tripmart.storage.transactions import Transaction, transaction
-from tripmart.storage.warehouse import Warehouse
+from tripmart.storage.views import shown_run_date
+from tripmart.storage.warehouse import VIEW_SCHEMAS, Warehouse
 
 BOOKING_TABLES = ("flight_bookings", "hotel_bookings")
 
@@ -30,6 +35,8 @@ ROWS_BEFORE_OUTAGE = 100
 
 Statement = Callable[[Transaction], int]
 
+_naming_schemas = threading.Lock()
+
 
 class DrillOutage(OSError):
     """The failure that a drill brings about."""
@@ -48,6 +55,14 @@ class _InterruptedWarehouse(Warehouse):
         return _UncommittableTable(table.path) if name == "flight_bookings" else table
 
 
+class _HalfBuiltWarehouse(Warehouse):
+    """A warehouse in which the flight fact is stored but the hotel fact is never committed."""
+
+    def model(self, name: str) -> StoredTable:
+        table = super().model(name)
+        return _UncommittableTable(table.path) if name == HOTEL_FACT else table
+
+
 def restart_drill(warehouse: Warehouse, source: daily.Source, run_date: date) -> DataFrame:
     """Interrupt the daily job in mid-load, then start it twice more.
 
@@ -57,7 +72,7 @@ def restart_drill(warehouse: Warehouse, source: daily.Source, run_date: date) ->
     rows = []
     for attempt, kind in enumerate((_InterruptedWarehouse, Warehouse, Warehouse), start=1):
         try:
-            reopened = kind(warehouse.spark, str(warehouse.root))
+            reopened = kind(warehouse.spark, str(warehouse.root), warehouse.schemas)
             outcomes = daily.run_daily_elt(reopened, source, run_date)
         except daily.StageFailed as failure:
             if not isinstance(failure.__cause__, DrillOutage):
@@ -91,6 +106,54 @@ def _stored_figures(warehouse: Warehouse, stage: str, run_date: date) -> tuple[i
     return tuple(all_bookings(*tables).agg(*counts, total("price")).first())
 
 
+def publishing_drill(
+    warehouse: Warehouse, records: DataFrame, shared: Mapping[str, DataFrame], last_date: date
+) -> DataFrame:
+    """Run three dates, of which the second breaks off and is only finished after the third.
+
+    Returns what each model's published name shows after each of the four attempts.
+    """
+    spark, rows = warehouse.spark, []
+    attempts = [(2, Warehouse), (1, _HalfBuiltWarehouse), (0, Warehouse), (1, Warehouse)]
+    with _own_schema(spark, VIEW_SCHEMAS["models"]) as schema:
+        for attempt, (days_before, kind) in enumerate(attempts, start=1):
+            reopened = kind(spark, str(warehouse.root), {"models": schema})
+            try:
+                daily.run_landed_elt(reopened, records, shared, last_date - timedelta(days_before))
+            except daily.StageFailed as failure:
+                if not isinstance(failure.__cause__, DrillOutage):
+                    raise
+            rows += [(attempt, *figures) for figures in _published_figures(spark, schema)]
+    columns = "attempt int, model string, shown_run_date date, row_count bigint, price_total bigint"
+    return literal_frame(spark, rows, columns)
+
+
+@contextmanager
+def _own_schema(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new catalog schema for a drill's views. If the name is in use, it gets a suffix."""
+    with _naming_schemas:
+        if spark.catalog.databaseExists(name):
+            name = f"{name}_{uuid.uuid4().hex}"
+        folder = scratch_folder(spark, "catalog") / name
+        spark.sql(f"CREATE SCHEMA {name} LOCATION :folder", {"folder": str(folder)})
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP SCHEMA {name} CASCADE")
+
+
+def _published_figures(spark: SparkSession, schema: str) -> list[tuple]:
+    def figures(model: str) -> DataFrame:
+        prices = total("price") if model in FACT_DAYS else F.lit(None)
+        counts = F.lit(model).alias("model"), F.count("*").alias("rows"), prices.alias("prices")
+        return spark.table(f"{schema}.{model}").agg(*counts)
+
+    return [
+        (model, shown_run_date(spark, f"{schema}.{model}"), rows, prices)
+        for model, rows, prices in union_all(map(figures, MODELS)).collect()
+    ]
+
+
 def repricing_statements(run_date: date, surcharge: int = 25) -> list[Statement]:
     """Surcharge future flights; double all prices but fail on the way; drop negative prices."""
 

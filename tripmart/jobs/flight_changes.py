@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,15 +45,28 @@ class CurrentFlights:
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse.live("current_flights"), FLIGHT_KEY)
 
-    def start(self, flights: DataFrame) -> None:
+    def start(self, flights: DataFrame, **note: Any) -> None:
         """Begin afresh from a full extract, with each booking once."""
         feed = SCHEMAS["flight_changes"]
         no_change = {name: F.lit(None).cast(feed[name].dataType) for name in CHANGE_COLUMNS}
-        self.table.replace(flights.select(*FLIGHT_COLUMNS).distinct().withColumns(no_change))
+        bookings = flights.select(*FLIGHT_COLUMNS).distinct()
+        self.table.replace(bookings.withColumns(no_change), **note)
+
+    def follow(self, staging: StoredTable) -> None:
+        """Begin afresh from the staged bookings, unless they are those last started from."""
+        staged = staging.version()
+        if self.table.stored.version().note.get("staging_version") != staged.number:
+            extracted = staged.note.get("run_date")
+            self.start(staging.read(staged), staging_version=staged.number, extracted=extracted)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes, all or nothing. Applying it again changes nothing."""
+        """Apply a batch of changes, all or nothing. Applying it again changes nothing.
+
+        Changes made before the day of the extract are in it already, and are passed over.
+        """
         batch = changes.select(*FLIGHT_COLUMNS, *CHANGE_COLUMNS)
+        if extracted := self.table.stored.version().note.get("extracted"):
+            batch = batch.where(F.col("changed_at") >= F.lit(extracted).cast("timestamp_ntz"))
         # The scan skips the extract's files, in which every change_id is null.
         earlier = self.table.read_layers(among=batch).where(F.col("change_id").isNotNull())
         self.table.upsert(deciding_changes(batch.unionByName(earlier), FLIGHT_KEY))

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
-from tripmart.jobs import corrections, drills, extract, flight_changes, load, snapshot
+from tripmart.functions.dates import DATE_FORM
+from tripmart.jobs import corrections, drills, erasure, extract, flight_changes, load, snapshot
 from tripmart.jobs.backfill import backfill_daily_fact, restatements
 from tripmart.jobs.daily import run_daily_elt
-from tripmart.operators.frames import latest_date
+from tripmart.jobs.history_repair import repair_history
+from tripmart.operators.frames import latest_date, union_all
 from tripmart.plans.dimensions import CUSTOMERS, HOTELS
 from tripmart.plans.facts import flight_fact
 from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT, SNAPSHOTS, Snapshot
 from tripmart.plans.star_schema import DAILY_FACT, FLIGHT_FACT, build_dimensions, store_models
 from tripmart.quality.histories import check_histories
+from tripmart.session import run_concurrently
 from tripmart.sources.parquet import read_source, read_table, read_tables
-from tripmart.sources.schemas import SOURCE_SCHEMAS
+from tripmart.sources.schemas import SHARED_TABLES, SOURCE_SCHEMAS
 from tripmart.storage.warehouse import Warehouse
 
 # The change feed covers the week after the extract.
@@ -40,6 +43,15 @@ def daily_elt_resume(
     return drills.restart_drill(warehouse, lambda: read_source(spark, folder), run_date)
 
 
+def warehouse_publish(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Show that the published models stay on the latest finished date through a failure and retry."""
+    shared = {name: read_table(spark, folder, name) for name in SHARED_TABLES}
+    records = read_table(spark, folder, "raw_records")
+    return drills.publishing_drill(Warehouse.temporary(spark), records, shared, run_date)
+
+
 def extract_source_tables(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -124,6 +136,48 @@ def customer_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def snapshot_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over another warehouse's faulty histories, and say what became of every version."""
+    warehouse = Warehouse.temporary(spark)
+
+    def repair(history: Snapshot) -> DataFrame:
+        account = repair_history(warehouse, history, read_table(spark, folder, history.taken_over))
+        return account.select(F.lit(history.taken_over).alias("table_name"), "*")
+
+    return union_all(run_concurrently(spark, repair, SNAPSHOTS).values())
+
+
+def closed_account_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase closed accounts from the history and the bookings, then run the history job again."""
+    extracts, customers = read_tables(spark, folder, "customer_extracts", "customers")
+    warehouse = Warehouse.temporary(spark)
+    tables = erasure.tables_with_accounts(warehouse)
+
+    def store(name: str) -> int:
+        table, _ = tables[name]
+        if name == CUSTOMER_SNAPSHOT.name:
+            snapshot.replay_extracts(warehouse, {CUSTOMER_SNAPSHOT: extracts})
+            rows = CUSTOMER_SNAPSHOT.read(table)
+            return (rows if table.exists() else table.replace(rows)).count()
+        return table.replace(read_table(spark, folder, name)).count()
+
+    rows_before = run_concurrently(spark, store, tables)
+    affected_rows = erasure.erase_accounts(warehouse, erasure.closed_accounts(extracts, customers))
+    run_date = _latest_extract(spark, folder, CUSTOMER_SNAPSHOT)[0] + timedelta(days=1)
+    today = CUSTOMERS.build(customers, build_time(run_date))
+    snapshot.run_snapshots(warehouse, run_date, {CUSTOMER_SNAPSHOT: today})
+    return union_all(
+        table.read().agg(
+            F.lit(name).alias("table_name"),
+            F.lit(rows_before[name]).cast("bigint").alias("rows_before"),
+            F.lit(affected_rows[name]).cast("bigint").alias("affected_rows"),
+            F.count("*").alias("rows_after"),
+            F.count_distinct(column).alias("customers_after"),
+        )
+        for name, (table, column) in tables.items()
+    )
+
+
 def dim_hotels_overwrite(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -151,7 +205,7 @@ def inferred_dimension_members(
 ) -> DataFrame:
     """Add a placeholder to the stored dimensions for each unknown id in the bookings."""
     source, warehouse = read_source(spark, folder), Warehouse.temporary(spark)
-    store_models(warehouse, build_dimensions(source, build_time(run_date)))
+    store_models(warehouse, build_dimensions(source, build_time(run_date)), run_date)
     return corrections.infer_members(warehouse, source, run_date)
 
 
@@ -188,7 +242,9 @@ def transactional_booking_changes(
 ) -> DataFrame:
     """Update and delete stored flight bookings, with one statement failing and rolled back."""
     table = Warehouse.temporary(spark).staging("flight_bookings")
-    table.replace(read_table(spark, folder, "flight_bookings"))
+    is_ahead = F.col("departure_date") > run_date.isoformat()
+    part = F.when(is_ahead & F.col("departure_date").rlike(DATE_FORM), "ahead").otherwise("past")
+    table.replace(read_table(spark, folder, "flight_bookings"), part)
     return drills.rollback_drill(table, drills.repricing_statements(run_date))
 
 

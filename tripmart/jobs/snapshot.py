@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.clock import build_time
+from tripmart.clock import BUILD_TIME, build_time
 from tripmart.functions.dates import date_literal
 from tripmart.jobs.daily import built_model
 from tripmart.operators import history
@@ -59,12 +59,16 @@ def replay_extracts(warehouse: Warehouse, extracts: Mapping[Snapshot, DataFrame]
     """Run the history job for each date of earlier extracts in turn, and account for each run."""
 
     def replay(snapshot: Snapshot) -> list[tuple]:
-        runs = []
-        for run_date in distinct_dates(extracts[snapshot], "extract_date"):
-            rows = dimension_on(snapshot, extracts[snapshot], run_date)
-            figures = run_snapshots(warehouse, run_date, {snapshot: rows})[snapshot]
-            runs.append((snapshot.name, run_date, *[figures[name] for name in RUN_FIGURES]))
-        return runs
+        day = F.col("extract_date")
+        built_at = day.cast("timestamp_ntz") + F.expr(f"INTERVAL '{BUILD_TIME}' HOUR TO SECOND")
+        rows = extracts[snapshot].select(*snapshot.dimension.columns(built_at), day.alias("run_date"))
+        runs = {each: warehouse.mark(snapshot.name, each) for each in distinct_dates(rows, "run_date")}
+        due = [run_date for run_date, figures in runs.items() if figures is None]
+        for run_date, figures in snapshot.merge_runs(warehouse.snapshot(snapshot.name), rows, due):
+            warehouse.set_mark(snapshot.name, run_date, figures)
+            logger.info("%s for %s: %s", snapshot.name, run_date, figures)
+            runs[run_date] = figures
+        return [(snapshot.name, each, *map(runs[each].get, RUN_FIGURES)) for each in runs]
 
     replayed = run_concurrently(warehouse.spark, replay, extracts)
     figure_columns = ", ".join(f"{name} bigint" for name in RUN_FIGURES)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import time_literal
 from tripmart.functions.keys import surrogate_key
+from tripmart.operators.frames import union_all
 
 NEW = "new"
 ABSENT = "absent"
@@ -23,14 +24,9 @@ UNCHANGED = "unchanged"
 def side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key, with its whole ``old`` and ``new`` row as structs, null where missing.
 
-    ``old`` has each key once. Copies in ``new`` count once; ``conflicting`` tells whether it
-    holds different rows for the key.
+    ``old`` has each key once, and copies in ``new`` count once.
     """
-    incoming = (
-        new.select(key, F.struct(*new.columns).alias("row"))
-        .groupBy(key)
-        .agg(F.min("row").alias("new"), (F.min("row") != F.max("row")).alias("conflicting"))
-    )
+    incoming = new.distinct().select(key, F.struct(*new.columns).alias("new"))
     return old.select(key, F.struct(*old.columns).alias("old")).join(incoming, key, "full")
 
 
@@ -50,46 +46,59 @@ def history_action(tracked: Sequence[str]) -> Column:
     )
 
 
-def version_stamps(key: str, run_time: datetime) -> dict[str, Column]:
-    """The four columns that make a row a version opened at ``run_time``."""
-    now = time_literal(run_time)
+def version_stamps(key: str, start: Column) -> dict[str, Column]:
+    """The four columns that make a row a version opened at ``start``."""
     return {
-        "dbt_scd_id": surrogate_key(key, now),
-        "dbt_updated_at": now,
-        "dbt_valid_from": now,
+        "dbt_scd_id": surrogate_key(key, start),
+        "dbt_updated_at": start,
+        "dbt_valid_from": start,
         "dbt_valid_to": F.lit(None).cast("timestamp_ntz"),
     }
 
 
-def advance_history(
-    open_versions: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    run_time: datetime,
+def detect_changes(
+    open_versions: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """The versions that are open after a run, and those that it closes.
+    """The ``action`` for each key on each ``run_date`` of the incoming rows.
 
-    A new key opens a version. A change in a tracked column closes the open version and opens
-    another. Otherwise the open version stays as it is, even if other columns changed or the key
-    is missing. Each row also has its key's ``action`` and whether the input was ``conflicting``.
-    Versions closed earlier play no part, so a run doesn't slow down as the history grows.
+    A key is ``new``, or ``changed`` if a tracked column differs from its last state, or else
+    ``unchanged``. ``conflicting`` tells whether the date holds different rows for it. Only keys and
+    64-bit digests are shuffled, and a key has one of those for each date, however often it is
+    repeated. Closed versions play no part, so a run doesn't slow down as the history grows.
     """
-    opened = F.col("new")
-    for name, stamp in version_stamps(key, run_time).items():
-        opened = opened.withField(name, stamp)
-    closed = F.col("old").withField("dbt_valid_to", time_literal(run_time))
-    versions = (
-        F.when(F.col("action") == NEW, F.array(opened))
-        .when(F.col("action") == CHANGED, F.array(closed, opened))
-        .otherwise(F.array("old"))
+    state, row = _digest(tracked), _digest(incoming.columns)
+    sightings = incoming.groupBy(key, "run_date").agg(
+        F.min(state).alias("state"), (F.min(row) != F.max(row)).alias("conflicting")
     )
-    compared = side_by_side(open_versions, incoming, key)
-    return compared.withColumn("action", history_action(tracked)).select(
-        F.inline(versions), "action", "conflicting"
+    before = F.lag("state").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("run_date")))
+    action = F.when(before.isNull(), NEW).when(before != F.col("state"), CHANGED).otherwise(UNCHANGED)
+    return (
+        union_all([sightings, open_versions.select(key, state.alias("state"))])
+        .select(key, "run_date", action.alias("action"), "conflicting")
+        .where(F.col("run_date").isNotNull())
     )
 
 
+def advance_history(
+    open_versions: DataFrame, changes: DataFrame, key: str, run_time: datetime
+) -> DataFrame:
+    """The versions that are open after a run, and those that it closes.
+
+    Each of the ``changes``, one row for a new or changed key, opens a version and closes the key's
+    open one. All other versions stay as they are, even if untracked columns have changed since.
+    """
+    now = time_literal(run_time)
+    ends = changes.select(F.col(key).alias("_key"), now.alias("_end"))
+    ended = open_versions.join(ends, F.col(key).eqNullSafe(F.col("_key")), "left")
+    ended = ended.withColumn("dbt_valid_to", F.col("_end")).select(*open_versions.columns)
+    return ended.unionByName(changes.withColumns(version_stamps(key, now)))
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """A hash skips nulls, so which values are null is hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def versions_from_extracts(
     extracts: DataFrame, key: str, tracked: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:

@@ -41,12 +41,16 @@ class Dimension:
 
     def build(self, rows: DataFrame, built_at: datetime) -> DataFrame:
         """The dimension for rows of its source table, stamped with the run's wall clock time."""
-        return rows.select(
+        return rows.select(*self.columns(time_literal(built_at)))
+
+    def columns(self, built_at: Column) -> list[Column | str]:
+        """What makes a row of the source table a row of the dimension."""
+        return [
             surrogate_key(self.id_column).alias(self.surrogate_key),
             F.col(self.id_column).alias(self.natural_key),
             *self.attributes,
             *_audit_stamps(built_at),
-        )
+        ]
 
 
 CUSTOMERS = Dimension("dim_customers", "customers", "customer_id")
@@ -74,9 +78,9 @@ def build_calendar(spark: SparkSession, run_date: date, built_at: datetime) -> D
         F.dayofmonth("date_id").alias("day"),
         F.weekofyear("date_id").alias("week"),
         F.rpad(F.date_format("date_id", "EEEE"), DAY_NAME_WIDTH, " ").alias("day_of_week"),
-        *_audit_stamps(built_at),
+        *_audit_stamps(time_literal(built_at)),
     )
 
 
-def _audit_stamps(built_at: datetime) -> list[Column]:
-    return [time_literal(built_at).alias(name) for name in ("created_at", "updated_at")]
+def _audit_stamps(built_at: Column) -> list[Column]:
+    return [built_at.alias(name) for name in ("created_at", "updated_at")]

@@ -114,7 +114,7 @@ def parameter_booking_search(
     spark: SparkSession, folder: str, searches: Sequence[tuple] = SAVED_SEARCHES
 ) -> DataFrame:
     """The flight bookings that each saved search finds, its values bound as parameters."""
-    flights = _flights(spark, folder)
+    flights = read_table(spark, folder, "flight_bookings")
     return union_all(
         reports.search_bookings(flights, *search).select(F.lit(number).alias("search_id"), "*")
         for number, search in enumerate(searches, start=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import snapshot_time
+from tripmart.functions.dates import date_literal, time_literal
 from tripmart.operators import history
 from tripmart.operators.frames import empty_frame
+from tripmart.operators.joins import lookup
 from tripmart.plans.dimensions import CUSTOMERS, HOTELS, Dimension
 from tripmart.sources.schemas import SOURCE_SCHEMAS
-from tripmart.storage.tables import StoredTable, observed
+from tripmart.storage.scratch import materialize, materialize_by
+from tripmart.storage.tables import StoredTable
 
 OPEN = "open"
 RUN_FIGURES = ["new_keys", "changed_keys", "unchanged_keys", "absent_keys", "total_versions"]
@@ -27,20 +31,22 @@ class ConflictingRows(ValueError):
 class Snapshot:
     """The history of a dimension; a change in a ``tracked`` column makes a new version.
 
-    ``extracts`` names the input table that holds the dimension's earlier extracts.
+    ``extracts`` names the input table that holds the dimension's earlier extracts, and
+    ``taken_over`` the one with its history as another warehouse kept it.
     """
 
     name: str
     dimension: Dimension
     tracked: tuple[str, ...]
     extracts: str
+    taken_over: str
 
     def read(self, table: StoredTable, part: str | None = None) -> DataFrame:
         """The stored versions, or only those of one part; none before the first run."""
         if table.exists():
             return table.read(part=part)
         source = empty_frame(table.spark, SOURCE_SCHEMAS[self.dimension.source])
-        stamps = history.version_stamps(self.dimension.natural_key, datetime.min)
+        stamps = history.version_stamps(self.dimension.natural_key, time_literal(datetime.min))
         return self.dimension.build(source, datetime.min).withColumns(stamps)
 
     def merge(self, table: StoredTable, rows: DataFrame, run_date: date) -> dict[str, int]:
@@ -48,44 +54,93 @@ class Snapshot:
 
         Only the part with the open versions is rewritten. Those that the run closes go into a
         part of their own, which never changes again. Repeating the latest run does nothing, and
-        an earlier date is refused. Returns the ``RUN_FIGURES``, counted during the write.
+        an earlier date is refused. Returns the ``RUN_FIGURES``.
         """
-        base = table.version()
-        latest_run = base.note.get("run_date", "")
-        if latest_run == run_date.isoformat():
-            return base.note["figures"]
-        if latest_run > run_date.isoformat():
-            raise ValueError(f"{self.name} already holds {latest_run}, later than {run_date}")
-
-        key, run_time = self.dimension.natural_key, snapshot_time(run_date)
-        open_versions = self.read(table, OPEN)
-        versions = history.advance_history(open_versions, rows, key, self.tracked, run_time)
-
-        is_open = F.col("dbt_valid_to").isNull()
-        keys_by_action = {
-            f"{action}_keys": is_open & (F.col("action") == action)
-            for action in (history.NEW, history.CHANGED, history.UNCHANGED, history.ABSENT)
-        }
-        versions, observation = observed(versions, conflicts=F.col("conflicting"), **keys_by_action)
-        part = F.when(is_open, OPEN).otherwise(f"closed-{run_date}")
-        staged = table.stage_by(versions.select(*open_versions.columns), part)
-
-        counts = observation.get
-        if counts["conflicts"]:
-            raise ConflictingRows(f"the {self.dimension.source} of {run_date} disagree on some id")
-        figures = {name: counts[name] for name in keys_by_action}
-        versions_before = base.note["figures"]["total_versions"] if base.number else 0
-        figures["total_versions"] = versions_before + counts["new_keys"] + counts["changed_keys"]
-        note = {"run_date": run_date.isoformat(), "figures": figures}
-        table.commit(base, open_versions.schema, {**base.parts, **staged}, note)
-        return figures
+        dated = rows.withColumn("run_date", date_literal(run_date))
+        return dict(self.merge_runs(table, dated, [run_date]))[run_date]
+
+    def merge_runs(
+        self, table: StoredTable, rows: DataFrame, run_dates: Sequence[date]
+    ) -> Iterator[tuple[date, dict[str, int]]]:
+        """As ``merge``, for rows with a ``run_date``: commit each date in turn and report it.
+
+        The rows are read twice, however many dates there are: once to compare keys and digests,
+        and once to fetch the few that open a version.
+        """
+        note = table.version().note
+        latest_run = date.fromisoformat(note.get("run_date", date.min.isoformat()))
+        if min(run_dates, default=latest_run) < latest_run:
+            raise ValueError(f"{self.name} already holds {latest_run}, later than {min(run_dates)}")
+        if latest_run in run_dates:
+            yield latest_run, note["figures"]
+        due = sorted(run_date for run_date in run_dates if run_date > latest_run)
+        if not due:
+            return
+
+        key = self.dimension.natural_key
+        rows = rows.where(F.col("run_date").isin(*map(date_literal, due)))
+        found = materialize(history.detect_changes(self.read(table, OPEN), rows, key, self.tracked))
+        opening = found.where(F.col("action") != history.UNCHANGED).select(key, "run_date")
+        changes = lookup(rows, opening, opening.columns, "inner", nulls_match=True).distinct()
+        changes = materialize_by(changes, "run_date")
+        counts = _count_actions(found)
+        open_keys, versions = self._size(table)
+
+        for run_date in due:
+            conflicts, new, changed, unchanged = counts.get(run_date, (0, 0, 0, 0))
+            if conflicts:
+                raise ConflictingRows(f"the {self.dimension.source} of {run_date} disagree on an id")
+            absent = open_keys - changed - unchanged
+            open_keys, versions = open_keys + new, versions + new + changed
+            figures = dict(zip(RUN_FIGURES, [new, changed, unchanged, absent, versions]))
+            own = changes.where(F.col("run_date") == date_literal(run_date)).drop("run_date")
+            after = history.advance_history(self.read(table, OPEN), own, key, snapshot_time(run_date))
+            store_versions(table, after, run_date, figures)
+            yield run_date, figures
+
+    def _size(self, table: StoredTable) -> tuple[int, int]:
+        """The open versions and all versions, from the last run's figures unless edited since."""
+        note = table.version().note
+        if note.get("edited"):
+            return self.read(table, OPEN).count(), self.read(table).count()
+        *keys, versions = (note.get("figures", {}).get(name, 0) for name in RUN_FIGURES)
+        return sum(keys), versions
+
+
+def store_versions(
+    table: StoredTable,
+    versions: DataFrame,
+    run_date: date,
+    figures: dict[str, int],
+    afresh: bool = False,
+) -> None:
+    """Commit the open versions and those that a run date closed, or ``afresh`` a whole history."""
+    part = F.when(F.col("dbt_valid_to").isNull(), OPEN).otherwise(f"closed-{run_date}")
+    note = {"run_date": str(run_date), "figures": figures, "managed_columns": ["dbt_valid_to"]}
+    dropped = table.version().parts if afresh else [OPEN]
+    table.replace_parts(versions, part, dropped, edited=False, **note)
+
+
+def _count_actions(found: DataFrame) -> dict[date, tuple[int, ...]]:
+    """For each run date its conflicting, new, changed and unchanged keys."""
+    actions = [F.col("action") == name for name in (history.NEW, history.CHANGED, history.UNCHANGED)]
+    counts = found.groupBy("run_date").agg(*map(F.count_if, [F.col("conflicting"), *actions]))
+    return {row.run_date: row[1:] for row in counts.collect()}
 
 
 CUSTOMER_SNAPSHOT = Snapshot(
-    "dim_customer_snapshot", CUSTOMERS, ("customer_country",), "customer_extracts"
+    "dim_customer_snapshot",
+    CUSTOMERS,
+    ("customer_country",),
+    "customer_extracts",
+    "customer_history",
 )
 HOTEL_SNAPSHOT = Snapshot(
-    "dim_hotel_snapshot", HOTELS, ("city", "country", "hotel_score"), "hotel_extracts"
+    "dim_hotel_snapshot",
+    HOTELS,
+    ("city", "country", "hotel_score"),
+    "hotel_extracts",
+    "hotel_history",
 )
 
 SNAPSHOTS = (CUSTOMER_SNAPSHOT, HOTEL_SNAPSHOT)

@@ -7,14 +7,17 @@ from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.clock import build_time
+from tripmart.clock import CALENDAR_START, build_time
+from tripmart.functions.dates import calendar_day, date_literal
 from tripmart.operators.frames import union_all
 from tripmart.plans.dimensions import DIMENSIONS, build_calendar
 from tripmart.plans.facts import FLIGHT_LINKS, HOTEL_LINKS, daily_fact, flight_fact, hotel_fact
+from tripmart.plans.placeholders import placeholders
 from tripmart.session import run_concurrently
+from tripmart.storage.dated import table_for_run
 from tripmart.storage.warehouse import Warehouse
 
 CALENDAR = "dim_date"
@@ -22,6 +25,12 @@ FLIGHT_FACT = "fact_flight_bookings"
 HOTEL_FACT = "fact_hotel_bookings"
 DAILY_FACT = "fact_daily_bookings"
 
+MODELS = (*(each.name for each in DIMENSIONS), CALENDAR, FLIGHT_FACT, HOTEL_FACT, DAILY_FACT)
+
+# The booking facts are stored in one part for each year of these dates, and one for all others.
+FACT_DAYS = {FLIGHT_FACT: "departure_date", HOTEL_FACT: "check_in_date"}
+OFF_CALENDAR = "off-calendar"
+
 # The columns that are null in a fact row that found no match in a dimension.
 LINK_COLUMNS = {
     FLIGHT_FACT: [f"sk_{column}" for column in FLIGHT_LINKS],
@@ -44,31 +53,64 @@ def rebuild_models(
     staging: Mapping[str, DataFrame],
     run_date: date,
     built_at: datetime | None = None,
+    infer_members: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace all nine models, and return them as stored.
 
     Dimensions come first, then the booking facts, then the daily fact, each step reading what the
-    one before has stored. A model whose build fails stays readable as it was.
+    one before has stored. A model whose build fails stays readable as it was. With
+    ``infer_members``, the dimensions get a placeholder for each id that only bookings know.
     """
     built_at = built_at or build_time(run_date)
+    dimensions = build_dimensions(staging, built_at)
+    for dimension in DIMENSIONS if infer_members else ():
+        known = dimensions[dimension.name]
+        dimensions[dimension.name] = known.union(placeholders(dimension, known, staging, built_at))
     calendar = {CALENDAR: build_calendar(warehouse.spark, run_date, built_at)}
-    dimensions = store_models(warehouse, build_dimensions(staging, built_at) | calendar)
-    facts = store_models(
-        warehouse,
-        {
-            FLIGHT_FACT: flight_fact(staging["flight_bookings"], dimensions),
-            HOTEL_FACT: hotel_fact(staging["hotel_bookings"], dimensions),
-        },
-    )
+    dimensions = store_models(warehouse, dimensions | calendar, run_date)
+    facts = {
+        FLIGHT_FACT: flight_fact(staging["flight_bookings"], dimensions),
+        HOTEL_FACT: hotel_fact(staging["hotel_bookings"], dimensions),
+    }
+    facts = store_models(warehouse, facts, run_date)
     daily = daily_fact(facts[FLIGHT_FACT], facts[HOTEL_FACT], run_date)
-    return dimensions | facts | store_models(warehouse, {DAILY_FACT: daily})
+    return dimensions | facts | store_models(warehouse, {DAILY_FACT: daily}, run_date)
+
+
+def store_models(
+    warehouse: Warehouse, models: Mapping[str, DataFrame], run_date: date
+) -> dict[str, DataFrame]:
+    """Store a run date's models that don't depend on each other, and return them as stored.
+
+    Each replaces the current model, unless that is of a later date.
+    """
+
+    def store(name: str) -> DataFrame:
+        table, note = table_for_run(warehouse.model(name), run_date), {"run_date": str(run_date)}
+        if day := FACT_DAYS.get(name):
+            return table.replace(models[name], _year(day, run_date), managed_columns=[day], **note)
+        return table.replace(models[name], **note)
+
+    return run_concurrently(warehouse.spark, store, models)
+
+
+def read_period(warehouse: Warehouse, fact: str, first: date, last: date) -> DataFrame:
+    """A booking fact's rows of a period, without even listing the files of other years."""
+    table = warehouse.model(fact)
+    version = table.version()
+    is_on_calendar = first >= CALENDAR_START and str(last) <= version.note.get("run_date", "")
+
+    def may_hold(part: str) -> bool:
+        if part.isdecimal():
+            return first.year <= int(part) <= last.year
+        return not (part == OFF_CALENDAR and is_on_calendar)
+
+    rows = table.read(version.only(set(filter(may_hold, version.parts))))
+    return rows.where(F.col(FACT_DAYS[fact]).between(date_literal(first), date_literal(last)))
 
 
-def store_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace models that don't depend on each other, and return them as stored."""
-    return run_concurrently(
-        warehouse.spark, lambda name: warehouse.model(name).replace(models[name]), models
-    )
+def _year(day: str, run_date: date) -> Column:
+    return F.coalesce(F.year(calendar_day(F.col(day), run_date)).cast("string"), F.lit(OFF_CALENDAR))
 
 
 def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:

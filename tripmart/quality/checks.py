@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -37,12 +37,15 @@ class DataTest:
 
 
 def key_findings(
-    tables: Mapping[str, DataFrame], parents: Mapping[TableColumn, TableColumn | None]
+    tables: Mapping[str, DataFrame],
+    parents: Mapping[TableColumn, TableColumn | None],
+    only_nulls: Collection[TableColumn] = (),
 ) -> DataFrame:
     """Nulls, repeats and orphans in each of the columns that ``parents`` lists.
 
     ``repeated_values`` counts the non-null values held by several rows. ``orphan_rows`` and
-    ``orphan_values`` count non-null values that the column's parent lacks, if it has one.
+    ``orphan_values`` count non-null values that the column's parent lacks, if it has one. Of the
+    columns in ``only_nulls`` no value is looked at.
 
     Each table is read once and counted by value before the shuffle, so a hot key is one row. A
     value then meets its parent in a window of at most one row for each column.
@@ -58,6 +61,7 @@ def key_findings(
     in_parent = F.bool_or(F.col("column_id") == F.col("parent_id")).over(same_value)
     figures = (
         columns.cells(tables)
+        .where(is_null | ~F.col("column_id").isin([columns.ids[each] for each in only_nulls]))
         .groupBy("column_id", *VALUE)
         .count()
         .withColumn("parent_id", F.get(F.lit(parent_ids), "column_id"))
@@ -86,13 +90,9 @@ def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
             raise ValueError(f"{test.model}.{test.column} refers to two parents")
         parents[test.model, test.column] = known or test.parent
 
-    # A column that is only tested for nulls needs no shuffle of its values.
     by_value = {(test.model, test.column) for test in tests if test.test != NOT_NULL}
-    tables = dict(models)
-    for model, column in sorted(parents.keys() - by_value - set(parents.values())):
-        tables[model] = tables[model].withColumn(column, F.when(F.col(column).isNotNull(), 0))
-
-    findings = key_findings(tables, parents).withColumnRenamed("table_name", "model")
+    only_nulls = sorted(parents.keys() - by_value - set(parents.values()))
+    findings = key_findings(models, parents, only_nulls).withColumnRenamed("table_name", "model")
     declared = literal_frame(
         findings.sparkSession,
         [(test.model, test.column, test.test) for test in tests],

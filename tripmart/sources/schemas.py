@@ -99,7 +99,21 @@ FEED_SCHEMAS = {
     "raw_records": _columns(record_id=INTEGER, run_date=DAY, file_name=TEXT, record_text=TEXT),
 }
 
-SCHEMAS = {**SOURCE_SCHEMAS, **FEED_SCHEMAS}
+
+def _versions(table: str) -> StructType:
+    id_column, *attributes = SOURCE_SCHEMAS[table]
+    keys = {"version_id": INTEGER, f"sk_{id_column.name}": TEXT, f"nk_{id_column.name}": INTEGER}
+    validity = _columns(dbt_valid_from=WALL_CLOCK, dbt_valid_to=WALL_CLOCK)
+    return StructType([*_columns(**keys), *attributes, *validity])
+
+
+# Type 2 histories taken over from another warehouse, numbered in the order of their writing.
+HISTORY_SCHEMAS = {"customer_history": _versions("customers"), "hotel_history": _versions("hotel")}
+
+SCHEMAS = {**SOURCE_SCHEMAS, **FEED_SCHEMAS, **HISTORY_SCHEMAS}
+
+# The source tables that branches share with the head office, and so don't deliver.
+SHARED_TABLES = ("aircrafts", "airlines", "airports")
 
 FLIGHT_COLUMNS = SOURCE_SCHEMAS["flight_bookings"].names
 FLIGHT_KEY = ["trip_id", "flight_number", "seat_number"]

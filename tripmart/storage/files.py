@@ -39,6 +39,13 @@ class SharedPath:
         visible = (name for name in names if not name.startswith((".", "_")))
         return sorted(name for name in visible if name.startswith(prefix))
 
+    def largest_file_bytes(self) -> int:
+        """The size of this file, or of the largest in this folder or matching this pattern."""
+        file_system, path = self._resolve()
+        matches = file_system.globStatus(path) or []
+        entries = (entry for match in matches for entry in file_system.listStatus(match.getPath()))
+        return max((entry.getLen() for entry in entries), default=0)
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         file_system, path = self._resolve()

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import or_zero
-from tripmart.storage.tables import StoredTable
+from tripmart.operators.frames import union_all
+from tripmart.storage.tables import StoredTable, Version
 
 LAYER = "_layer"
 MAX_LAYERS = 16
 
+_BOTTOM = "all"
+
 
 class KeyedTable:
     """A stored table in which an upsert replaces all rows of the keys it brings.
@@ -21,7 +24,8 @@ class KeyedTable:
     Changed keys are scattered over all files, so rewriting files would rewrite the whole table
     for every batch. An upsert instead stores its rows as a layer over the earlier ones, and
     reading takes each key from its top layer. Once there are ``max_layers``, they are folded
-    into one. Key columns must not be null.
+    into one. Key columns must not be null. The first is an integer id, by whose ranges the layers
+    are stored, so that looking up a few keys reads a few files.
     """
 
     def __init__(self, stored: StoredTable, key: Sequence[str], max_layers: int = MAX_LAYERS):
@@ -30,27 +34,36 @@ class KeyedTable:
         self.max_layers = max_layers
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``among``."""
-        version = self.stored.version()
+        """The current rows, or only those that match ``among`` in the key columns that it has."""
+        version = self._version(among)
         stored = self.stored.read(version)
         rows = self._restricted(stored, among)
-        if len(version.parts) > 1:
+        if version.without(_BOTTOM).parts:
             # The upper layers are read on their own, so that Spark sees how small they are.
-            upper_layers = self.stored.read(version.only(list(version.parts)[1:]))
-            top = upper_layers.groupBy(*self.key).agg(F.max(LAYER).alias("_top"))
+            upper_layers = self.stored.read(version.without(_BOTTOM))
+            top = upper_layers.groupBy(*self.key).agg(F.max(F.abs(LAYER)).alias("_top"))
             rows = rows.join(top, self.key, "left").where(F.col(LAYER) == or_zero("_top"))
         return rows.select(*stored.drop(LAYER).columns)
 
     def read_layers(self, among: DataFrame | None = None) -> DataFrame:
         """As ``read``, but with superseded rows too: cheaper if the caller picks the latest."""
-        return self._restricted(self.stored.read(), among).drop(LAYER)
+        stored = self.stored.read(self._version(among)).where(F.col(LAYER) >= 0)
+        return self._restricted(stored, among).drop(LAYER)
 
-    def upsert(self, rows: DataFrame, **note: Any) -> None:
-        """Make ``rows`` the only rows of their keys, all at once."""
-        layers = len(self.stored.version().parts)
-        self.stored.append(rows.withColumn(LAYER, F.lit(layers)), key=self.key, **note)
-        if layers + 1 >= self.max_layers:
-            self.replace(self.read(), **note)
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None, **note: Any) -> None:
+        """Make ``rows`` the only rows of their keys and of the ``outdated`` ones, all at once."""
+        version = self.stored.version()
+        layer = version.note.get("layers", len(version.parts))
+        if not layer:
+            self.replace(rows, **note)
+            return
+        rows = rows.withColumn(LAYER, F.lit(layer))
+        if outdated is not None:
+            # A row with a negated layer hides the older rows of its key, and is never read itself.
+            rows = union_all([rows, outdated.select(*self.key, F.lit(-layer).alias(LAYER))])
+        self.stored.append(rows, f"layer-{layer}", self.key[0], layers=layer + 1, **note)
+        if layer + 1 >= self.max_layers:
+            self.replace(self.read(), **{**version.note, **note})
 
     def combine(
         self, rows: DataFrame, reducer: Callable[[DataFrame], DataFrame], **note: Any
@@ -62,12 +75,19 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole table, in a single layer."""
-        self.stored.replace(rows.withColumn(LAYER, F.lit(0)), key=self.key, **note)
+        base, rows = self.stored.version(), rows.withColumn(LAYER, F.lit(0))
+        parts = self.stored.stage_ranges(rows, _BOTTOM, self.key[0])
+        self.stored.commit(base, rows.schema, parts, {**note, "key": self.key, "layers": 1})
+
+    def _version(self, among: DataFrame | None) -> Version:
+        version = self.stored.version()
+        return version if among is None else version.near(among, self.key[0])
 
     def _restricted(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
         if among is None:
             return rows
-        return rows.join(among.select(*self.key).distinct(), self.key, "left_semi")
+        shared = [column for column in self.key if column in among.columns]
+        return rows.join(among.select(*shared).distinct(), shared, "left_semi")
 
 
 def current_rows(table: StoredTable) -> DataFrame:

@@ -26,6 +26,14 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """As ``materialize``, in one folder for each value of a column, to be read value by value."""
+    spark = rows.sparkSession
+    path = str(scratch_folder(spark, "step") / "rows")
+    rows.write.parquet(path, partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """As ``materialize``, also counting on the way the rows, or those that meet a condition."""
     observation = Observation()

@@ -41,8 +41,8 @@ class Screened:
         """Add the accepted rows to the table, in place of any earlier part of that name."""
         base = table.version()
         schema = conform(self.rows.select(*self.columns), base.schema or self.schema).schema
-        kept = {name: folder for name, folder in base.parts.items() if name != part}
-        table.commit(base, schema, kept | self.stage(table, quarantine, F.lit(part), [part]), note)
+        parts = {**base.without(part).parts, **self.stage(table, quarantine, F.lit(part), [part])}
+        table.commit(base, schema, parts, {**base.note, **note})
 
     def stage(
         self, table: StoredTable, quarantine: StoredTable, part: Column, parts: Sequence[str]

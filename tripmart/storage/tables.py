@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tripmart.functions.text import quoted
 from tripmart.operators.frames import empty_frame
 from tripmart.storage.files import SharedPath
+from tripmart.storage.ranges import parts_near, ranged_part, whole_part
 
 _PART = "table_part"
 
@@ -49,8 +50,12 @@ class Version:
         return Version(self.number, self.schema, parts, self.note)
 
     def without(self, name: str) -> Version:
-        """This state apart from one part."""
-        return self.only(self.parts.keys() - {name})
+        """This state apart from one part, in all its ranges."""
+        return self.only({part for part in self.parts if whole_part(part) != name})
+
+    def near(self, rows: DataFrame, column: str) -> Version:
+        """This state as far as it may share ids with the rows, if it is stored by ranges of them."""
+        return self.only(set(parts_near(list(self.parts), rows, column)))
 
 
 class StoredTable:
@@ -90,36 +95,41 @@ class StoredTable:
         """The rows that the table held at an earlier commit."""
         return self.read(self.version(number))
 
-    def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(self, rows: DataFrame, part: Column | None = None, **note: Any) -> DataFrame:
+        """Make ``rows`` the whole table, in the parts that ``part`` names; return them as stored."""
         base = self.version()
-        return self.read(self.commit(base, rows.schema, {"all": self.stage(rows)}, note))
+        parts = {"all": self.stage(rows)} if part is None else self.stage_by(rows, part)
+        return self.read(self.commit(base, rows.schema, parts, note))
 
-    def append(self, rows: DataFrame, part: str | None = None, **note: Any) -> DataFrame:
-        """Add rows without touching the stored ones, and return the added rows as stored.
+    def append(
+        self, rows: DataFrame, part: str | None = None, ranged_by: str | None = None, **note: Any
+    ) -> DataFrame:
+        """Add rows without touching the stored ones or their note, and return them as stored.
 
         Columns are matched by name and must be exactly the table's. Appending under a ``part``
-        name used before replaces that part, so a repeated delivery isn't doubled.
+        name used before replaces that part, so a repeated delivery isn't doubled. ``ranged_by``
+        names an id column by whose ranges the part is divided.
         """
         base = self.version()
         if base.schema is not None:
             rows = conform(rows, base.schema)
         part = part or f"append-{base.number + 1}"
-        parts = {**base.parts, part: self.stage(rows)}
-        return self.read(self.commit(base, rows.schema, parts, note), part)
+        staged = self.stage_ranges(rows, part, ranged_by)
+        parts = {**base.without(part).parts, **staged}
+        return self.read(self.commit(base, rows.schema, parts, {**base.note, **note}).only(staged))
 
     def replace_parts(
         self, rows: DataFrame, part: Column, dropped: Container[str] = (), **note: Any
     ) -> DataFrame:
         """Store each row in the part that an expression names, and return the rows as stored.
 
-        Those parts are replaced and the ``dropped`` ones go; all others stay untouched.
+        Those parts are replaced and the ``dropped`` ones go; all others and the note stay.
         """
         base = self.version()
         kept = {name: folder for name, folder in base.parts.items() if name not in dropped}
         if kept:
             rows = conform(rows, base.schema)
-        staged = self.stage_by(rows, part)
+        staged, note = self.stage_by(rows, part), {**base.note, **note}
         return self.read(self.commit(base, rows.schema, kept | staged, note).only(staged))
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
@@ -134,6 +144,13 @@ class StoredTable:
         names = (self.path / folder).names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
+    def stage_ranges(self, rows: DataFrame, part: str, column: str | None) -> dict[str, str]:
+        """Stage a part in one folder for each range of an id column, or whole without a column."""
+        if column is None:
+            return {part: self.stage(rows)}
+        gathered = rows.withColumn(_PART, ranged_part(part, column)).hint("rebalance", _PART)
+        return self.stage_by(gathered, F.col(_PART))
+
     def commit(
         self, base: Version, schema: StructType, parts: Mapping[str, str], note: Mapping[str, Any]
     ) -> Version:

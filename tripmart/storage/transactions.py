@@ -3,33 +3,53 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import quoted
+from tripmart.operators.joins import lookup
+from tripmart.session import run_concurrently
 from tripmart.sources.sql import run_query
-from tripmart.storage.tables import ColumnMismatch, StoredTable, conform, observed
+from tripmart.storage.scratch import materialize
+from tripmart.storage.tables import ColumnMismatch, StoredTable, Version, conform, observed
 
 logger = logging.getLogger(__name__)
 
 Parameters = Mapping[str, Any] | None
 
+# The folder of a stored file within its table, as the table's parts name it.
+_FOLDER = r".*/(data/[0-9a-f]{32}(?:/[^/]+)?)/[^/]+$"
+
+
+class Refused(ValueError):
+    """A statement would break what the table's own job relies on."""
+
 
 class Transaction:
     """Statements that see each other's effects, while readers see none until the commit.
 
     Conditions and new values are Spark SQL expressions, in which ``:name`` marks a bound
-    parameter. Each statement returns the number of rows it affected.
+    parameter. ``among`` narrows a statement to the rows that match one of its rows in all of its
+    columns. Each statement returns the number of rows it affected.
+
+    Only the parts that hold a match are rewritten, under their old names, and the table's note
+    stays, so the job that wrote the table can go on with it. Tables that follow a feed or a stream
+    are refused, as is whatever would put a row in the wrong one of a job's parts.
     """
 
     def __init__(self, table: StoredTable):
         self._table = table
         self._pending = table.version()
+        if self._pending.schema is None:
+            raise FileNotFoundError(f"no table has been stored at {table.path}")
+        if self._pending.note.keys() & {"key", "batch"}:
+            raise Refused(f"{table.path} follows a feed; send the change through that")
 
     def read(self) -> DataFrame:
         """The table as the statements so far have left it."""
@@ -37,49 +57,85 @@ class Transaction:
 
     def insert(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name."""
-        rows, counts = observed(conform(rows, self.read().schema))
+        self._check_settable(self._pending.schema.names)
+        rows, counts = observed(conform(rows, self._pending.schema))
         folder = self._table.stage(rows)
         self._pending = replace(self._pending, parts={**self._pending.parts, folder: folder})
         return counts.get["rows"]
 
     def update(
-        self, values: Mapping[str, str], where: str = "true", parameters: Parameters = None
+        self,
+        values: Mapping[str, str],
+        where: str = "true",
+        parameters: Parameters = None,
+        among: DataFrame | None = None,
     ) -> int:
         """Set columns in the matching rows. Every expression sees the row's old values."""
         types = dict(self.read().dtypes)
         if unknown := sorted(set(values) - set(types)):
             raise ColumnMismatch(f"the table has no columns {unknown}")
+        self._check_settable(values)
         columns = [
             f"IF(_matches, CAST(({values[name]}) AS {kind}), {quoted(name)}) AS {quoted(name)}"
             if name in values
             else quoted(name)
             for name, kind in types.items()
         ]
-        rows, counts = self._select(columns, where, parameters)
-        self._rewrite(rows)
-        return counts.get["matches"]
+        return self._rewrite(columns, "true", where, parameters, among)
 
-    def delete(self, where: str, parameters: Parameters = None) -> int:
+    def delete(
+        self, where: str = "true", parameters: Parameters = None, among: DataFrame | None = None
+    ) -> int:
         """Remove the matching rows. A condition that is null doesn't match."""
-        rows, counts = self._select(list(map(quoted, self.read().columns)), where, parameters)
-        self._rewrite(rows.where(~F.col("_matches")))
-        return counts.get["matches"]
+        columns = list(map(quoted, self._pending.schema.names))
+        return self._rewrite(columns, "NOT _matches", where, parameters, among)
 
     def commit(self) -> None:
         """Show all effects to readers in one step."""
-        self._table.commit(self._pending, self._pending.schema, self._pending.parts, {})
-
-    def _select(self, columns: list[str], where: str, parameters: Parameters):
-        query = (
-            f"SELECT {', '.join(columns)}, _matches "
-            f"FROM (SELECT *, ({where}) IS TRUE AS _matches FROM target)"
-        )
-        rows = run_query(self._table.spark, query, parameters, {"target": self.read()})
-        return observed(rows, matches=F.col("_matches"))
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        folder = self._table.stage(rows.drop("_matches"))
-        self._pending = replace(self._pending, parts={"all": folder})
+        pending = self._pending
+        self._table.commit(pending, pending.schema, pending.parts, {**pending.note, "edited": True})
+
+    def _check_settable(self, columns: Iterable[str]) -> None:
+        if fixed := sorted(set(columns) & set(self._pending.note.get("managed_columns", []))):
+            raise Refused(f"only the job that writes {self._table.path} may set {fixed}")
+
+    def _rewrite(
+        self,
+        columns: list[str],
+        keep: str,
+        where: str,
+        parameters: Parameters,
+        among: DataFrame | None,
+    ) -> int:
+        """Write anew the parts that hold a match, with the rows to ``keep``; count the matches."""
+        table, pending = self._table, self._pending
+        if not pending.parts:
+            return 0
+        if among is not None:
+            listed = materialize(among.distinct()).withColumn("_listed", F.lit(True))
+            where = f"_listed AND ({where})"
+
+        def marked(version: Version) -> DataFrame:
+            rows = table.read(version).select("*", F.col("_metadata.file_path").alias("_file"))
+            if among is not None:
+                rows = lookup(rows, listed, among.columns)
+            query = (
+                f"SELECT {', '.join(columns)}, _file, _matches "
+                f"FROM (SELECT *, ({where}) IS TRUE AS _matches FROM target)"
+            )
+            return run_query(table.spark, query, parameters, {"target": rows})
+
+        files = marked(pending).where("_matches").groupBy("_file").count()
+        folders = files.groupBy(F.regexp_extract("_file", _FOLDER, 1)).sum("count").collect()
+        matches = {unquote(folder): count for folder, count in folders}
+
+        def rewritten(part: str) -> str:
+            return table.stage(marked(pending.only([part])).where(keep).drop("_file", "_matches"))
+
+        names = {folder: name for name, folder in pending.parts.items()}
+        staged = run_concurrently(table.spark, rewritten, [names[folder] for folder in matches])
+        self._pending = replace(pending, parts={**pending.parts, **staged})
+        return sum(matches.values())
 
 
 @contextmanager

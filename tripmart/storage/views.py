@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import SparkSession
 
 from tripmart.functions.text import quoted
-from tripmart.storage.tables import StoredTable
+from tripmart.session import run_concurrently
+from tripmart.storage.dated import as_of
+from tripmart.storage.tables import StoredTable, Version
 from tripmart.storage.warehouse import Warehouse
 
-# The catalog schema in which each area of the warehouse appears.
-VIEW_SCHEMAS = {"staging": "staging", "models": "final", "snapshots": "snapshots"}
-
 
-def publish_views(warehouse: Warehouse, schemas: Mapping[str, str] = VIEW_SCHEMAS) -> list[str]:
+def publish_views(warehouse: Warehouse, models_of: date = date.max) -> list[str]:
     """Point a view at the newest version of each table, and return the views' names.
 
-    A view goes on showing that version until it is published again, so readers see nothing of a
-    build that is under way.
+    Models that a run after ``models_of`` has built are passed over. A view goes on showing its
+    version until it is published again, so readers see nothing of a build that is under way.
     """
-    views = []
-    for area, schema in schemas.items():
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-        for name, table in warehouse.stored(area).items():
-            view = f"{quoted(schema)}.{quoted(name)}"
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(table)}")
-            views.append(f"{schema}.{name}")
-    return views
-
-
-def _select(table: StoredTable) -> str:
-    version = table.version()
+    spark, shown = warehouse.spark, {}
+    for area, schema in warehouse.schemas.items():
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+        for name, stored in warehouse.stored(area).items():
+            table, version = as_of(stored, models_of if area == "models" else date.max)
+            if version.number:
+                shown[schema, name] = table, version
+
+    def publish(view: tuple[str, str]) -> None:
+        table, version = shown[view]
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {'.'.join(map(quoted, view))} "
+            f"TBLPROPERTIES ('run_date' = '{version.note.get('run_date', '')}') "
+            f"AS {_select(table, version)}"
+        )
+
+    return list(map(".".join, run_concurrently(spark, publish, shown)))
+
+
+def shown_run_date(spark: SparkSession, view: str) -> date | None:
+    """The run date that is stored with the data behind a published view, if it has one."""
+    day = spark.sql(f"SHOW TBLPROPERTIES {view} ('run_date')").first()["value"]
+    return date.fromisoformat(day) if day else None
+
+
+def _select(table: StoredTable, version: Version) -> str:
     if not version.parts:
         nulls = [
             f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"

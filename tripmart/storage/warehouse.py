@@ -16,6 +16,9 @@ from tripmart.storage.tables import StoredTable
 
 AREAS = ("staging", "models", "snapshots", "live", "quarantine", "audit")
 
+# The catalog schema in which each area of a warehouse is published.
+VIEW_SCHEMAS = {"staging": "staging", "models": "final", "snapshots": "snapshots"}
+
 
 class Warehouse:
     """Names the places where the jobs put their output::
@@ -29,16 +32,19 @@ class Warehouse:
         audit/<name>/                   test results by run date
         marks/<run date>/<stage>/       whether the stage has finished, and what it reported
         progress/<name>/                checkpoints of streams
+
+    ``schemas`` names the catalog schema of each area that finished jobs publish.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] = VIEW_SCHEMAS):
         self.spark = spark
         self.root = SharedPath(spark, root)
+        self.schemas = schemas
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in shared working space, which lasts as long as the application."""
-        return cls(spark, str(scratch_folder(spark, "warehouse")))
+        """An empty, unpublished warehouse in working space, to last as long as the application."""
+        return cls(spark, str(scratch_folder(spark, "warehouse")), schemas={})
 
     def raw(self, run_date: date) -> SharedPath:
         """The folder of a run date's extracts."""
@@ -77,6 +83,13 @@ class Warehouse:
         found = {name: StoredTable(self.root / area / name) for name in (self.root / area).names()}
         return {name: table for name, table in found.items() if table.exists()}
 
+    def find(self, name: str) -> StoredTable:
+        """The stored table of that name, in whichever area but the quarantine it is."""
+        for area in AREAS:
+            if area != "quarantine" and name in (tables := self.stored(area)):
+                return tables[name]
+        raise LookupError(f"the warehouse has no table {name}")
+
     def tables(self) -> dict[str, DataFrame]:
         """All stored tables but the quarantines, by name, for SQL queries."""
         areas = [self.stored(area) for area in AREAS if area != "quarantine"]
@@ -93,6 +106,11 @@ class Warehouse:
         names = folder.names()
         return json.loads((folder / names[-1]).read_text()) if names else None
 
+    def latest_finished(self, stage: str) -> date | None:
+        """The latest run date for which a stage has finished."""
+        days = map(date.fromisoformat, reversed((self.root / "marks").names()))
+        return next((day for day in days if self.mark(stage, day) is not None), None)
+
     def set_mark(self, stage: str, run_date: date, report: Mapping[str, Any] | None) -> None:
         """Record durably that a stage has finished for a run date; None reopens the stage."""
         folder = self.root / "marks" / run_date / stage

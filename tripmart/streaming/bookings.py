@@ -95,22 +95,25 @@ def trip_packages(warehouse: Warehouse, flights: DataFrame, stays: DataFrame) ->
     """Append each pair of a seat and the same trip's stay that begins within two days of it.
 
     Either booking may come any time later, so all must be remembered. That is far too much for a
-    state store; they are kept as a Parquet table, which each batch scans for its own trips.
+    state store. They are kept in Parquet by ranges of trips, and a batch reads only its own ranges.
     """
     columns = ["kind", *FLIGHT_KEY, "hotel_id", "day", "price"]
     bookings = dated(all_bookings(flights, stays), "day").select(*columns)
     candidates, packages = warehouse.live(PACKAGE_CANDIDATES), warehouse.live(TRIP_PACKAGES)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        arrived = append_batch(candidates, batch, batch_id)
-        pairs = _pairs(arrived, candidates.read())
+        arrived = append_batch(candidates, batch, batch_id, "trip_id")
         if batch_id == 0:
-            new_pairs = pairs.distinct()
+            new_pairs = _pairs(arrived, arrived).distinct()
         else:
-            pairs = pairs.unionByName(_pairs(before_batch(candidates, batch_id), arrived))
+            earlier, paired = (
+                table.read(before_batch(table, batch_id).near(arrived, "trip_id"))
+                for table in (candidates, packages)
+            )
+            pairs = _pairs(arrived, earlier.union(arrived)).union(_pairs(earlier, arrived))
             # Earlier copies of the same bookings may have made a pair already.
-            new_pairs = pairs.distinct().join(packages.read(), FLIGHT_KEY, "left_anti")
-        append_batch(packages, new_pairs, batch_id)
+            new_pairs = pairs.distinct().join(paired, FLIGHT_KEY, "left_anti")
+        append_batch(packages, new_pairs, batch_id, "trip_id")
 
     return maintain(warehouse, TRIP_PACKAGES, bookings, pair)
 

@@ -7,7 +7,7 @@ order or batching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +16,7 @@ from tripmart.functions.measures import sums, total
 from tripmart.operators.changes import deciding_changes, is_delete, is_late
 from tripmart.sources.schemas import FLIGHT_KEY
 from tripmart.storage.keyed import KeyedTable
+from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.plumbing import ApplyBatch, append_batch, before_batch, maintain
 
@@ -85,7 +86,8 @@ def booking_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
 
     A late change may extend a stored session or join two. Changes within one fixed half hour
     always share a session, so a batch is first summed into such slots; even an agency then has no
-    more rows to sort than there are half hours.
+    more rows to sort than there are half hours. Stored sessions that lie before or after the whole
+    batch are neither sorted nor written again.
     """
     table = _session_table(warehouse)
     slot = F.struct(hour_start("changed_at"), F.floor(F.minute("changed_at") / SESSION_GAP_MINUTES))
@@ -99,7 +101,12 @@ def booking_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
             F.count("*").alias("changes"),
             F.count_if(is_delete()).alias("deletes"),
         )
-        table.combine(slots.drop("slot"), merge_sessions, batch=batch_id)
+        sessions, near = slots.drop("slot"), None
+        if table.stored.exists():
+            stored = table.read(among=batch.select("customer_id"))
+            near = materialize(stored.where(_within_reach_of(batch)))
+            sessions = near.unionByName(sessions)
+        table.upsert(merge_sessions(sessions), outdated=near, batch=batch_id)
 
     return _maintain_from_feed(warehouse, BOOKING_SESSIONS, activity, extend)
 
@@ -108,7 +115,7 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Join a customer's sessions that overlap or lie within the gap of each other."""
     by_start = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("session_start") > ended + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+    after_pause = F.col("session_start") > ended + _session_gap()
     return (
         sessions.withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(by_start))
@@ -128,7 +135,19 @@ def read_booking_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def _session_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.live(BOOKING_SESSIONS), ["customer_id"])
+    return KeyedTable(warehouse.live(BOOKING_SESSIONS), ["customer_id", "session_start"])
+
+
+def _session_gap() -> Column:
+    return F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+
+
+def _within_reach_of(batch: DataFrame) -> Column:
+    """Whether a session comes within the gap of the time that a batch of changes spans."""
+    ends = F.min("changed_at") - _session_gap(), F.max("changed_at") + _session_gap()
+    texts = batch.agg(*[end.cast("string") for end in ends]).first()
+    first, last = (F.lit(text).cast("timestamp_ntz") for text in texts)
+    return (F.col("session_end") >= first) & (F.col("session_start") <= last)
 
 
 def _maintain_from_feed(
@@ -145,7 +164,8 @@ def _maintain_from_feed(
         unseen = batch.distinct()
         if batch_id > 0:
             least_id = batch.agg(F.min("change_id")).first()[0]
-            seen = before_batch(log, batch_id).where(F.col("change_id") >= F.lit(least_id))
+            seen = log.read(before_batch(log, batch_id))
+            seen = seen.where(F.col("change_id") >= F.lit(least_id))
             unseen = unseen.join(seen, "change_id", "left_anti")
         apply(append_batch(log, unseen, batch_id), batch_id)
 

@@ -27,8 +27,9 @@ def hotel_history(warehouse: Warehouse, extracts: DataFrame) -> DataStreamWriter
     tracked = HOTEL_SNAPSHOT.tracked
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        arrived = append_batch(sightings, batch.distinct(), batch_id)
-        seen = sightings.read().join(arrived.select("hotel_id"), "hotel_id", "left_semi")
+        arrived = append_batch(sightings, batch.distinct(), batch_id, "hotel_id")
+        near = sightings.read(sightings.version().near(arrived, "hotel_id"))
+        seen = near.join(arrived.select("hotel_id"), "hotel_id", "left_semi")
         versions = versions_from_extracts(seen, "hotel_id", tracked, CARRIED)
         _history_table(warehouse).upsert(versions, batch=batch_id)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.sources.schemas import SCHEMAS
-from tripmart.storage.tables import StoredTable
+from tripmart.storage.ranges import whole_part
+from tripmart.storage.tables import StoredTable, Version
 from tripmart.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of at most this size, so that a restart repeats little.
@@ -56,21 +56,25 @@ def batch_part(batch_id: int) -> str:
     return f"{_BATCH}{batch_id}"
 
 
-def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+def append_batch(
+    table: StoredTable, rows: DataFrame, batch_id: int, ranged_by: str | None = None
+) -> DataFrame:
     """Append a batch's rows to a table, noting the batch, and return them as stored."""
-    gather_batches(table, batch_id)
-    return table.append(rows, batch_part(batch_id), batch=batch_id)
+    gather_batches(table, batch_id, ranged_by)
+    return table.append(rows, batch_part(batch_id), ranged_by, batch=batch_id)
 
 
-def gather_batches(table: StoredTable, batch_id: int) -> None:
+def gather_batches(table: StoredTable, batch_id: int, ranged_by: str | None = None) -> None:
     """Rewrite the parts of many earlier batches as one, so that small files don't pile up."""
     version = table.version()
-    earlier = {part for part in version.parts if part.startswith(_BATCH)} - {batch_part(batch_id)}
-    if len(earlier) >= GATHERED_BATCHES:
+    earlier = {part for part in before_batch(table, batch_id).parts if part.startswith(_BATCH)}
+    if len(set(map(whole_part, earlier))) >= GATHERED_BATCHES:
         rows = table.read(version.only(earlier))
-        table.replace_parts(rows, F.lit(f"before-{batch_id}"), earlier, **version.note)
+        kept = version.only(version.parts.keys() - earlier).parts
+        gathered = table.stage_ranges(rows, f"before-{batch_id}", ranged_by)
+        table.commit(version, version.schema, {**kept, **gathered}, version.note)
 
 
-def before_batch(table: StoredTable, batch_id: int) -> DataFrame:
+def before_batch(table: StoredTable, batch_id: int) -> Version:
     """What earlier batches appended to a table, without what a first try of this one left."""
-    return table.read(table.version().without(batch_part(batch_id)))
+    return table.version().without(batch_part(batch_id))
