@@ -141,7 +141,7 @@ class ItemIndex:
         rows, norms = self.weights.unit_rows(words, passages)
         cosines = rows.times(self.basis) @ self.directions.T
         needed = self.rules.candidate_share * self.copy_products / norms[:, None]
-        passage, item = np.nonzero(cosines >= needed)
+        passage, item = np.divmod(np.flatnonzero(cosines >= needed), len(self.item_ids))
 
         text = owners(passages.offsets)[passage]
         margin = (self.rules.spread * np.diff(self.items.offsets)).astype(np.int64)[item]

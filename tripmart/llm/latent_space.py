@@ -7,6 +7,7 @@ up the results (Halko, Martinsson and Tropp, "Finding structure with randomness"
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,13 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import offsets_of, owners, ranges
 from tripmart.llm.sparse import SparseRows
 from tripmart.llm.tasks import Batches, summed
 from tripmart.llm.texts import Spans, Texts, slices
-from tripmart.storage.scratch import materialize
 
 PASSAGE_WORDS = 64
 TERM_BITS = 20
@@ -38,8 +37,6 @@ QUERY_WEIGHT_SHARE = 0.9
 # widespread rewording has changed would outweigh all those that it has made frequent.
 RARITY = 1000
 
-MATRIX = "offsets binary, columns binary, values binary, n_rows long"
-
 
 @dataclass(frozen=True)
 class Words:
@@ -78,7 +75,8 @@ class Words:
 
     def term_counts(self, passages: Spans) -> SparseRows:
         """How often each passage holds each term; words are hashed into terms."""
-        terms, lengths = (self.hashes >> 64 - TERM_BITS).view(np.int64), passages.ends - passages.starts
+        terms = (self.hashes >> 64 - TERM_BITS).astype(np.uint32)
+        lengths = passages.ends - passages.starts
         in_passages = terms[ranges(passages.starts, lengths)]
         return SparseRows.counting(in_passages, offsets_of(lengths), TERM_BITS)
 
@@ -140,51 +138,46 @@ def latent_basis(
     """The ``rank`` leading right singular vectors of all passages and the queries, as columns.
 
     The queries are weighted to count as much as the corpus, or the space would describe only what
-    is frequent. Two passes read the stored matrix; each of ``power_passes`` sharpens the result.
+    is frequent. One pass over the texts sketches the Gram matrix, whose leading vectors Nyström's
+    method then gives; each of ``power_passes`` sharpens them.
     """
-    matrix = materialize(texts.mapInArrow(partial(_matrix_parts, weights=weights), MATRIX))
-    n_passages = matrix.agg(F.sum("n_rows")).first()[0] or 1
 
     def gram_times(thin: np.ndarray) -> np.ndarray:
         thin = np.ascontiguousarray(thin, np.float32)
-        of_corpus = summed(matrix, partial(_gram_sum, thin=thin), thin.size).reshape(thin.shape)
-        return of_corpus / n_passages + _gram_times(queries, thin) / len(queries)
+        sums = summed(texts, partial(_gram_sum, weights=weights, thin=thin), thin.size + 1)
+        of_corpus = sums[:-1].reshape(thin.shape) / max(sums[-1], 1)
+        return of_corpus + _gram_times(queries, thin) / len(queries)
 
     shape = weights.width, min(rank + OVERSAMPLING, weights.width)
     sketch = np.random.default_rng(0).standard_normal(shape)
     for _ in range(1 + power_passes):
-        sketch, _ = np.linalg.qr(gram_times(sketch))
-    _, rotation = np.linalg.eigh(sketch.T @ gram_times(sketch))
-    return (sketch @ rotation[:, ::-1][:, :rank]).astype(np.float32)
+        probes, _ = np.linalg.qr(sketch)
+        sketch = gram_times(probes)
+    sizes, axes = np.linalg.eigh(probes.T @ sketch)
+    real = sizes > 1e-5 * sizes[-1]
+    root = sketch @ (axes[:, real] / np.sqrt(sizes[real]))
+    basis, _, _ = np.linalg.svd(root, full_matrices=False)
+    return np.ascontiguousarray(basis[:, :rank], np.float32)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return replace(counts, values=np.sqrt(counts.values) * idf[counts.columns])
 
 
-def _words(batches: Batches):
+def _words(batches: Batches) -> Iterator[Words]:
     for batch in batches:
         for rows in slices(batch["text"]):
             yield Words.of(batch["text"][rows])
 
 
-def _matrix_parts(batches: Batches, weights: TermWeights) -> Batches:
-    """One packed row for the passages of each slice of text."""
+def _gram_sum(batches: Batches, weights: TermWeights, thin: np.ndarray) -> np.ndarray:
+    """The Gram matrix of a partition's passages times a thin matrix, followed by their number."""
+    total, n_passages = np.zeros(thin.shape), 0
     for words in _words(batches):
         rows, _ = weights.unit_rows(words, words.passages())
-        packed = {name: [getattr(rows, name).tobytes()] for name in ("offsets", "columns", "values")}
-        yield pa.record_batch(packed | {"n_rows": [len(rows)]})
-
-
-def _gram_sum(batches: Batches, thin: np.ndarray) -> np.ndarray:
-    total = np.zeros(thin.shape)
-    for batch in batches:
-        for part in batch.to_pylist():
-            offsets = np.frombuffer(part["offsets"], np.int64)
-            columns = np.frombuffer(part["columns"], np.int32)
-            values = np.frombuffer(part["values"], np.float32)
-            total += _gram_times(SparseRows(offsets, columns, values, len(thin)), thin)
-    return total
+        total += _gram_times(rows, thin)
+        n_passages += len(rows)
+    return np.append(total, n_passages)
 
 
 def _gram_times(rows: SparseRows, thin: np.ndarray) -> np.ndarray:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from tripmart.llm.arrays import offsets_of, owners, segment_sums
+from tripmart.llm.arrays import offsets_of, owners, run_offsets, segment_sums
+
+# A product gathers this many dense rows at a time, so that they stay in the CPU's cache.
+TILE = 1024
 
 
 @dataclass(frozen=True)
@@ -21,8 +25,11 @@ class SparseRows:
     @classmethod
     def counting(cls, columns: np.ndarray, offsets: np.ndarray, bits: int) -> SparseRows:
         """How often each sequence holds each number below ``2 ** bits``."""
-        cells, counts = np.unique(owners(offsets) << bits | columns, return_counts=True)
-        row_offsets = np.searchsorted(cells, np.arange(len(offsets)) << bits)
+        narrowest = np.uint32 if len(offsets) << bits <= 1 << 32 else np.uint64
+        row_starts = np.arange(len(offsets), dtype=narrowest) << bits
+        cells = np.repeat(row_starts[:-1], np.diff(offsets)) | columns.astype(narrowest)
+        cells, counts = np.unique(cells, return_counts=True)
+        row_offsets = np.searchsorted(cells, row_starts)
         distinct = (cells & (1 << bits) - 1).astype(np.int32)
         return cls(row_offsets, distinct, counts.astype(np.float32), 1 << bits)
 
@@ -58,14 +65,13 @@ class SparseRows:
         return SparseRows(offsets, owners(self.offsets)[order], self.values[order], len(self))
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix, adding the n-th entries of all rows at once."""
+        """The product with a dense matrix, taking rows with equally many entries together."""
         counts = np.diff(self.offsets)
-        fullest = np.argsort(-counts)
-        firsts = self.offsets[fullest]
-        sums = np.zeros((len(self), dense.shape[1]), dense.dtype)
-        for nth, reaching in enumerate(len(self) - np.cumsum(np.bincount(counts))[:-1]):
-            entries = firsts[:reaching] + nth
+        order = np.argsort(counts)
+        product = np.zeros((len(self), dense.shape[1]), dense.dtype)
+        for start, end in pairwise(run_offsets(counts[order], np.cumsum(counts[order]) // TILE)):
+            rows = order[start:end]
+            entries = self.offsets[rows, None] + np.arange(counts[rows[0]])
             terms = dense.take(self.columns[entries], axis=0)
-            terms *= self.values[entries, None]
-            sums[:reaching] += terms
-        return sums.take(np.argsort(fullest), axis=0)
+            product[rows] = np.vecmat(self.values[entries], terms)
+        return product
