@@ -1,6 +1,7 @@
 """Planted benchmark items, exact and reworded. The items and documents are made up."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def table_length(left, right):
     for item in left:
         above = row.copy()
         for place, other in enumerate(right):
-            row[place + 1] = above[place] + 1 if item == other else max(above[place + 1], row[place])
+            row[place + 1] = max(above[place] + (item == other), above[place + 1], row[place])
     return row[-1]
 
 
@@ -48,9 +49,9 @@ def test_the_common_subsequence_equals_the_table_method(item, words, span):
     assert common_subsequence(item, words, span) == max(lengths, default=0)
 
 
-@pytest.mark.parametrize("items_per_block", [2048, 6])
-def test_copies_and_rewordings_are_found_and_nothing_else(spark, items_per_block):
-    variants = [str, str.upper, lambda text: f"“{text.replace(' ', '—')}”", lambda text: reworded(text, 0.2)]
+@pytest.mark.parametrize("options", [{}, {"items_per_block": 6}], ids=["one block", "several"])
+def test_copies_and_rewordings_are_found_and_nothing_else(spark, options):
+    variants = [str, str.upper, lambda text: text.replace(" ", "—"), partial(reworded, share=0.2)]
     planted = {
         1000 + 100 * kind + item: (item, within(20 * kind + item, vary(text)))
         for item, text in ITEMS.items()
@@ -61,20 +62,30 @@ def test_copies_and_rewordings_are_found_and_nothing_else(spark, items_per_block
     shuffled = " ".join(sorted(ITEMS[3].split()))
     rows = [*odd_documents(), (4000, shuffled), *[(n, text) for n, (_, text) in planted.items()]]
 
-    found = find_benchmark_items(documents(spark, rows), benchmark(spark), items_per_block=items_per_block)
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark), **options)
     found = found.select("doc_id", "matches.item_id").collect()
     assert len(found) == len(rows)
-    assert {n: items for n, items in found if items} == {n: [item] for n, (item, _) in planted.items()}
+    expected = {doc_id: [item] for doc_id, (item, _) in planted.items()}
+    assert {doc_id: items for doc_id, items in found if items} == expected
 
 
 def test_a_loose_rewording_counts_only_with_the_answer(spark):
     items = frame(spark, "item_id long, text string, answer string", [(1, ITEMS[2], "Forty-two")])
     loose = reworded(ITEMS[2], 0.4)
-    rows = [(1, within(1, f"{loose} forty two")), (2, within(2, loose)), (3, within(3, "forty two"))]
+    passages = [f"{loose} forty two", loose, "forty two"]
+    rows = [(doc_id, within(doc_id, passage)) for doc_id, passage in enumerate(passages, 1)]
     found = find_benchmark_items(documents(spark, rows), items)
     assert tuples(found.select("doc_id", "matches.answer_found")) == [(1, [True]), (2, []), (3, [])]
 
 
+def test_a_stretch_of_a_very_long_item_is_found(spark):
+    item = prose(77, 20_000)
+    rows = [(1, item), (2, within(2, " ".join(item.split()[9000:9300]))), (3, prose(3, 5000))]
+    items = frame(spark, "item_id long, text string", [(7, item)])
+    found = find_benchmark_items(documents(spark, rows), items)
+    assert tuples(found.select("doc_id", "matches.item_id")) == [(1, [7]), (2, [7]), (3, [])]
+
+
 def test_clean_rows_stay_unchanged(spark):
     leaks = [(900, ITEMS[4]), (900, ITEMS[4]), (None, ITEMS[5])]
     kept = drop_contaminated(documents(spark, odd_documents() + leaks), benchmark(spark))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tripmart.llm.arrays import owners
+from tripmart.llm.arrays import offsets_of, owners, ranges
 from tripmart.llm.latent_space import (
     PASSAGE_WORDS,
     TermWeights,
@@ -31,6 +31,9 @@ STRIDE = PASSAGE_WORDS // 2
 ITEMS_PER_BLOCK = 2048
 BYTES_PER_BLOCK = 1 << 20
 
+# A longer item is sought in equal parts of at most this many words, any of which is a match.
+MAX_PART_WORDS = 128
+
 MATCH_LIST = pa.list_(
     pa.struct(
         {
@@ -70,10 +73,11 @@ def find_benchmark_items(
 ) -> DataFrame:
     """The ``doc_id`` of every row and its confirmed ``matches``, the greatest overlap first.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. A match gives the ``item_id``,
-    its ``overlap``, whether the answer was found, and the passage's ``cosine``. Term frequencies
-    and the latent space come from all documents. The items are collected and broadcast in blocks of
-    about ``items_per_block`` and a megabyte, each with a space of its own; no text is shuffled.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. A match gives the
+    ``item_id``, its ``overlap``, whether the answer was found, and the passage's ``cosine``. Term
+    frequencies and the latent space come from all documents. The items are collected and broadcast
+    in blocks of about ``items_per_block`` and a megabyte, each with a space of its own; no text is
+    shuffled.
 
     Every row is searched on its own and in its whole text, also repeated rows and those without an
     id. Null and empty texts and items match nothing, and a repeated item counts once. Other columns
@@ -89,7 +93,7 @@ def drop_contaminated(
     rules: MatchRules = MatchRules(),
     items_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
-    """The rows in which ``find_benchmark_items`` finds nothing, with all their columns unchanged."""
+    """The rows in which ``find_benchmark_items`` finds nothing, with all columns unchanged."""
     matches = _matches_column(documents, benchmark, rules, items_per_block)
     return documents.where(F.size(matches) == 0)
 
@@ -124,10 +128,11 @@ def common_subsequence(item: list[int], words: list[int], span: int, at_least: f
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """A block of items in their latent space."""
+    """A block of items, cut into the parts that are sought, in their latent space."""
 
     item_ids: list[int | None]
-    items: Words
+    item_of: list[int]
+    parts: Words
     answers: Words
     weights: TermWeights
     basis: np.ndarray
@@ -136,29 +141,29 @@ class ItemIndex:
     rules: MatchRules
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, float, list[int]]]:
-        """The text, item, cosine and surrounding words of each passage that is close to an item."""
+        """The text, part, cosine and surrounding words of each passage that is close to a part."""
         passages = words.passages(STRIDE)
         rows, norms = self.weights.unit_rows(words, passages)
         cosines = rows.times(self.basis) @ self.directions.T
         needed = self.rules.candidate_share * self.copy_products / norms[:, None]
-        passage, item = np.divmod(np.flatnonzero(cosines >= needed), len(self.item_ids))
+        passage, part = np.divmod(np.flatnonzero(cosines >= needed), len(self.item_of))
 
         text = owners(passages.offsets)[passage]
-        margin = (self.rules.spread * np.diff(self.items.offsets)).astype(np.int64)[item]
+        margin = (self.rules.spread * np.diff(self.parts.offsets)).astype(np.int64)[part]
         starts = np.maximum(passages.starts[passage] - margin, words.offsets[text])
         ends = np.minimum(passages.ends[passage] + margin, words.offsets[text + 1])
         regions = (words.hashes[start:end].tolist() for start, end in zip(starts, ends))
-        return zip(text.tolist(), item.tolist(), cosines[passage, item].tolist(), regions)
+        return zip(text.tolist(), part.tolist(), cosines[passage, part].tolist(), regions)
 
-    def confirmed(self, item: int, region: list[int]) -> tuple[float, bool] | None:
+    def confirmed(self, part: int, region: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if those suffice."""
-        rules, sought = self.rules, self.items[item]
+        rules, sought = self.rules, self.parts[part]
         least = min(rules.min_overlap, rules.min_overlap_with_answer)
         span = int(rules.spread * len(sought))
         overlap = common_subsequence(sought, region, span, least * len(sought)) / len(sought)
         if overlap < least:
             return None
-        answer = self.answers[item] or sought[-rules.answer_words :]
+        answer = self.answers[self.item_of[part]] or sought[-rules.answer_words :]
         answered = any(region[at : at + len(answer)] == answer for at in range(len(region)))
         return (overlap, answered) if answered or overlap >= rules.min_overlap else None
 
@@ -190,18 +195,24 @@ def _item_blocks(benchmark: DataFrame, rules: MatchRules, per_block: int) -> Ite
 
 def _index(texts: DataFrame, idf: np.ndarray, block: pa.Table, rules: MatchRules) -> ItemIndex:
     items = Words.of(block["text"])
-    weights = TermWeights.for_queries(idf, items)
-    rows, norms = weights.unit_rows(items, items.whole_texts())
+    counts = -(-np.diff(items.offsets) // MAX_PART_WORDS)
+    item_of = owners(offsets_of(counts))
+    within = ranges(0 * counts, counts) * np.diff(items.offsets)[item_of] // counts[item_of]
+    parts = Words(items.hashes, np.append(items.offsets[item_of] + within, len(items.hashes)))
+
+    weights = TermWeights.for_queries(idf, parts)
+    rows, norms = weights.unit_rows(parts, parts.whole_texts())
     basis = latent_basis(texts, weights, rows, rules.rank)
     latent = rows.times(basis)
     captured = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
 
-    # However an item falls across the passages, one of them holds this share of it.
-    lengths = np.diff(items.offsets)
+    # However a part falls across the passages, one of them holds this share of it.
+    lengths = np.diff(parts.offsets)
     share = np.minimum(np.minimum((lengths + STRIDE) / 2, PASSAGE_WORDS) / lengths, 1)
     return ItemIndex(
         item_ids=block["item_id"].to_pylist(),
-        items=items,
+        item_of=item_of.tolist(),
+        parts=parts,
         answers=Words.of(block["answer"]),
         weights=weights,
         basis=basis,
@@ -216,9 +227,10 @@ def _search(column: pa.Array, indexes: list) -> pa.Array:
     matches = [[] for _ in range(len(column))]
     for index in (shared.value for shared in indexes):
         best = {}
-        for text, item, cosine, region in index.candidates(words):
-            if found := index.confirmed(item, region):
-                best[text, item] = max(best.get((text, item), ()), (*found, round(cosine, 4)))
+        for text, part, cosine, region in index.candidates(words):
+            if found := index.confirmed(part, region):
+                pair = text, index.item_of[part]
+                best[pair] = max(best.get(pair, ()), (*found, round(cosine, 4)))
         for (text, item), match in best.items():
             matches[text].append((*match, index.item_ids[item]))
     return pa.array(matches, MATCH_LIST)
