@@ -88,8 +88,9 @@ def write_tables(folder: Path, **tables: Rows) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a folder's input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
