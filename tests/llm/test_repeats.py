@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, in_order, odd_documents, sample_rows
-from tests.support import frame, sample_folder, session_settings, tuples
+from tests.llm.corpora import documents, in_order, odd_documents, prose, sample_rows
+from tests.support import assert_matches_sql, frame, sample_folder, session_settings, tuples
 from tripmart.llm import census, queries
 from tripmart.llm.arrays import ranges, window_fits
-from tripmart.llm.substring_dedup import remove_repeated_passages
+from tripmart.llm.crosscheck_sql import SUBSTRING_DEDUP_SQL
+from tripmart.llm.substring_dedup import longest_repeats, remove_repeated_passages
 from tripmart.llm.suffix_dedup import corpus_order, parse, remove_repeated_bytes, trigger_shape
 from tripmart.llm.texts import Texts
 
@@ -32,8 +33,8 @@ def removal_marks(sequences, width):
 
 
 def runs(marks):
-    groups = (list(places) for marked, places in groupby(range(len(marks)), marks.__getitem__) if marked)
-    return [(places[0], places[-1] + 1) for places in groups]
+    edges = np.flatnonzero(np.diff([False, *marks, False])).tolist()
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def expected_bytes(rows, width):
@@ -93,6 +94,16 @@ def test_later_word_windows_are_removed(spark, rows, options):
     assert all(row.n_removed == row.n_words - len(row.text.encode().split()) for row in result)
 
 
+def test_doubling_goes_on_until_no_candidate_survives(spark):
+    rows = [(1, prose(1, 45)), (2, f"x {prose(1, 45)}"), (3, "a b c d e f a b c d e"), (4, None)]
+    assert tuples(longest_repeats(documents(spark, rows))) == [(1, 40), (2, 40), (3, 5), (4, 0)]
+
+
+def test_the_word_query_equals_its_sql(spark):
+    folder = sample_folder("sf0.01")
+    assert_matches_sql(queries.substring_dedup(spark, folder), SUBSTRING_DEDUP_SQL, folder)
+
+
 def test_the_remaining_text_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, " x\n\ny a  b c\tz\n")]
     result = remove_repeated_passages(documents(spark, rows), 3)

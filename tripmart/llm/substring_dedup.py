@@ -1,20 +1,20 @@
 """Remove passages that repeat earlier text, found by level-wise doubling of word windows.
 
 A window can repeat only if both of its halves do. So all short windows are counted first, and
-only where two repeated ones meet is a window of twice the length counted on the next level. A
-block of documents takes part until none of its candidates survives. The last level has the length
-that is asked for: every longer repeat consists of such windows, so doubling further would remove
-nothing more.
+only where two repeated ones meet is a window of twice the length counted on the next level, until
+no candidate survives. That measures the longest repeats. To remove repeats from some length on,
+the levels above it can be spared, since every longer repeat consists of windows of that length.
 """
 
 from __future__ import annotations
 
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import covered, doubling_steps, owners, ranges, segment_sums, window_fits
 from tripmart.llm.census import (
@@ -30,6 +30,8 @@ from tripmart.llm.census import (
 )
 from tripmart.llm.hashing import combine, window_hashes
 from tripmart.llm.texts import Spans, Texts
+from tripmart.operators.frames import union_all
+from tripmart.storage.scratch import materialize, materialize_counted
 
 RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -59,14 +61,35 @@ def remove_repeated_passages(
     shortest = min(first_level, window)
     replies, shorter = None, None
     for length in accumulate(doubling_steps(window, shortest), initial=shortest):
-        is_last = length == window
-        level = partial(_claim_windows, shorter=shorter, length=length, is_last=is_last)
+        ranked = length == window
+        level = partial(_claim_windows, shorter=shorter, length=length, ranked=ranked)
         claims = corpus.apply(level, CLAIMS, replies)
-        replies, shorter = rank_claims(claims) if is_last else count_claims(claims), length
+        replies, shorter = rank_claims(claims) if ranked else count_claims(claims), length
     return corpus.apply(partial(_remove_later_windows, window=window), RESULT, replies)
 
 
-def _claim_windows(block: Block, shorter: int | None, length: int, is_last: bool) -> pa.Table:
+def longest_repeats(documents: DataFrame, first_level: int = 5) -> DataFrame:
+    """For each ``doc_id``, the last level on which it had a repeated window, as ``repeat_words``.
+
+    Its longest passage that occurs twice in the corpus has at least that many words and fewer than
+    twice as many, which helps to choose a ``window``. The figure is 0 if no level was reached. Odd
+    rows count as in ``remove_repeated_passages``, but rows that share an id share a result.
+    """
+    if first_level < 1:
+        raise ValueError("windows need at least one word")
+    corpus = BlockedCorpus(documents)
+    replies, shorter, levels = None, None, []
+    for length in (first_level << number for number in count()):
+        level = partial(_claim_windows, shorter=shorter, length=length, ranked=True)
+        replies, shorter = materialize(rank_claims(corpus.apply(level, CLAIMS, replies))), length
+        reached = corpus.apply(partial(_reached, length=length), "doc_id long, words long", replies)
+        reached, survivors = materialize_counted(reached, F.col("words") > 0)
+        levels.append(reached)
+        if not survivors:
+            return union_all(levels).groupBy("doc_id").agg(F.max("words").alias("repeat_words"))
+
+
+def _claim_windows(block: Block, shorter: int | None, length: int, ranked: bool) -> pa.Table:
     """Claim the windows of ``length`` that start and end with a repeated ``shorter`` one."""
     words = block.texts.words()
     word_hashes = block.texts.hashes(words)
@@ -75,7 +98,7 @@ def _claim_windows(block: Block, shorter: int | None, length: int, is_last: bool
         repeated = _candidates_without(UNIQUE, block, window_hashes(word_hashes, shorter))
         candidates &= repeated & np.roll(repeated, shorter - length)
     claims = Claims(block, window_hashes(word_hashes, length)[candidates])
-    if not is_last:
+    if not ranked:
         return claims.to_count(np.packbits(candidates))
     checks = window_hashes(combine(word_hashes, 1), length)[candidates]
     doc_ids = np.repeat(block.doc_ids, words.counts)[candidates]
@@ -90,6 +113,13 @@ def _candidates_without(verdict: int, block: Block, hashes: np.ndarray) -> np.nd
     return marked
 
 
+def _reached(block: Block, length: int) -> pa.Table:
+    words = block.texts.words()
+    repeated = _candidates_without(UNIQUE, block, window_hashes(block.texts.hashes(words), length))
+    has_repeat = segment_sums(repeated, words.offsets) > 0
+    return pa.table({"doc_id": block.doc_ids, "words": has_repeat * length})
+
+
 def _remove_later_windows(block: Block, window: int) -> pa.Table:
     words = block.texts.words()
     later = _candidates_without(FIRST, block, window_hashes(block.texts.hashes(words), window))
