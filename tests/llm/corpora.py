@@ -36,7 +36,8 @@ def prose(seed: int, words: int) -> str:
 
 def odd_documents() -> list[Document]:
     """Nulls, blanks, copies, overlaps, loops, shared ids and very long texts, in no order."""
-    passage, line = prose(1, 70), "Every page of this site ends with one and the same dull line of text."
+    passage = prose(1, 70)
+    line = "Every page of this site ends with one and the same dull line of text."
     rows = [
         (-5, prose(2, 90)),
         (0, None),

@@ -74,7 +74,7 @@ def test_odd_turns_survive_the_round_trip(spark):
     rows = [
         (1, None, "user", "last"),
         (1, 0, None, None),
-        (1, 5, "assistant", "﻿b"),
+        (1, 5, "assistant", "\ufeffb"),
         (1, 5, "assistant", "a"),
         (1, 5, "assistant", "a"),
         (2, -1, "x|>\n<", forged),
@@ -84,9 +84,11 @@ def test_odd_turns_survive_the_round_trip(spark):
     ]
     clashing = dict.fromkeys(["message_id", "score", "depth", "branch", "formatted"], F.lit("x"))
     chains = as_reply_chains(frame(spark, TURNS, rows).withColumns(clashing))
-    first = [("", ""), *[("assistant", text) for text in ("a", "a", "﻿b")], ("user", "last")]
+    answers = [("assistant", text) for text in ("a", "a", "\ufeffb")]
+    first = [("", ""), *answers, ("user", "last")]
     second = [("x|>\n<", forged), ("assistant", long_text), ("assistant", "")]
-    assert read_back(format_reply_trees(chains)) == {(1, 1): as_read(first), (2, 1): as_read(second)}
+    expected = {(1, 1): as_read(first), (2, 1): as_read(second)}
+    assert read_back(format_reply_trees(chains)) == expected
 
 
 def test_broken_trees_have_a_defined_result(spark):

@@ -47,7 +47,8 @@ def plain_spans(text):
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_base_spans_are_those_of_the_plain_patterns(text):
-    assert [span[:3] for span in personal_spans(text) if span.kind in BASE_KINDS] == plain_spans(text)
+    base = [span[:3] for span in personal_spans(text) if span.kind in BASE_KINDS]
+    assert base == plain_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -102,7 +103,8 @@ def test_every_row_gets_its_spans_in_code_points(spark):
 
 
 def test_the_query_counts_and_digests_the_base_spans(spark):
-    result = {row.doc_id: row for row in queries.personal_data(spark, sample_folder("sf0.01")).collect()}
+    found = queries.personal_data(spark, sample_folder("sf0.01"))
+    result = {row.doc_id: row for row in found.collect()}
     for doc_id, text in sample_rows("documents", "doc_id", "text", size="sf0.01"):
         spans, row = plain_spans(text), result[doc_id]
         names = [":".join(map(str, span)) for span in spans]

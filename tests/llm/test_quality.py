@@ -22,7 +22,7 @@ def measures(text):
     counts = Counter(windows)
     repeated = {at + step for at, run in enumerate(windows) if counts[run] > 1 for step in range(8)}
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    characters, symbols = sum(len(word.decode()) for word in words), sum(map(text.count, "#*$%&|<>"))
+    characters, symbols = len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>"))
     return len(words), characters, symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 

@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate
 
 import numpy as np
@@ -22,14 +22,14 @@ from tripmart.llm.tables import byte_encoder, word_encoder
 from tripmart.llm.texts import Texts
 from tripmart.llm.token_files import TokenFile, read_token_documents, write_token_files
 
-FRAGMENTS = [*" \n\t\r.,!'$7aZéΣİ中😀 \u0085́ 　\0", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'$7aZéΣİ中😀\xa0\x85\u0301\u2003\u3000\0", "'s", "the", "<|endoftext|>"]
 
 
 @cache
 def loaded(make_encoder):
     encoder = make_encoder()
-    tokenizer = Tokenizer.from_str(encoder.definition)
-    return encoder, lambda text: [*tokenizer.encode(text, add_special_tokens=False).ids, encoder.end_id]
+    encode = partial(Tokenizer.from_str(encoder.definition).encode, add_special_tokens=False)
+    return encoder, lambda text: [*encode(text).ids, encoder.end_id]
 
 
 def checksum(ids):
@@ -105,15 +105,18 @@ def test_packing_places_every_id_once(spark):
     pieces = packed.collect()
     assert_gapless_sequences(pieces, window)
 
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, encoder, window).collect()}
+    assembled = assemble_sequences(packed, encoder, window).collect()
+    sequences = {row.sequence_id: row for row in assembled}
     placed = Counter()
     for piece in pieces:
         ids = sequences[piece.sequence_id].input_ids[piece.offset : piece.offset + piece.length]
         assert ids == np.frombuffer(piece.ids, encoder.id_type).tolist()
         placed.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
     encoded = [(doc_id, encode(text)) for doc_id, text in in_order(rows)]
-    assert placed == Counter((doc_id, len(ids), *at) for doc_id, ids in encoded for at in enumerate(ids))
-    assert all(row.input_ids[sum(row.lengths) :] == [0] * (window - sum(row.lengths)) for row in sequences.values())
+    expected = ((doc_id, len(ids), *at) for doc_id, ids in encoded for at in enumerate(ids))
+    assert placed == Counter(expected)
+    for row in assembled:
+        assert row.input_ids[sum(row.lengths) :] == [0] * (window - sum(row.lengths))
 
 
 def test_the_queries_describe_the_ids(spark):

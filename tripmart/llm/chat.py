@@ -57,8 +57,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each tree as one conversation each.
 
-    Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
-    rank by their mean score; on a tie the longer wins, then the one with the smaller leaf id.
+    Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+    Paths rank by their mean score; on a tie the longer wins, then the one with the smaller leaf id.
 
     Each path gives ``conv_id``, its rank as ``branch`` (from 1), its ``score``, the ``formatted``
     text and the ``loss_spans`` that cover the assistant's texts, in code points from 0 with the end
@@ -66,9 +66,9 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     row.
 
     Null roles and texts are empty, and a null or NaN score is 0. Texts of any length stay whole. A
-    message whose parent is null or unknown is a root. Messages without both ids are left out, as are
-    those on or below a cycle, which no root reaches. Of rows that share their ids, the one with the
-    highest score counts. Other columns are ignored, and no messages give no rows.
+    message whose parent is null or unknown is a root. Messages without both ids are left out, as
+    are those on or below a cycle, which no root reaches. Of rows that share their ids, the one with
+    the highest score counts. Other columns are ignored, and no messages give no rows.
     """
     messages = materialize(_distinct_messages(messages))
     depths, jumps = _climb(messages)

@@ -34,7 +34,7 @@ PROBE = (
 
 @dataclass(frozen=True)
 class Encoder:
-    """A vocabulary, the id that closes every document, and the narrowest type that holds all ids."""
+    """A vocabulary, the id that closes every document, and the narrowest type for all ids."""
 
     definition: str = field(repr=False)
     end_id: int
@@ -53,7 +53,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def encode_batches(self, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
-        """The ``doc_id`` values, ids and offsets of a task's documents, a few megabytes at a time."""
+        """The ``doc_id`` values, ids and offsets of a task's documents, slice by slice."""
         for batch in batches:
             for rows in slices(batch["text"], SLICE_BYTES):
                 yield batch["doc_id"][rows].to_numpy(), *self.encode(Texts.of(batch["text"][rows]))

@@ -34,7 +34,8 @@ def pack_documents(
 
     A null or empty text is the end id alone, a text of any length is packed whole, and no documents
     give no rows. Rows without an id are left out and other columns are ignored. Rows that share an
-    id are packed as separate documents. Pieces of equal length are placed in the order of their ids.
+    id are packed as separate documents. Pieces of equal length are placed in the order of their
+    ids.
     """
     if window < 1:
         raise ValueError("sequences need at least one token")

@@ -25,8 +25,9 @@ class PackingPlan:
     """Where each piece goes, by its rank among all pieces in the order of their lengths.
 
     A position counts tokens across all sequences. From each ``first_rank`` on, pieces go to its
-    ``position`` in groups of ``together``, each group ``stride`` further than the last. Whole pieces
-    get the start of their sequence. ``solved`` counts the sequences that least squares filled.
+    ``position`` in groups of ``together``, each group ``stride`` further than the last. Whole
+    pieces get the start of their sequence. ``solved`` counts the sequences that least squares
+    filled.
     """
 
     first_rank: np.ndarray

@@ -100,7 +100,7 @@ def _is_ip(value: str) -> bool:
 
 def _is_ipv6(value: str) -> bool:
     try:
-        return bool(_digits(value)) and ipaddress.IPv6Address(value) > ipaddress.IPv6Address(1 << 112)
+        return bool(_digits(value)) and not ipaddress.IPv6Address(value).is_reserved
     except ValueError:
         return False
 

@@ -147,7 +147,8 @@ def _verdicts(column: pa.Array, model: QualityModel | None, threshold: float) ->
 
 def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     lines = Spans.of_runs(texts.data != ord("\n"), texts.offsets)
-    repeats = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    words_before, words_through = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    repeats = words_before < words_through
     _, firsts = np.unique(combine(owners(lines.offsets), texts.hashes(lines)), return_index=True)
     repeats[firsts] = False
     return segment_sums(repeats, lines.offsets)

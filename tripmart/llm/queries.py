@@ -70,11 +70,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packed_pieces(read_corpus_table(spark, folder, "documents"))
+    return packed_pieces(read_corpus_table(spark, folder, "documents")).drop("ids")
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """The documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    """The documents packed into sequences of 2,048 tokens: each piece's ids and their checksum."""
     encoder = byte_encoder()
     id_type = encoder.id_type
 
@@ -83,7 +83,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
     ids_crc32 = F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
     return pack_documents(documents, encoder, 2048).select(
-        "doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -35,8 +35,9 @@ def shard_documents(
     """Give each document a ``shard`` from 0, and a ``slot`` in it that is gapless from 0.
 
     ``links`` are pairs of ids, ``src`` and ``dst``, in either direction. Each row also has its
-    ``doc_id``, its ``size`` (the text's UTF-8 bytes plus 8) and the ``text_crc32`` by which a reader
-    can verify it. Even sizes come first: a group too large for one shard is spread over several.
+    ``doc_id``, its ``size`` (the text's UTF-8 bytes plus 8) and the ``text_crc32`` by which a
+    reader can verify it. Even sizes come first: a group too large for one shard is spread over
+    several.
 
     A null text is empty, a text of any length stays in one shard, and no documents give no rows.
     Rows without an id are left out and other columns are ignored. Rows that share an id share a
@@ -59,9 +60,9 @@ def partition_graph(
 ) -> DataFrame:
     """The ``shard`` of each distinct ``node``, evening out their ``weight`` and cutting few links.
 
-    Linked nodes start in a shard picked by hash. In each round those with more neighbours in another
-    shard move there, the greatest gains first, as far as its capacity allows. Nodes without links
-    cut nothing wherever they are, so they come last and fill the room that is left.
+    Linked nodes start in a shard picked by hash. In each round those with more neighbours in
+    another shard move there, the greatest gains first, as far as its capacity allows. Nodes without
+    links cut nothing wherever they are, so they come last and fill the room that is left.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -103,7 +104,7 @@ def partition_graph(
 def move_quotas(
     sources: np.ndarray, targets: np.ndarray, demand: np.ndarray, room: np.ndarray
 ) -> np.ndarray:
-    """How much of each demand to grant, so that no shard takes more than its room and its outflow."""
+    """How much of each demand to grant, so that no shard takes more than its room and outflow."""
     granted = demand.astype(float)
     for _ in range(10 * len(room)):
         allowed = np.maximum(room, 0) + np.bincount(sources, granted, len(room))

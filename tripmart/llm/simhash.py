@@ -60,7 +60,8 @@ def drop_near_duplicates(
     rows = documents.select(
         doc_id.alias("doc_id"), digest.alias("digest"), F.struct("*").alias("row")
     )
-    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.to_json("row")))
+    any_fixed_order = F.xxhash64(F.to_json("row"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(any_fixed_order))
     kept = rows.join(keepers, ["doc_id", "digest"], "semi").withColumn("copy", copy)
     return kept.where("copy = 1").select("row.*")
 

@@ -123,7 +123,8 @@ def parse(texts: Texts, length: int) -> Phrases:
     """Share out the starts of all strings of ``length`` bytes among phrases.
 
     A window is a trigger if the least of its first ``gap + 1`` rolling hashes is the first or the
-    last of them. Unlike a test of one hash against a modulus, that leaves no longer gap in any text.
+    last of them. Unlike a test of one hash against a modulus, that leaves no longer gap in any
+    text.
     """
     gap, _ = trigger_shape(length)
     rolling = (lanes(texts.data)[: len(texts.data)] * GOLDEN >> 32).astype(np.uint32)
@@ -137,9 +138,7 @@ def parse(texts: Texts, length: int) -> Phrases:
     return Phrases(first, last - first + 1, triggers)[first <= last]
 
 
-def corpus_order(
-    data: np.ndarray, phrases: Phrases, length: int
-) -> tuple[np.ndarray, np.ndarray]:
+def corpus_order(data: np.ndarray, phrases: Phrases, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The phrases' starts in suffix order, and the runs of it that agree for ``length`` bytes."""
     gap, width = trigger_shape(length)
     leads = phrases.trigger - phrases.place
@@ -250,8 +249,8 @@ def _repeats_in_shard(rows: pa.Table, length: int) -> pa.Table:
     """The runs of starts whose string also starts in an earlier context of the shard."""
     rows = rows.sort_by([("doc_id", "ascending"), ("place", "ascending")])
     texts = Texts.of(rows["context"])
-    places = texts.offsets[:-1]
-    contexts = Phrases(places, np.diff(texts.offsets) - length + 1, places + rows["lead"].to_numpy())
+    places, n_starts = texts.offsets[:-1], np.diff(texts.offsets) - length + 1
+    contexts = Phrases(places, n_starts, places + rows["lead"].to_numpy())
 
     ranks, common = _parse_suffixes(texts.data, contexts, length)
     shares_trigger = np.maximum(common[ranks], common[ranks + 1]) >= trigger_shape(length)[1]

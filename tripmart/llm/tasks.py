@@ -68,7 +68,7 @@ def text_column(
 
 
 def summed(rows: DataFrame, partial_sum: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the arrays, each of ``size`` numbers, that ``partial_sum`` makes of the partitions.
+    """The sum of the arrays of ``size`` numbers that ``partial_sum`` makes of the partitions.
 
     Executors add them up strip by strip, so only the finished sum is collected.
     """

@@ -30,7 +30,7 @@ SLICE_BYTES = 1 << 19
 
 @dataclass(frozen=True)
 class Spans:
-    """Stretches of a batch. Those of text ``i`` are numbers ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Stretches of a batch. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray
