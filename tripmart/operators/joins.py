@@ -144,7 +144,7 @@ def inner_join(
         key = F.struct(*[F.col(quoted(each.name)).cast(each.dataType) for each in shared])
         if grids := _hot_grids(left, right, F.xxhash64(key)):
             left, right = _in_cells(left, key, grids, side=0), _in_cells(right, key, grids, side=1)
-            return left.join(right, "_cell").select(*map(quoted, columns))
+            return left.join(right.drop(*keys), "_cell").select(*map(quoted, columns))
 
     right_keys = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(quoted(key), quoted(other)) for key, other in right_keys.items()]
