@@ -62,7 +62,7 @@ def test_build_then_report_query_and_test(spark, run, result_of, tables, capsys)
 def test_updating_and_deleting_report_their_rows(spark, warehouse, run, capsys):
     warehouse.staging("numbers").replace(spark.range(5))
     warehouse.staging("chosen").replace(spark.range(2))
-    run("update", "numbers", "--set", "id=id * :by", "--where", "id = 4", "--parameters", '{"by": 2}')
+    run("update", "numbers", "--set", "id=id * :n", "--where", "id = 4", "--parameters", '{"n": 2}')
     run("delete", "numbers", "--where", "true", "--among", "SELECT id FROM chosen")
     assert capsys.readouterr().out.split() == ["1", "2"]
     assert tuples(spark.table("staging.numbers")) == [(2,), (3,), (8,)]

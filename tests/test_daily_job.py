@@ -90,7 +90,7 @@ def test_retrying_an_older_date_leaves_the_newer_one_current_and_published(spark
     assert list(outcomes.values()) == ["skipped", "done", "done"]
 
     stored = warehouse.staging("customers").read(), warehouse.model("dim_customers").read()
-    for customers in (*stored, spark.table("staging.customers"), spark.table("final.dim_customers")):
+    for customers in (*stored, *map(spark.table, ["staging.customers", "final.dim_customers"])):
         assert tuples(customers.select("customer_country")) == [("Bland",)]
     assert shown_run_date(spark, "final.fact_daily_bookings") == SATURDAY
     fridays = built_model(warehouse, "dim_customers", FRIDAY)

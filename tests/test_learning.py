@@ -126,7 +126,8 @@ def test_every_product_sold_gets_advice_that_loses_nothing(spark, folder, is_rea
     result = queries.fare_recommendations(spark, folder)
     sold = """
         SELECT DISTINCT airport_src, airport_dst, lower(trim(travel_class, ' ')), 4
-        FROM flight_bookings WHERE airport_src + airport_dst IS NOT NULL AND travel_class IS NOT NULL
+        FROM flight_bookings
+        WHERE airport_src + airport_dst IS NOT NULL AND travel_class IS NOT NULL
     """
     rows = result.toArrow().to_pandas()
     weeks = rows.groupby(["airport_src", "airport_dst", "travel_class"]).size()
@@ -173,7 +174,7 @@ def test_bookings_older_than_two_years_count(spark):
     def totals(known):
         forecast = forecast_volumes(known, tables["hotel_bookings"], date(2025, 1, 11))
         advice = recommend_fares(known, *others, date(2025, 1, 11))
-        return forecast.agg(F.sum("forecast")).first()[0], advice.agg(F.max("weeks_sold")).first()[0]
+        return forecast.toPandas().forecast.sum(), advice.toPandas().weeks_sold.max()
 
     whole, recent = totals(flights), totals(flights.where("departure_date >= '2022-12-01'"))
     assert whole[0] != pytest.approx(recent[0], rel=1e-4) and whole[1] > recent[1]

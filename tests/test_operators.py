@@ -74,10 +74,12 @@ def test_the_inner_join_spreads_a_hot_key(spark, without_broadcasts, lefts, righ
     )
     figures = [F.count("*").alias("rows"), F.sum(F.hash("id_x", "id_y")).alias("checksum")]
     with session_settings(spark, UNMERGED_TASKS):
-        tasks = inner_join(left, right, "key").groupBy(F.spark_partition_id()).agg(*figures).collect()
+        joined = inner_join(left, right, "key")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(*figures).collect()
     plain = left.toDF("a", "id_x").join(right.toDF("b", "id_y"), F.expr("a <=> b"))
     rows, checksum = plain.agg(*figures).first()
-    assert (sum(task.rows for task in tasks), sum(task.checksum for task in tasks)) == (rows, checksum)
+    assert sum(task.rows for task in tasks) == rows
+    assert sum(task.checksum for task in tasks) == checksum
     assert max(task.rows for task in tasks) < rows / 3
 
 

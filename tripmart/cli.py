@@ -150,7 +150,9 @@ def _merge_changes(spark: SparkSession, options: Namespace) -> None:
 def _change_rows(spark: SparkSession, options: Namespace) -> None:
     """Change the matching rows of a stored table, all or nothing, and print how many they are."""
     warehouse = Warehouse(spark, options.warehouse)
-    among = options.among and run_query(spark, options.among, options.parameters, warehouse.tables())
+    among = None
+    if options.among is not None:
+        among = run_query(spark, options.among, options.parameters, warehouse.tables())
     matching = options.where, options.parameters, among
     with transaction(warehouse.find(options.table)) as statements:
         if options.set is None:
@@ -282,7 +284,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--jdbc-url", help=login)
     daily.add_argument("--force", action="store_true", help="redo stages that have finished")
     daily.add_argument("--strict", action="store_true", help="fail if a data test fails")
-    daily.add_argument("--infer-members", action="store_true", help="link unknown ids to placeholders")
+    daily.add_argument("--infer-members", action="store_true", help="give unknown ids placeholders")
 
     command("daily-landed", _daily_landed, "--warehouse", "--tables", "--run-date")
     command("load-database", _load_database, "--tables", "--jdbc-url", "--schema")

@@ -325,7 +325,8 @@ SNAPSHOT_HISTORY_REPAIR_SQL = union_all(
 )
 
 _IS_CLOSED = """coalesce(
-    customer_id IN (SELECT customer_id FROM customer_extracts ANTI JOIN customers USING (customer_id)),
+    customer_id IN (SELECT customer_id FROM customer_extracts)
+        AND customer_id NOT IN (SELECT customer_id FROM customers),
     false
 )"""
 

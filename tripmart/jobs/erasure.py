@@ -1,6 +1,7 @@
 """Erasing closed accounts from the customer history and the staged bookings.
 
-Earlier versions of those tables and the raw extracts still hold the accounts until they are expired.
+Earlier versions of those tables and the raw extracts still hold the accounts until they are
+expired.
 """
 
 from __future__ import annotations

@@ -44,10 +44,10 @@ def repair_history(warehouse: Warehouse, snapshot: Snapshot, versions: DataFrame
 def judge_versions(snapshot: Snapshot, versions: DataFrame) -> DataFrame:
     """Add each version's ``action``, and the ``next_start`` at which a remaining one must end.
 
-    A version is removed as ``undated`` without a start, as ``superseded`` if one with the same start
-    was written later, and as ``merged`` if it tracks the same values as the one before. The others
-    are ``kept``, or ``mended`` if their key or end is wrong. Versions written many times over are
-    reduced to one before an id's starts are sorted.
+    A version is removed as ``undated`` without a start, as ``superseded`` if one with the same
+    start was written later, and as ``merged`` if it tracks the same values as the one before. The
+    others are ``kept``, or ``mended`` if their key or end is wrong. Versions written many times
+    over are reduced to one before an id's starts are sorted.
     """
     key = snapshot.dimension.natural_key
     starts = filled(versions, START).groupBy(key, START)
@@ -55,8 +55,9 @@ def judge_versions(snapshot: Snapshot, versions: DataFrame) -> DataFrame:
         F.max("version_id").alias("last_written"),
         F.max_by(F.struct(*snapshot.tracked), "version_id").alias("state"),
     )
-    is_change = ~F.lag("state").over(Window.partitionBy(key).orderBy(START)).eqNullSafe(starts.state)
-    later = Window.partitionBy(key).orderBy(F.desc(START)).rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy(key)
+    is_change = ~F.lag("state").over(own.orderBy(START)).eqNullSafe(F.col("state"))
+    later = own.orderBy(F.desc(START)).rowsBetween(Window.unboundedPreceding, -1)
     next_start = F.min(F.when(F.col("is_change"), F.col(START))).over(later)
     starts = starts.withColumn("is_change", is_change).withColumn("next_start", next_start)
 
@@ -68,7 +69,8 @@ def judge_versions(snapshot: Snapshot, versions: DataFrame) -> DataFrame:
         .when(has_own_key & F.col(END).eqNullSafe(F.col("next_start")), "kept")
         .otherwise("mended")
     )
-    return lookup(versions, materialize(starts.drop("state")), [key, START]).withColumn("action", action)
+    starts = materialize(starts.drop("state"))
+    return lookup(versions, starts, [key, START]).withColumn("action", action)
 
 
 def _store_as_snapshot(warehouse: Warehouse, snapshot: Snapshot, remaining: DataFrame) -> None:

@@ -46,7 +46,7 @@ def daily_elt_resume(
 def warehouse_publish(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Show that the published models stay on the latest finished date through a failure and retry."""
+    """What the published models show as one date finishes, fails, is overtaken and is retried."""
     shared = {name: read_table(spark, folder, name) for name in SHARED_TABLES}
     records = read_table(spark, folder, "raw_records")
     return drills.publishing_drill(Warehouse.temporary(spark), records, shared, run_date)

@@ -61,8 +61,10 @@ def replay_extracts(warehouse: Warehouse, extracts: Mapping[Snapshot, DataFrame]
     def replay(snapshot: Snapshot) -> list[tuple]:
         day = F.col("extract_date")
         built_at = day.cast("timestamp_ntz") + F.expr(f"INTERVAL '{BUILD_TIME}' HOUR TO SECOND")
-        rows = extracts[snapshot].select(*snapshot.dimension.columns(built_at), day.alias("run_date"))
-        runs = {each: warehouse.mark(snapshot.name, each) for each in distinct_dates(rows, "run_date")}
+        columns = snapshot.dimension.columns(built_at)
+        rows = extracts[snapshot].select(*columns, day.alias("run_date"))
+        run_dates = distinct_dates(rows, "run_date")
+        runs = {run_date: warehouse.mark(snapshot.name, run_date) for run_date in run_dates}
         due = [run_date for run_date, figures in runs.items() if figures is None]
         for run_date, figures in snapshot.merge_runs(warehouse.snapshot(snapshot.name), rows, due):
             warehouse.set_mark(snapshot.name, run_date, figures)

@@ -89,16 +89,16 @@ def recommend_fares(
 ) -> DataFrame:
     """The price that should earn most for every route and class ever booked, in each coming week.
 
-    All whole weeks before the run date, recent ones weighing more, give a product's ``usual_price``,
-    weekly seats and ``elasticity``; what its own bookings don't tell comes from its class. The same
-    week of earlier years gives the season.
-
-    Around the usual price demand is taken to be a straight line, on which revenue peaks at
-    (e - 1) / 2e times that price for an elasticity e. That is ``optimal_price``, and it is
-    ``extrapolated`` if the product never sold at such a price. ``demand`` is ``elastic`` if the peak
-    lies below the usual price, ``inelastic`` if above, and ``unresponsive`` if seats don't fall with
-    the price at all: then there is no optimum and the usual price is recommended. A ``max_step``
-    such as 0.15 keeps ``recommended_price`` within that share of the usual price.
+    All whole weeks before the run date, recent ones weighing more, give a product's
+    ``usual_price``, weekly seats and ``elasticity``; what its own bookings don't tell comes from
+    its class. The same week of earlier years gives the season.
+
+    Around the usual price demand is taken to be a straight line, on which revenue peaks at (e - 1)
+    / 2e times that price for an elasticity e. That is ``optimal_price``, and it is ``extrapolated``
+    if the product never sold at such a price. ``demand`` is ``elastic`` if the peak lies below the
+    usual price, ``inelastic`` if above, and ``unresponsive`` if seats don't fall with the price at
+    all: then there is no optimum and the usual price is recommended. A ``max_step`` such as 0.15
+    keeps ``recommended_price`` within that share of the usual price.
     """
     this_week = run_date - timedelta(days=run_date.weekday())
     sales = materialize(_weekly_sales(flights, this_week))

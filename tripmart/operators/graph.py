@@ -130,7 +130,8 @@ def page_rank(
             F.sum(F.col("score") * F.col("has_edges").cast("int")).alias("with_edges"),
             F.sum(F.abs(F.col("score") - F.col("before"))).alias("change"),
         )
-        scores = materialize(scores).select("src", (F.col("score") / sums.get["all"]).alias("score"))
+        written = materialize(scores)
+        scores = written.select("src", (F.col("score") / sums.get["all"]).alias("score"))
         if 2 * sums.get["change"] <= tolerance * (1 - damping) * sums.get["all"]:
             return scores.toDF("node", "score")
         even_share = (1 - damping * sums.get["with_edges"] / sums.get["all"]) / node_count

@@ -71,7 +71,8 @@ def detect_changes(
         F.min(state).alias("state"), (F.min(row) != F.max(row)).alias("conflicting")
     )
     before = F.lag("state").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("run_date")))
-    action = F.when(before.isNull(), NEW).when(before != F.col("state"), CHANGED).otherwise(UNCHANGED)
+    is_changed = before != F.col("state")
+    action = F.when(before.isNull(), NEW).when(is_changed, CHANGED).otherwise(UNCHANGED)
     return (
         union_all([sightings, open_versions.select(key, state.alias("state"))])
         .select(key, "run_date", action.alias("action"), "conflicting")

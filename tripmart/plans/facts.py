@@ -47,7 +47,7 @@ def with_dimension_keys(
         dimension: dimensions[dimension.name].select(dimension.natural_key, dimension.surrogate_key)
         for dimension in links.values()
     }
-    is_small = run_concurrently(bookings.sparkSession, lambda each: fits_broadcast(keys[each]), keys)
+    is_small = run_concurrently(bookings.sparkSession, lambda of: fits_broadcast(keys[of]), keys)
     keyed = bookings
     for column, dimension in links.items():
         known = keys[dimension].toDF(column, f"sk_{column}")

@@ -89,12 +89,13 @@ class Snapshot:
         for run_date in due:
             conflicts, new, changed, unchanged = counts.get(run_date, (0, 0, 0, 0))
             if conflicts:
-                raise ConflictingRows(f"the {self.dimension.source} of {run_date} disagree on an id")
+                raise ConflictingRows(f"{self.dimension.source} of {run_date} disagree on an id")
             absent = open_keys - changed - unchanged
             open_keys, versions = open_keys + new, versions + new + changed
             figures = dict(zip(RUN_FIGURES, [new, changed, unchanged, absent, versions]))
             own = changes.where(F.col("run_date") == date_literal(run_date)).drop("run_date")
-            after = history.advance_history(self.read(table, OPEN), own, key, snapshot_time(run_date))
+            before = self.read(table, OPEN)
+            after = history.advance_history(before, own, key, snapshot_time(run_date))
             store_versions(table, after, run_date, figures)
             yield run_date, figures
 
@@ -123,7 +124,8 @@ def store_versions(
 
 def _count_actions(found: DataFrame) -> dict[date, tuple[int, ...]]:
     """For each run date its conflicting, new, changed and unchanged keys."""
-    actions = [F.col("action") == name for name in (history.NEW, history.CHANGED, history.UNCHANGED)]
+    names = history.NEW, history.CHANGED, history.UNCHANGED
+    actions = [F.col("action") == name for name in names]
     counts = found.groupBy("run_date").agg(*map(F.count_if, [F.col("conflicting"), *actions]))
     return {row.run_date: row[1:] for row in counts.collect()}
 

@@ -110,7 +110,8 @@ def read_period(warehouse: Warehouse, fact: str, first: date, last: date) -> Dat
 
 
 def _year(day: str, run_date: date) -> Column:
-    return F.coalesce(F.year(calendar_day(F.col(day), run_date)).cast("string"), F.lit(OFF_CALENDAR))
+    year = F.year(calendar_day(F.col(day), run_date))
+    return F.coalesce(year.cast("string"), F.lit(OFF_CALENDAR))
 
 
 def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:

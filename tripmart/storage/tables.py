@@ -54,7 +54,7 @@ class Version:
         return self.only({part for part in self.parts if whole_part(part) != name})
 
     def near(self, rows: DataFrame, column: str) -> Version:
-        """This state as far as it may share ids with the rows, if it is stored by ranges of them."""
+        """This state without the ranges of an id column that the rows don't touch."""
         return self.only(set(parts_near(list(self.parts), rows, column)))
 
 
@@ -96,7 +96,7 @@ class StoredTable:
         return self.read(self.version(number))
 
     def replace(self, rows: DataFrame, part: Column | None = None, **note: Any) -> DataFrame:
-        """Make ``rows`` the whole table, in the parts that ``part`` names; return them as stored."""
+        """Make ``rows`` the whole table, divided as ``part`` says, and return them as stored."""
         base = self.version()
         parts = {"all": self.stage(rows)} if part is None else self.stage_by(rows, part)
         return self.read(self.commit(base, rows.schema, parts, note))
