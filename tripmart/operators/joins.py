@@ -182,9 +182,9 @@ def _in_cells(rows: DataFrame, key: Column, grids: Mapping[int, list[int]], side
 
     values = [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]
     own = F.pmod(F.hash(F.spark_partition_id(), *values), slices(side))
-    return (
-        rows.withColumn(f"_slice_{side}", own)
-        .withColumn(f"_slice_{1 - side}", F.explode(F.sequence(F.lit(0), slices(1 - side) - 1)))
-        .withColumn("_cell", F.struct(key, "_slice_0", "_slice_1"))
-        .repartition(_tasks_and_hot_share(rows)[0], "_cell")
-    )
+    others = F.explode(F.sequence(F.lit(0), slices(1 - side) - 1))
+    rows = rows.withColumn(f"_slice_{side}", own).withColumn(f"_slice_{1 - side}", others)
+    # If the sides' cells differed even in nullability, the join would cast and shuffle them again.
+    cell = F.struct(key, "_slice_0", "_slice_1")
+    cell = cell.cast(rows.select(cell).schema.toNullable()[0].dataType)
+    return rows.withColumn("_cell", cell).repartition(_tasks_and_hot_share(rows)[0], "_cell")
