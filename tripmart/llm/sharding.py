@@ -1,24 +1,29 @@
 """Deal documents into shards of even size that keep linked documents together.
 
 The method is balanced label propagation (Ugander and Backstrom, "Balanced label propagation for
-partitioning massive graphs", 2013). Only totals for each shard or pair of shards are collected.
+partitioning massive graphs", 2013). Only totals are collected, whose number depends on the shards
+and the tasks but not on the corpus.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import identified_texts
 from tripmart.operators.frames import literal_frame, union_all
 from tripmart.operators.joins import lookup
-from tripmart.operators.running import running_totals
-from tripmart.storage.scratch import materialize, materialize_counted
+from tripmart.storage.scratch import materialize
 
 # What a stored document takes beside its text: its id.
 ID_BYTES = 8
 
+# The rounds end once two in a row could move less than this share of the linked nodes' weight.
+SETTLED_SHARE = 0.01
+
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
     """A link from each copy of a text (``src``) to the first document with that text (``dst``)."""
@@ -45,14 +50,15 @@ def shard_documents(
     """
     size = (F.octet_length("text").cast("long") + ID_BYTES).alias("size")
     rows = identified_texts(documents).select("doc_id", size, F.crc32("text").alias("text_crc32"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    nodes = rows.groupBy(F.col("doc_id").alias("node")).agg(F.sum("size").alias("weight"))
+    rows = materialize(rows)
+    nodes = rows.select(F.col("doc_id").alias("node"), F.col("size").alias("weight"))
     placed = partition_graph(nodes, links, shards, max_rounds).toDF("doc_id", "shard")
 
-    rows = lookup(rows, placed, "doc_id").withColumn("slot", F.lit(1))
-    slotted = running_totals(rows, ["shard"], ["doc_id", "text_crc32", "row"], ["slot"])
-    slot = (F.col("running_slot") - 1).alias("slot")
-    return slotted.select("doc_id", "size", "text_crc32", "shard", slot)
+    rows = materialize(rows.join(placed, "doc_id"))
+    lane = _lane("doc_id", _tasks(rows) // shards + 1)
+    rows = rows.withColumns({"queue": F.col("shard"), "lane": lane, "weight": F.lit(1)})
+    slotted, _ = _lined_up(rows, "doc_id", "text_crc32")
+    return slotted.select("doc_id", "size", "text_crc32", "shard", F.col("ahead").alias("slot"))
 
 
 def partition_graph(
@@ -66,39 +72,29 @@ def partition_graph(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    nodes = materialize(nodes.select("node", "weight"))
-    total, mean = nodes.agg(F.sum("weight"), F.avg("weight")).first()
-    capacity = (total or 0) / shards
-
     one_way = links.where("src <> dst").select(F.least("src", "dst"), F.greatest("src", "dst"))
     one_way = materialize(one_way.toDF("node", "other").distinct())
     edges = union_all([one_way, one_way.toDF("other", "node")])
-    by_hash = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    linked = nodes.join(edges.select("node").distinct(), "node")
-    labels = materialize(linked.withColumn("shard", by_hash))
 
-    idle_rounds = 0
-    for number in range(max_rounds):
-        wishes, wishing = materialize_counted(_wishes(edges, labels, number).where("gain > 0"))
-        if not wishing:
-            break
-        moves = _admitted(wishes.where("may_move"), capacity - _loads(labels, shards))
-        moves, moved = materialize_counted(moves)
-        idle_rounds = 0 if moved else idle_rounds + 1
-        if idle_rounds == 2:
+    weights, figures = Observation(), [F.sum("weight").alias("all"), F.avg("weight").alias("mean")]
+    nodes = union_all([nodes.select("node", "weight"), edges]).groupBy("node")
+    nodes = nodes.agg(F.sum("weight").alias("weight"), (F.count("other") > 0).alias("is_linked"))
+    nodes = materialize(nodes.where("weight IS NOT NULL").observe(weights, *figures))
+    capacity = (weights.get["all"] or 0) / shards
+
+    by_hash = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    labels = nodes.where("is_linked").select("node", "weight", by_hash.alias("shard"))
+    wishes, was_settled = materialize(_wishes(edges, labels, 0)), False
+    for number in range(1, max_rounds + 1):
+        chances, moving_share = _chances(wishes, shards, capacity)
+        if chances is None or was_settled and moving_share < SETTLED_SHARE:
             break
-        if moved:
-            shard = F.coalesce("target", "shard").alias("shard")
-            labels = materialize(labels.join(moves, "node", "left").select("node", "weight", shard))
+        wishes = materialize(_wishes(edges, _moved(wishes, chances, number), number))
+        was_settled = moving_share < SETTLED_SHARE
 
-    if _loads(labels, shards).max() > capacity:
-        labels = materialize(_without_excess(edges, labels, capacity))
-    loose = nodes.join(labels, "node", "anti")
-    # The small nodes come second, and even out what the large ones have left uneven.
-    for tier in (F.col("weight") > F.lit(mean), F.col("weight") <= F.lit(mean)):
-        dealt = _dealt(loose.where(tier), capacity - _loads(labels, shards))
-        labels = union_all([labels, materialize(dealt)])
-    return labels.select("node", "shard")
+    is_small = (F.col("weight") <= F.lit(weights.get["mean"])).alias("is_small")
+    loose = nodes.where("NOT is_linked").select("node", "weight", is_small)
+    return _levelled(wishes, loose, shards, capacity)
 
 
 def move_quotas(
@@ -115,69 +111,122 @@ def move_quotas(
     return np.rint(granted).astype(np.int64)
 
 
-def _loads(labels: DataFrame, shards: int) -> np.ndarray:
-    loads = np.zeros(shards)
-    for shard, weight in labels.groupBy("shard").sum("weight").collect():
-        loads[shard] = weight
-    return loads
-
-
 def _wishes(edges: DataFrame, labels: DataFrame, round_number: int) -> DataFrame:
     """Each node's neighbours ``at_home``, and the ``target`` shard with the greatest ``gain``.
 
-    Nodes follow smaller ids in one round and larger ones in the next, so that two neighbours don't
-    just swap places.
+    The gain is graded by its number of bits. Nodes follow smaller ids in one round and larger ones
+    in the next, so that two neighbours don't just swap places. A hub's edges meet a single label,
+    so adaptive execution can split them, and are counted before they are shuffled again.
     """
     follows = F.col("other") > F.col("node") if round_number % 2 else F.col("other") < F.col("node")
     others = labels.select(F.col("node").alias("other"), F.col("shard").alias("target"))
-    votes = (
-        lookup(edges, others, "other", "inner")
-        .groupBy("node", "target")
-        .agg(F.count("*").alias("votes"), F.bool_or(follows).alias("may_move"))
-    )
-    at_home = F.zeroifnull(F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes"))))
+    own = labels.withColumn("target", F.col("shard"))
+    carried = [F.max(name).alias(name) for name in ("weight", "shard")]
+    votes = union_all([edges.join(others, "other"), own]).groupBy("node", "target")
+    counts = F.count("other").alias("votes"), F.bool_or(follows).alias("follows")
+    votes = votes.agg(*counts, *carried)
+
+    at_home = F.sum(F.when(F.col("shard").isNotNull(), F.col("votes")))
     luck = F.xxhash64("node", "target").alias("luck")
-    best = F.max(F.struct("votes", "may_move", luck, "target"))
-    return (
-        labels.join(votes, "node", "left")
-        .groupBy("node", "weight", "shard")
-        .agg(
-            at_home.alias("at_home"),
-            (best["votes"] - at_home).alias("gain"),
-            best["target"].alias("target"),
-            best["may_move"].alias("may_move"),
-        )
+    best = F.max(F.struct("votes", "follows", luck, "target"))
+    wishes = votes.groupBy("node").agg(
+        *carried,
+        at_home.alias("at_home"),
+        F.ceil(F.log2(best["votes"] - at_home + 1)).alias("gain"),
+        F.when(best["follows"] & (best["votes"] > at_home), best["target"]).alias("target"),
     )
+    return wishes.where("shard IS NOT NULL")
 
 
-def _admitted(wishes: DataFrame, room: np.ndarray) -> DataFrame:
-    """The ``node`` and ``target`` of the moves that fit the quota of their pair of shards."""
-    pair = ["shard", "target"]
-    totals = sorted(wishes.groupBy(*pair).sum("weight").collect())
-    sources, targets, demand = np.array(totals, np.int64).reshape(-1, 3).T
-    granted = move_quotas(sources, targets, demand, room)
-    if np.array_equal(granted, demand):
-        return wishes.select("node", "target")
-    quotas = np.column_stack([sources, targets, granted]).tolist()
-    quotas = literal_frame(wishes.sparkSession, quotas, "shard int, target int, quota long")
-    wishes = wishes.join(quotas, pair).where("weight <= quota").withColumn("loss", -F.col("gain"))
-    queued = running_totals(wishes, pair, ["loss", "node"], ["weight"])
-    return queued.where("running_weight <= quota").select("node", "target")
+def _chances(wishes: DataFrame, shards: int, capacity: float) -> tuple[DataFrame | None, float]:
+    """The ``chance`` to move by shard, target and gain, and the share of all weight that it moves.
 
+    Each pair of shards spends its quota on the greatest gains first. None means that no node gains.
+    """
+    totals = wishes.groupBy("shard", "target", "gain").sum("weight").collect()
+    if not any(row.gain for row in totals):
+        return None, 0.0
+    loads, demand = np.zeros(shards), Counter()
+    for shard, target, _, weight in totals:
+        loads[shard] += weight
+        if target is not None:
+            demand[shard, target] += weight
+    flows = np.array([(*pair, weight) for pair, weight in sorted(demand.items())], np.int64)
+    quotas = dict(zip(sorted(demand), move_quotas(*flows.reshape(-1, 3).T, capacity - loads)))
+    moving_share = sum(quotas.values()) / loads.sum()
+
+    chances = []
+    for shard, target, gain, weight in sorted(totals, key=lambda row: -row.gain):
+        if quotas.get((shard, target), 0) > 0:
+            chances.append((shard, target, gain, float(quotas[shard, target] / weight)))
+            quotas[shard, target] -= weight
+    columns = "shard int, target int, gain long, chance double"
+    return literal_frame(wishes.sparkSession, chances, columns), moving_share
+
+
+def _moved(wishes: DataFrame, chances: DataFrame, round_number: int) -> DataFrame:
+    """The labels after a round. The draw is a hash, and so the same if a task is run again."""
+    draw = F.pmod(F.xxhash64("node", F.lit(round_number)), F.lit(1 << 32)) / (1 << 32)
+    shard = F.when(draw < F.col("chance"), F.col("target")).otherwise(F.col("shard"))
+    drawn = wishes.join(F.broadcast(chances), ["shard", "target", "gain"], "left")
+    return drawn.select("node", "weight", shard.alias("shard"))
+
+
+def _levelled(linked: DataFrame, loose: DataFrame, shards: int, capacity: float) -> DataFrame:
+    """Fill every shard to its capacity, and take from overfull ones their least attached nodes.
+
+    Each shard's nodes form a queue, as do the large and the small loose nodes. Large nodes and
+    those beyond a shard's capacity are dealt first; the small ones even out what they left uneven.
+    """
+    large, small, tasks = shards, shards + 1, _tasks(linked)
+    lanes = tasks // shards + 1
+    by_attachment = _lane("node", lanes) - F.least("at_home", F.lit(2)) * lanes
+    linked = linked.select("node", "weight", F.col("shard").alias("queue"), by_attachment)
+    queue = F.when(F.col("is_small"), small).otherwise(large)
+    nodes = linked.union(loose.select("node", "weight", queue, _lane("node", tasks)))
+    nodes, lengths = _lined_up(nodes.toDF("node", "weight", "queue", "lane"), "node")
+
+    loads = np.array([lengths[shard] for shard in range(shards)])
+    excess = np.maximum(loads - capacity, 0)
+    shifts = F.lit([*(lengths[large] + np.cumsum(excess) - loads).tolist(), 0.0])
+    queue, middle = F.col("queue"), F.col("ahead") + F.col("weight") / 2
+    place = (middle + F.get(shifts, queue)) / max(lengths[large] + excess.sum(), 1.0)
+    shard = F.when((queue < shards) & (middle <= capacity), queue)
+    shard = shard.when(queue != small, _shard_at(place, capacity - loads))
+    nodes = materialize(nodes.withColumn("shard", shard))
+
+    loads = dict(nodes.groupBy("shard").sum("weight").collect())
+    room = np.array([capacity - loads.get(shard, 0) for shard in range(shards)])
+    shard = F.coalesce("shard", _shard_at(middle / max(lengths[small], 1), room))
+    return nodes.select("node", shard.alias("shard"))
+
+
+def _shard_at(place: Column, room: np.ndarray) -> Column:
+    """Cut the line from 0 to 1 in proportion to the shards' room."""
+    room = np.maximum(room, 1e-9)
+    cuts = F.lit((np.cumsum(room) / room.sum())[:-1].tolist()).cast("array<double>")
+    return F.size(F.filter(cuts, lambda cut: cut <= place))
 
-def _without_excess(edges: DataFrame, labels: DataFrame, capacity: float) -> DataFrame:
-    """Take from each overfull shard the nodes with the fewest neighbours in it."""
-    held = _wishes(edges, labels, 0).select(*labels.columns, (-F.col("at_home")).alias("loss"))
-    queued = running_totals(held, ["shard"], ["loss", "node"], ["weight"])
-    fits = F.col("running_weight") - F.col("weight") / 2 <= capacity
-    return queued.where(fits).select(*labels.columns)
 
+def _lined_up(rows: DataFrame, *order: str) -> tuple[DataFrame, Counter]:
+    """Add the ``weight`` that is ``ahead`` of each row in its ``queue``; also each queue's length.
 
-def _dealt(nodes: DataFrame, room: np.ndarray) -> DataFrame:
-    """Line the nodes up and cut the line in proportion to the shards' room."""
-    room = np.maximum(room, 1e-9)
-    cuts = F.lit((np.cumsum(room) / room.sum())[:-1].tolist()).cast("array<double>")
-    lined_up = running_totals(nodes, [], ["node"], ["weight"])
-    middle = (F.col("running_weight") - F.col("weight") / 2) / F.col("group_weight")
-    shard = F.size(F.filter(cuts, lambda cut: cut <= middle))
-    return lined_up.select("node", "weight", shard.alias("shard"))
+    A queue consists of its ``lane`` values one after the other, and each lane is sorted on its own.
+    """
+    lengths, starts = Counter(), []
+    for queue, lane, weight in sorted(rows.groupBy("queue", "lane").sum("weight").collect()):
+        starts.append((queue, lane, lengths[queue]))
+        lengths[queue] += weight
+    starts = literal_frame(rows.sparkSession, starts, "queue int, lane long, start long")
+    in_lane = Window.partitionBy("queue", "lane").orderBy(*order)
+    so_far = F.sum("weight").over(in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ahead = F.col("start") + so_far - F.col("weight")
+    return rows.join(F.broadcast(starts), ["queue", "lane"]).withColumn("ahead", ahead), lengths
+
+
+def _lane(column: str, lanes: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(lanes))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
