@@ -55,6 +55,10 @@ from tripmart.operators.frames import union_all
 
 SHARDS_PER_BLOCK = 4
 
+# What becomes of a phrase: it starts no repeat, it is one context, it is split into one context for
+# each suffix, or it would be split but is a copy of an earlier phrase in its block.
+ALONE, WHOLE, SPLIT, COPY = range(4)
+
 CONTEXTS = "shard long, context binary, lead long, doc_id long, place long"
 REPEATS = "doc_id long, place long, n_starts long"
 RESULT = "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>"
@@ -195,13 +199,27 @@ def _claim_triggers(block: Block, length: int) -> pa.Table:
     return Claims(block, _trigger_hashes(block.texts, phrases, length)).to_count()
 
 
-def _contexts(phrases: Phrases, verdicts: np.ndarray) -> tuple[Phrases, np.ndarray]:
-    """The phrases that may start repeats, and which of them are split from a frequent trigger."""
-    frequent = verdicts & RARE == 0
-    parts = np.where(frequent, phrases.n_starts, verdicts & UNIQUE == 0)
-    n_starts = np.repeat(np.where(frequent, 1, phrases.n_starts), parts)
+def _fates(block: Block, phrases: Phrases, length: int) -> np.ndarray:
+    """What becomes of each phrase, given the counts of the triggers."""
+    verdicts = Claims(block, _trigger_hashes(block.texts, phrases, length)).verdicts()
+    fates = np.select([verdicts & UNIQUE > 0, verdicts & RARE > 0], [ALONE, WHOLE], COPY)
+    frequent = np.flatnonzero(fates == COPY)
+    _, firsts = np.unique(_context_hashes(block, phrases[frequent], length), return_index=True)
+    fates[frequent[firsts]] = SPLIT
+    return fates.astype(np.uint8)
+
+
+def _contexts(phrases: Phrases, fates: np.ndarray) -> tuple[Phrases, np.ndarray]:
+    """The contexts to be claimed, and which of them are split from a frequent trigger's phrase."""
+    is_split = fates == SPLIT
+    parts = np.where(is_split, phrases.n_starts, fates == WHOLE)
+    n_starts = np.repeat(np.where(is_split, 1, phrases.n_starts), parts)
     contexts = Phrases(ranges(phrases.place, parts), n_starts, np.repeat(phrases.trigger, parts))
-    return contexts, np.repeat(frequent, parts)
+    return contexts, np.repeat(is_split, parts)
+
+
+def _context_hashes(block: Block, contexts: Phrases, length: int, seed: int = 0) -> np.ndarray:
+    return xxh64(block.texts.data, contexts.place, contexts.context_ends(length), seed)
 
 
 def _doc_ids(block: Block, phrases: Phrases) -> np.ndarray:
@@ -210,23 +228,20 @@ def _doc_ids(block: Block, phrases: Phrases) -> np.ndarray:
 
 def _claim_contexts(block: Block, length: int) -> pa.Table:
     phrases = parse(block.texts, length)
-    verdicts = Claims(block, _trigger_hashes(block.texts, phrases, length)).verdicts()
-    contexts, _ = _contexts(phrases, verdicts)
-    spans = block.texts.data, contexts.place, contexts.context_ends(length)
-    note = verdicts & (UNIQUE | RARE)
-    claims = Claims(block, xxh64(*spans))
-    return claims.to_rank(xxh64(*spans, seed=1), _doc_ids(block, contexts), note)
+    fates = _fates(block, phrases, length)
+    contexts, _ = _contexts(phrases, fates)
+    hashes, checks = (_context_hashes(block, contexts, length, seed) for seed in (0, 1))
+    return Claims(block, hashes).to_rank(checks, _doc_ids(block, contexts), fates)
 
 
-def _ranked_contexts(block: Block, length: int) -> tuple[Phrases, Phrases]:
+def _ranked_contexts(block: Block, length: int) -> tuple[Phrases, list[Phrases]]:
     """The contexts that go to the shards, and those that occur earlier as a whole."""
-    phrases, verdicts = parse(block.texts, length), block.note()
-    if not len(verdicts):
-        verdicts = np.full(len(phrases.place), UNIQUE | RARE)
-    contexts, is_split = _contexts(phrases, verdicts)
-    hashes = xxh64(block.texts.data, contexts.place, contexts.context_ends(length))
-    is_later = Claims(block, hashes).verdicts() & FIRST == 0
-    return contexts[~is_later & ~is_split], contexts[is_later]
+    phrases, fates = parse(block.texts, length), block.note()
+    if not len(fates):
+        fates = np.full(len(phrases.place), ALONE)
+    contexts, is_split = _contexts(phrases, fates)
+    is_later = Claims(block, _context_hashes(block, contexts, length)).verdicts() & FIRST == 0
+    return contexts[~is_later & ~is_split], [contexts[is_later], phrases[fates == COPY]]
 
 
 def _distinct_contexts(block: Block, length: int) -> pa.Table:
@@ -276,7 +291,8 @@ def _remove_repeats(block: Block, length: int) -> pa.Table:
     _, later = _ranked_contexts(block, length)
     found = block.replies.select(["place", "n_starts"]).drop_null()
     starts = np.zeros(len(texts.data), bool)
-    starts[ranges(later.place, later.n_starts)] = True
+    for contexts in later:
+        starts[ranges(contexts.place, contexts.n_starts)] = True
     starts[ranges(found["place"].to_numpy(), found["n_starts"].to_numpy())] = True
     removed = covered(starts, length)
     return pa.table(
