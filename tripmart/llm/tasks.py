@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -36,7 +37,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = scratch_folder(spark, "code") / f"{package.name}-modules.zip"
+        path = scratch_folder(spark, "code") / f"{package.name}-{uuid.uuid4().hex}.zip"
         path.create_bytes(content.getvalue())
         context.addPyFile(str(path))
         _shipped_to.add(context.applicationId)
