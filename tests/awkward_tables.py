@@ -69,6 +69,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "raw_records": maker.records(),
         "customer_history": [maker.version(n, maker.customer, "customer_id") for n in range(120)],
         "hotel_history": [maker.version(n, maker.hotel, "hotel_id") for n in range(120)],
+        "fare_quotes": maker.with_copies(map(maker.quote, range(200))),
     }
 
 
@@ -173,6 +174,16 @@ class _Maker:
             "dbt_valid_to": self.pick([None, None, *moments]),
         }
 
+    def quote(self, quote_id: int) -> dict:
+        flight = self.flight()
+        shared = ["airport_src", "airport_dst", "travel_class", "departure_date"]
+        return {name: flight[name] for name in shared} | {
+            "quote_id": quote_id,
+            "list_price": self.mostly(100, ODD_PRICES),
+            "quoted_price": flight["price"],
+            "booked": self.pick([True, False, None]),
+        }
+
     def change(self, change_id: int, flights: dict) -> dict:
         pause = timedelta(minutes=15 * self.pick(range(40)), microseconds=self.mostly(0, [1]))
         key = dict(zip(["trip_id", "flight_number", "seat_number"], self.pick(list(flights)[:60])))

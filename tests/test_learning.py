@@ -18,7 +18,8 @@ from tripmart.learning.customers import predict_returns, segment_customers
 from tripmart.learning.demand import forecast_volumes, recommend_fares
 from tripmart.learning.fares import predict_fares
 from tripmart.learning.hotels import recommend_hotels
-from tripmart.sources.parquet import read_source
+from tripmart.learning.price_test import best_tested_fares
+from tripmart.sources.parquet import read_source, read_table
 
 CUTOFF = date(2024, 7, 1)
 
@@ -210,6 +211,43 @@ def test_fare_advice_recovers_known_elasticities_despite_the_season(spark):
         assert (row.recommended_price < row.usual_price) == is_elastic
 
 
+def test_the_price_test_finds_each_route_s_known_best_price(spark):
+    # Shoppers buy with log-odds of appeal - 5 * markup, so the best markup is (appeal - ln 4) / 5.
+    quotes = spark.range(120_000).selectExpr(
+        "id AS quote_id",
+        "id % 3 AS airport_src",
+        "99L AS airport_dst",
+        "'Economy' AS travel_class",
+        "string(date_add(DATE '2024-01-01', int(id % 364))) AS departure_date",
+        "1000L AS list_price",
+        "bigint(500 * pow(4, pmod(hash(id), 1000) / 1000)) AS quoted_price",
+        "1 / (1 + exp(5 * ln(quoted_price / 1000) - airport_src)) AS chance",
+        "pmod(xxhash64(id), 1000) / 1000 < chance AS booked",
+    )
+    advice = best_tested_fares(quotes, date(2025, 1, 11), weeks=1)
+    best = [pytest.approx(1000 * np.exp((route - np.log(4)) / 5), rel=0.03) for route in range(3)]
+    assert tuples(advice.select("airport_src", "best_price")) == list(enumerate(best))
+
+
+def test_held_out_quotes_near_the_best_price_earn_most(spark, folder, is_realistic):
+    quotes = read_table(spark, folder, "fare_quotes")
+    advice = best_tested_fares(quotes.where("hash(quote_id) > 0"), date(2024, 3, 30), 1).toPandas()
+    assert advice.buy_rate.between(0, 1).all() and not (advice.revenue_gain < -1e-9).any()
+    if is_realistic:
+        unseen = quotes.where("hash(quote_id) <= 0 AND quoted_price > 0").dropna().toPandas()
+        unseen["travel_class"] = unseen.travel_class.str.strip().str.lower()
+        advice["best"] = advice.best_price / advice.pop("list_price")
+        # Only where the test tried all the compared prices do they meet the same shoppers.
+        unseen = unseen.merge(advice[advice.best.between(0.66, 1.5)])
+        factor = unseen.quoted_price / unseen.list_price
+
+        def revenue_near(aim):
+            return (factor * unseen.booked)[np.log(factor / aim).abs() < 0.05].mean()
+
+        others = [1, 0.8 * unseen.best, 1.25 * unseen.best]
+        assert revenue_near(unseen.best) > 1.05 * max(map(revenue_near, others))
+
+
 def both_kinds(tables):
     return tables["flight_bookings"], tables["hotel_bookings"]
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.clock import DEFAULT_RUN_DATE
-from tripmart.learning import customers, demand, fares, hotels
+from tripmart.learning import customers, demand, fares, hotels, price_test
 from tripmart.sources.parquet import read_table, read_tables
 
 # Leaves half a year of later bookings on which to measure the models.
@@ -37,6 +37,13 @@ def fare_recommendations(
     return demand.recommend_fares(*tables, run_date)
 
 
+def price_test_fares(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The price that earns most per route and class in the next four weeks, from the price test."""
+    return price_test.best_tested_fares(read_table(spark, folder, "fare_quotes"), run_date)
+
+
 def customer_return_model(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -91,12 +91,22 @@ _CHANGE_HEADER = _columns(
     change_id=INTEGER, change_kind=TEXT, changed_at=WALL_CLOCK, received_at=WALL_CLOCK
 )
 
-# Inputs beside the source tables: earlier extracts, the change feed and landed CSV records.
+# Inputs beside the source tables: earlier extracts, changes, landed CSV records and a price test.
 FEED_SCHEMAS = {
     "customer_extracts": StructType([*SOURCE_SCHEMAS["customers"], *_columns(extract_date=DAY)]),
     "hotel_extracts": StructType([*SOURCE_SCHEMAS["hotel"], *_columns(extract_date=DAY)]),
     "flight_changes": StructType([*_CHANGE_HEADER, *SOURCE_SCHEMAS["flight_bookings"]]),
     "raw_records": _columns(record_id=INTEGER, run_date=DAY, file_name=TEXT, record_text=TEXT),
+    "fare_quotes": _columns(
+        quote_id=INTEGER,
+        airport_src=INTEGER,
+        airport_dst=INTEGER,
+        travel_class=TEXT,
+        departure_date=TEXT,
+        list_price=INTEGER,
+        quoted_price=INTEGER,
+        booked=FLAG,
+    ),
 }
 
 
