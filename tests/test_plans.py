@@ -112,12 +112,12 @@ def test_a_search_s_period_reaches_the_scan(source, plan_of):
 
 def test_a_period_of_a_stored_fact_is_read_from_its_years_alone(source, warehouse):
     fact = rebuild_models(warehouse, source, DEFAULT_RUN_DATE)[FLIGHT_FACT]
-    for last, parts in [(date(2023, 6, 1), {"2023"}), (date(2025, 6, 1), None)]:
+    for last, parts in [(date(2023, 6, 1), {"2023"}), (date(2026, 6, 1), None)]:
         period = read_period(warehouse, FLIGHT_FACT, date(2023, 5, 1), last)
         expected = fact.where(f"departure_date BETWEEN '2023-05-01' AND '{last}'")
         assert tuples(period) == tuples(expected)
         read = {re.search("table_part=(.*)/", file)[1] for file in period.inputFiles()}
-        assert read == (parts or {"2023", "2024", "2025", "off-calendar"})
+        assert read == (parts or {"2023", "2024", "2025", "other"})
 
 
 def test_the_history_compares_digests_without_sorting_whole_rows(source, warehouse, plan_of):

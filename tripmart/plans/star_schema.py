@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.clock import CALENDAR_START, build_time
-from tripmart.functions.dates import calendar_day, date_literal
+from tripmart.clock import build_time
+from tripmart.functions.dates import date_literal
 from tripmart.operators.frames import union_all
 from tripmart.plans.dimensions import DIMENSIONS, build_calendar
 from tripmart.plans.facts import FLIGHT_LINKS, HOTEL_LINKS, daily_fact, flight_fact, hotel_fact
@@ -27,9 +27,10 @@ DAILY_FACT = "fact_daily_bookings"
 
 MODELS = (*(each.name for each in DIMENSIONS), CALENDAR, FLIGHT_FACT, HOTEL_FACT, DAILY_FACT)
 
-# The booking facts are stored in one part for each year of these dates, and one for all others.
+# The booking facts have one part for each recent year of these dates, and one for all other rows.
 FACT_DAYS = {FLIGHT_FACT: "departure_date", HOTEL_FACT: "check_in_date"}
-OFF_CALENDAR = "off-calendar"
+RECENT_YEARS = 4
+OTHER_YEARS = "other"
 
 # The columns that are null in a fact row that found no match in a dimension.
 LINK_COLUMNS = {
@@ -98,20 +99,17 @@ def read_period(warehouse: Warehouse, fact: str, first: date, last: date) -> Dat
     """A booking fact's rows of a period, without even listing the files of other years."""
     table = warehouse.model(fact)
     version = table.version()
-    is_on_calendar = first >= CALENDAR_START and str(last) <= version.note.get("run_date", "")
-
-    def may_hold(part: str) -> bool:
-        if part.isdecimal():
-            return first.year <= int(part) <= last.year
-        return not (part == OFF_CALENDAR and is_on_calendar)
-
-    rows = table.read(version.only(set(filter(may_hold, version.parts))))
+    years = {str(year) for year in range(first.year, last.year + 1)}
+    others = {part for part in version.parts if not part.isdecimal()}
+    if years <= version.parts.keys():
+        others.discard(OTHER_YEARS)
+    rows = table.read(version.only(years | others))
     return rows.where(F.col(FACT_DAYS[fact]).between(date_literal(first), date_literal(last)))
 
 
 def _year(day: str, run_date: date) -> Column:
-    year = F.year(calendar_day(F.col(day), run_date))
-    return F.coalesce(year.cast("string"), F.lit(OFF_CALENDAR))
+    is_recent = F.year(day).between(run_date.year - RECENT_YEARS + 1, run_date.year)
+    return F.when(is_recent, F.year(day).cast("string")).otherwise(OTHER_YEARS)
 
 
 def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:
