@@ -27,8 +27,3 @@ def wall_clock(instant: datetime) -> datetime:
 def build_time(run_date: date) -> datetime:
     """The wall clock time at which the models of a run date are stamped."""
     return datetime.combine(run_date, BUILD_TIME)
-
-
-def snapshot_time(run_date: date) -> datetime:
-    """The wall clock time at which the history of a run date opens and closes versions."""
-    return datetime.combine(run_date, SNAPSHOT_TIME)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def hour_start(column: str) -> Column:
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
+def at_time(day: str, time_of_day: time) -> Column:
+    """A wall clock time on each date of a column."""
+    return F.col(day).cast("timestamp_ntz") + F.expr(f"INTERVAL '{time_of_day}' HOUR TO SECOND")
+
+
 def date_literal(day: date) -> Column:
     """A constant date, passed as text so that the JVM's zone and calendar can't shift it."""
     return F.lit(day.isoformat()).cast("date")

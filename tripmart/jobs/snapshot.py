@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import BUILD_TIME, build_time
-from tripmart.functions.dates import date_literal
+from tripmart.functions.dates import at_time, date_literal
 from tripmart.jobs.daily import built_model
 from tripmart.operators import history
 from tripmart.operators.frames import distinct_dates, literal_frame
@@ -59,10 +59,8 @@ def replay_extracts(warehouse: Warehouse, extracts: Mapping[Snapshot, DataFrame]
     """Run the history job for each date of earlier extracts in turn, and account for each run."""
 
     def replay(snapshot: Snapshot) -> list[tuple]:
-        day = F.col("extract_date")
-        built_at = day.cast("timestamp_ntz") + F.expr(f"INTERVAL '{BUILD_TIME}' HOUR TO SECOND")
-        columns = snapshot.dimension.columns(built_at)
-        rows = extracts[snapshot].select(*columns, day.alias("run_date"))
+        columns = snapshot.dimension.columns(at_time("extract_date", BUILD_TIME))
+        rows = extracts[snapshot].select(*columns, F.col("extract_date").alias("run_date"))
         run_dates = distinct_dates(rows, "run_date")
         runs = {run_date: warehouse.mark(snapshot.name, run_date) for run_date in run_dates}
         due = [run_date for run_date, figures in runs.items() if figures is None]

@@ -6,12 +6,10 @@ Throughout, values compare exactly: null equals only null, and NaN only NaN.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.dates import time_literal
 from tripmart.functions.keys import surrogate_key
 from tripmart.operators.frames import union_all
 
@@ -80,19 +78,15 @@ def detect_changes(
     )
 
 
-def advance_history(
-    open_versions: DataFrame, changes: DataFrame, key: str, run_time: datetime
-) -> DataFrame:
+def advance_history(open_versions: DataFrame, opened: DataFrame, key: str) -> DataFrame:
     """The versions that are open after a run, and those that it closes.
 
-    Each of the ``changes``, one row for a new or changed key, opens a version and closes the key's
-    open one. All other versions stay as they are, even if untracked columns have changed since.
+    Each version that the run has ``opened``, for a new or changed key, closes the key's open one.
+    All other versions stay as they are, even if untracked columns have changed since.
     """
-    now = time_literal(run_time)
-    ends = changes.select(F.col(key).alias("_key"), now.alias("_end"))
-    ended = open_versions.join(ends, F.col(key).eqNullSafe(F.col("_key")), "left")
-    ended = ended.withColumn("dbt_valid_to", F.col("_end")).select(*open_versions.columns)
-    return ended.unionByName(changes.withColumns(version_stamps(key, now)))
+    ends = opened.selectExpr(f"{key} AS _key", "dbt_valid_from AS dbt_valid_to")
+    ended = open_versions.drop("dbt_valid_to").join(ends, F.expr(f"{key} <=> _key"), "left")
+    return ended.drop("_key").unionByName(opened)
 
 
 def _digest(columns: Sequence[str]) -> Column:

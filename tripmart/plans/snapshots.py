@@ -9,8 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.clock import snapshot_time
-from tripmart.functions.dates import date_literal, time_literal
+from tripmart.clock import SNAPSHOT_TIME
+from tripmart.functions.dates import at_time, date_literal, time_literal
 from tripmart.operators import history
 from tripmart.operators.frames import empty_frame
 from tripmart.operators.joins import lookup
@@ -82,7 +82,8 @@ class Snapshot:
         found = materialize(history.detect_changes(self.read(table, OPEN), rows, key, self.tracked))
         opening = found.where(F.col("action") != history.UNCHANGED).select(key, "run_date")
         changes = lookup(rows, opening, opening.columns, "inner", nulls_match=True).distinct()
-        changes = materialize_by(changes, "run_date")
+        stamps = history.version_stamps(key, at_time("run_date", SNAPSHOT_TIME))
+        opened = materialize_by(changes.withColumns(stamps), "run_date")
         counts = _count_actions(found)
         open_keys, versions = self._size(table)
 
@@ -93,9 +94,8 @@ class Snapshot:
             absent = open_keys - changed - unchanged
             open_keys, versions = open_keys + new, versions + new + changed
             figures = dict(zip(RUN_FIGURES, [new, changed, unchanged, absent, versions]))
-            own = changes.where(F.col("run_date") == date_literal(run_date)).drop("run_date")
-            before = self.read(table, OPEN)
-            after = history.advance_history(before, own, key, snapshot_time(run_date))
+            own = opened.where(f"run_date = DATE '{run_date}'").drop("run_date")
+            after = history.advance_history(self.read(table, OPEN), own, key)
             store_versions(table, after, run_date, figures)
             yield run_date, figures
 
