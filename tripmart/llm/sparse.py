@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ from tripmart.llm.arrays import offsets_of, owners, run_offsets, segment_sums
 
 # A product gathers this many dense rows at a time, so that they stay in the CPU's cache.
 TILE = 1024
+# A product with a vector takes this many entries at a time, which bounds its working memory.
+BAND = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,25 @@ class SparseRows:
 
     def dot(self, vector: np.ndarray) -> np.ndarray:
         """The product of each row with a vector."""
-        return segment_sums(vector[self.columns] * self.values, self.offsets, np.float64)
+        product = np.zeros(len(self))
+        for rows, band in self._bands():
+            product[rows] = segment_sums(vector[band.columns] * band.values, band.offsets, float)
+        return product
 
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         """The sum of the rows, each times its weight."""
-        shares = np.repeat(weights, np.diff(self.offsets))
-        shares *= self.values
-        return np.bincount(self.columns, shares, self.width)
+        total = np.zeros(self.width)
+        for rows, band in self._bands():
+            shares = np.repeat(weights[rows], np.diff(band.offsets)) * band.values
+            total += np.bincount(band.columns, shares, self.width)
+        return total
 
     def transposed(self) -> SparseRows:
         """The columns as rows."""
         order = np.argsort(self.columns)
         offsets = offsets_of(np.bincount(self.columns, minlength=self.width))
-        return SparseRows(offsets, owners(self.offsets)[order], self.values[order], len(self))
+        rows = owners(self.offsets).astype(np.int32)
+        return SparseRows(offsets, rows[order], self.values[order], len(self))
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a dense matrix, taking rows with equally many entries together."""
@@ -75,3 +84,10 @@ class SparseRows:
             terms = dense.take(self.columns[entries], axis=0)
             product[rows] = np.vecmat(self.values[entries], terms)
         return product
+
+    def _bands(self) -> Iterator[tuple[slice, SparseRows]]:
+        for start, end in pairwise(run_offsets(self.offsets[:-1] // BAND)):
+            offsets = self.offsets[start : end + 1]
+            entries = slice(offsets[0], offsets[-1])
+            columns, values = self.columns[entries], self.values[entries]
+            yield slice(start, end), SparseRows(offsets - offsets[0], columns, values, self.width)
