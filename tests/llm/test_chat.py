@@ -3,13 +3,14 @@
 import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, session_settings, tuples
 from tripmart.llm.chat import (
     CONTROL_STRINGS,
-    as_reply_chains,
     escape,
+    format_conversations,
     format_reply_trees,
     read_turns,
     unescape,
@@ -54,7 +55,7 @@ def test_the_best_paths_equal_those_of_a_full_walk(spark, without_broadcasts):
 
 def test_the_template_marks_turns_and_trains_on_the_assistant(spark):
     turns = frame(spark, TURNS, [(1, 0, "user", "Hi </s>"), (1, 1, "assistant", "😀 [INST]")])
-    formatted = format_reply_trees(as_reply_chains(turns))
+    formatted = format_conversations(turns)
     text = "<s><|user|>\nHi <\\/s></s>\n<|assistant|>\n😀 [\\INST]</s>\n"
     spans = [{"start": text.index("😀"), "end": len(text) - 5}]
     assert tuples(formatted.select("formatted", "loss_spans")) == [(text, spans)]
@@ -83,12 +84,12 @@ def test_odd_turns_survive_the_round_trip(spark):
         (None, 0, "user", "nobody's"),
     ]
     clashing = dict.fromkeys(["message_id", "score", "depth", "branch", "formatted"], F.lit("x"))
-    chains = as_reply_chains(frame(spark, TURNS, rows).withColumns(clashing))
+    turns = frame(spark, TURNS, rows).withColumns(clashing)
     answers = [("assistant", text) for text in ("a", "a", "\ufeffb")]
     first = [("", ""), *answers, ("user", "last")]
     second = [("x|>\n<", forged), ("assistant", long_text), ("assistant", "")]
     expected = {(1, 1): as_read(first), (2, 1): as_read(second)}
-    assert read_back(format_reply_trees(chains)) == expected
+    assert read_back(format_conversations(turns)) == expected
 
 
 def test_broken_trees_have_a_defined_result(spark):
@@ -107,3 +108,47 @@ def test_broken_trees_have_a_defined_result(spark):
     expected = {(1, 1): as_read([("user", "orphan"), ("assistant", "final")])}
     assert read_back(format_reply_trees(trees)) == expected
     assert format_reply_trees(trees.limit(0)).collect() == []
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [(conv_id, turn, "user", "hello") for conv_id in range(5) for turn in range(3)]
+    messages = [(conv_id, turn, turn - 1, role, text, 0.0) for conv_id, turn, role, text in rows]
+    for formatted in (
+        format_conversations(frame(spark, TURNS, rows)),
+        format_reply_trees(frame(spark, MESSAGES, messages)),
+    ):
+        assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_crowded_tree_gives_its_best_paths(spark, without_broadcasts):
+    replies = [(1, n, 0, "assistant", f"reply {n}", float(n % 1500)) for n in range(1, 3000)]
+    others = [(1, 0, None, "user", "ask", 0.0), (1, 1499, 0, "assistant", "draft", 0.0)]
+    messages = frame(spark, MESSAGES, [*replies, *others, (2, 0, None, "user", "alone", 0.0)])
+    assert read_back(format_reply_trees(messages, 2)) == {
+        (1, 1): as_read([("user", "ask"), ("assistant", "reply 1499")]),
+        (1, 2): as_read([("user", "ask"), ("assistant", "reply 2999")]),
+        (2, 1): as_read([("user", "alone")]),
+    }
+
+
+def test_a_very_long_conversation_goes_on_in_parts_on_several_tasks(spark):
+    said = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(1250)]
+    rows = [(1, 100 * n - 500, *turn) for n, turn in enumerate(said)]
+    rows += [(2, n, *turn) for n, turn in enumerate(said[:150])]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = with_loss_text(format_conversations(frame(spark, TURNS, rows), max_turns=100))
+        extras = {"turns": read_turns(F.col("formatted")), "task": F.spark_partition_id()}
+        parts = parts.withColumns(extras).collect()
+    found = {(row.conv_id, row.part): (list(map(tuple, row.turns)), row.loss_text) for row in parts}
+    assert found == {
+        (conv_id, start // 100): as_read(said[:size][start : start + 100])
+        for conv_id, size in [(1, 1250), (2, 150)]
+        for start in range(0, size, 100)
+    }
+    assert len({row.task for row in parts if row.conv_id == 1}) > 2
+
+
+@pytest.mark.parametrize("limits", [{"branches": 0}, {"max_turns": 0}])
+def test_limits_that_leave_nothing_are_refused(spark, limits):
+    with pytest.raises(ValueError):
+        format_reply_trees(frame(spark, MESSAGES, []), **limits)

@@ -3,6 +3,9 @@
 A conversation is written as ``<s>``, then ``<|role|>``, a line break, the text, ``</s>`` and a line
 break for each turn. Control strings inside roles and texts are broken by a backslash after their
 first character, so a message can't forge a turn; other text is left as it is.
+
+Paths are found and ranked on ids and scores alone. The texts are read afterwards and shuffled once,
+straight to the task that formats them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import computed_once, union_all
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import MIN_HOT_SHARE, MIN_SPLIT_ROWS, lookup
+from tripmart.operators.running import SLICE_BITS, running_totals
 from tripmart.storage.scratch import materialize, materialize_counted
 
 OPENING, ROLE_START, ROLE_END, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
@@ -31,6 +35,9 @@ CONTROL_START = "|".join(
 MESSAGE = ["conv_id", "message_id"]
 BRANCH = ["conv_id", "branch"]
 
+# The number given to a turn that has none.
+LAST_TURN = (1 << 63) - 1
+
 
 def escape(text: Column) -> Column:
     """Add a backslash inside each control string, and inside each escaped one."""
@@ -42,19 +49,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({CONTROL_START})\\", "$1")
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
-
-    Every row stays, repeated ones too. Null turns come last, and ties go by role and then by text.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
-    return turns.select("conv_id", number.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-    )
-
-
-def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, max_turns: int | None = None
+) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each tree as one conversation each.
 
     Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
@@ -62,23 +59,41 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Each path gives ``conv_id``, its rank as ``branch`` (from 1), its ``score``, the ``formatted``
     text and the ``loss_spans`` that cover the assistant's texts, in code points from 0 with the end
-    excluded. A tree is spread over tasks, however large; only a chosen path comes together, in its
-    row.
+    excluded. A large tree is spread over tasks; only its chosen paths come together. With
+    ``max_turns`` not even those do: a longer path goes on in further rows, each a conversation of
+    its own, which ``part`` numbers from 0.
 
     Null roles and texts are empty, and a null or NaN score is 0. Texts of any length stay whole. A
     message whose parent is null or unknown is a root. Messages without both ids are left out, as
     are those on or below a cycle, which no root reaches. Of rows that share their ids, the one with
     the highest score counts. Other columns are ignored, and no messages give no rows.
     """
-    messages = materialize(_distinct_messages(messages))
-    depths, jumps = _climb(messages)
+    score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0)))
+    preference = F.struct((0 - score).alias("cost"), "parent_id").alias("preference")
+    contents = messages.select(*MESSAGE, preference, *_content()).dropna(subset=MESSAGE)
+    best = F.min("preference")
+    links = contents.groupBy(*MESSAGE).agg(
+        best["parent_id"].alias("parent_id"), (0 - best["cost"]).alias("score")
+    )
+    turns = _on_best_paths(links, contents, branches, max_turns)
+    rivals = Window.partitionBy(*BRANCH, "lane", "depth").orderBy("preference", "role", "text")
+    return _formatted(turns.withColumn("copy", F.row_number().over(rivals)).where("copy = 1"))
 
-    parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = depths.join(parents, MESSAGE, "anti").withColumn("score", F.expr("total / depth"))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), MESSAGE[1])
-    ranked = leaves.withColumn("branch", F.row_number().over(best_first))
-    chosen = ranked.where(F.col("branch") <= branches).select(*MESSAGE, "branch", "score", "depth")
-    return _formatted(_paths(chosen, jumps).join(messages.drop("score"), MESSAGE))
+
+def format_conversations(turns: DataFrame, max_turns: int | None = None) -> DataFrame:
+    """As ``format_reply_trees``, for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each turn answers the one with the next smaller number, which makes a tree of one branch. Every
+    row with a ``conv_id`` stays, repeated ones too. Null turns come last. Rows that share a turn go
+    by role and then by text, and count once towards ``max_turns``.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
+    contents = turns.select("conv_id", number, *_content()).dropna(subset=MESSAGE)
+    numbers, slices = contents.select(*MESSAGE).distinct(), F.shiftright("message_id", SLICE_BITS)
+    links = running_totals(numbers, ["conv_id"], ["message_id"], [], slices).select(
+        *MESSAGE, F.col("previous_message_id").alias("parent_id"), F.lit(0.0).alias("score")
+    )
+    return _formatted(_on_best_paths(links, contents, 1, max_turns))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -106,45 +121,90 @@ def with_loss_text(conversations: DataFrame) -> DataFrame:
     return wide.withColumn("loss_text", loss_text).drop("_wide")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    rows = messages.select(
-        *MESSAGE,
-        "parent_id",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-    ).dropna(subset=MESSAGE)
-    best_first = Window.partitionBy(*MESSAGE).orderBy(F.desc("score"), "parent_id", "role", "text")
-    return rows.withColumn("copy", F.row_number().over(best_first)).where("copy = 1").drop("copy")
+def _content() -> list[Column]:
+    return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+
+
+def _on_best_paths(
+    links: DataFrame, contents: DataFrame, branches: int, max_turns: int | None
+) -> DataFrame:
+    """The contents on each chosen path, with ``branch``, ``score``, ``depth`` and ``part``.
+
+    They are partitioned by ``conv_id`` and ``lane``. An ordinary tree has a single lane, in which
+    its contents meet its paths. A crowded one has a lane for each part, and its contents are first
+    narrowed, message by message, to those that were chosen.
+    """
+    if branches < 1 or max_turns is not None and max_turns < 1:
+        raise ValueError("there must be at least one branch, and at least one turn in a row")
+    links, n_links = materialize_counted(links)
+    is_crowded = F.col("conv_id").isin(_crowded_trees(links, n_links))
+    part = F.expr(f"(depth - 1) DIV {max_turns or LAST_TURN}")
+    paths = materialize(_best_paths(links, branches))
+    paths = paths.withColumns({"part": part, "lane": F.when(is_crowded, part).otherwise(0)})
+
+    chosen = paths.where(is_crowded).select(*MESSAGE, "lane").distinct()
+    place = F.struct("branch", "score", "depth", "part").alias("place")
+    together = union_all(
+        [
+            contents.where(~is_crowded).withColumn("lane", F.lit(0)),
+            contents.where(is_crowded).join(chosen, MESSAGE),
+            paths.select(*MESSAGE, "lane", place),
+        ]
+    ).repartition("conv_id", "lane")
+    places = F.collect_list("place").over(Window.partitionBy("conv_id", "lane", "message_id"))
+    placed = together.withColumn("places", places).where(F.col("place").isNull())
+    return placed.select(*contents.columns, "lane", F.inline("places"))
+
+
+def _crowded_trees(links: DataFrame, n_links: int) -> list:
+    """The trees that hold over ``MIN_HOT_SHARE`` of all messages, which bounds their number."""
+    sizes = links.groupBy("conv_id").count()
+    crowded = sizes.where(F.col("count") > max(MIN_HOT_SHARE * n_links, MIN_SPLIT_ROWS))
+    return [conv_id for conv_id, _ in crowded.collect()]
+
+
+def _best_paths(links: DataFrame, branches: int) -> DataFrame:
+    """The ``depth`` of each message on a tree's best paths, with their ``branch`` and ``score``."""
+    depths, jumps = _climb(links)
+    parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    leaves = depths.join(parents, MESSAGE, "anti").withColumn("score", F.expr("total / depth"))
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), MESSAGE[1])
+    ranked = leaves.withColumn("branch", F.row_number().over(best_first))
+    chosen = ranked.where(F.col("branch") <= branches).select(*MESSAGE, "branch", "score", "depth")
+    return _paths(chosen, jumps)
 
 
-def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The ``depth`` and ``total`` score of the path to each message, by pointer doubling.
 
     In each self-join a message takes over what its ``ancestor`` has covered, so the number of joins
-    is the logarithm of the greatest depth. Also returns the ancestors 1, 2, 4, ... replies up.
+    is the logarithm of the greatest depth. Messages that have reached their root aren't written
+    again. Also returns the ancestors 1, 2, 4, ... replies up.
     """
-    reach = messages.select(
+    reach = links.select(
         *MESSAGE,
         F.col("parent_id").alias("ancestor"),
         F.lit(1).cast("long").alias("depth"),
         F.col("score").alias("total"),
     )
     is_climbing = F.col("ancestor").isNotNull()
-    jumps, climbing, before = [], reach.where(is_climbing).count(), None
+    settled, jumps = reach.where(~is_climbing), []
+    climbing, before = reach.where(is_climbing).count(), None
     while climbing not in (0, before):
-        jumps.append(reach.where(is_climbing).select(*MESSAGE, "ancestor"))
-        above = reach.toDF("conv_id", "ancestor", "next", "more_depth", "more_total")
-        extended = lookup(reach.where(is_climbing), above, ["conv_id", "ancestor"]).select(
+        climbers = reach.where(is_climbing)
+        jumps.append(climbers.select(*MESSAGE, "ancestor"))
+        above = settled.union(climbers)
+        above = above.toDF("conv_id", "ancestor", "next", "more_depth", "more_total")
+        extended = lookup(climbers, above, ["conv_id", "ancestor"]).select(
             *MESSAGE,
             F.col("next").alias("ancestor"),
             (F.col("depth") + F.zeroifnull("more_depth")).alias("depth"),
             (F.col("total") + F.zeroifnull("more_total")).alias("total"),
         )
         before = climbing
-        reach = union_all([reach.where(~is_climbing), extended])
-        reach, climbing = materialize_counted(reach, is_climbing)
-    return reach.where(~is_climbing), jumps
+        reach, climbing = materialize_counted(extended, is_climbing)
+        settled = settled.union(reach.where(~is_climbing))
+    return settled, jumps
 
 
 def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
@@ -162,20 +222,22 @@ def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 def _formatted(turns: DataFrame) -> DataFrame:
     header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
-    turns = turns.withColumns({"header": header, "text": escape(F.col("text"))})
+    turns = turns.withColumns({"header": header, "body": escape(F.col("text"))})
 
-    marked = F.concat("header", "text", F.lit(TURN_END))
-    so_far = Window.partitionBy(*BRANCH).orderBy("depth")
+    row, marked = [*BRANCH, "part", "lane"], F.concat("header", "body", F.lit(TURN_END))
+    in_path = Window.partitionBy(*row).orderBy("depth", "role", "text")
+    so_far = in_path.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = (len(OPENING) + F.sum(F.length(marked)).over(so_far) - len(TURN_END)).cast("int")
-    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("depth", marked.alias("marked"))))
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    in_order = F.sort_array(F.collect_list(F.struct("end", marked.alias("marked"))))
     trained = F.when(F.col("role") == TRAINED_ROLE, span)
     return (
         turns.withColumn("end", end)
-        .groupBy(*BRANCH)
+        .groupBy(*row)
         .agg(
             F.max("score").alias("score"),
             F.concat(F.lit(OPENING), F.array_join(in_order["marked"], "")).alias("formatted"),
             F.sort_array(F.collect_list(trained)).alias("loss_spans"),
         )
+        .drop("lane")
     )
