@@ -57,6 +57,7 @@ def test_the_base_spans_are_those_of_the_plain_patterns(text):
         (f"pay {CARD} now", ["card"]),
         (f"pay {CARD[:-1]}2 now", []),
         (f"{CARD} {CARD}", ["bank_card", "bank_card"]),
+        ("3782 822463 10005 12/25", ["bank_card"]),
         (f"send it to {IBAN}.", ["iban"]),
         (f"send it to {IBAN.replace('82', '83')}.", []),
         ("call me on 555-010-0199", ["national_phone"]),
@@ -76,12 +77,22 @@ def test_checksums_and_context_decide(text, kinds):
     assert [span.kind for span in personal_spans(text)] == kinds
 
 
+@pytest.mark.parametrize("after", ["", " EUR", " 2024", " 50 euros", " SEPA ONLY", f" {IBAN}"])
+@pytest.mark.parametrize(
+    "account", [IBAN, "BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+)
+def test_an_account_ends_where_its_checksum_says(account, after):
+    text = f"to {account}{after}"
+    found = [text[span.start : span.end] for span in personal_spans(text) if span.kind == "iban"]
+    assert found == ([account, IBAN] if IBAN in after else [account])
+
+
 def test_context_moves_the_score_of_a_base_span_but_never_drops_it():
     scores = [personal_spans(f"{word} 10.0.0.1")[0].score for word in ("version", "at", "server")]
     assert scores == [0.4, 0.7, 1.0]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", "0 ", "a.b@c.de "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", "0 ", "a.b@c.de ", "AB12 "])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     personal_spans(unit * (200_000 // len(unit)) + "@")

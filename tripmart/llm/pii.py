@@ -51,19 +51,31 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. The pattern's group ``span`` is what it proposes."""
+    """One kind of personal data. The pattern's group ``span`` is what it proposes.
+
+    A proposal that is ``open_ended`` may have run on into the next words. It is cut back, word by
+    word, until it is confirmed.
+    """
 
     kind: str
     pattern: str
     confirms: Callable[[str], bool]
     score: float
     context_words: str
+    open_ended: bool = False
+
+    def confirmed_part(self, proposal: str) -> str:
+        """As much of a proposal as is confirmed, which may be nothing."""
+        while proposal and not self.confirms(proposal):
+            proposal = proposal.rpartition(" ")[0] if self.open_ended else ""
+        return proposal
 
     def find(self, text: str) -> Iterator[Span]:
         """The confirmed spans among the leftmost matches that don't overlap, with their scores."""
         for match in re.finditer(self.pattern, text):
-            if match["span"] and self.confirms(match["span"]):
-                start, end = match.span("span")
+            if match["span"] and (found := self.confirmed_part(match["span"])):
+                start = match.start("span")
+                end = start + len(found)
                 before, after = text[max(start - CONTEXT_BEFORE, 0) : start], end + CONTEXT_AFTER
                 nearby = set(re.findall(r"[^\W\d_]+", f"{before} {text[end:after]}".lower()))
                 support = bool(nearby.intersection(self.context_words.split()))
@@ -138,11 +150,13 @@ BASE_RECOGNIZERS = (
 )
 BASE_KINDS = tuple(recognizer.kind for recognizer in BASE_RECOGNIZERS)
 
-# These must reach the minimum score. The first two find numbers that run into other digits.
+# These must reach the minimum score. The first two find numbers that run into other digits. The
+# account pattern only looks ahead, so that running on into the next account doesn't hide that one.
 SCORED_RECOGNIZERS = (
     Recognizer(
         "bank_card",
-        r"(?<![\w.])(?P<span>[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})\b",
+        r"(?<![\w.])(?P<span>[0-9]{15,16}"
+        r"|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))\b",
         passes_luhn,
         0.6,
         CARD_WORDS,
@@ -163,10 +177,12 @@ SCORED_RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b(?P<span>[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?))\b",
+        r"\b(?=(?P<span>[A-Z]{2}[0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))\b)",
         passes_mod_97,
         0.8,
         "account bank iban transfer",
+        open_ended=True,
     ),
     Recognizer(
         "routing_number", r"\b(?P<span>[0-9]{9})\b", _is_routing_number, 0.3, "aba bank routing"
