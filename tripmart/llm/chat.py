@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from codecs import BOM_UTF32_BE
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +42,19 @@ LAST_TURN = (1 << 63) - 1
 
 
 def escape(text: Column) -> Column:
-    """Add a backslash inside each control string, and inside each escaped one."""
-    return F.regexp_replace(text, f"({CONTROL_START})", r"$1\\")
+    """Add a backslash inside each control string, and inside each escaped one.
+
+    The pattern is slow, so it sees only texts with a character that can start a control string.
+    """
+    openers = sorted({control[0] for control in CONTROL_STRINGS})
+    escaped = F.regexp_replace(text, f"({CONTROL_START})", r"$1\\")
+    return F.when(reduce(or_, map(text.contains, openers)), escaped).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """Undo ``escape``."""
-    return F.regexp_replace(text, rf"({CONTROL_START})\\", "$1")
+    restored = F.regexp_replace(text, rf"({CONTROL_START})\\", "$1")
+    return F.when(text.contains("\\"), restored).otherwise(text)
 
 
 def format_reply_trees(
@@ -99,12 +107,14 @@ def format_conversations(turns: DataFrame, max_turns: int | None = None) -> Data
 def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were given."""
 
-    def turn(marked: Column) -> Column:
-        parts = F.split(F.substr(marked, F.lit(len(ROLE_START) + 1)), re.escape(ROLE_END), 2)
+    def halves(marked: Column) -> Column:
+        return F.split(F.substr(marked, F.lit(len(ROLE_START) + 1)), re.escape(ROLE_END), 2)
+
+    def turn(parts: Column) -> Column:
         return F.struct(unescape(parts[0]).alias("role"), unescape(parts[1]).alias("text"))
 
     marked_turns = F.split(F.substr(formatted, F.lit(len(OPENING) + 1)), re.escape(TURN_END))
-    return F.transform(F.array_remove(marked_turns, ""), turn)
+    return F.transform(F.transform(F.array_remove(marked_turns, ""), halves), turn)
 
 
 def with_loss_text(conversations: DataFrame) -> DataFrame:
@@ -113,11 +123,11 @@ def with_loss_text(conversations: DataFrame) -> DataFrame:
     def under(span: Column) -> Column:
         part = F.substring("_wide", 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
         # A decoder drops a byte order mark at the start, so it is given one of its own.
-        return unescape(F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"))
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
     # With four bytes to each code point, a span is found without scanning the text before it.
     wide = computed_once(conversations, _wide=F.encode("formatted", "UTF-32"))
-    loss_text = F.array_join(F.transform("loss_spans", under), "")
+    loss_text = F.array_join(F.transform(F.transform("loss_spans", under), unescape), "")
     return wide.withColumn("loss_text", loss_text).drop("_wide")
 
 
