@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,6 +18,7 @@ from tripmart.llm.sparse import SparseRows
 from tripmart.llm.tasks import identified_texts, text_column
 from tripmart.llm.texts import WHITE_SPACE, Spans, Texts, slices
 from tripmart.operators.frames import literal_frame
+from tripmart.storage.scratch import materialize
 
 # The rules: what counts as a symbol, the fewest words, and how much may lie in repeated windows.
 SYMBOLS = b"#*$%&|<>"
@@ -200,20 +201,27 @@ def _platt_scaling(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]
 def _labelled_sample(
     documents: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
-    """The texts of the sample, and whether each is good."""
-    texts = identified_texts(documents)
-    size, digest, quality = F.octet_length("text"), F.xxhash64("text"), F.col("quality").cast("int")
-    sizes = texts.groupBy("doc_id").agg(
-        F.max(size).alias("size"), (F.min(digest) == F.max(digest)).alias("one_text")
-    )
+    """The texts of the sample, and whether each is good.
+
+    The draw needs only the documents' ids, so their texts are read once.
+    """
+    spark, texts = documents.sparkSession, identified_texts(documents)
+    quality = F.col("quality").cast("int")
     votes = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("good"))
-    usable = sizes.join(votes, "doc_id").where(F.col("one_text") & F.col("good").isin(0, 1))
+    usable = texts.select("doc_id").join(votes.where(F.col("good").isin(0, 1)), "doc_id").distinct()
+    good_of = dict(usable.orderBy(F.xxhash64("doc_id")).limit(sample_rows).collect())
+
+    def with_ids(rows: DataFrame, doc_ids: Iterable[int]) -> DataFrame:
+        wanted = literal_frame(spark, zip(doc_ids), "doc_id long")
+        return rows.join(F.broadcast(wanted), "doc_id", "semi")
 
+    drawn = materialize(with_ids(texts, good_of).distinct())
+    sizes = drawn.groupBy("doc_id").agg(F.max(F.octet_length("text")), F.count("*").alias("texts"))
     chosen, room = [], sample_bytes
-    for row in usable.orderBy(F.xxhash64("doc_id")).limit(sample_rows).collect():
-        if row.size <= room:
-            chosen.append((row.doc_id, row.good == 1))
-            room -= row.size
-    wanted = literal_frame(documents.sparkSession, chosen, "doc_id long, good boolean")
-    sample = texts.join(F.broadcast(wanted), "doc_id").distinct().toArrow().sort_by("doc_id")
-    return sample["text"].combine_chunks(), sample["good"].to_numpy()
+    for doc_id, size, _ in sizes.where("texts = 1").orderBy(F.xxhash64("doc_id")).collect():
+        if size <= room:
+            chosen.append(doc_id)
+            room -= size
+    sample = with_ids(drawn, chosen).toArrow().sort_by("doc_id")
+    good = np.array([good_of[doc_id] for doc_id in sample["doc_id"].to_pylist()], bool)
+    return sample["text"].combine_chunks(), good
