@@ -88,3 +88,17 @@ def test_overfull_buckets_lose_no_link(spark):
     distinct = frame(spark, "fingerprint long", [(value,) for value in prints])
     links = close_links(distinct, radius=2, max_bucket=6).collect()
     assert components(prints, links) == components(prints, close_pairs(prints, 2))
+
+
+def test_dropping_few_copies_shuffles_no_text(spark):
+    rows = [(n, prose(n % 8, 40)) for n in range(12)]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert tuples(kept) == rows[:8]
+
+
+def test_the_same_rows_stay_beyond_the_broadcast_limit(spark, without_broadcasts):
+    rows = [(n, prose(n % 8, 40)) for n in range(12)]
+    odd = [rows[0]] * 30 + [rows[9]] * 30 + [(9, prose(99, 40)), (None, prose(98, 40))]
+    kept = drop_near_duplicates(documents(spark, rows + odd))
+    assert tuples(kept) == tuples(documents(spark, [*rows[:8], (9, prose(99, 40))]))

@@ -22,12 +22,15 @@ from tripmart.llm.texts import WHITE_SPACE, Texts
 from tripmart.operators.frames import literal_frame, union_all
 from tripmart.operators.graph import connected_components
 from tripmart.operators.joins import lookup
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import materialize, materialize_counted
 
 BITS = 64
 SEED = 42
 MAX_BUCKET = 256
 
+# Rows that share an id are told apart by a hash of their text.
+ROW_KEY = ["doc_id", "digest"]
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 3, radius: int = 2, max_bucket: int = MAX_BUCKET
@@ -52,18 +55,28 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``: one with the smallest ``doc_id``.
 
     All columns stay as they are, whatever their names. A repeated row stays once, and rows without
-    an id are left out.
+    an id are left out. Only the rows that must go are looked up, so no text is shuffled as long as
+    their ids are within the broadcast limit.
     """
-    _, groups = _grouped(documents, shingle_words, radius, max_bucket)
-    keepers = groups.where("first = keeper").select("keeper.*")
+    prints, groups = _grouped(documents, shingle_words, radius, max_bucket)
+    keepers = groups.where("first = keeper").select("keeper.*", F.lit(True).alias("stays"))
+    fates = union_all([prints, keepers]).groupBy(*ROW_KEY)
+    fates = fates.agg((F.count("stays") > 0).alias("stays"), F.count("fingerprint").alias("rows"))
+    exceptions = fates.where("NOT stays OR rows > 1").drop("rows")
+    exceptions, repeated_keepers = materialize_counted(exceptions, F.col("stays"))
+
     doc_id, digest = F.col("doc_id").cast("long"), F.xxhash64(whole_text())
     rows = documents.select(
         doc_id.alias("doc_id"), digest.alias("digest"), F.struct("*").alias("row")
     )
-    any_fixed_order = F.xxhash64(F.to_json("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(any_fixed_order))
-    kept = rows.join(keepers, ["doc_id", "digest"], "semi").withColumn("copy", copy)
-    return kept.where("copy = 1").select("row.*")
+    rows = lookup(rows.dropna(subset="doc_id"), exceptions, ROW_KEY, keys_from=prints)
+    kept = rows.where("stays IS NULL").select("row")
+    if repeated_keepers:
+        any_fixed_order = F.xxhash64(F.to_json("row"))
+        copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(any_fixed_order))
+        once = rows.where("stays").withColumn("copy", copy).where("copy = 1")
+        kept = kept.union(once.select("row"))
+    return kept.select("row.*")
 
 
 def fingerprints(column: pa.Array, shingle_words: int) -> pa.Array:
