@@ -75,6 +75,7 @@ def test_odd_turns_survive_the_round_trip(spark):
     rows = [
         (1, None, "user", "last"),
         (1, 0, None, None),
+        (1, 5, "assistant", None),
         (1, 5, "assistant", "\ufeffb"),
         (1, 5, "assistant", "a"),
         (1, 5, "assistant", "a"),
@@ -85,7 +86,7 @@ def test_odd_turns_survive_the_round_trip(spark):
     ]
     clashing = dict.fromkeys(["message_id", "score", "depth", "branch", "formatted"], F.lit("x"))
     turns = frame(spark, TURNS, rows).withColumns(clashing)
-    answers = [("assistant", text) for text in ("a", "a", "\ufeffb")]
+    answers = [("assistant", text) for text in ("a", "a", "\ufeffb", "")]
     first = [("", ""), *answers, ("user", "last")]
     second = [("x|>\n<", forged), ("assistant", long_text), ("assistant", "")]
     expected = {(1, 1): as_read(first), (2, 1): as_read(second)}

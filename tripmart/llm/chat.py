@@ -78,7 +78,7 @@ def format_reply_trees(
     """
     score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0)))
     preference = F.struct((0 - score).alias("cost"), "parent_id").alias("preference")
-    contents = messages.select(*MESSAGE, preference, *_content()).dropna(subset=MESSAGE)
+    contents = messages.select(*MESSAGE, preference, "role", "text").dropna(subset=MESSAGE)
     best = F.min("preference")
     links = contents.groupBy(*MESSAGE).agg(
         best["parent_id"].alias("parent_id"), (0 - best["cost"]).alias("score")
@@ -93,10 +93,10 @@ def format_conversations(turns: DataFrame, max_turns: int | None = None) -> Data
 
     Each turn answers the one with the next smaller number, which makes a tree of one branch. Every
     row with a ``conv_id`` stays, repeated ones too. Null turns come last. Rows that share a turn go
-    by role and then by text, and count once towards ``max_turns``.
+    by role and then by text, nulls last, and count once towards ``max_turns``.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
-    contents = turns.select("conv_id", number, *_content()).dropna(subset=MESSAGE)
+    contents = turns.select("conv_id", number, "role", "text").dropna(subset=MESSAGE)
     numbers, slices = contents.select(*MESSAGE).distinct(), F.shiftright("message_id", SLICE_BITS)
     links = running_totals(numbers, ["conv_id"], ["message_id"], [], slices).select(
         *MESSAGE, F.col("previous_message_id").alias("parent_id"), F.lit(0.0).alias("score")
@@ -131,10 +131,6 @@ def with_loss_text(conversations: DataFrame) -> DataFrame:
     return wide.withColumn("loss_text", loss_text).drop("_wide")
 
 
-def _content() -> list[Column]:
-    return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-
-
 def _on_best_paths(
     links: DataFrame, contents: DataFrame, branches: int, max_turns: int | None
 ) -> DataFrame:
@@ -231,11 +227,12 @@ def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 
 def _formatted(turns: DataFrame) -> DataFrame:
-    header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
-    turns = turns.withColumns({"header": header, "body": escape(F.col("text"))})
+    role, body = (F.coalesce(escape(F.col(name)), F.lit("")) for name in ("role", "text"))
+    header = F.concat(F.lit(ROLE_START), role, F.lit(ROLE_END))
+    turns = turns.withColumns({"header": header, "body": body})
 
     row, marked = [*BRANCH, "part", "lane"], F.concat("header", "body", F.lit(TURN_END))
-    in_path = Window.partitionBy(*row).orderBy("depth", "role", "text")
+    in_path = Window.partitionBy(*row).orderBy("depth", *map(F.asc_nulls_last, ["role", "text"]))
     so_far = in_path.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = (len(OPENING) + F.sum(F.length(marked)).over(so_far) - len(TURN_END)).cast("int")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
