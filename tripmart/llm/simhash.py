@@ -131,21 +131,22 @@ def close_links(distinct: DataFrame, radius: int, max_bucket: int = MAX_BUCKET)
     spark, bucket = distinct.sparkSession, ["mask", "key"]
     ship_package(spark)
     is_full = F.col("count") > max_bucket
-    members, masks, searched = distinct.select(F.lit(0).alias("wider"), "fingerprint"), [0], []
-    while masks:
-        tables = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
-        tables = literal_frame(spark, tables, "wider long, mask long")
-        members = members.join(F.broadcast(tables), "wider").select(
-            "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint"
-        )
-        if searched:
-            members = members.distinct()
+    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    masks = F.explode(F.lit(covering_masks(radius)).cast("array<long>"))
+    members, searched = distinct.select(masks.alias("mask"), "fingerprint"), []
+    while True:
+        members = members.withColumn("key", key)
         sizes = materialize(members.groupBy(*bucket).count().where("count > 1"))
         members = materialize(lookup(members, sizes, bucket, "inner"))
         small = members.where(~is_full).groupBy(*bucket)
         searched.append(small.agg(F.collect_list("fingerprint").alias("members")))
-        members = members.where(is_full).select(F.col("mask").alias("wider"), "fingerprint")
-        masks = [mask for (mask,) in sizes.where(is_full).select("mask").distinct().collect()]
+        too_wide = sizes.where(is_full).select("mask").distinct().collect()
+        if not too_wide:
+            break
+        tables = [(mask, finer) for (mask,) in too_wide for finer in covering_masks(radius, mask)]
+        tables = F.broadcast(literal_frame(spark, tables, "mask long, finer long"))
+        members = members.where(is_full).join(tables, "mask")
+        members = members.select(F.col("finer").alias("mask"), "fingerprint").distinct()
     buckets = union_all(searched).select("members")
     return buckets.mapInArrow(partial(_search_buckets, radius=radius), "src long, dst long")
 
