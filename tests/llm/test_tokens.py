@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 from functools import cache, partial
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(make_encoder, texts):
     assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("make_encoder", [word_encoder, byte_encoder])
+def test_every_three_fragments_are_encoded_as_in_a_whole_text(make_encoder):
+    encoder, encode = loaded(make_encoder)
+    texts = list(map("".join, product(FRAGMENTS, repeat=3)))
+    ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
+    assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == list(map(encode, texts))
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = loaded(byte_encoder)[0].definition
     assert WordTokenizer(definition, "<u2").by_words

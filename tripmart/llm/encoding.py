@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -75,13 +75,17 @@ class WordTokenizer:
         self._known_bytes = 0
 
         added = self._tokenizer.get_added_tokens_decoder().values()
+        # Added tokens are split off first, so the white space before one stays a single run.
+        openers = b"".join(token.content.encode()[:1] for token in added)
+        self._word_cuts = partial(_word_cuts, word_starts=VISIBLE.translate(None, openers))
+
         probe = Texts.of(pa.array([PROBE + "".join(f"a {token.content} b" for token in added)]))
         whole, _ = self._encode_parts(probe, probe.offsets)
-        self.by_words = np.array_equal(whole, self._encode_parts(probe, _word_cuts(probe))[0])
+        self.by_words = np.array_equal(whole, self._encode_parts(probe, self._word_cuts(probe))[0])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
-        return self._encode_parts(texts, _word_cuts(texts) if self.by_words else texts.offsets)
+        return self._encode_parts(texts, self._word_cuts(texts) if self.by_words else texts.offsets)
 
     def _encode_parts(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
@@ -107,9 +111,11 @@ class WordTokenizer:
 _word_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
+def _word_cuts(texts: Texts, word_starts: bytes) -> np.ndarray:
     """Offsets that part texts before a word's space, around a line break and before punctuation."""
-    before_word = texts.among(VISIBLE)[1:]
+    goes_on = np.append(texts.among(word_starts), False)
+    goes_on[texts.offsets] = False
+    before_word = goes_on[1:-1]
     line_break = (texts.data[:-1] == ord("\n")) & before_word
     cuts = np.zeros(len(texts.data) + 1, bool)
     cuts[:-2] = line_break | (texts.data[:-1] == ord(" ")) & before_word
