@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.support import session_settings, write_tables
@@ -47,6 +47,19 @@ def without_broadcasts(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def writes_sort(monkeypatch) -> dict[str, bool]:
+    """For each Parquet folder written, whether by a column, for which tasks sort all their rows."""
+    sorts, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        sorts[path] = bool(options.get("partitionBy"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return sorts
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, table, tuples
 from tripmart.jobs.backfill import DAILY_FACT_BY_RUN, backfill_daily_fact
 from tripmart.jobs.daily import DataTestsFailed, StageFailed, built_model, run_daily_elt
+from tripmart.jobs.drills import restart_drill
 from tripmart.jobs.extract import extract_path, extract_tables
 from tripmart.jobs.load import append_csv, append_delivery, load_deliveries, load_extract
 from tripmart.jobs.snapshot import run_snapshots
@@ -42,6 +43,12 @@ def landed(spark, *records):
     return table(spark, "raw_records", [dict(zip(names, (n, *r))) for n, r in enumerate(records)])
 
 
+def test_a_restarted_job_stores_its_facts_without_sorting(spark, warehouse, writes_sort):
+    attempts = restart_drill(warehouse, source(spark), FRIDAY)
+    assert (2, "transform", "done", 1, 0, 100) in tuples(attempts)
+    assert set(writes_sort.values()) == {False}
+
+
 def test_two_days_from_source_to_history(spark, warehouse):
     with pytest.raises(LookupError):
         run_snapshots(warehouse, FRIDAY)

@@ -11,7 +11,7 @@ from tripmart.storage.keyed import KeyedTable
 from tripmart.storage.ranges import RANGE_BITS
 from tripmart.storage.scratch import materialize
 from tripmart.storage.screening import Screened
-from tripmart.storage.tables import ColumnMismatch
+from tripmart.storage.tables import ColumnMismatch, Split
 from tripmart.storage.transactions import Refused, transaction
 from tripmart.storage.views import publish_views
 
@@ -26,6 +26,26 @@ def stored(spark, warehouse):
     return table
 
 
+def test_a_split_stores_each_row_once_without_sorting(stored, writes_sort):
+    split = Split(F.col("price"), {"ten": 10, "twenty": 20}, "other")
+    assert tuples(stored.replace(stored.read().union(stored.read()), split)) == sorted(ROWS * 2)
+    parts = {name: tuples(stored.read(part=name)) for name in stored.version().parts}
+    assert parts == {"ten": ROWS[:1] * 2, "other": sorted(ROWS[1:] * 2)}
+    assert set(writes_sort.values()) == {False}
+
+
+def test_a_split_of_no_rows_has_no_parts(stored):
+    rows = stored.replace(stored.read().limit(0), Split(F.col("price"), {"ten": 10}, "other"))
+    assert rows.isEmpty() and stored.version().parts == {}
+
+
+def test_a_split_with_one_failing_part_leaves_the_table_as_it_was(stored):
+    price = F.when(F.col("id") == 3, F.raise_error("no price")).otherwise(F.col("price") + 1)
+    with pytest.raises(Exception, match="no price"):
+        stored.replace(stored.read().withColumn("price", price), Split(F.col("id"), {"a": 1}, "b"))
+    assert tuples(stored.read()) == ROWS
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(stored):
     before = stored.read()
     stored.replace(before.where("id = 1"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import build_time
@@ -17,7 +17,7 @@ from tripmart.plans.facts import with_dimension_keys
 from tripmart.plans.placeholders import placeholders
 from tripmart.session import run_concurrently
 from tripmart.sources.schemas import FLIGHT_KEY
-from tripmart.storage.tables import StoredTable, Version
+from tripmart.storage.tables import Split, StoredTable, Version
 from tripmart.storage.warehouse import Warehouse
 
 AWAITING_CUSTOMER = "awaiting-customer"
@@ -104,6 +104,6 @@ def repair_customer_keys(table: StoredTable, customers: DataFrame) -> DataFrame:
     return rewritten.select(*FLIGHT_KEY, "customer_id", "sk_customer_id", status.alias("status"))
 
 
-def _part_by_link(base: Version) -> Column:
+def _part_by_link(base: Version) -> Split:
     is_linked = F.col("sk_customer_id").isNotNull()
-    return F.when(is_linked, f"linked-{base.number + 1}").otherwise(AWAITING_CUSTOMER)
+    return Split(is_linked, {f"linked-{base.number + 1}": True}, AWAITING_CUSTOMER)

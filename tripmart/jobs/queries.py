@@ -22,6 +22,7 @@ from tripmart.quality.histories import check_histories
 from tripmart.session import run_concurrently
 from tripmart.sources.parquet import read_source, read_table, read_tables
 from tripmart.sources.schemas import SHARED_TABLES, SOURCE_SCHEMAS
+from tripmart.storage.tables import Split
 from tripmart.storage.warehouse import Warehouse
 
 # The change feed covers the week after the extract.
@@ -243,7 +244,7 @@ def transactional_booking_changes(
     """Update and delete stored flight bookings, with one statement failing and rolled back."""
     table = Warehouse.temporary(spark).staging("flight_bookings")
     is_ahead = F.col("departure_date") > run_date.isoformat()
-    part = F.when(is_ahead & F.col("departure_date").rlike(DATE_FORM), "ahead").otherwise("past")
+    part = Split(is_ahead & F.col("departure_date").rlike(DATE_FORM), {"ahead": True}, "past")
     table.replace(read_table(spark, folder, "flight_bookings"), part)
     return drills.rollback_drill(table, drills.repricing_statements(run_date))
 

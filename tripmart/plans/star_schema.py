@@ -7,7 +7,7 @@ from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import build_time
@@ -18,6 +18,7 @@ from tripmart.plans.facts import FLIGHT_LINKS, HOTEL_LINKS, daily_fact, flight_f
 from tripmart.plans.placeholders import placeholders
 from tripmart.session import run_concurrently
 from tripmart.storage.dated import table_for_run
+from tripmart.storage.tables import Split
 from tripmart.storage.warehouse import Warehouse
 
 CALENDAR = "dim_date"
@@ -89,7 +90,7 @@ def store_models(
     def store(name: str) -> DataFrame:
         table, note = table_for_run(warehouse.model(name), run_date), {"run_date": str(run_date)}
         if day := FACT_DAYS.get(name):
-            return table.replace(models[name], _year(day, run_date), managed_columns=[day], **note)
+            return table.replace(models[name], _years(day, run_date), managed_columns=[day], **note)
         return table.replace(models[name], **note)
 
     return run_concurrently(warehouse.spark, store, models)
@@ -107,9 +108,9 @@ def read_period(warehouse: Warehouse, fact: str, first: date, last: date) -> Dat
     return rows.where(F.col(FACT_DAYS[fact]).between(date_literal(first), date_literal(last)))
 
 
-def _year(day: str, run_date: date) -> Column:
-    is_recent = F.year(day).between(run_date.year - RECENT_YEARS + 1, run_date.year)
-    return F.when(is_recent, F.year(day).cast("string")).otherwise(OTHER_YEARS)
+def _years(day: str, run_date: date) -> Split:
+    recent = range(run_date.year - RECENT_YEARS + 1, run_date.year + 1)
+    return Split(F.year(day), {str(year): year for year in recent}, OTHER_YEARS)
 
 
 def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.text import quoted
 from tripmart.operators.frames import empty_frame
+from tripmart.session import run_concurrently
 from tripmart.storage.files import SharedPath
 from tripmart.storage.ranges import parts_near, ranged_part, whole_part
 
@@ -58,6 +59,25 @@ class Version:
         return self.only(set(parts_near(list(self.parts), rows, column)))
 
 
+@dataclass(frozen=True)
+class Split:
+    """A division into a few parts whose names are known beforehand.
+
+    ``parts`` gives for each name the ``value`` of its rows. All other rows, also those whose value
+    is null, make up the part ``rest``.
+    """
+
+    value: Column
+    parts: Mapping[str, Any]
+    rest: str
+
+    def conditions(self) -> dict[str, Column]:
+        """Each part's condition, of which every row meets exactly one."""
+        listed = {name: self.value == value for name, value in self.parts.items()}
+        is_listed = F.coalesce(self.value.isin(*self.parts.values()), F.lit(False))
+        return listed | {self.rest: ~is_listed}
+
+
 class StoredTable:
     """A table that can be replaced whole, or part by part, without disturbing its readers."""
 
@@ -95,7 +115,9 @@ class StoredTable:
         """The rows that the table held at an earlier commit."""
         return self.read(self.version(number))
 
-    def replace(self, rows: DataFrame, part: Column | None = None, **note: Any) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, part: Column | Split | None = None, **note: Any
+    ) -> DataFrame:
         """Make ``rows`` the whole table, divided as ``part`` says, and return them as stored."""
         base = self.version()
         parts = {"all": self.stage(rows)} if part is None else self.stage_by(rows, part)
@@ -119,7 +141,7 @@ class StoredTable:
         return self.read(self.commit(base, rows.schema, parts, {**base.note, **note}).only(staged))
 
     def replace_parts(
-        self, rows: DataFrame, part: Column, dropped: Container[str] = (), **note: Any
+        self, rows: DataFrame, part: Column | Split, dropped: Container[str] = (), **note: Any
     ) -> DataFrame:
         """Store each row in the part that an expression names, and return the rows as stored.
 
@@ -138,8 +160,15 @@ class StoredTable:
         rows.write.parquet(str(self.path / folder), partitionBy=partition_by)
         return folder
 
-    def stage_by(self, rows: DataFrame, part: Column) -> dict[str, str]:
-        """Stage one folder for each part that an expression names, in one pass over the rows."""
+    def stage_by(self, rows: DataFrame, part: Column | Split) -> dict[str, str]:
+        """Stage one folder for each part that has rows.
+
+        An expression that names the parts takes one pass, in which by default each task first
+        sorts all its rows. A ``Split`` takes a pass for each part, in which rows stream to their
+        file, so it suits large tables. Its rows must be the same each time they are computed.
+        """
+        if isinstance(part, Split):
+            return self._stage_apart(rows, part.conditions())
         folder = self.stage(rows.withColumn(_PART, part), partition_by=_PART)
         names = (self.path / folder).names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
@@ -169,6 +198,18 @@ class StoredTable:
         data = self.path / "data"
         return [str(data / name) for name in data.names() if name not in in_use]
 
+    def _stage_apart(self, rows: DataFrame, conditions: Mapping[str, Column]) -> dict[str, str]:
+        folder = f"data/{uuid.uuid4().hex}"
+        folders = {name: f"{folder}/{_PART}={name}" for name in conditions}
+
+        def write(name: str) -> int:
+            own, observation = observed(rows.where(conditions[name]))
+            own.write.parquet(str(self.path / folders[name]))
+            return observation.get["rows"]
+
+        written = run_concurrently(self.spark, write, conditions)
+        return {name: folders[name] for name in sorted(folders) if written[name]}
+
     def _manifest(self, number: int) -> SharedPath:
         return self.path / "versions" / f"{number:08d}.json"
 
