@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, table, tuples
+from tests.support import frame, table, tuples, write_tables
 from tripmart.analytics.volumes import volume_anomalies
 from tripmart.clock import build_time
 from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT
@@ -15,6 +15,7 @@ from tripmart.quality.checks import DataTest, run_tests
 from tripmart.quality.gate import publish_valid_stays
 from tripmart.quality.histories import check_history
 from tripmart.quality.model_tests import MODEL_TESTS, check_fact_dates
+from tripmart.quality.queries import warehouse_data_tests
 from tripmart.quality.source_keys import check_primary_key
 
 RUN_DATE = date(2025, 1, 11)
@@ -49,6 +50,16 @@ def test_the_forty_five_tests_are_declared_on_the_right_columns():
     assert Counter(map(astuple, MODEL_TESTS)) == Counter(expected)
 
 
+def test_the_tested_facts_are_built_whole_without_sorting(spark, tmp_path, writes_sort):
+    days = ["2009-12-31", "2024-06-01", "2025-01-12", "2026-01-01", None]
+    stays = [{"trip_id": trip, "check_in_date": day} for trip, day in enumerate(days)]
+    results = warehouse_data_tests(spark, write_tables(tmp_path, hotel_bookings=stays))
+    assert tuples(results.where("NOT passed")) == [
+        ("fact_hotel_bookings", "check_in_date", "foreign_key", 3, False)
+    ]
+    assert set(writes_sort.values()) == {False}
+
+
 def test_each_kind_of_test_counts_its_own_failures(spark):
     children = [(1, ""), (3, None), (3, "NA"), (None, "a")]
     models = {
