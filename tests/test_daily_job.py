@@ -49,6 +49,17 @@ def test_a_restarted_job_stores_its_facts_without_sorting(spark, warehouse, writ
     assert set(writes_sort.values()) == {False}
 
 
+def test_the_job_files_every_flight_by_year_without_sorting(spark, warehouse, writes_sort):
+    recent = ["2022-01-01", "2025-01-10", "2025-01-10"]
+    days = [*recent, "2021-12-31", "2026-01-01", "2023-02-29", None]
+    flights = table(spark, "flight_bookings", [{"trip_id": 1, "departure_date": on} for on in days])
+    run_daily_elt(warehouse, lambda: source(spark)() | {"flight_bookings": flights}, FRIDAY)
+    fact = warehouse.model("fact_flight_bookings")
+    stored = {part: fact.read(part=part).count() for part in fact.version().parts}
+    assert stored == {"2022": 1, "2025": 2, "other": 4}
+    assert set(writes_sort.values()) == {False}
+
+
 def test_two_days_from_source_to_history(spark, warehouse):
     with pytest.raises(LookupError):
         run_snapshots(warehouse, FRIDAY)
