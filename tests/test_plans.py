@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import sample_folder, session_settings, tuples
+from tests.support import sample_folder, session_settings, table, tuples
 from tripmart.analytics import fares
 from tripmart.clock import DEFAULT_RUN_DATE, build_time
 from tripmart.functions.keys import surrogate_key
@@ -70,6 +70,23 @@ def test_a_large_dimension_with_few_unknown_ids_leaves_the_fact_unshuffled(spark
     assert tuples(fact) == expected
 
 
+def test_unknown_ids_too_many_to_broadcast_leave_the_bookings_unsorted(spark, plan_of):
+    ids = [(1, 7), (1, 7), (1, 8), (2, 7), (2, None), (None, 8)]
+    rows = [{"trip_id": 1, "customer_id": customer, "hotel_id": hotel} for customer, hotel in ids]
+    known = {
+        "customers": table(spark, "customers", [{"customer_id": 1}]),
+        "hotel": table(spark, "hotel", [{"hotel_id": 7}]),
+    }
+    stays, dimensions = table(spark, "hotel_bookings", rows), build_dimensions(known, BUILT_AT)
+    expected = tuples(facts.hotel_fact(stays, dimensions))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = facts.hotel_fact(stays, dimensions)
+        plan = plan_of(fact)
+        assert (steps(plan, "ShuffledHashJoin"), steps(plan, "Sort")) == (2, 0)
+        assert "BuildLeft" not in plan
+        assert tuples(fact) == expected
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_a_repeated_dimension_id_never_multiplies_bookings(spark, source, broadcast_limit):
     stays, dimensions = source["hotel_bookings"], build_dimensions(source, BUILT_AT)

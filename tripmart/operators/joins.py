@@ -67,6 +67,7 @@ def lookup(
     where: Column | None = None,
     keys_from: DataFrame | None = None,
     nulls_match: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """Add a table's other columns to rows whose keys may be very unevenly spread.
 
@@ -77,6 +78,9 @@ def lookup(
     one is joined by shuffle, after one pass over the key columns has found the hot keys (null
     is often one). Their rows are spread over all tasks, and only their table rows are copied.
     That pass reads ``keys_from`` if given: a frame with the same keys that is cheaper to compute.
+
+    In a join by shuffle, each task sorts all its rows. With ``hashed`` they instead stream past the
+    task's share of the table. That share can't spill, so this suits a narrow table of unique keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     columns = rows.columns + [name for name in table.columns if name not in keys]
@@ -85,6 +89,8 @@ def lookup(
     else:
         rows, table = _salted(rows, table, keys, rows if keys_from is None else keys_from)
         keys = [*keys, "_salt"]
+        if hashed and _estimated_bytes(table) > _broadcast_limit(table):
+            table = table.hint("shuffle_hash")
     table = table.withColumnsRenamed({key: f"_table_{key}" for key in keys})
     equal = F.equal_null if nulls_match else eq
     conditions = [equal(F.col(key), F.col(f"_table_{key}")) for key in keys]

@@ -39,8 +39,8 @@ def with_dimension_keys(
 
     Each booking gives exactly one row, even if a dimension repeats its id. A small dimension's keys
     are broadcast. For a large one, the ids that it lacks take their place, so the bookings are
-    shuffled only if even those are too many. ``keys_from`` is a frame with the bookings' ids that
-    is cheaper to compute.
+    shuffled only if even those are too many, and are never sorted. ``keys_from`` is a frame with
+    the bookings' ids that is cheaper to compute.
     """
     keys_from = bookings if keys_from is None else keys_from
     keys = {
@@ -66,7 +66,7 @@ def _with_key_unless_unknown(
     unknown_ids = materialize(used_ids.join(known_ids, column, "left_anti"))
     flags = unknown_ids.withColumn("_unknown", F.lit(True))
     is_known = F.col(column).isNotNull() & F.col("_unknown").isNull()
-    return lookup(bookings, flags, column, keys_from=keys_from).select(
+    return lookup(bookings, flags, column, keys_from=keys_from, hashed=True).select(
         *bookings.columns, F.when(is_known, surrogate_key(column)).alias(f"sk_{column}")
     )
 
