@@ -17,6 +17,7 @@ from tripmart.quality.histories import check_history
 from tripmart.quality.model_tests import MODEL_TESTS, check_fact_dates
 from tripmart.quality.queries import warehouse_data_tests
 from tripmart.quality.source_keys import check_primary_key
+from tripmart.storage.tables import StoredTable
 
 RUN_DATE = date(2025, 1, 11)
 
@@ -60,6 +61,26 @@ def test_the_tested_facts_are_built_whole_without_sorting(spark, tmp_path, write
     assert set(writes_sort.values()) == {False}
 
 
+def test_facts_with_unknown_ids_are_tested_without_sorting_them(
+    spark, tmp_path, monkeypatch, capsys, without_broadcasts
+):
+    stage_by = StoredTable.stage_by
+
+    def explained(stored, rows, part):
+        rows.explain()
+        return stage_by(stored, rows, part)
+
+    monkeypatch.setattr(StoredTable, "stage_by", explained)
+    hotels, booked = [{"hotel_id": 7, "hotel_name": "Inn"}], [7, 8, 8, None]
+    stays = [{"trip_id": 1, "hotel_id": hotel, "check_in_date": "2009-12-31"} for hotel in booked]
+    folder = write_tables(tmp_path, hotel_bookings=stays, hotel=hotels)
+    assert tuples(warehouse_data_tests(spark, folder).where("NOT passed")) == [
+        ("fact_hotel_bookings", "check_in_date", "foreign_key", 4, False)
+    ]
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "Sort" not in plans
+
+
 def test_each_kind_of_test_counts_its_own_failures(spark):
     children = [(1, ""), (3, None), (3, "NA"), (None, "a")]
     models = {
