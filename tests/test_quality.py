@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, table, tuples, write_tables
+from tests.support import frame, session_settings, table, tuples, write_tables
 from tripmart.analytics.volumes import volume_anomalies
 from tripmart.clock import build_time
+from tripmart.plans import facts
 from tripmart.plans.snapshots import CUSTOMER_SNAPSHOT
 from tripmart.plans.star_schema import build_dimensions
 from tripmart.quality.checks import DataTest, run_tests
@@ -17,6 +18,7 @@ from tripmart.quality.histories import check_history
 from tripmart.quality.model_tests import MODEL_TESTS, check_fact_dates
 from tripmart.quality.queries import warehouse_data_tests
 from tripmart.quality.source_keys import check_primary_key
+from tripmart.storage.scratch import materialize
 from tripmart.storage.tables import StoredTable
 
 RUN_DATE = date(2025, 1, 11)
@@ -81,6 +83,30 @@ def test_facts_with_unknown_ids_are_tested_without_sorting_them(
     assert "Exchange" in plans and "Sort" not in plans
 
 
+def test_no_task_gets_all_ids_of_a_large_dimension(spark, tmp_path, monkeypatch, capsys):
+    unknown_ids = []
+
+    def explained(rows):
+        unknown_ids.extend(tuples(rows))
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(facts, "materialize", explained)
+    hotels = [{"hotel_id": hotel, "hotel_name": "Inn"} for hotel in [*range(4000), 7, None]]
+    stays = [{"trip_id": 1, "hotel_id": hotel} for hotel in (0, 7, 7, -1, 4000, 4000, None)]
+    folder = write_tables(tmp_path, hotel_bookings=stays, hotel=hotels)
+    # The hotels' ids exceed this limit in memory, but seem to fit it going by their file's size.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "48k"}):
+        assert tuples(warehouse_data_tests(spark, folder).where("NOT passed")) == [
+            ("dim_hotels", "nk_hotel_id", "not_null", 1, False),
+            ("dim_hotels", "nk_hotel_id", "unique", 1, False),
+            ("dim_hotels", "sk_hotel_id", "primary_key", 1, False),
+        ]
+    assert unknown_ids == [(-1,), (4000,)]
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "Broadcast" not in plans and "Sort" not in plans
+
+
 def test_each_kind_of_test_counts_its_own_failures(spark):
     children = [(1, ""), (3, None), (3, "NA"), (None, "a")]
     models = {

@@ -62,8 +62,8 @@ def _with_key_unless_unknown(
     bookings: DataFrame, column: str, known_ids: DataFrame, keys_from: DataFrame
 ) -> DataFrame:
     """A key follows from its id, so all that must be looked up is whether the id is unknown."""
-    used_ids = filled(keys_from, column).select(column).distinct()
-    unknown_ids = materialize(used_ids.join(known_ids, column, "left_anti"))
+    used_ids = filled(keys_from, column).select(column)
+    unknown_ids = materialize(_unknown_ids(used_ids, known_ids, column))
     flags = unknown_ids.withColumn("_unknown", F.lit(True))
     is_known = F.col(column).isNotNull() & F.col("_unknown").isNull()
     return lookup(bookings, flags, column, keys_from=keys_from, hashed=True).select(
@@ -71,6 +71,18 @@ def _with_key_unless_unknown(
     )
 
 
+def _unknown_ids(used_ids: DataFrame, known_ids: DataFrame, column: str) -> DataFrame:
+    """Each used id that isn't known, once. A task holds only its share of the ids, and can spill.
+
+    For an anti join, Spark would guess the known ids' size from the compressed files, and could
+    broadcast them to every task when they are many times over the limit.
+    """
+    used = used_ids.withColumn("_known", F.lit(False))
+    known = known_ids.withColumn("_known", F.lit(True))
+    ids = used.union(known).groupBy(column).agg(F.bool_or("_known").alias("_known"))
+    return ids.where(~F.col("_known")).select(column)
+
+
 def flight_fact(flights: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every booked seat, with the keys of its customer, airline, aircraft and both airports."""
     return with_dimension_keys(with_dates(flights, "departure_date"), FLIGHT_LINKS, dimensions)
