@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, table, tuples
+from tripmart.jobs import daily, drills
 from tripmart.jobs.backfill import DAILY_FACT_BY_RUN, backfill_daily_fact
 from tripmart.jobs.daily import DataTestsFailed, StageFailed, built_model, run_daily_elt
 from tripmart.jobs.drills import restart_drill
 from tripmart.jobs.extract import extract_path, extract_tables
 from tripmart.jobs.load import append_csv, append_delivery, load_deliveries, load_extract
 from tripmart.jobs.snapshot import run_snapshots
+from tripmart.plans.bookings import all_bookings
 from tripmart.sources.csv_files import count_csv_rows
 from tripmart.sources.schemas import SOURCE_SCHEMAS
 from tripmart.storage.tables import ColumnMismatch
@@ -49,6 +51,53 @@ def test_a_restarted_job_stores_its_facts_without_sorting(spark, warehouse, writ
     assert set(writes_sort.values()) == {False}
 
 
+def test_a_restart_drill_reads_each_untouched_output_once(spark, warehouse, monkeypatch):
+    reads = []
+
+    def recorded(flights, stays):
+        reads.append(frozenset(flights.inputFiles()))
+        return all_bookings(flights, stays)
+
+    monkeypatch.setattr(drills, "all_bookings", recorded)
+    seat = {"trip_id": 1, "departure_date": "2025-01-10", "price": 100}
+    flights = table(spark, "flight_bookings", [seat, seat, {"seat_number": "NA", "price": -5}, {}])
+    tables = source(spark)() | {"flight_bookings": flights}
+    held, nothing = (4, 0, 195), (None, None, None)
+    assert tuples(restart_drill(warehouse, lambda: tables, FRIDAY)) == [
+        (1, "extract", "done", *held),
+        (1, "load", "failed", *nothing),
+        (1, "transform", "not_started", *nothing),
+        (2, "extract", "skipped", *held),
+        (2, "load", "done", *held),
+        (2, "transform", "done", *held),
+        *[(3, stage, "skipped", *held) for stage in daily.STAGES],
+    ]
+    assert len(reads) == len(set(reads)) == 3
+
+
+def test_a_restart_drill_shows_changes_to_the_output_of_skipped_stages(
+    spark, warehouse, monkeypatch
+):
+    def careless(reopened, tables, run_date):
+        outcomes = run_daily_elt(reopened, tables, run_date)
+        if set(outcomes.values()) == {"skipped"}:
+            extract = Path(extract_path(warehouse, run_date, "flight_bookings"))
+            for file in list(extract.rglob("part-*")):
+                file.with_name(f"copy-{file.name}").write_bytes(file.read_bytes())
+            staged = warehouse.staging("flight_bookings")
+            staged.replace(staged.read().withColumn("price", F.col("price") + 1))
+            fact = warehouse.model("fact_flight_bookings")
+            fact.commit(fact.version(), fact.version().schema, {}, {})
+        return outcomes
+
+    monkeypatch.setattr(daily, "run_daily_elt", careless)
+    assert tuples(restart_drill(warehouse, source(spark), FRIDAY).where("attempt = 3")) == [
+        (3, "extract", "skipped", 2, 0, 200),
+        (3, "load", "skipped", 1, 0, 101),
+        (3, "transform", "skipped", 0, 0, 0),
+    ]
+
+
 def test_the_job_files_every_flight_by_year_without_sorting(spark, warehouse, writes_sort):
     recent = ["2022-01-01", "2025-01-10", "2025-01-10"]
     days = [*recent, "2021-12-31", "2026-01-01", "2023-02-29", None]

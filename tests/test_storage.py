@@ -1,5 +1,6 @@
 """Stored tables, transactions, upserts and working space."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,16 @@ def test_a_split_with_one_failing_part_leaves_the_table_as_it_was(stored):
     assert tuples(stored.read()) == ROWS
 
 
+def test_a_file_rewritten_in_place_at_the_same_size_gets_another_stamp(warehouse):
+    file = warehouse.root / "a folder" / "prices.csv"
+    file.create_text("10")
+    path = Path(str(file))
+    os.utime(path, (1, 1))
+    assert list(warehouse.root.file_stamps()) == [(str(file), 2, 1000)]
+    path.write_text("20")
+    assert list(warehouse.root.file_stamps()) != [(str(file), 2, 1000)]
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(stored):
     before = stored.read()
     stored.replace(before.where("id = 1"))

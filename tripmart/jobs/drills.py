daily_elt_resume: count an unchanged stage output once

Symptom: The restart drill counted the bookings of every finished stage after every attempt, so it read three outputs seven times and parsed the same CSV files three times.
Evidence: On 3.9 million bookings those counts were 27,381,907 of the 71,737,831 rows that the query read.
Fix: After each attempt the drill lists the output's files with their sizes and modification times, and reads the rows again only if that listing is new. A skipped stage whose output was changed still shows in the figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1684 -> 1437 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 21.54 -> 12.52 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6890 -> 5867 s, shuffle 4.92 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 132.52 -> 76.66 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1782 -> 1335 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 21.36 -> 12.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,6 +22,7 @@ from tripmart.plans.star_schema import FACT_DAYS, FLIGHT_FACT, HOTEL_FACT, MODEL
 from tripmart.session import run_concurrently
 from tripmart.sources.csv_files import read_csv
 from tripmart.sources.schemas import SOURCE_SCHEMAS
+from tripmart.storage.files import SharedPath
 from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.tables import StoredTable
 from tripmart.storage.transactions import Transaction, transaction
@@ -34,6 +35,7 @@ OUTAGE = "drill: storage went away"
 ROWS_BEFORE_OUTAGE = 100
 
 Statement = Callable[[Transaction], int]
+Figures = tuple[int, int, int]
 
 _naming_schemas = threading.Lock()
 
@@ -69,7 +71,7 @@ def restart_drill(warehouse: Warehouse, source: daily.Source, run_date: date) ->
     Returns each attempt's outcome for each stage and, for finished stages, the bookings and price
     total that the stage's stored output held after that attempt.
     """
-    rows = []
+    rows, counted = [], {}
     for attempt, kind in enumerate((_InterruptedWarehouse, Warehouse, Warehouse), start=1):
         try:
             reopened = kind(warehouse.spark, str(warehouse.root), warehouse.schemas)
@@ -80,7 +82,9 @@ def restart_drill(warehouse: Warehouse, source: daily.Source, run_date: date) ->
             outcomes = failure.outcomes
         finished = [stage for stage in outcomes if outcomes[stage] in (daily.DONE, daily.SKIPPED)]
         figures = run_concurrently(
-            warehouse.spark, lambda stage: _stored_figures(warehouse, stage, run_date), finished
+            warehouse.spark,
+            lambda stage: _stored_figures(warehouse, stage, run_date, counted),
+            finished,
         )
         for stage, outcome in outcomes.items():
             rows.append((attempt, stage, outcome, *figures.get(stage, (None, None, None))))
@@ -92,18 +96,36 @@ def restart_drill(warehouse: Warehouse, source: daily.Source, run_date: date) ->
     )
 
 
-def _stored_figures(warehouse: Warehouse, stage: str, run_date: date) -> tuple[int, int, int]:
+def _stored_figures(
+    warehouse: Warehouse, stage: str, run_date: date, counted: dict[frozenset, Figures]
+) -> Figures:
+    """The flights, stays and price total that a stage's stored output holds now.
+
+    ``counted`` keeps figures under the files that they were read from. An output is thus read
+    again if any of its files was added, removed or rewritten, whatever outcome the job reported.
+    """
+    folders, tables = _stored_bookings(warehouse, stage, run_date)
+    files = frozenset(stamp for folder in folders for stamp in folder.file_stamps())
+    if files not in counted:
+        counts = [F.count_if(F.col("kind") == kind) for kind in KINDS]
+        counted[files] = tuple(all_bookings(*tables).agg(*counts, total("price")).first())
+    return counted[files]
+
+
+def _stored_bookings(
+    warehouse: Warehouse, stage: str, run_date: date
+) -> tuple[list[SharedPath], list[DataFrame]]:
+    """The folders in which a stage has stored the flights and the stays, and their rows."""
+    spark = warehouse.spark
     if stage == EXTRACT:
-        tables = [
-            read_csv(warehouse.spark, extract_path(warehouse, run_date, name), SOURCE_SCHEMAS[name])
-            for name in BOOKING_TABLES
-        ]
-    elif stage == LOAD:
-        tables = [warehouse.staging(name).read() for name in BOOKING_TABLES]
+        paths = {name: extract_path(warehouse, run_date, name) for name in BOOKING_TABLES}
+        tables = [read_csv(spark, path, SOURCE_SCHEMAS[name]) for name, path in paths.items()]
+        return [SharedPath(spark, path) for path in paths.values()], tables
+    if stage == LOAD:
+        stored = [warehouse.staging(name) for name in BOOKING_TABLES]
     else:
-        tables = [warehouse.model(name).read() for name in (FLIGHT_FACT, HOTEL_FACT)]
-    counts = [F.count_if(F.col("kind") == kind) for kind in KINDS]
-    return tuple(all_bookings(*tables).agg(*counts, total("price")).first())
+        stored = [warehouse.model(name) for name in (FLIGHT_FACT, HOTEL_FACT)]
+    return [table.path for table in stored], [table.read() for table in stored]
 
 
 def publishing_drill(

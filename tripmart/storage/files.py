@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,16 @@ class SharedPath:
         entries = (entry for match in matches for entry in file_system.listStatus(match.getPath()))
         return max((entry.getLen() for entry in entries), default=0)
 
+    def file_stamps(self) -> Iterator[tuple[str, int, int]]:
+        """The location, size and time of last change of every file under this folder."""
+        file_system, path = self._resolve()
+        for status in file_system.listStatus(path):
+            entry = self / status.getPath().getName()
+            if status.isDirectory():
+                yield from entry.file_stamps()
+            else:
+                yield str(entry), status.getLen(), status.getModificationTime()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         file_system, path = self._resolve()
