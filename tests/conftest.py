@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import session_settings, write_plan, write_tables
 from tripmart.session import build_session
 from tripmart.storage.warehouse import Warehouse
 
@@ -48,16 +48,17 @@ def without_broadcasts(spark) -> Iterator[None]:
 
 
 @pytest.fixture
-def writes_sort(monkeypatch) -> dict[str, bool]:
-    """For each Parquet folder written, whether by a column, for which tasks sort all their rows."""
+def writes_sort(spark, monkeypatch) -> Iterator[dict[str, bool]]:
+    """For each Parquet folder written, whether tasks sort all their rows, at Spark's defaults."""
     sorts, write = {}, DataFrameWriter.parquet
 
     def recorded(writer, path, **options):
-        sorts[path] = bool(options.get("partitionBy"))
+        sorts[path] = bool(options.get("partitionBy")) or "Sort [" in write_plan(writer, path)
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
-    return sorts
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        yield sorts
 
 
 @pytest.fixture(scope="session")

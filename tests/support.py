@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,14 @@ def started_together(
         pool.shutdown(cancel_futures=True)
 
 
+def write_plan(writer: DataFrameWriter, path: str) -> str:
+    """The optimized plan by which a writer would save Parquet files. Nothing is written."""
+    jvm, session = writer._spark._jvm, writer._df._jdf.sparkSession()
+    command = writer._jwrite.format("parquet").saveCommand(jvm.scala.Some(path))
+    plan_only = jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+    return session.sessionState().executePlan(command, plan_only).optimizedPlan().toString()
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of an input table; the columns that a row leaves out are null."""
     rows = list(rows)

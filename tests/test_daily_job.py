@@ -109,6 +109,12 @@ def test_the_job_files_every_flight_by_year_without_sorting(spark, warehouse, wr
     assert set(writes_sort.values()) == {False}
 
 
+def test_the_job_builds_each_booking_fact_in_one_pass(spark, warehouse, writes_sort):
+    run_daily_elt(warehouse, source(spark), FRIDAY)
+    for fact in ("fact_flight_bookings", "fact_hotel_bookings"):
+        assert [sorts for path, sorts in writes_sort.items() if fact in path] == [False]
+
+
 def test_two_days_from_source_to_history(spark, warehouse):
     with pytest.raises(LookupError):
         run_snapshots(warehouse, FRIDAY)

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tripmart.storage.keyed import KeyedTable
 from tripmart.storage.ranges import RANGE_BITS
 from tripmart.storage.scratch import materialize
 from tripmart.storage.screening import Screened
-from tripmart.storage.tables import ColumnMismatch, Split
+from tripmart.storage.tables import SPLIT_BUFFERS, ColumnMismatch, Split
 from tripmart.storage.transactions import Refused, transaction
 from tripmart.storage.views import publish_views
 
@@ -35,6 +36,38 @@ def test_a_split_stores_each_row_once_without_sorting(stored, writes_sort):
     assert set(writes_sort.values()) == {False}
 
 
+def test_a_split_computes_each_row_once(spark, stored):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(price):
+        computed.add(1)
+        return price
+
+    rows = frame(spark, COLUMNS, [*ROWS, *ROWS, (None, None)]).withColumn("price", counted("price"))
+    stored.replace(rows, Split(F.col("price"), {"ten": 10, "price=-5%": -5, "none": None}, "other"))
+    assert computed.value == 7
+    assert {name: tuples(stored.read(part=name)) for name in stored.version().parts} == {
+        "ten": [(1, 10)] * 2,
+        "price=-5%": [(3, -5)] * 2,
+        "other": [(2, None), (2, None), (None, None)],
+    }
+
+
+def test_a_split_leaves_the_session_s_other_writes_as_they_were(stored, tmp_path, writes_sort):
+    rows = stored.replace(stored.read(), Split(F.col("price"), {"ten": 10}, "other"))
+    rows.write.partitionBy("price").parquet(str(tmp_path / "by_price"))
+    assert list(writes_sort.values()) == [False, True]
+
+
+def test_the_files_of_a_split_share_one_buffer(spark, stored, monkeypatch):
+    monkeypatch.setitem(SPLIT_BUFFERS, "parquet.block.size", 100_000)
+    rows = spark.range(60_000, numPartitions=1).withColumn("price", F.xxhash64("id"))
+    files = stored.replace(rows, Split(F.col("id") % 3, {"a": 0, "b": 1}, "c")).inputFiles()
+    groups = [pq.read_metadata(file.removeprefix("file://")).row_group(0) for file in files]
+    assert len(groups) == 3 and sum(group.total_byte_size for group in groups) < 150_000
+
+
 def test_a_split_of_no_rows_has_no_parts(stored):
     rows = stored.replace(stored.read().limit(0), Split(F.col("price"), {"ten": 10}, "other"))
     assert rows.isEmpty() and stored.version().parts == {}

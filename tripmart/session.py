@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,6 +40,19 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def writer_with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrameWriter:
+    """A writer with session settings of its own.
+
+    It works in a copy of the session, since other threads may be writing in the session itself.
+    """
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        session.conf().set(name, value)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(session, rows._jdf.logicalPlan()), spark).write
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,12 +26,20 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.text import quoted
 from tripmart.operators.frames import empty_frame
-from tripmart.session import run_concurrently
+from tripmart.session import writer_with_settings
 from tripmart.storage.files import SharedPath
 from tripmart.storage.ranges import parts_near, ranged_part, whole_part
 
 _PART = "table_part"
 
+# An open Parquet file holds a row group in memory, and a dictionary and a page for each column. The
+# files that a task writes for a split share these limits, which are within one file's defaults.
+SPLIT_BUFFERS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.dictionary.page.size": 2**20,
+    "parquet.page.row.count.limit": 20_000,
+}
+
 
 class ColumnMismatch(ValueError):
     """Rows don't have the names and types of the table's columns."""
@@ -163,15 +172,13 @@ class StoredTable:
     def stage_by(self, rows: DataFrame, part: Column | Split) -> dict[str, str]:
         """Stage one folder for each part that has rows.
 
-        An expression that names the parts takes one pass, in which by default each task first
-        sorts all its rows. A ``Split`` takes a pass for each part, in which rows stream to their
-        file, so it suits large tables. Its rows must be the same each time they are computed.
+        Rows are computed once. With an expression that names the parts, by default each task first
+        sorts all its rows. With a ``Split`` they stream to one open file for each part, so it suits
+        large tables.
         """
         if isinstance(part, Split):
             return self._stage_apart(rows, part.conditions())
-        folder = self.stage(rows.withColumn(_PART, part), partition_by=_PART)
-        names = (self.path / folder).names()
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+        return self._parts_in(self.stage(rows.withColumn(_PART, part), partition_by=_PART))
 
     def stage_ranges(self, rows: DataFrame, part: str, column: str | None) -> dict[str, str]:
         """Stage a part in one folder for each range of an id column, or whole without a column."""
@@ -200,15 +207,17 @@ class StoredTable:
 
     def _stage_apart(self, rows: DataFrame, conditions: Mapping[str, Column]) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        folders = {name: f"{folder}/{_PART}={name}" for name in conditions}
-
-        def write(name: str) -> int:
-            own, observation = observed(rows.where(conditions[name]))
-            own.write.parquet(str(self.path / folders[name]))
-            return observation.get["rows"]
-
-        written = run_concurrently(self.spark, write, conditions)
-        return {name: folders[name] for name in sorted(folders) if written[name]}
+        part = F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])
+        # A task sorts its remaining rows as soon as it has this many files open.
+        settings = {"spark.sql.maxConcurrentOutputFileWriters": str(len(conditions) + 1)}
+        buffers = {option: size // len(conditions) for option, size in SPLIT_BUFFERS.items()}
+        writer = writer_with_settings(rows.withColumn(_PART, part), settings)
+        writer.options(**buffers).partitionBy(_PART).parquet(str(self.path / folder))
+        return {unquote(name): own for name, own in self._parts_in(folder).items()}
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = (self.path / folder).names()
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
     def _manifest(self, number: int) -> SharedPath:
         return self.path / "versions" / f"{number:08d}.json"
